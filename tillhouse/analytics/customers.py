@@ -12,6 +12,7 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import amount_per, revenue
 from tillhouse.operators.frames import overall
 from tillhouse.operators.ordering import highest
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 CUSTOMER = ("customer_id", "customer_name")
@@ -62,6 +63,7 @@ def churn_risk_customers(wh: Warehouse, months: int = 6) -> DataFrame:
     Time is counted back from the latest sale, so an old extract does not put everyone at risk.
     """
     seen = wh.by_customer.select(*CUSTOMER, F.col("last_order").alias("last_order_date"))
+    seen = materialize(seen, "last-orders")
     cutoff = overall(seen, F.add_months(F.max("last_order_date"), -months))
     return seen.where(F.col("last_order_date") < cutoff).orderBy("last_order_date", "customer_id")
 
@@ -69,6 +71,7 @@ def churn_risk_customers(wh: Warehouse, months: int = 6) -> DataFrame:
 def above_average_customers(wh: Warehouse) -> DataFrame:
     """Customers who spent more than the average buying customer, highest spend first."""
     spend = wh.by_customer.select(*CUSTOMER, F.col("sales_amount").alias("total_spend"))
+    spend = materialize(spend, "spend")
     # Spend is whole cents, so it exceeds the mean exactly when it exceeds the mean's whole cents.
     mean_cents = overall(spend, F.expr("sum(total_spend) * 100 div count(*)"))
     above = spend.where(F.col("total_spend") * 100 > mean_cents)

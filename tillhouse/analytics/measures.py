@@ -90,8 +90,8 @@ def measure_cube(wh: Warehouse) -> DataFrame:
 def approx_distinct_orders(wh: Warehouse) -> DataFrame:
     """Estimated distinct orders and customers by month and category, with every subtotal.
 
-    Each line goes into one pair of sketches. Subtotals merge the sketches, so an order or
-    customer in several cells still counts once.
+    Only the finest cells are sketched. Subtotals merge their sketches, so an order or customer
+    in several cells still counts once.
     """
     cells = wh.lines.groupBy(month_start("order_date").alias("month"), "category").agg(
         F.count("*").alias("line_items"),

@@ -16,6 +16,7 @@ from tillhouse.forecasting.features import (
     monthly_series,
 )
 from tillhouse.forecasting.recursion import HORIZON, forecast_recursive
+from tillhouse.operators.frames import small_table
 from tillhouse.sources.scratch import materialize
 
 MODEL_NAMES = ("linear", "linear_per_series", "forest")
@@ -82,5 +83,5 @@ class History:
         """How much each feature contributes to the forest; no rows if it could not be trained."""
         spark = self.features.sparkSession
         if not self._trainable:
-            return spark.createDataFrame([], models.IMPORTANCE_SCHEMA)
+            return small_table(spark, models.IMPORTANCES)
         return models.feature_importance(spark, self.model("forest"))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.forecasting.features import FEATURES
+from tillhouse.operators.frames import small_table
 from tillhouse.operators.regression import least_squares, least_squares_by
+from tillhouse.schemas import DOUBLE, TEXT, layout
 
-IMPORTANCE_SCHEMA = "feature string, importance double"
+IMPORTANCES = layout(feature=TEXT, importance=DOUBLE)
 
 # Enough split candidates to tell apart every month of five years.
 SPLIT_CANDIDATES = 64
@@ -113,9 +115,5 @@ def fit_forest(train: DataFrame, trees: int = 300, depth: int = 6, seed: int = 4
 
 def feature_importance(spark: SparkSession, forest: Forest) -> DataFrame:
     """Each feature's share of the error that the trees' splits remove, least important first."""
-    shares = forest.trees.featureImportances.toArray().tolist()
-    rows = [
-        F.struct(F.lit(feature).alias("feature"), F.lit(share).alias("importance"))
-        for share, feature in sorted(zip(shares, FEATURES))
-    ]
-    return spark.tvf.inline(F.array(*rows))
+    shares = zip(FEATURES, forest.trees.featureImportances.toArray().tolist())
+    return small_table(spark, IMPORTANCES, sorted(shares, key=lambda pair: pair[1]))

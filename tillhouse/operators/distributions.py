@@ -9,7 +9,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import overall
+from tillhouse.operators.frames import overall, small_table
+from tillhouse.schemas import DOUBLE, INT, layout
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.
 KERNEL_REACH = 39
@@ -63,7 +64,7 @@ def density_curve(df: DataFrame, column: str, bins: int, points: int = 200) -> D
         F.count("*"), F.min("value"), F.max("value"), F.stddev_samp("value")
     ).first()
     if low == high:
-        return df.sparkSession.createDataFrame([], "point int, x double, height double")
+        return small_table(df.sparkSession, layout(point=INT, x=DOUBLE, height=DOUBLE))
 
     bandwidth = deviation * n**-0.2
     step = (high - low) / (points - 1)
@@ -95,26 +96,29 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either column is constant. That is decided by comparing extremes, since a
     variance summed in parallel can miss zero by a rounding error.
     """
-    pairs = list(combinations_with_replacement(columns, 2))
-    cells = [
-        part
-        for number, (a, b) in enumerate(pairs)
-        for part in (F.lit(number), F.col(a).cast("double"), F.col(b).cast("double"))
-    ]
-    complete = df.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b")).dropna()
-    every_pair = df.sparkSession.range(0, len(pairs), numPartitions=1).toDF("pair")
-    paired = complete.unionByName(every_pair, allowMissingColumns=True)
+    places = F.lit([list(pair) for pair in combinations_with_replacement(range(len(columns)), 2)])
+    first, second = F.col("places")[0], F.col("places")[1]
+
+    numbers = df.select(F.array(*(F.col(name).cast("double") for name in columns)).alias("numbers"))
+    paired = numbers.select("numbers", F.posexplode(places).alias("pair", "places")).select(
+        "pair", F.col("numbers")[first].alias("a"), F.col("numbers")[second].alias("b")
+    )
+    complete = paired.where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    every_pair = df.sparkSession.tvf.posexplode(places).select(F.col("pos").alias("pair"))
 
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    coefficients = paired.groupBy("pair").agg(F.when(both_vary, pearson).alias("r"))
-
-    a, b = (F.lit(list(names))[F.col("pair").cast("int")] for names in zip(*pairs))
-    r = F.col("r")
-    correlation = F.when((a == b) | (F.abs(r) > 1), F.signum(r)).otherwise(r)
-    both_ways = F.array_distinct(F.array(F.array(a, b), F.array(b, a)))
-    mirrored = coefficients.select(
-        F.explode(both_ways).alias("names"), correlation.alias("correlation")
+    coefficients = (
+        complete.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("pair")
+        .agg(F.when(both_vary, pearson).alias("r"))
+        .withColumn("places", places[F.col("pair")])
+    )
+
+    names, r = F.lit(list(columns)), F.col("r")
+    both_ways = F.array_distinct(F.array("places", F.reverse("places")))
+    return coefficients.withColumn("places", F.explode(both_ways)).select(
+        names[first].alias("column_a"),
+        names[second].alias("column_b"),
+        F.when((first == second) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("correlation"),
     )
-    names = F.col("names")
-    return mirrored.select(names[0].alias("column_a"), names[1].alias("column_b"), "correlation")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.parsing import empty_to_null
@@ -16,6 +17,12 @@ from tillhouse.functions.parsing import empty_to_null
 Day = date | str
 
 
+def small_table(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A few figures, or none, as a DataFrame that is read without starting Python workers."""
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)

@@ -15,6 +15,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.functions.rules import broken_rule, first_fault
 from tillhouse.operators.cleaning import UNKNOWN_CUSTOMER
 from tillhouse.operators.frames import flag_listed, overall
+from tillhouse.operators.loading import rejected
 from tillhouse.operators.modelling import build_sales
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS, SALES, Table
@@ -92,35 +93,42 @@ def replace_orders(wh: Warehouse, headers: DataFrame, rows: DataFrame) -> Wareho
     )
 
 
-def judge_stock_updates(updates: DataFrame, wh: Warehouse) -> DataFrame:
-    """Add the ``reason`` why a shelf count cannot be believed; null if it can."""
+def _count_faults() -> dict[str, Column]:
     stock = F.col("stock_quantity")
-    rules = {
-        "product_id": F.when(~F.col("listed_product"), "unlisted"),
-        "store_id": F.when(~F.col("listed_store"), "unlisted"),
+    return {
         "last_updated": F.when(F.col("last_updated").isNull(), "required"),
         "stock_quantity": F.when(stock.isNull(), "required").when(stock < 0, "range"),
     }
+
+
+def invalid_stock_updates(wh: Warehouse, updates: DataFrame) -> DataFrame:
+    """The shelf counts that a merge ignores, each with its ``reason``."""
+    unlisted = {
+        "product_id": F.when(~F.col("listed_product"), "unlisted"),
+        "store_id": F.when(~F.col("listed_store"), "unlisted"),
+    }
     flagged = flag_listed(updates, wh.stores, "store_id", "listed_store")
     flagged = flag_listed(flagged, wh.products, "product_id", "listed_product")
-    return flagged.select(*updates.columns, first_fault(rules).alias("reason"))
+    reason = first_fault({**unlisted, **_count_faults()})
+    return rejected(flagged.select(*updates.columns, reason.alias("reason")))
 
 
-def latest_counts(valid_updates: DataFrame) -> DataFrame:
-    """Each shelf's most recent count; of two at the same time, the one sent last.
+def latest_counts(updates: DataFrame) -> DataFrame:
+    """Each shelf's most recent believable count; of two at the same time, the one sent last.
 
     Taking a maximum makes late and repeated deliveries harmless, in a batch as in a stream.
     """
     count = F.struct("last_updated", "update_id", "stock_quantity", "reorder_level")
-    return valid_updates.groupBy(*SHELF).agg(F.max(count).alias("count")).select(*SHELF, "count.*")
+    believable = updates.where(first_fault(_count_faults()).isNull())
+    return believable.groupBy(*SHELF).agg(F.max(count).alias("count")).select(*SHELF, "count.*")
 
 
-def shelf_changes(inventory: DataFrame, counts: DataFrame) -> DataFrame:
-    """The shelves whose latest count is news to the snapshot, as they stand after it.
+def shelf_changes(wh: Warehouse, counts: DataFrame) -> DataFrame:
+    """The listed shelves whose latest count is news to the snapshot, as they stand after it.
 
     ``inventory_id`` is null for a shelf that the snapshot lacks.
     """
-    stored = inventory.select(
+    stored = wh.inventory.select(
         "inventory_id",
         *SHELF,
         F.col("reorder_level").alias("stored_level"),
@@ -128,8 +136,14 @@ def shelf_changes(inventory: DataFrame, counts: DataFrame) -> DataFrame:
     )
     is_news = F.col("stored_time").isNull() | (F.col("stored_time") < F.col("last_updated"))
     level = F.coalesce("reorder_level", "stored_level", F.lit(DEFAULT_REORDER_LEVEL))
-    changed = counts.join(stored, SHELF, "left").where(is_news).withColumn("reorder_level", level)
-    return changed.drop("stored_level", "stored_time")
+    return (
+        counts.join(stored, SHELF, "left")
+        .where(is_news)
+        .join(wh.stores.select("store_id"), "store_id")
+        .join(wh.products.select("product_id", "product_name"), "product_id")
+        .withColumn("reorder_level", level)
+        .drop("stored_level", "stored_time")
+    )
 
 
 def number_new_shelves(inventory: DataFrame, changes: DataFrame) -> DataFrame:

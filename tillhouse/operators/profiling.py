@@ -84,11 +84,10 @@ def approx_profile(df: DataFrame) -> DataFrame:
 
     def figures(field: StructField) -> Column:
         value = F.col(field.name)
+        identity = F.when(value.isNotNull(), F.xxhash64(value))
+        quartiles = F.lit(None)
         if isinstance(field.dataType, NumericType):
-            identity = F.when(value.isNotNull(), F.xxhash64(value))
             quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
-        else:
-            identity, quartiles = value.cast("string"), F.lit(None)
         estimates = quartiles.cast("array<double>")
         return F.struct(
             F.lit(field.name).alias("column_name"),
@@ -113,7 +112,11 @@ def approx_outlier_bounds(df: DataFrame, column: str, by: str, k: float = 1.5) -
         quartiles.withColumns({"lower_bound": lower, "upper_bound": upper}), "fences"
     )
     outside = ~F.col(column).between(F.col("lower_bound"), F.col("upper_bound"))
-    counted = values.join(fences, by).groupBy(*fences.columns).agg(
-        F.count("*").alias("value_count"), F.count_if(outside).alias("outliers")
+    # Grouping by the join key itself would keep Spark from splitting the join of a huge group.
+    counted = (
+        values.join(fences, by)
+        .groupBy(F.struct(*fences.columns).alias("group"))
+        .agg(F.count("*").alias("value_count"), F.count_if(outside).alias("outliers"))
+        .select("group.*", "value_count", "outliers")
     )
     return counted.select(by, "value_count", "q1", "q3", "lower_bound", "upper_bound", "outliers")

@@ -11,6 +11,7 @@ from tillhouse.analytics.inventory import reorder_alerts
 from tillhouse.analytics.products import PRODUCT
 from tillhouse.analytics.reports import product_leaderboard
 from tillhouse.analytics.stores import store_performance
+from tillhouse.operators.frames import small_table
 from tillhouse.operators.ordering import highest
 from tillhouse.schemas import FORECAST
 from tillhouse.session import run_each
@@ -30,7 +31,7 @@ def _forecast_panel(spark: SparkSession, path: str) -> DataFrame:
         return read_forecast(spark, path)
     except ForecastNotFound as missing:
         log.warning("%s. The forecast panel stays empty.", missing)
-        return spark.createDataFrame([], FORECAST)
+        return small_table(spark, FORECAST)
 
 
 def refresh_dashboard(wh: Warehouse, forecast_path: str, output_dir: str) -> DataFrame:

@@ -37,13 +37,11 @@ def upsert_customers(wh: Warehouse, flat: DataFrame, warehouse_dir: str) -> Data
 def upsert_inventory(wh: Warehouse, updates: DataFrame, warehouse_dir: str) -> DataFrame:
     """Merge shelf counts into the snapshot; return the stored table with each row's ``action``."""
     spark = updates.sparkSession
-    judged = merging.judge_stock_updates(updates, wh)
-    changed = merging.shelf_changes(wh.inventory, merging.latest_counts(accepted(judged)))
     with Versions(spark, warehouse_dir).writing() as version:
         changed, _ = run_together(
             spark,
-            lambda: materialize(changed, "shelves"),
-            lambda: store(rejected(judged), version, QUARANTINE),
+            lambda: materialize(merging.shelf_changes(wh, merging.latest_counts(updates)), "news"),
+            lambda: store(merging.invalid_stock_updates(wh, updates), version, QUARANTINE),
         )
         changes = store(merging.number_new_shelves(wh.inventory, changed), version, CHANGES)
         merged = merging.apply_changes(wh.inventory, changes, INVENTORY, INVENTORY.key)

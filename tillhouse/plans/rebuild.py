@@ -19,7 +19,7 @@ from tillhouse.operators import integrity, modelling
 from tillhouse.operators.cleaning import Cleaning
 from tillhouse.operators.loading import accepted, judge_cleaned_rows, rejected
 from tillhouse.plans.clean import store_report
-from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES, STORES
+from tillhouse.schemas import CUSTOMERS, FLAT_SALES, ORDERS, PRODUCTS, SALES, STORES, TEXT, extended
 from tillhouse.session import run_each, run_together
 from tillhouse.sources import files, tables
 from tillhouse.sources.versions import Versions
@@ -29,8 +29,11 @@ from tillhouse.warehouse import Warehouse, sum_lines
 log = logging.getLogger(__name__)
 
 REBUILT = (CUSTOMERS, STORES, PRODUCTS, ORDERS, SALES)
+CLEANED = "flat_sales"
 QUARANTINE = "rejected_rows"
 
+_JUDGED_SALES = extended(FLAT_SALES, reason=TEXT)
+
 
 @dataclass(frozen=True)
 class _Stages:
@@ -43,15 +46,17 @@ class _Stages:
 
     def clean(self) -> None:
         cleaning = Cleaning.of(self.raw)
-        line_no = F.monotonically_increasing_id().alias("line_no")
+        numbered = cleaning.table().select(F.monotonically_increasing_id().alias("line_no"), "*")
+        # Rows are stored with their verdict, which every table would otherwise work out again.
+        judged = judge_cleaned_rows(numbered, self.stores)
         run_together(
             self.spark,
-            lambda: tables.store(cleaning.table().select(line_no, "*"), self.folder, "flat_sales"),
+            lambda: tables.store(judged, self.folder, CLEANED),
             lambda: store_report(cleaning.report(), self.folder),
         )
 
     def model(self) -> None:
-        judged = judge_cleaned_rows(tables.flat_sales(self.spark, self.folder), self.stores)
+        judged = tables.read_table(self.spark, self.folder, CLEANED, _JUDGED_SALES)
         # The earliest sale speaks for its order, customer and product.
         rows = accepted(judged).withColumn("seniority", F.struct("order_date", "line_no"))
         products = modelling.build_products(rows, "seniority")

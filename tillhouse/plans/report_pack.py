@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import categories, customers, inventory, products, sales, stores, trends
-from tillhouse.operators.frames import Day
+from tillhouse.operators.frames import Day, small_table
+from tillhouse.schemas import INT, LONG, TEXT, layout
 from tillhouse.session import run_each, run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import store
@@ -106,5 +107,5 @@ def run_report_pack(
         return number, question.__name__, written.get["rows"]
 
     contents = run_each(spark, answer, enumerate(standing_questions(order_period), start=1))
-    index = spark.createDataFrame(contents, "question int, name string, row_count bigint")
+    index = small_table(spark, layout(question=INT, name=TEXT, row_count=LONG), contents)
     return store(index.coalesce(1), output_dir, "contents")

@@ -17,8 +17,7 @@ from tillhouse.streaming.replay import replay
 def stream_ingest_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract taken in file by file: repaired, without bad dates and without repeats."""
     output_dir = scratch_folder(spark, "ingest")
-    for query in ingest.ingest_raw_sales(spark, replay(raw_sales(spark, data_dir)), output_dir):
-        query.awaitTermination()
+    ingest.ingest_raw_sales(spark, replay(raw_sales(spark, data_dir)), output_dir).awaitTermination()
     return ingest.ingested_sales(spark, output_dir)
 
 

@@ -37,6 +37,11 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, dtype) for name, dtype in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    """A schema with some columns retyped in place and others added at the end."""
+    return layout(**{**{field.name: field.dataType for field in schema}, **columns})
+
+
 # Dates and quantities arrive in many spellings, so they are read as text and parsed later.
 RAW_SALES = layout(
     order_id=TEXT,

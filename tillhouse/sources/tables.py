@@ -51,18 +51,35 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, folder, name, df.schema)
 
 
+def _newest_first(spark: SparkSession, folder: str) -> list[str]:
+    versions = Versions(spark, folder)
+    return [*map(versions.path, versions.committed()), folder]
+
+
+def _holder(spark: SparkSession, folders: Sequence[str], table: Table) -> str | None:
+    name = f"{table.stored_name}.parquet"
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{name}")), None)
+
+
+def stored_tables(spark: SparkSession, folder: str) -> list[Table]:
+    """The warehouse tables that ``folder`` has. One built from sales alone has no inventory."""
+    folders = _newest_first(spark, folder)
+    if found := [table for table in TABLES if _holder(spark, folders, table)]:
+        return found
+    raise FileNotFoundError(f"{folder} holds no warehouse tables")
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse in ``folder`` as it is now; versions published later are not seen.
 
     Orders that are stored by month come with the extra column ``order_month``.
     """
-    versions = Versions(spark, folder)
-    newest_first = [versions.path(number) for number in versions.committed()]
+    folders = _newest_first(spark, folder)
 
     def open_table(table: Table) -> DataFrame:
-        name = table.stored_name
-        holders = (path for path in newest_first if files.exists(spark, f"{path}/{name}.parquet"))
-        return read_table(spark, next(holders, folder), name, table.schema)
+        if holder := _holder(spark, folders, table):
+            return read_table(spark, holder, table.stored_name, table.schema)
+        raise FileNotFoundError(f"{folder} holds no {table.name} table")
 
     return Warehouse(open_table)
 

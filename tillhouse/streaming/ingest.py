@@ -2,64 +2,79 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
 from tillhouse.operators.frames import null_empty_text
-from tillhouse.schemas import DATE, DOUBLE, RAW_SALES, layout
-from tillhouse.sources.tables import read_table
+from tillhouse.schemas import DATE, DOUBLE, RAW_SALES, extended
+from tillhouse.session import run_together
+from tillhouse.streaming.batch_log import BatchLog
 from tillhouse.streaming.runtime import Inbox, start
 
-KEPT = "ingested_sales"
-QUARANTINE = "bad_dates"
+_KEPT = extended(RAW_SALES, order_date=DATE, quantity=DOUBLE, digest=BinaryType())
 
-_PARSED = {"order_date": DATE, "quantity": DOUBLE}
-INGESTED_SALES = layout(**{**{field.name: field.dataType for field in RAW_SALES}, **_PARSED})
 
+def _kept_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/sales", _KEPT)
 
-def _first_sightings(repaired: DataFrame) -> DataFrame:
-    """Drop rows seen before, however long ago. The state holds 32 bytes for each distinct row."""
+
+def _quarantine_log(spark: SparkSession, output_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{output_dir}/bad_dates", RAW_SALES)
+
+
+def ingested_sales(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows kept so far."""
+    return _kept_log(spark, output_dir).read().drop("digest")
+
+
+def quarantined_sales(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows set aside so far for their date, as they were delivered."""
+    return _quarantine_log(spark, output_dir).read()
+
+
+def _digest() -> Column:
+    """A SHA-256 of the row, which still tells two rows apart once their gaps are filled."""
     # Adding zero turns -0.0 into 0.0, which is equal to it but spelled differently.
     values = [
         (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DOUBLE else field.name
-        for field in INGESTED_SALES
+        for field in RAW_SALES
     ]
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
-    return repaired.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "true"}), 256))
 
 
 def ingest_raw_sales(
     spark: SparkSession, inbox: Inbox, output_dir: str, every: str | None = None
-) -> list[StreamingQuery]:
-    """Append repaired, unrepeated rows to one table, and rows with a bad date to another.
+) -> StreamingQuery:
+    """Repair arriving rows, quarantine bad dates, drop repeats and append the rest.
 
-    Only the cleaning steps that need no statistic of the whole extract are applied. Each table has
-    its own query, whose file sink logs what it wrote, so a restart loses and doubles nothing.
+    Only the cleaning steps that need no statistic of the whole extract are applied. A repeat may
+    come any time after its original, so streaming state could never be trimmed. The stored table
+    is the memory instead, and as a repeat has its original's date, only those dates are searched.
     """
-    raw = inbox.stream(spark, RAW_SALES)
-    outputs = {
-        KEPT: null_empty_text(raw)
-        .transform(cleaning.extract_quantity)
-        .transform(cleaning.repair_sign)
-        .transform(cleaning.drop_invalid_dates)
-        .transform(_first_sightings)
-        .transform(cleaning.fill_constants),
-        QUARANTINE: raw.where(loose_date(F.col("order_date")).isNull()),
-    }
-    return [
-        start(
-            spark,
-            rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}.parquet"),
-            f"{output_dir}/_checkpoint/{name}",
-            every,
+    kept, quarantine = _kept_log(spark, output_dir), _quarantine_log(spark, output_dir)
+
+    def keep_new_rows(raw: DataFrame, batch_id: int) -> None:
+        repaired = (
+            null_empty_text(raw)
+            .transform(cleaning.extract_quantity)
+            .transform(cleaning.repair_sign)
+            .transform(cleaning.drop_invalid_dates)
         )
-        for name, rows in outputs.items()
-    ]
+        first, last = repaired.agg(F.min("order_date"), F.max("order_date")).first()
+        same_days = kept.before(batch_id).where(F.col("order_date").between(first, last))
+        distinct = repaired.withColumn("digest", _digest()).dropDuplicates(["digest"])
+        new = cleaning.fill_constants(distinct.join(same_days, "digest", "left_anti"))
+        # Sorted files have narrow date ranges, which lets later batches skip them.
+        kept.append(new.sortWithinPartitions("order_date"), batch_id)
 
+    def take_in(raw: DataFrame, batch_id: int) -> None:
+        undated = raw.where(loose_date(F.col("order_date")).isNull())
+        run_together(
+            spark, lambda: keep_new_rows(raw, batch_id), lambda: quarantine.append(undated, batch_id)
+        )
 
-def ingested_sales(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows that :func:`ingest_raw_sales` has kept so far."""
-    return read_table(spark, output_dir, KEPT, INGESTED_SALES)
+    return start(inbox.stream(spark, RAW_SALES), take_in, output_dir, every)

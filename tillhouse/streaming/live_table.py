@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import small_table, stack
+from tillhouse.schemas import extended
 from tillhouse.sources import files
 from tillhouse.sources.tables import read_table, store
 from tillhouse.sources.versions import Versions
@@ -34,15 +35,6 @@ class LiveTable:
     key: Sequence[str] = ()
     fold_every: int = 16
 
-    @property
-    def checkpoint_dir(self) -> str:
-        """Where the stream that feeds this table keeps its progress."""
-        return f"{self.folder}/_checkpoint"
-
-    def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return bool(self._versions.committed())
-
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
         snapshot, change_sets = self._since_last_snapshot()
@@ -50,13 +42,13 @@ class LiveTable:
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table."""
-        if not self._skip_if_stored(rows, batch_id):
+        if not self._has(batch_id):
             with self._versions.writing(batch_id + 1) as version:
                 store(rows.select(*self.schema.fieldNames()), version, _SNAPSHOT)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or overwrite rows by key. Where a column ``removed`` is true, delete the key."""
-        if self._skip_if_stored(changes, batch_id):
+        if self._has(batch_id):
             return
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
@@ -72,16 +64,12 @@ class LiveTable:
     def _versions(self) -> Versions:
         return Versions(self.spark, self.folder)
 
-    def _skip_if_stored(self, batch: DataFrame, batch_id: int) -> bool:
-        """A stop between our commit and Spark's replays a batch that is already stored."""
-        stored = batch_id + 1 in self._versions.committed()
-        if stored:
-            # The stream's state advances only if the batch is computed.
-            batch.write.format("noop").mode("overwrite").save()
-        return stored
+    def _has(self, batch_id: int) -> bool:
+        """A stop between this table's commit and Spark's replays a batch that is already stored."""
+        return batch_id + 1 in self._versions.committed()
 
     def _changes(self, number: int) -> DataFrame:
-        schema = StructType([*self.schema.fields, StructField("removed", BooleanType())])
+        schema = extended(self.schema, removed=BooleanType())
         rows = read_table(self.spark, self._versions.path(number), _CHANGES, schema)
         return rows.withColumn("version", F.lit(number))
 
@@ -92,7 +80,7 @@ class LiveTable:
             if files.exists(self.spark, f"{version}/{_SNAPSHOT}.parquet"):
                 return read_table(self.spark, version, _SNAPSHOT, self.schema), change_sets
             change_sets.append(self._changes(number))
-        return self.spark.createDataFrame([], self.schema), change_sets
+        return small_table(self.spark, self.schema), change_sets
 
     def _folded(self, snapshot: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
         if not change_sets:

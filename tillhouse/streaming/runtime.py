@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.csv_files import DIALECT
 
-# No row is ever too late for these jobs, so no watermark can trim their state. It is kept on disk
-# instead of the heap, and only its changes are checkpointed with each batch.
+# Streaming state is kept on disk instead of the heap, and only its changes are checkpointed.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,10 +23,7 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which CSV or Parquet files arrive.
-
-    ``files_per_batch`` bounds a batch, and with it what one hot key can send to a single task.
-    """
+    """A folder in which CSV or Parquet files arrive, and how many of them make a batch at most."""
 
     path: str
     file_format: str = "parquet"
@@ -39,20 +37,34 @@ class Inbox:
         return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows of a batch while the block reads them several times."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint_dir: str, every: str | None
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    output_dir: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Start or resume a query.
+    """Start or resume a query that hands each batch's new or changed rows to ``on_batch``.
 
     With ``every``, such as ``"1 minute"``, it keeps looking for files. Without, it works through
     those that have arrived and stops. The session's own state settings, if any, take precedence.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        settings.set(name, STATE_SETTINGS[name])
     try:
-        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{output_dir}/_checkpoint").start()
     finally:
         for name in unset:
-            spark.conf.unset(name)
+            settings.unset(name)

@@ -1,25 +1,27 @@
 """Live totals by month, store and customer from arriving sales lines.
 
-Each job comes with a function that opens the table it keeps. Tables of the warehouse are taken as
-they stand when the job starts.
+No line is ever too late, so no watermark could trim streaming state, and a streaming join or
+deduplication would send all rows of a hot key to one task. These jobs therefore remember what they
+need in tables. Each batch is summed before it is joined, and is planned adaptively like any other
+query.
+
+Each job comes with a function that opens the table it keeps. Warehouse tables are taken as they
+stand when the job starts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.dashboard import gap_free_months
 from tillhouse.functions.bands import spend_tier
-from tillhouse.functions.money import profit, revenue
+from tillhouse.functions.money import or_zero, profit, revenue, total
 from tillhouse.schemas import DATE, LONG, MONEY, ORDERS, SALES, TEXT, layout
-from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.batch_log import BatchLog, not_seen_before
 from tillhouse.streaming.live_table import LiveTable
-from tillhouse.streaming.runtime import Inbox, start
+from tillhouse.streaming.runtime import Inbox, cached, start
 from tillhouse.warehouse import Warehouse
 
 
@@ -42,47 +44,39 @@ def customer_tiers_table(spark: SparkSession, folder: str) -> LiveTable:
     return LiveTable(spark, folder, schema, key=["customer_id"])
 
 
-def _summed_within_tasks(sales: DataFrame) -> DataFrame:
-    """Sum the lines of an order within each input split, before any shuffle.
-
-    A streaming aggregation cannot precede a join or a deduplication without a watermark. This
-    keeps no state, yet a huge order reaches them as one row per split instead of one per line.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if split := list(batches):
-            orders = pa.Table.from_batches(split).group_by("order_id", use_threads=False)
-            sums = orders.aggregate([("sales_amount", "sum"), ("profit_amount", "sum")])
-            ordered = sums.select(["order_id", "sales_amount_sum", "profit_amount_sum"])
-            yield from ordered.rename_columns(split[0].schema.names).cast(split[0].schema).to_batches()
-
-    amounts = sales.select(
-        "order_id", F.col("sales_amount").cast(MONEY), F.col("profit_amount").cast(MONEY)
-    )
-    return amounts.mapInArrow(combine, amounts.schema)
-
-
 def keep_monthly_sales(
     spark: SparkSession, orders: Inbox, sales: Inbox, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep monthly totals while headers and lines arrive separately, either one first.
 
-    The join passes on each amount once, when it meets its header, and a batch adds those amounts
-    to the months already stored.
+    All order dates are remembered. Lines wait, summed per order, only until their header comes.
     """
     table = monthly_sales_table(spark, output_dir)
-    headers = orders.stream(spark, ORDERS.schema).select("order_id", "order_date")
-    dated = _summed_within_tasks(sales.stream(spark, SALES.schema)).join(headers, "order_id")
-
-    def publish(matched: DataFrame, batch_id: int) -> None:
+    dates = BatchLog(spark, f"{output_dir}/_order_dates", layout(order_id=TEXT, order_date=DATE))
+    amounts = layout(order_id=TEXT, sales_amount=MONEY, profit_amount=MONEY)
+    waiting = BatchLog(spark, f"{output_dir}/_waiting_lines", amounts)
+
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        dates.append(arrived.where(F.col("order_date").isNotNull()), batch_id)
+        lines = arrived.where(F.col("sale_id").isNotNull()).select(*amounts.names)
+        baskets = (
+            lines.union(waiting.of(batch_id - 1))
+            .groupBy("order_id")
+            .agg(revenue().alias("sales_amount"), profit().alias("profit_amount"))
+        )
         stored = table.read().select(
             F.to_date("month", "yyyy-MM").alias("order_date"),
             F.col("revenue").alias("sales_amount"),
             F.col("profit").alias("profit_amount"),
         )
-        table.replace(gap_free_months(matched.drop("order_id").unionByName(stored)), batch_id)
+        with cached(baskets), cached(baskets.join(dates.read(), "order_id")) as dated:
+            waiting.append(baskets.join(dated, "order_id", "left_anti"), batch_id)
+            table.replace(gap_free_months(dated.drop("order_id").unionByName(stored)), batch_id)
 
-    return start(spark, dated.writeStream.foreachBatch(publish), table.checkpoint_dir, every)
+    both = orders.stream(spark, ORDERS.schema).unionByName(
+        sales.stream(spark, SALES.schema), allowMissingColumns=True
+    )
+    return start(both, publish, output_dir, every)
 
 
 def keep_store_performance(
@@ -91,26 +85,26 @@ def keep_store_performance(
     """Keep each store's totals. An order is counted when its first line arrives, and never again."""
     spark = wh.orders.sparkSession
     table = store_performance_table(spark, output_dir)
-    baskets = _summed_within_tasks(sales.stream(spark, SALES.schema))
-    new_orders = baskets.select("order_id").dropDuplicates().withColumn("is_new", F.lit(True))
-    totals = (
-        baskets.unionByName(new_orders, allowMissingColumns=True)
-        .join(wh.orders.select("order_id", "store_id"), "order_id")
-        .groupBy("store_id")
-        .agg(
-            revenue().alias("revenue"),
-            profit().alias("profit"),
-            F.count("is_new").alias("total_orders"),
-        )
-    )
-
-    def publish(stores: DataFrame, batch_id: int) -> None:
-        # An outer join, so that the batch is computed in full even if no store is listed.
-        named = stores.join(wh.stores, "store_id", "left")
-        table.replace(named.dropna(subset="store_name"), batch_id)
-
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return start(spark, writer, table.checkpoint_dir, every)
+    counted = BatchLog(spark, f"{output_dir}/_counted_orders", layout(order_id=TEXT, store_id=TEXT))
+
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        sums = arrived.groupBy("order_id").agg(revenue().alias("revenue"), profit().alias("profit"))
+        with cached(sums.join(wh.orders.select("order_id", "store_id"), "order_id")) as baskets:
+            counted.append(not_seen_before(baskets, counted.before(batch_id), "order_id"), batch_id)
+            new_orders = counted.of(batch_id).withColumn("total_orders", F.lit(1))
+            totals = (
+                baskets.unionByName(new_orders, allowMissingColumns=True)
+                .unionByName(table.read(), allowMissingColumns=True)
+                .groupBy("store_id")
+                .agg(
+                    total("revenue").alias("revenue"),
+                    total("profit").alias("profit"),
+                    F.sum("total_orders").alias("total_orders"),
+                )
+            )
+            table.replace(totals.join(wh.stores, "store_id"), batch_id)
+
+    return start(sales.stream(spark, SALES.schema), publish, output_dir, every)
 
 
 def keep_customer_tiers(
@@ -119,18 +113,16 @@ def keep_customer_tiers(
     """Keep each customer's spend and tier. A batch writes only the customers who bought in it."""
     spark = wh.orders.sparkSession
     table = customer_tiers_table(spark, output_dir)
-    # Joined once here instead of in every batch.
-    headers = materialize(wh.headers.select("order_id", "order_date", "customer_id"), "headers")
-    tiers = (
-        sales.stream(spark, SALES.schema)
-        .join(wh.products, "product_id", "left_semi")
-        .join(headers, "order_id")
-        .groupBy("customer_id")
-        .agg(
-            revenue().alias("total_spend"),
-            F.max("order_date").alias("last_order_date"),
-            spend_tier(revenue()).alias("customer_tier"),
+
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        buyers = wh.replace(sales=arrived).by_customer.join(table.read(), "customer_id", "left")
+        spend = (F.col("sales_amount") + or_zero("total_spend")).cast(MONEY)
+        changed = buyers.select(
+            "customer_id",
+            spend.alias("total_spend"),
+            F.greatest("last_order", "last_order_date").alias("last_order_date"),
+            spend_tier(spend).alias("customer_tier"),
         )
-    )
-    writer = tiers.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return start(spark, writer, table.checkpoint_dir, every)
+        table.upsert(changed, batch_id)
+
+    return start(sales.stream(spark, SALES.schema), publish, output_dir, every)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.loading import accepted
-from tillhouse.operators.merging import SHELF, judge_stock_updates, latest_counts, shelf_changes
+from tillhouse.operators.merging import SHELF, latest_counts, shelf_changes
 from tillhouse.schemas import INT, LOCAL_TIME, STOCK_UPDATES, TEXT, layout
+from tillhouse.sources.tables import store
 from tillhouse.streaming.live_table import BEFORE_FIRST_BATCH, LiveTable
 from tillhouse.streaming.runtime import Inbox, start
 from tillhouse.warehouse import Warehouse
@@ -37,15 +37,12 @@ def keep_reorder_alerts(
     """
     spark = wh.inventory.sparkSession
     table = reorder_alerts_table(spark, output_dir)
-    names = wh.products.select("product_id", "product_name")
     is_low = F.col("stock_quantity") < F.col("reorder_level")
-    if not table.exists():
-        table.replace(wh.inventory.where(is_low).join(names, "product_id"), BEFORE_FIRST_BATCH)
+    table.replace(wh.inventory.where(is_low).join(wh.products, "product_id"), BEFORE_FIRST_BATCH)
 
     def publish(counted: DataFrame, batch_id: int) -> None:
-        shelves = shelf_changes(wh.inventory, counted).join(names, "product_id", "left")
-        table.upsert(shelves.withColumn("removed", ~is_low), batch_id)
+        # State advances only where the batch is computed, and a join may skip one of its sides.
+        counts = store(counted, f"{output_dir}/_last_batch", "counts")
+        table.upsert(shelf_changes(wh, counts).withColumn("removed", ~is_low), batch_id)
 
-    valid = accepted(judge_stock_updates(updates.stream(spark, STOCK_UPDATES), wh))
-    writer = latest_counts(valid).writeStream.outputMode("update").foreachBatch(publish)
-    return start(spark, writer, table.checkpoint_dir, every)
+    return start(latest_counts(updates.stream(spark, STOCK_UPDATES)), publish, output_dir, every)
