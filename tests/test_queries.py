@@ -1,16 +1,58 @@
-"""Every ready-made query against the SQL that defines it."""
+"""Every ready-made query against the SQL that defines it, on full tables and on empty ones."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
+from tillhouse.plans.report_pack import run_report_pack
 from tillhouse.queries import catalogue, definition
+from tillhouse.sources.tables import open_warehouse
+
+QUERIES = catalogue()
+DEFINED = [name for name, query in QUERIES.items() if definition(query)]
+
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return f"{data_root}/sf0.01"
 
-DEFINED = {name: query for name, query in catalogue().items() if definition(query)}
+
+@pytest.fixture(scope="module")
+def empty_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(data_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_root, name):
-    data_dir = f"{data_root}/sf0.01"
-    assert_matches_sql(DEFINED[name](spark, data_dir), definition(DEFINED[name]), data_dir)
+def test_query_matches_its_definition(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, definition(QUERIES[name]), data_dir)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty_dir, name):
+    result = QUERIES[name](spark, empty_dir)
+    if name in DEFINED:
+        assert_matches_sql(result, definition(QUERIES[name]), empty_dir)
+    else:
+        fixed_rows = {"approx_raw_profile": 21, "audit_warehouse": 6, "business_report_pack": 40}
+        assert len(rows_of(result)) == fixed_rows.get(name, 0)
+
+
+def test_the_report_pack_stores_the_same_answers_as_the_single_queries(spark, data_dir, tmp_path):
+    contents = rows_of(run_report_pack(open_warehouse(spark, data_dir), str(tmp_path)))
+    assert [number for number, _, _ in contents] == list(range(1, 41))
+    for number, name, row_count in contents:
+        stored = spark.read.parquet(f"{tmp_path}/{number:02d}_{name}.parquet")
+        assert_matches_sql(stored, definition(QUERIES[name]), data_dir)
+        assert stored.count() == row_count

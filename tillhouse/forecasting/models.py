@@ -73,12 +73,19 @@ def _with_vector(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forest(Model):
-    """One random forest for all series."""
+    """One random forest for all series. Its trees predict the distance from ``mean``."""
 
     trees: RandomForestRegressionModel
+    mean: float
+    least: float
+    greatest: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(_with_vector(rows)).drop("features")
+        # An average of training revenues can leave their range only by a rounding error.
+        revenue = F.col("prediction") + self.mean
+        in_range = F.least(F.greatest(revenue, F.lit(self.least)), F.lit(self.greatest))
+        predicted = self.trees.transform(_with_vector(rows))
+        return predicted.withColumn("prediction", in_range).drop("features")
 
 
 def fit_linear(train: DataFrame) -> SharedLinear:
@@ -95,22 +102,30 @@ def fit_forest(train: DataFrame, trees: int = 300, depth: int = 6, seed: int = 4
     """A bootstrapped regression forest in which every feature competes for every split.
 
     The bootstrap is drawn by position in a partition. Placing and ordering the rows by their
-    content makes it the same on any cluster, and after the loss of an executor.
+    content makes it the same on any cluster, and after the loss of an executor. On a short history
+    a tree can draw no row at all and then predicts 0, so revenue is learned around its mean.
     """
-    rows = train.select(*FEATURES, "revenue")
+    revenue = F.col("revenue")
+    n, mean, least, greatest = train.agg(
+        F.count("*"), F.avg(revenue), F.min(revenue), F.max(revenue)
+    ).first()
+    if not n:
+        raise ValueError("there are no rows to fit a model on")
     # Rounded, since the last bits of a sum of doubles depend on the order of summing.
-    content = [F.round(name, 6) for name in rows.columns]
-    tasks = max(1, math.ceil(rows.count() / TRAINING_ROWS_PER_TASK))
-    placed = rows.repartition(tasks, *content).sortWithinPartitions(*content)
+    rows = train.select(
+        *(F.round(name, 6).alias(name) for name in FEATURES),
+        F.round(revenue - mean, 6).alias("label"),
+    )
+    tasks = math.ceil(n / TRAINING_ROWS_PER_TASK)
+    placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     learner = RandomForestRegressor(
-        labelCol="revenue",
         numTrees=trees,
         maxDepth=depth,
         seed=seed,
         featureSubsetStrategy="all",
         maxBins=SPLIT_CANDIDATES,
     )
-    return Forest(learner.fit(_with_vector(placed)))
+    return Forest(learner.fit(_with_vector(placed)), mean, least, greatest)
 
 
 def feature_importance(spark: SparkSession, forest: Forest) -> DataFrame:

@@ -39,6 +39,12 @@ def null_empty_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: empty_to_null(F.col(name)) for name in text})
 
 
+def null_nans(df: DataFrame) -> DataFrame:
+    """Treat NaN, which some exports write for a missing number, as missing."""
+    doubles = [name for name, dtype in df.dtypes if dtype == "double"]
+    return df.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
+
+
 def flag_listed(df: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean column that tells whether ``master``, where ``key`` is unique, has the key."""
     listed = master.select(key, F.lit(True).alias(flag))

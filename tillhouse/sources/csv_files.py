@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.operators.frames import stack
+from tillhouse.operators.frames import null_nans, stack
 from tillhouse.session import run_each
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -68,7 +68,7 @@ def export_csv(df: DataFrame) -> str:
 
 def read_raw_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The dirty 21-column extract. Malformed dates and quantities survive as text."""
-    return read_csv(spark, path, schemas.RAW_SALES, multiline, strict=False)
+    return null_nans(read_csv(spark, path, schemas.RAW_SALES, multiline, strict=False))
 
 
 def read_clean_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
-from tillhouse.operators.frames import null_empty_text
+from tillhouse.operators.frames import null_empty_text, null_nans
 from tillhouse.schemas import DATE, DOUBLE, RAW_SALES, extended
 from tillhouse.session import run_together
 from tillhouse.streaming.batch_log import BatchLog
@@ -60,6 +60,7 @@ def ingest_raw_sales(
     def keep_new_rows(raw: DataFrame, batch_id: int) -> None:
         repaired = (
             null_empty_text(raw)
+            .transform(null_nans)
             .transform(cleaning.extract_quantity)
             .transform(cleaning.repair_sign)
             .transform(cleaning.drop_invalid_dates)
