@@ -53,7 +53,12 @@ def _typed(value: object, dtype: DataType) -> object:
         return None
     if isinstance(dtype, DecimalType):
         return Decimal(str(value))
-    convert = {schemas.TEXT: str, schemas.DOUBLE: float, schemas.DATE: day, schemas.LOCAL_TIME: moment}
+    convert = {
+        schemas.TEXT: str,
+        schemas.DOUBLE: float,
+        schemas.DATE: day,
+        schemas.LOCAL_TIME: moment,
+    }
     return convert[dtype](value) if dtype in convert else value
 
 

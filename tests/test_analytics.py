@@ -26,8 +26,9 @@ def product(name: str, **line) -> dict:
 
 
 def test_a_line_needs_all_four_parents_at_every_grain(spark):
-    orphans = [{"product_id": "P9"}, {"customer_id": "C9"}, {"store_id": "S9"}, {"order_id": "LOST"}]
-    wh = warehouse(spark, {}, {"order_id": "O1"}, *orphans, customers=[{}], stores=[{}], products=[{}])
+    unlisted = [{"product_id": "P9"}, {"customer_id": "C9"}, {"store_id": "S9"}]
+    rows = [{}, {"order_id": "O1"}, {"order_id": "LOST"}, *unlisted]
+    wh = warehouse(spark, *rows, customers=[{}], stores=[{}], products=[{}])
     wh = wh.replace(orders=wh.orders.where("order_id <> 'LOST'"))
     for grain in (wh.by_order, wh.by_order_category, wh.by_day, wh.by_customer, wh.by_product):
         assert rows_of(grain, "sales_amount", "quantity") == [(200, 2)]
@@ -69,8 +70,8 @@ def test_rankings_use_the_customers_region_and_peers_the_stores(spark):
         ("S1", "North", 100, 2, 400),
         ("S1", "South", 50, 3, 50),
     ]
-    peers = rows_of(stores.store_vs_peer_average(wh), "store_id", "peer_avg_revenue", "revenue_vs_peers")
-    assert peers == [("S2", 225, 75), ("S1", 225, -75)]
+    peers = stores.store_vs_peer_average(wh).select("peer_avg_revenue", "revenue_vs_peers")
+    assert rows_of(peers) == [(225, 75), (225, -75)]
 
 
 def test_ties_share_a_rank_and_a_name_filter_changes_none(spark):
@@ -92,7 +93,8 @@ def test_thresholds_are_strict_and_exact(spark):
     )
     assert rows_of(products.low_margin_products(wh)) == [("just over", "Pantry", 10)]
     assert rows_of(products.discontinuation_candidates(wh, n=3)) == []
-    assert rows_of(products.margin_leakage_products(wh)) == [("just over", 16, 10), ("free", 100, None)]
+    leaking = rows_of(products.margin_leakage_products(wh))
+    assert leaking == [("just over", 16, 10), ("free", 100, None)]
 
 
 def test_an_unrecorded_discount_is_in_the_deepest_band(spark):
@@ -125,7 +127,8 @@ def test_shelves_are_judged_alone_and_products_across_the_chain(spark):
     assert rows_of(inventory.reorder_list(wh), "stock_quantity") == [(0,), (49,)]
     assert rows_of(inventory.out_of_stock(wh)) == [("Tea", "Corner")]
     assert rows_of(inventory.low_stock_flag(wh)) == [("P1", 499, 200, "OK")]
-    assert [inventory.inventory_status(wh, x).count() for x in (None, "", "S0", "s0")] == [4, 4, 1, 0]
+    shown = [inventory.inventory_status(wh, store).count() for store in (None, "", "S0", "s0")]
+    assert shown == [4, 4, 1, 0]
 
 
 def test_fast_movers_include_the_cutoff_day_and_merge_namesakes(spark):
@@ -141,13 +144,15 @@ def test_fast_movers_include_the_cutoff_day_and_merge_namesakes(spark):
 
 
 def test_pages_are_disjoint_and_complete(spark):
-    wh = warehouse(spark, *({"quantity": n, "order_date": f"2024-01-0{1 + n // 5}"} for n in range(1, 8)))
+    lines = [{"quantity": n, "order_date": f"2024-01-0{1 + n // 5}"} for n in range(1, 8)]
+    wh = warehouse(spark, *lines)
     pages = [
         [row.quantity for row in reports.search_sales(wh, "", page=page, page_size=3).collect()]
         for page in (1, 2, 3, 4)
     ]
     assert pages == [[5, 6, 7], [1, 2, 3], [4], []]
-    assert reports.search_sales(wh, start_date="2024-01-02", end_date=day("2024-01-02")).count() == 3
+    one_day = reports.search_sales(wh, start_date="2024-01-02", end_date=day("2024-01-02"))
+    assert one_day.count() == 3
 
 
 @pytest.mark.parametrize(

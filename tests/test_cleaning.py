@@ -92,7 +92,13 @@ def test_negatives_are_counted_before_any_drop_and_minus_zero_is_none(spark):
     undated = {"quantity": "-1", "order_date": None}
     report = quality_report(raw_sales(spark, undated, undated, {"quantity": "-0"}))
     counters = {row.step: row.value for row in report.collect()}
-    assert [counters[step] for step in ("negative_quantities", "bad_dates", "rows_out")] == [2, 2, 1]
+    assert counters.items() >= {"negative_quantities": 2, "bad_dates": 2, "rows_out": 1}.items()
+
+
+def test_quantities_stay_missing_if_there_is_no_median(spark):
+    cleaning = Cleaning.of(raw_sales(spark, {"quantity": "a few"}))
+    assert rows_of(cleaning.table(), "quantity", "sales_amount") == [(None, None)]
+    assert ("nulls_after_fill", "*", 1) in rows_of(cleaning.report())
 
 
 def test_approximate_cleaning_uses_observed_values(raw):

@@ -113,8 +113,8 @@ def test_a_very_long_field_does_not_overflow_the_stack(spark):
 
 
 def test_tier_limits_are_included(spark):
-    tiers = {"19999.99": "Bronze", 20000: "Silver", 50000: "Gold", 100000: "Platinum", None: "Bronze"}
-    assert_maps(spark, bands.spend_tier, MONEY, tiers)
+    tiers = {"19999.99": "Bronze", 20000: "Silver", 50000: "Gold", 100000: "Platinum"}
+    assert_maps(spark, bands.spend_tier, MONEY, tiers | {None: "Bronze"})
 
 
 def test_discount_bands_include_their_upper_limit(spark):

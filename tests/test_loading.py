@@ -22,7 +22,7 @@ SOUND = {
 }
 
 DIRTY = {
-    "customers": ["C1,,,,North", "C1,Ann,,,North", '"C1",Bob,,,North', "C2," + "😀" * 101 + ",,,North"],
+    "customers": ["C1,,,,North", "C1,Ann,,,North", '"C1",Bob,,,North', f"C2,{'😀' * 101},,,North"],
     "stores": ["S1,Corner,North", "", "S2,Depot"],
     "products": ["P1," + "😀" * 150 + ",Pantry,Teas,1,1,", "P2,Tea,Pantry,Teas,-1,1e2,"],
     "orders": ["O1,2024-01-05,C1,S1,", "O2,2024-01-05,C2,S1,", "O2,2024-01-05,C1,S1,"],
@@ -122,9 +122,13 @@ def test_csv_files_may_reorder_columns_and_omit_those_with_a_default(spark, tmp_
     contents = {
         "customers": "Customer_ID,Customer_Name,Region\r\nC1,Ann,North\r\n",
         "stores": "region,store_id,store_name\nNorth,S1,Corner\n",
-        "products": "product_id,product_name,category,sub_category,unit_price,unit_cost\nP1,a,b,c,1,1",
+        "products": (
+            "product_id,product_name,category,sub_category,unit_price,unit_cost\nP1,a,b,c,1,1"
+        ),
         "orders": "order_id,order_date,customer_id,store_id\nO1,2024-01-05,C1,S1\n",
-        "sales": "order_id,product_id,quantity,sales_amount,cost_amount,profit_amount\n?\nO1,P1,1,3,1,2",
+        "sales": (
+            "order_id,product_id,quantity,sales_amount,cost_amount,profit_amount\n?\nO1,P1,1,3,1,2"
+        ),
         "inventory": "product_id,store_id,stock_quantity\nP1,S1,7\n",
     }
     for name, text in contents.items():

@@ -16,7 +16,8 @@ def selling(spark, amounts: dict[str, int]):
 
 @pytest.fixture
 def leap_years(spark):
-    return selling(spark, {"2023-02-28": 1, "2024-02-28": 10, "2024-02-29": 100, "2025-03-01": 1000})
+    amounts = {"2023-02-28": 1, "2024-02-28": 10, "2024-02-29": 100, "2025-03-01": 1000}
+    return selling(spark, amounts)
 
 
 def test_orders_do_not_add_up_across_categories(spark):

@@ -21,7 +21,7 @@ def folder(tmp_path):
 
 def test_the_latest_usable_row_updates_a_customer(spark, folder):
     stored = [{"customer_id": f"C{number}", "state": None} for number in range(1, 5)]
-    wh = write_warehouse(warehouse(spark, customers=stored), folder)
+    write_warehouse(warehouse(spark, customers=stored), folder)
     flat = flat_sales(
         spark,
         {"customer_id": "C1", "order_date": "2024-03-01", "city": "Beta"},
@@ -36,8 +36,8 @@ def test_the_latest_usable_row_updates_a_customer(spark, folder):
         *((f"C{number}", "Ann", "Alpha", None, "North", "unchanged") for number in (2, 3, 4)),
         ("C5", "Unknown Customer", "Alpha", "East1", "North", "inserted"),
     ]
-    assert_rows(merge.upsert_customers(wh, flat, folder), expected)
-    again = merge.upsert_customers(open_warehouse(spark, folder), flat, folder)
+    assert_rows(merge.upsert_customers(flat, folder), expected)
+    again = merge.upsert_customers(flat, folder)
     assert_rows(again, [(*row[:-1], "unchanged") for row in expected])
 
 
@@ -48,7 +48,7 @@ def test_shelf_counts_may_come_late_twice_or_broken(spark, folder):
         {"inventory_id": 9, "product_id": "P3", "last_updated": None},
     ]
     products = [{"product_id": f"P{number}"} for number in range(1, 5)]
-    wh = write_warehouse(warehouse(spark, inventory=shelves, products=products), folder)
+    write_warehouse(warehouse(spark, inventory=shelves, products=products), folder)
     later = {"last_updated": "2025-12-02 08:00", "reorder_level": None}
     updates = [
         {"update_id": 2, "stock_quantity": 7, **later},
@@ -68,13 +68,13 @@ def test_shelf_counts_may_come_late_twice_or_broken(spark, folder):
         (9, "P3", 2, 50, "updated"),
         (10, "P4", 0, 50, "inserted"),
     ]
-    assert_rows(merge.upsert_inventory(wh, counts, folder).drop("store_id", "last_updated"), expected)
+    assert_rows(merge.upsert_inventory(counts, folder).drop("store_id", "last_updated"), expected)
     quarantine = spark.read.parquet(f"{folder}/v00000002/rejected_rows.parquet")
     reasons = [(3, "stock_quantity: range"), (7, "product_id: unlisted"), (8, "store_id: unlisted")]
     assert_rows(quarantine.select("update_id", "reason"), reasons)
 
-    again = merge.upsert_inventory(open_warehouse(spark, folder), counts, folder)
-    assert_rows(again.drop("store_id", "last_updated"), [(*row[:-1], "unchanged") for row in expected])
+    again = merge.upsert_inventory(counts, folder).drop("store_id", "last_updated")
+    assert_rows(again, [(*row[:-1], "unchanged") for row in expected])
 
 
 def test_a_corrected_order_is_replaced_whole_and_never_doubled(spark, folder, monkeypatch):
@@ -85,7 +85,7 @@ def test_a_corrected_order_is_replaced_whole_and_never_doubled(spark, folder, mo
         {"order_id": "O2", "sale_id": 8},
         orders=[{"order_id": name} for name in ("O1", "O2", "EMPTY")],
     )
-    wh = write_warehouse(stored, folder)
+    write_warehouse(stored, folder)
     flat = flat_sales(
         spark,
         {"order_id": "O2", "order_date": "2024-09-09", "sales_amount": None},
@@ -94,19 +94,36 @@ def test_a_corrected_order_is_replaced_whole_and_never_doubled(spark, folder, mo
         {"order_id": "O3", "order_date": "2024-01-01", "sales_amount": 5},
     )
     with stopping_at(monkeypatch, "_committed"), pytest.raises(Stop):
-        merge.merge_sales(wh, flat, folder)
+        merge.merge_sales(flat, folder)
     assert open_warehouse(spark, folder).sales.count() == 3
 
     january, february = day("2024-01-01"), day("2024-02-01")
-    first = rows_of(merge.merge_sales(open_warehouse(spark, folder), flat, folder))
+    first = rows_of(merge.merge_sales(flat, folder))
     assert first == [(january, 2, 0, 0, 1, 100), (february, 2, 1, 1, 3, Decimal("11.01"))]
     ids = open_warehouse(spark, folder).sales.select("sale_id", "order_id")
     assert_rows(ids, [(1, "O1"), (9, "O2"), (10, "O3"), (11, "O3")])
 
-    again = rows_of(merge.merge_sales(open_warehouse(spark, folder), flat, folder))
+    again = rows_of(merge.merge_sales(flat, folder))
     assert again == [first[0], (february, 2, 0, 2, 3, Decimal("11.01"))]
 
 
+def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
+    folder = f"{tmp_path}/with space"
+    months = [{"order_id": f"O{n}", "order_date": f"2024-0{n}-01"} for n in (1, 2, 3)]
+    write_warehouse(warehouse(spark, *months), folder)
+    for order_id in ("O2", "O3"):
+        moved = {"order_id": order_id, "order_date": "2024-04-01", "sales_amount": 1}
+        merge.merge_sales(flat_sales(spark, moved), folder)
+
+    wh = open_warehouse(spark, folder)
+    january, april = day("2024-01-01"), day("2024-04-01")
+    lines = wh.lines.select("order_id", "order_month", "sales_amount")
+    assert_rows(lines, [("O1", january, 100), ("O2", april, 1), ("O3", april, 1)])
+    for stored in (wh.orders, wh.sales):
+        for order_id, path in rows_of(stored, "order_id", "_metadata.file_path"):
+            assert f"/v0000000{order_id[1]}/" in path
+
+
 @pytest.fixture
 def growing(spark):
     """Order O1 gets its second line after an order of a later month."""

@@ -67,8 +67,9 @@ def test_the_store_master_may_spell_its_columns_in_any_case(spark):
 
 
 def test_load_files_spell_numbers_plainly_and_keep_oversized_ones(spark, tmp_path):
-    flat = flat_sales(spark, {"quantity": 1.5, "sales_amount": 2e11}, {"order_id": "", "discount": 0.1})
-    extract, master = export_csv(flat.drop("line_no")), export_csv(table(spark, STORES.schema, [{}]))
+    oversized = {"quantity": 1.5, "sales_amount": 2e11}
+    flat = flat_sales(spark, oversized, {"order_id": "", "discount": 0.1}).drop("line_no")
+    extract, master = export_csv(flat), export_csv(table(spark, STORES.schema, [{}]))
     for _ in range(2):
         counts = rows_of(normalize_extract(spark, extract, master, str(tmp_path)))
     assert ("sales", 2, 1) in counts and ("orders", 1, 0) in counts
@@ -115,7 +116,8 @@ def test_a_new_delivery_does_not_resume_a_stopped_rebuild(spark, delivery, tmp_p
     with stopping_at(monkeypatch, "_stages/model"), pytest.raises(Stop):
         rebuild_warehouse(*delivery, f"{tmp_path}/wh")
     raw = store(raw_sales(spark, {"order_id": "O7"}), str(tmp_path), "raw")
-    assert rows_of(rebuild_warehouse(raw, delivery[1], f"{tmp_path}/wh").orders, "order_id") == [("O7",)]
+    wh = rebuild_warehouse(raw, delivery[1], f"{tmp_path}/wh")
+    assert rows_of(wh.orders, "order_id") == [("O7",)]
 
 
 def test_tables_that_fail_verification_are_not_published(spark, delivery, tmp_path):

@@ -88,7 +88,7 @@ def test_no_spread_gives_no_curve_and_no_values_no_bins(spark):
 
 
 def test_correlations_use_complete_pairs_and_are_null_without_variation(spark):
-    rows = [(1.0, 2.0, 0.1, None), (2.0, 1.0, 0.1, None), (4.0, 7.0, 0.1, None), (9.0, None, 5.0, None)]
+    rows = list(zip([1.0, 2.0, 4.0, 9.0], [2.0, 1.0, 7.0, None], [0.1, 0.1, 0.1, 5.0], [None] * 4))
     df = small_table(spark, layout(a=DOUBLE, b=DOUBLE, c=DOUBLE, d=DOUBLE), rows).repartition(3)
     r = {a + b: value for a, b, value in correlation_matrix(df, df.columns).collect()}
     assert len(r) == 16
@@ -97,19 +97,22 @@ def test_correlations_use_complete_pairs_and_are_null_without_variation(spark):
 
 
 def test_gaps_are_filled_and_rows_outside_the_bounds_keep_only_their_series(spark):
-    rows = [("a", day("2024-02-28"), 1.0), ("a", day("2024-03-05"), 2.0), ("b", day("2020-01-01"), 3.0)]
-    totals = small_table(spark, layout(g=TEXT, day=DATE, x=DOUBLE), rows)
-    filled = fill_gaps(totals, "day", "day", ["g"], F.lit(day("2024-02-27")), F.lit(day("2024-03-01")))
     days = [day(text) for text in ("2024-02-27", "2024-02-28", "2024-02-29", "2024-03-01")]
-    assert_rows(filled, [(g, d, 1.0 if (g, d) == rows[0][:2] else None) for g in "ab" for d in days])
+    inside = ("a", days[1], 1.0)
+    outside = [("a", day("2024-03-05"), 2.0), ("b", day("2020-01-01"), 3.0)]
+    totals = small_table(spark, layout(g=TEXT, day=DATE, x=DOUBLE), [inside, *outside])
+    filled = fill_gaps(totals, "day", "day", ["g"], F.lit(days[0]), F.lit(days[-1]))
+    gaps = [(g, d, None) for g in "ab" for d in days if (g, d) != inside[:2]]
+    assert_rows(filled, [inside, *gaps])
 
 
 def test_monthly_series_start_on_their_own_and_end_together(spark):
     rows = [("a", "2024-01-31", 1.0), ("a", "2024-01-01", 2.0), ("b", "2024-02-10", None)]
     dated = [(g, day(text), x) for g, text, x in [*rows, (None, "2024-03-03", 9.0)]]
     df = small_table(spark, layout(g=TEXT, day=DATE, x=DOUBLE), dated)
-    months = resample_monthly(df, "day", {"x": F.sum("x")}, ["g"]).withColumn("month", F.month("month"))
-    assert_rows(months, [("a", 1, 3.0), ("a", 2, 0.0), ("a", 3, 0.0), ("b", 2, 0.0), ("b", 3, 0.0)])
+    months = resample_monthly(df, "day", {"x": F.sum("x")}, ["g"])
+    expected = [("a", 1, 3.0), ("a", 2, 0.0), ("a", 3, 0.0), ("b", 2, 0.0), ("b", 3, 0.0)]
+    assert_rows(months.withColumn("month", F.month("month")), expected)
 
 
 def test_date_table_includes_both_ends(spark):
@@ -136,7 +139,8 @@ def test_least_squares_equals_numpy_even_when_the_fit_is_not_unique(spark, rando
     }
     labels = {name: x.sum(axis=1) + 50 * noise[2, : len(x)] for name, x in designs.items()}
     rows = [(name, *x, y) for name in designs for x, y in zip(designs[name], labels[name])]
-    df = small_table(spark, layout(g=TEXT, a=DOUBLE, b=DOUBLE, c=DOUBLE, y=DOUBLE), rows).repartition(3)
+    schema = layout(g=TEXT, a=DOUBLE, b=DOUBLE, c=DOUBLE, y=DOUBLE)
+    df = small_table(spark, schema, rows).repartition(3)
 
     fitted = dict(rows_of(least_squares_by(df, "abc", "y", ["g"])))
     for name, x in designs.items():

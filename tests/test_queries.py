@@ -1,4 +1,4 @@
-"""Every ready-made query against the SQL that defines it, on full tables and on empty ones."""
+"""Every ready-made query against the SQL that defines it, on full, awkward and empty tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tests.awkward import write_awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tillhouse.plans.report_pack import run_report_pack
 from tillhouse.queries import catalogue, definition
@@ -31,6 +32,13 @@ def empty_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(spark, folder, seed=1)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
@@ -39,6 +47,11 @@ def test_query_matches_its_definition(spark, data_dir, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_copes_with_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(QUERIES[name]), awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

@@ -42,8 +42,9 @@ def lopsided(wh, tmp_path_factory):
     """One product has a third of the sales and one customer a third of the orders."""
 
     def heated(rows, key: str, column: str, master):
-        hot = F.when(F.pmod(F.xxhash64(key), 3) == 0, master.first()[column]).otherwise(F.col(column))
-        return store(rows.withColumn(column, hot).repartition(8), folder, column)
+        hot = F.when(F.pmod(F.xxhash64(key), 3) == 0, master.first()[column])
+        skewed = rows.withColumn(column, F.coalesce(hot, column))
+        return store(skewed.repartition(8), folder, column)
 
     folder = str(tmp_path_factory.mktemp("lopsided"))
     return wh.replace(

@@ -20,7 +20,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import open_warehouse, write_warehouse
 from tillhouse.sources.views import register_views, run_sql
 
-PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "#", "'", "é", "😀", "null")
+PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "'", "😀", "null")
 AWKWARD = ["".join(parts) for size in (1, 2, 3) for parts in product(PIECES, repeat=size)]
 
 
@@ -37,14 +37,16 @@ def odd_warehouse(spark):
 def test_any_text_survives_csv(spark, tmp_path):
     rows = [(text, None, text) for text in AWKWARD] + [(None, None, None), ("a", "b", "c")]
     df = small_table(spark, layout(a=TEXT, b=TEXT, c=TEXT), rows)
-    assert_rows(csv_files.store_csv(df, str(tmp_path), "texts"), rows)
+    stored = csv_files.store_csv(df, str(tmp_path), "texts")
+    assert_rows(stored, rows)
+    assert_rows(stored.select("c"), [row[2:] for row in rows])
 
 
 def test_a_raw_extract_is_read_by_position_and_forgives_bad_numbers(spark, tmp_path):
     header = ",".join(name.title() for name in RAW_SALES.names)
-    line = "O1,someday,C1,Ann,,East1,North,S1,Corner,P1,Tea,Pantry,Teas,2 units,n/a,NaN,100,68,32,,Cash"
+    line = "O1,soon,C1,Ann,,East1,North,S1,Corner,P1,Tea,Pantry,Teas,x2,n/a,NaN,100,68,32,,Cash"
     (tmp_path / "raw.csv").write_text(f"{header}\r\n{line}\r\n", newline="")
-    odd = {"order_date": "someday", "quantity": "2 units"}
+    odd = {"order_date": "soon", "quantity": "x2"}
     expected = raw_sales(spark, odd | dict.fromkeys(["city", "unit_price", "discount", "supplier"]))
     assert_rows(csv_files.read_raw_sales(spark, f"{tmp_path}/raw.csv"), rows_of(expected))
 
@@ -52,7 +54,8 @@ def test_a_raw_extract_is_read_by_position_and_forgives_bad_numbers(spark, tmp_p
 def test_line_numbers_follow_file_names_and_hold_across_splits(spark, tmp_path):
     for name, numbers in {"a": range(1, 40), "b": range(40, 3000), "c": range(3000, 3100)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
+    with settings(spark, small_splits):
         scan = csv_files.read_csv(spark, str(tmp_path), layout(n=INT), multiline=False)
         numbered = csv_files.with_line_numbers(scan)
     assert_rows(numbered, [(n, n in (1, 40, 3000), n) for n in range(1, 3100)])

@@ -73,7 +73,8 @@ def test_a_line_may_come_before_or_after_its_order(spark, tmp_path, output, stop
     def arrive(headers: dict[str, str], lines: list[str]):
         dated = [{"order_id": name, "order_date": text} for name, text in headers.items()]
         orders = deliver(table(spark, ORDERS.schema, dated), tmp_path / "orders")
-        sold = deliver(table(spark, SALES.schema, [{"order_id": x} for x in lines]), tmp_path / "sales")
+        rung_up = [{"order_id": name} for name in lines]
+        sold = deliver(table(spark, SALES.schema, rung_up), tmp_path / "sales")
         return lambda: sales.keep_monthly_sales(spark, orders, sold, output)
 
     months = sales.monthly_sales_table(spark, output)
@@ -107,13 +108,13 @@ def test_a_late_line_lifts_the_tier_but_not_the_date(spark, tmp_path, output, st
     ]
 
 
-def test_alerts_are_raised_and_cleared_by_the_latest_count(spark, tmp_path, output, stop_and_resume):
+def test_the_latest_count_raises_and_clears_alerts(spark, tmp_path, output, stop_and_resume):
     low = [{"product_id": name, "stock_quantity": 1} for name in ("REFILLED", "UNCOUNTED")]
     wh = warehouse(spark, inventory=[*low, {"product_id": "SOLD"}])
 
     def count(*shelves: tuple[str, int, int]):
         updates = [
-            {"update_id": n, "product_id": name, "stock_quantity": x, "last_updated": f"2025-12-0{n}"}
+            dict(update_id=n, product_id=name, stock_quantity=x, last_updated=f"2025-12-0{n}")
             for name, x, n in shelves
         ]
         inbox = deliver(table(spark, STOCK_UPDATES, updates), tmp_path / "in")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.reports import product_leaderboard
@@ -13,7 +13,7 @@ from tillhouse.functions.money import or_zero, percent, profit, revenue, total,
 from tillhouse.operators.frames import stack
 from tillhouse.operators.timeseries import resample_monthly
 from tillhouse.schemas import MONEY
-from tillhouse.warehouse import Warehouse, sum_lines
+from tillhouse.warehouse import Warehouse
 
 CATEGORY_MIX_PRODUCTS = 50
 
@@ -27,17 +27,28 @@ _CARDS = {
     "margin_pct": "margin_pct",
 }
 
+# The columns of each panel that become the feed's label, detail and amount.
+_FEED_COLUMNS = {
+    "kpi": ("card", None, "figure"),
+    "monthly": ("month", "measure", "figure"),
+    "top_products": ("product_name", "category", "revenue"),
+    "category_mix": ("category", None, "revenue"),
+    "stores": ("store_id", "store_name", "revenue"),
+    "reorder": ("product_name", "store_id", "stock_quantity"),
+}
+
 
 def dashboard_kpis(wh: Warehouse) -> DataFrame:
     """The headline figures over all sales rows, in one row. A figure that is undefined shows 0.
 
     The order value rounds half to even, and the margin half away from zero to one place.
     """
-    order_value = F.bround(F.try_divide(revenue(), F.count("*")), 2).cast(MONEY)
-    return sum_lines(wh.sales, "order_id").agg(
+    orders = F.sum("orders")
+    order_value = F.bround(F.try_divide(revenue(), orders), 2).cast(MONEY)
+    return wh.takings.agg(
         or_zero(revenue()).alias("total_revenue"),
         or_zero(profit()).alias("total_profit"),
-        F.count("*").alias("total_orders"),
+        or_zero(orders).alias("total_orders"),
         or_zero(units()).alias("total_units_sold"),
         or_zero(order_value).alias("average_order_value"),
         or_zero(percent(profit(), revenue(), places=1)).alias("margin_pct"),
@@ -57,7 +68,7 @@ def gap_free_months(dated: DataFrame) -> DataFrame:
 
 def monthly_sales_and_profit(wh: Warehouse) -> DataFrame:
     """Revenue and profit by month for a line chart; a month without sales shows 0."""
-    return gap_free_months(sum_lines(wh.sales, "order_id").join(wh.orders, "order_id"))
+    return gap_free_months(wh.takings.where(F.col("order_date").isNotNull()))
 
 
 def category_mix(leaderboard: DataFrame) -> DataFrame:
@@ -72,26 +83,18 @@ def top_product_category_mix(wh: Warehouse, n: int = CATEGORY_MIX_PRODUCTS) -> D
 
 def dashboard_feed(panels: Mapping[str, DataFrame]) -> DataFrame:
     """All panels as one table of ``panel, label, detail, amount``, for a generic front end."""
-
-    def feed(panel: str, rows: DataFrame, label: str, detail: Column, amount: str) -> DataFrame:
-        return rows.select(
+    figures = [F.col(column).cast(MONEY).alias(label) for label, column in _CARDS.items()]
+    one_amount_per_row = {
+        **panels,
+        "kpi": panels["kpi"].unpivot([], figures, "card", "figure"),
+        "monthly": panels["monthly"].unpivot("month", ["revenue", "profit"], "measure", "figure"),
+    }
+    return stack(
+        one_amount_per_row[panel].select(
             F.lit(panel).alias("panel"),
             F.col(label).alias("label"),
-            detail.cast("string").alias("detail"),
+            (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
             F.col(amount).cast(MONEY).alias("amount"),
         )
-
-    figures = [F.col(column).cast(MONEY).alias(label) for label, column in _CARDS.items()]
-    cards = panels["kpi"].unpivot([], figures, "card", "figure")
-    months = panels["monthly"].unpivot("month", ["revenue", "profit"], "measure", "figure")
-    nothing = F.lit(None)
-    return stack(
-        [
-            feed("kpi", cards, "card", nothing, "figure"),
-            feed("monthly", months, "month", F.col("measure"), "figure"),
-            feed("top_products", panels["top_products"], "product_name", F.col("category"), "revenue"),
-            feed("category_mix", panels["category_mix"], "category", nothing, "revenue"),
-            feed("stores", panels["stores"], "store_id", F.col("store_name"), "revenue"),
-            feed("reorder", panels["reorder"], "product_name", F.col("store_id"), "stock_quantity"),
-        ]
+        for panel, (label, detail, amount) in _FEED_COLUMNS.items()
     )

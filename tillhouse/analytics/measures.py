@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import SPEND_TIERS, spend_tier
@@ -14,7 +14,7 @@ from tillhouse.operators.frames import overall, stack
 from tillhouse.operators.ordering import highest
 from tillhouse.operators.profiling import SKETCH_BITS
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Warehouse, summed_amounts
 
 # The dimensions of the map, pie and bar visuals, with the number of labels each shows.
 VISUALS = {
@@ -67,17 +67,10 @@ def measure_cube(wh: Warehouse) -> DataFrame:
     instead of every line with its order id.
     """
     dimensions = ("region", "store_name", "category")
-    place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
-    cells = (
-        wh.by_order_category.withColumn("place", place)
-        .groupBy(*dimensions)
-        .agg(
-            revenue().alias("sales_amount"),
-            profit().alias("profit_amount"),
-            units().alias("quantity"),
-            F.count("*").alias("orders_with_category"),
-            F.count_if(F.col("place") == 1).alias("orders_counted_once"),
-        )
+    cells = wh.by_order_category.groupBy(*dimensions).agg(
+        *summed_amounts(),
+        F.count("*").alias("orders_with_category"),
+        F.count_if("leads_order").alias("orders_counted_once"),
     )
     across_categories = F.grouping("category") == 1
     orders = F.when(across_categories, F.sum("orders_counted_once")).otherwise(

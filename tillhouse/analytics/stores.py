@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import amount_per, percent, profit, revenue, total
 from tillhouse.operators.ordering import lowest
 from tillhouse.schemas import MONEY, STORES
-from tillhouse.warehouse import Warehouse, sum_lines
+from tillhouse.warehouse import Warehouse
 
 STORE = ("store_id", "store_name")
 
@@ -48,10 +48,8 @@ def store_category_revenue(wh: Warehouse) -> DataFrame:
 
 def store_month_matrix(wh: Warehouse) -> DataFrame:
     """Revenue with store names as rows and the twelve calendar months as columns."""
-    cells = [
-        total(F.when(F.month("order_date") == month, F.col("sales_amount"))).alias(f"month_{month:02d}")
-        for month in range(1, 13)
-    ]
+    month, amount = F.month("order_date"), F.col("sales_amount")
+    cells = [total(F.when(month == n, amount)).alias(f"month_{n:02d}") for n in range(1, 13)]
     return wh.by_order.groupBy("store_name").agg(*cells)
 
 
@@ -60,11 +58,10 @@ def store_performance(wh: Warehouse) -> DataFrame:
 
     A till's takings count whether or not the customer and the product are on file.
     """
-    baskets = sum_lines(wh.sales, "order_id").join(wh.orders, "order_id")
-    takings = baskets.groupBy("store_id").agg(
-        revenue().alias("revenue"), profit().alias("profit"), F.count("*").alias("total_orders")
+    totals = wh.takings.groupBy("store_id").agg(
+        revenue().alias("revenue"), profit().alias("profit"), F.sum("orders").alias("total_orders")
     )
-    return wh.stores.select(*STORES.columns).join(takings, "store_id")
+    return wh.stores.select(*STORES.columns).join(totals, "store_id")
 
 
 def store_vs_peer_average(wh: Warehouse) -> DataFrame:

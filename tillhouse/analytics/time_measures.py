@@ -165,7 +165,10 @@ def rolling_3m_daily_average(
     sold = _daily(wh, by, since).select(*by, "day", "revenue")
     days = fill_gaps(sold, "day", "day", by, F.date_sub(first, max(_THREE_MONTHS)), last)
     running = days.withColumns(
-        {"revenue_so_far": F.sum("revenue").over(series), "days_so_far": F.count("revenue").over(series)}
+        {
+            "revenue_so_far": F.sum("revenue").over(series),
+            "days_so_far": F.count("revenue").over(series),
+        }
     )
 
     moved_back = F.add_months(day, -3)

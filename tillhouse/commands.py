@@ -6,6 +6,8 @@ rows of the returned DataFrame are printed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -57,7 +59,11 @@ def _typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def clean(
-    spark: SparkSession, extract: str, output_dir: str, multiline=True, approximate=False
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    multiline: bool = True,
+    approximate: bool = False,
 ) -> DataFrame:
     """Clean a raw CSV extract and write the cleaned table with its quality report."""
     return clean_extract(spark, extract, output_dir, multiline, approximate)
@@ -74,13 +80,13 @@ def quality_report(spark: SparkSession, extract: str, output_dir: str) -> DataFr
 
 
 def normalize(
-    spark: SparkSession, extract: str, store_master: str, output_dir: str, multiline=True
+    spark: SparkSession, extract: str, store_master: str, output_dir: str, multiline: bool = True
 ) -> DataFrame:
     """Split a cleaned CSV extract into load files."""
     return normalize_extract(spark, extract, store_master, output_dir, multiline)
 
 
-def load(spark: SparkSession, load_dir: str, warehouse_dir: str, strict=False) -> DataFrame:
+def load(spark: SparkSession, load_dir: str, warehouse_dir: str, strict: bool = False) -> DataFrame:
     """Check a folder of CSV load files and replace the warehouse with the lines that pass."""
     return load_csv_folder(spark, load_dir, warehouse_dir, strict)
 
@@ -93,32 +99,30 @@ def rebuild(spark: SparkSession, extract: str, store_master: str, warehouse_dir:
 
 def upsert_customers(spark: SparkSession, extract: str, warehouse_dir: str) -> DataFrame:
     """Merge the customers of a cleaned extract into the warehouse."""
-    wh = open_warehouse(spark, warehouse_dir)
-    merged = merge.upsert_customers(wh, _flat(spark, extract), warehouse_dir)
-    return merged.groupBy("action").count()
+    return merge.upsert_customers(_flat(spark, extract), warehouse_dir).groupBy("action").count()
 
 
 def merge_sales(spark: SparkSession, extract: str, warehouse_dir: str) -> DataFrame:
     """Merge the orders and lines of a cleaned extract into the warehouse."""
-    wh = open_warehouse(spark, warehouse_dir)
-    return merge.merge_sales(wh, _flat(spark, extract), warehouse_dir)
+    return merge.merge_sales(_flat(spark, extract), warehouse_dir)
 
 
 def upsert_inventory(spark: SparkSession, shelf_counts: str, warehouse_dir: str) -> DataFrame:
     """Merge shelf counts into the warehouse's stock snapshot."""
     updates = _typed(spark, shelf_counts, schemas.STOCK_UPDATES)
-    merged = merge.upsert_inventory(open_warehouse(spark, warehouse_dir), updates, warehouse_dir)
-    return merged.groupBy("action").count()
+    return merge.upsert_inventory(updates, warehouse_dir).groupBy("action").count()
 
 
-def refresh_summary(spark: SparkSession, warehouse_dir: str, output_dir: str, batches=1) -> DataFrame:
+def refresh_summary(
+    spark: SparkSession, warehouse_dir: str, output_dir: str, batches: int = 1
+) -> DataFrame:
     """Bring the month, store and category summary up to date with new sales."""
     summary = MonthlySummary(spark, output_dir)
     summary.refresh(open_warehouse(spark, warehouse_dir), batches)
     return summary.read()
 
 
-def sync(spark: SparkSession, warehouse_dir: str, jdbc_url: str, connections=8) -> DataFrame:
+def sync(spark: SparkSession, warehouse_dir: str, jdbc_url: str, connections: int = 8) -> DataFrame:
     """Replace the warehouse's tables in a relational database and verify the copy."""
     options = {
         name.removeprefix(JDBC_SETTINGS): value
@@ -133,8 +137,8 @@ def report_pack(
     spark: SparkSession,
     warehouse_dir: str,
     output_dir: str,
-    orders_from=ORDER_PERIOD[0],
-    orders_to=ORDER_PERIOD[1],
+    orders_from: str = ORDER_PERIOD[0],
+    orders_to: str = ORDER_PERIOD[1],
 ) -> DataFrame:
     """Answer and store the forty standing business questions."""
     wh = open_warehouse(spark, warehouse_dir)
@@ -146,21 +150,29 @@ def dashboard(spark: SparkSession, warehouse_dir: str, forecast: str, output_dir
     return refresh_dashboard(open_warehouse(spark, warehouse_dir), forecast, output_dir)
 
 
-def sql(spark: SparkSession, warehouse_dir: str, text: str, bind=()) -> DataFrame:
+def sql(spark: SparkSession, warehouse_dir: str, text: str, bind: Sequence[str] = ()) -> DataFrame:
     """Run SQL over the warehouse and its views, binding each name=value to the marker :name."""
     register_views(open_warehouse(spark, warehouse_dir), stored_tables(spark, warehouse_dir))
     return run_sql(spark, text, dict(pair.split("=", 1) for pair in bind))
 
 
 def explore(
-    spark: SparkSession, extract: str, output_dir: str, statistics=True, multiline=True
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    statistics: bool = True,
+    multiline: bool = True,
 ) -> DataFrame:
     """Store the tables behind the exploratory charts of a cleaned CSV extract."""
     return explore_extract(spark, extract, output_dir, statistics, multiline)
 
 
 def forecast(
-    spark: SparkSession, extract: str, output_dir: str, horizon=HORIZON, multiline=True
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    horizon: int = HORIZON,
+    multiline: bool = True,
 ) -> DataFrame:
     """Forecast total monthly revenue from a cleaned CSV extract."""
     return forecast_total_revenue(spark, extract, output_dir, horizon, multiline)
@@ -170,18 +182,18 @@ def forecast_by(
     spark: SparkSession,
     extract: str,
     output_dir: str,
-    keys=("store_id",),
-    model="forest",
-    min_months=SHORTEST_SERIES,
-    horizon=HORIZON,
+    keys: Sequence[str] = ("store_id",),
+    model: str = "forest",
+    min_months: int = SHORTEST_SERIES,
+    horizon: int = HORIZON,
 ) -> DataFrame:
-    """Forecast every series of a cleaned extract with a linear, linear_per_series or forest model."""
+    """Forecast every series of a cleaned extract by linear, linear_per_series or forest."""
     flat = _flat(spark, extract)
     return forecast_series(flat, keys, output_dir, model, min_months, horizon).forecast
 
 
 def stream_ingest(
-    spark: SparkSession, inbox: str, output_dir: str, file_format="csv", every=""
+    spark: SparkSession, inbox: str, output_dir: str, file_format: str = "csv", every: str = ""
 ) -> DataFrame:
     """Take in raw sales files as they arrive."""
     ingest.ingest_raw_sales(spark, Inbox(inbox, file_format), output_dir, every).awaitTermination()
@@ -193,8 +205,8 @@ def stream_months(
     orders_inbox: str,
     sales_inbox: str,
     output_dir: str,
-    file_format="csv",
-    every="",
+    file_format: str = "csv",
+    every: str = "",
 ) -> DataFrame:
     """Keep monthly revenue and profit current from arriving orders and sales lines."""
     headers, lines = Inbox(orders_inbox, file_format), Inbox(sales_inbox, file_format)
@@ -203,7 +215,12 @@ def stream_months(
 
 
 def stream_stores(
-    spark: SparkSession, warehouse_dir: str, inbox: str, output_dir: str, file_format="csv", every=""
+    spark: SparkSession,
+    warehouse_dir: str,
+    inbox: str,
+    output_dir: str,
+    file_format: str = "csv",
+    every: str = "",
 ) -> DataFrame:
     """Keep each store's totals current from arriving sales lines."""
     wh, lines = open_warehouse(spark, warehouse_dir), Inbox(inbox, file_format)
@@ -212,7 +229,12 @@ def stream_stores(
 
 
 def stream_tiers(
-    spark: SparkSession, warehouse_dir: str, inbox: str, output_dir: str, file_format="csv", every=""
+    spark: SparkSession,
+    warehouse_dir: str,
+    inbox: str,
+    output_dir: str,
+    file_format: str = "csv",
+    every: str = "",
 ) -> DataFrame:
     """Keep each customer's spend and tier current from arriving sales lines."""
     wh, lines = open_warehouse(spark, warehouse_dir), Inbox(inbox, file_format)
@@ -221,7 +243,12 @@ def stream_tiers(
 
 
 def stream_alerts(
-    spark: SparkSession, warehouse_dir: str, inbox: str, output_dir: str, file_format="csv", every=""
+    spark: SparkSession,
+    warehouse_dir: str,
+    inbox: str,
+    output_dir: str,
+    file_format: str = "csv",
+    every: str = "",
 ) -> DataFrame:
     """Keep the list of shelves to reorder current from arriving shelf counts."""
     wh, counts = open_warehouse(spark, warehouse_dir), Inbox(inbox, file_format)

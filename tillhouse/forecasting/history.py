@@ -37,7 +37,9 @@ class History:
     listed in ``left_out`` instead of failing the job.
     """
 
-    def __init__(self, flat: DataFrame, keys: Sequence[str] = (), min_months: int = SHORTEST_SERIES):
+    def __init__(
+        self, flat: DataFrame, keys: Sequence[str] = (), min_months: int = SHORTEST_SERIES
+    ):
         if min_months < SHORTEST_SERIES:
             raise ValueError(f"a series needs at least {SHORTEST_SERIES} months, not {min_months}")
         length = F.count("*").over(Window.partitionBy(*keys))

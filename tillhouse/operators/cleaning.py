@@ -103,7 +103,7 @@ def cap_outliers_iqr(
     quartiles = quantiles(df, column, {"q1": 0.25, "q3": 0.75}, [by])
     lower, upper = iqr_fences(F.col("q1"), F.col("q3"), k, floor)
     # Rounding removes the noise of interpolation, which could tip a later rounding to cents.
-    fences = quartiles.select(by, F.round(lower, 6).alias("lower"), F.round(upper, 6).alias("upper"))
+    fences = quartiles.withColumns({"lower": F.round(lower, 6), "upper": F.round(upper, 6)})
 
     value = F.col(column)
     fenced = value.isNotNull() & F.col("upper").isNotNull()
@@ -181,7 +181,6 @@ class Cleaning:
     """The stages of one cleaning, from which its table and its report are both read."""
 
     distinct: DataFrame
-    filled: DataFrame
     capped: DataFrame
     cost_ratio: float
 
@@ -200,7 +199,7 @@ class Cleaning:
             .transform(fill_median, approximate=approximate)
         )
         capped = cap_outliers_iqr(recompute_sales(filled), approximate=approximate)
-        return cls(distinct, filled, capped, cost_ratio)
+        return cls(distinct, capped, cost_ratio)
 
     def table(self) -> DataFrame:
         """The 28-column cleaned table."""
@@ -217,6 +216,13 @@ class Cleaning:
         kept = F.col("order_date").isNotNull()
         copies = F.col("copies")
         gaps = {name: F.count_if(kept & F.col(name).isNull()) for name in RAW_COLUMNS}
+        never_filled = set(RAW_COLUMNS) - {*CONSTANT_FILLS, "city", "quantity"}
+        # Quantities stay missing only if there is none at all to take the median of.
+        no_median = gaps["quantity"] == F.count_if(kept)
+        unfilled = sum(
+            (count for name, count in gaps.items() if name in never_filled),
+            start=F.when(no_median, gaps["quantity"]).otherwise(0),
+        )
         on_input = [
             ("rows_in", "*", F.sum(copies)),
             ("columns_in", "*", F.lit(len(RAW_SALES))),
@@ -224,19 +230,15 @@ class Cleaning:
             ("bad_dates", "*", F.sum(F.when(~kept, copies))),
             ("duplicates_removed", "*", F.sum(F.when(kept, copies - 1))),
             *(("nulls_before_fill", name, count) for name, count in gaps.items()),
+            ("nulls_after_fill", "*", unfilled),
         ]
-        # Every missing city is filled in the end, from its state or with the stand-in.
-        unfilled = sum(F.count("*") - F.count(name) for name in RAW_COLUMNS if name != "city")
         on_output = [
             ("outliers_capped", "*", F.count_if("capped")),
             ("rows_out", "*", F.count("*")),
             ("columns_out", "*", F.lit(len(CLEAN_SALES))),
         ]
-        counters = (
-            _counter_rows(self.distinct, on_input)
-            .union(_counter_rows(self.filled, [("nulls_after_fill", "*", unfilled)]))
-            .union(_counter_rows(self.capped, on_output))
-        )
+        counters = _counter_rows(self.distinct, on_input)
+        counters = counters.union(_counter_rows(self.capped, on_output))
         return counters.where((F.col("column_name") == "*") | (F.col("value") > 0))
 
 

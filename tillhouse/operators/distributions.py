@@ -30,7 +30,8 @@ def histogram(df: DataFrame, column: str, bins: int, count_name: str = "count")
     values = _values(df, column)
     least, greatest = F.min("value"), F.max("value")
     margin = F.when(least == greatest, 0.5).otherwise(0.0)
-    span = overall(values, F.struct((least - margin).alias("low"), (greatest + margin).alias("high")))
+    ends = F.struct((least - margin).alias("low"), (greatest + margin).alias("high"))
+    span = overall(values, ends)
     low, high, number = F.col("span.low"), F.col("span.high"), F.col("bin")
 
     place = F.floor((F.col("value") - low) / (high - low) * bins).cast("int") + 1

@@ -17,7 +17,10 @@ REJECTIONS = ("invalid", "duplicate", "orphan")
 
 
 def judge_lines(
-    lines: DataFrame, table: Table, loaded: Mapping[Table, DataFrame], layouts: Layouts | None = None
+    lines: DataFrame,
+    table: Table,
+    loaded: Mapping[Table, DataFrame],
+    layouts: Layouts | None = None,
 ) -> DataFrame:
     """Type the lines of one load file and give those that cannot load a ``reason`` and ``detail``.
 

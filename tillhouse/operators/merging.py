@@ -1,13 +1,11 @@
 """Working out what a new delivery changes in the stored tables.
 
-Each merge first reduces the delivery to its changes, marked with an ``action``. Changes are
-usually few, so applying them streams through the stored table without shuffling it.
+Each merge first reduces the delivery to its changes, marked with an ``action``, so that a hot
+customer or shelf is one row by the time it meets the stored table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tillhouse.operators.frames import flag_listed, overall
 from tillhouse.operators.loading import rejected
 from tillhouse.operators.modelling import build_sales
 from tillhouse.operators.ordering import assign_surrogate_key
-from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS, SALES, Table
+from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS
 from tillhouse.warehouse import Warehouse
 
 SHELF = ["product_id", "store_id"]
@@ -26,14 +24,6 @@ SHELF = ["product_id", "store_id"]
 _NEEDED_FOR_A_SALE = ("order_id", "customer_id", "store_id", "product_id", "sales_amount")
 
 
-def apply_changes(
-    stored: DataFrame, changes: DataFrame, table: Table, on: str | Sequence[str]
-) -> DataFrame:
-    """The stored rows, with all that match a change on ``on`` replaced by the changes."""
-    kept = stored.join(changes, on, "left_anti")
-    return kept.select(*table.columns).union(changes.select(*table.columns))
-
-
 def with_actions(merged: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Mark each row of a merged table with what the merge did to it, if anything."""
     marked = merged.join(changes.select(key, "action"), key, "left")
@@ -57,7 +47,8 @@ def customer_changes(customers: DataFrame, flat: DataFrame) -> DataFrame:
     stored = customers.select("customer_id", F.struct(*attributes).alias("stored"))
 
     sent_name = F.col("sent.customer_name")
-    name = F.coalesce(F.nullif(sent_name, F.lit(UNKNOWN_CUSTOMER)), "stored.customer_name", sent_name)
+    real_name = F.nullif(sent_name, F.lit(UNKNOWN_CUSTOMER))
+    name = F.coalesce(real_name, "stored.customer_name", sent_name)
     action = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     return (
         sent.join(stored, "customer_id", "left")
@@ -82,15 +73,9 @@ def order_changes(orders: DataFrame, rows: DataFrame) -> DataFrame:
     return flagged.select(*ORDERS.columns, action.alias("action"))
 
 
-def replace_orders(wh: Warehouse, headers: DataFrame, rows: DataFrame) -> Warehouse:
-    """The warehouse with these orders put in whole: a corrected order loses all its old lines."""
-    new_id = F.col("sale_id") + _highest_id(wh.sales, "sale_id")
-    new_lines = build_sales(rows).withColumn("sale_id", new_id)
-    kept_lines = wh.sales.join(headers, "order_id", "left_anti").select(*SALES.columns)
-    return wh.replace(
-        orders=apply_changes(wh.orders, headers, ORDERS, "order_id"),
-        sales=kept_lines.unionByName(new_lines),
-    )
+def new_sales_lines(sales: DataFrame, rows: DataFrame) -> DataFrame:
+    """Extract rows as typed sales lines, numbered on from the highest stored ``sale_id``."""
+    return build_sales(rows).withColumn("sale_id", F.col("sale_id") + _highest_id(sales, "sale_id"))
 
 
 def _count_faults() -> dict[str, Column]:

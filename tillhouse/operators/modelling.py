@@ -30,8 +30,8 @@ def _first_known(flat: DataFrame, key: str, columns: Sequence[str], order_by: st
 
 def with_table_types(df: DataFrame, table: Table) -> DataFrame:
     """Convert the columns that ``table`` loads to its types; a value too large becomes null."""
-    fields = table.load_fields
-    return df.withColumns({field.name: narrowed(F.col(field.name), field.dtype) for field in fields})
+    typed = {field.name: narrowed(F.col(field.name), field.dtype) for field in table.load_fields}
+    return df.withColumns(typed)
 
 
 def build_customers(flat: DataFrame, order_by: str = "line_no") -> DataFrame:

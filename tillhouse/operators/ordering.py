@@ -40,7 +40,7 @@ def lowest(df: DataFrame, n: int, measure: str, *tie_breakers: str) -> DataFrame
 def running_weight(
     df: DataFrame, key: str, weight: Column, blockings: Sequence[Blocking], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's rows with a smaller key, and ``weight_total``.
+    """Add the group's ``weight_total``, and the ``weight_before`` of its rows with smaller keys.
 
     ``key`` must be unique and not null within a group. The first blocking cuts the keys into
     blocks, which are sorted in parallel. Where each block starts is the same question asked of the

@@ -14,7 +14,7 @@ from tillhouse.analytics.stores import store_performance
 from tillhouse.operators.frames import small_table
 from tillhouse.operators.ordering import highest
 from tillhouse.schemas import FORECAST
-from tillhouse.session import run_each
+from tillhouse.session import run_each, run_together
 from tillhouse.sources.csv_files import ForecastNotFound, read_forecast
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import store
@@ -40,13 +40,18 @@ def refresh_dashboard(wh: Warehouse, forecast_path: str, output_dir: str) -> Dat
     The forecast is passed on as it was stored. Its absence does not hold up the other panels.
     """
     spark = wh.sales.sparkSession
-    leaders = materialize(product_leaderboard(wh, dashboard.CATEGORY_MIX_PRODUCTS), "leaders")
+    # Two passes over the sales, one by order and one by product, feed all five sales panels.
+    shared, leaders = run_together(
+        spark,
+        lambda: wh.with_stored("takings"),
+        lambda: materialize(product_leaderboard(wh, dashboard.CATEGORY_MIX_PRODUCTS), "leaders"),
+    )
     panels = {
-        "kpi": dashboard.dashboard_kpis(wh),
-        "monthly": dashboard.monthly_sales_and_profit(wh),
+        "kpi": dashboard.dashboard_kpis(shared),
+        "monthly": dashboard.monthly_sales_and_profit(shared),
         "top_products": highest(leaders, TOP_PRODUCTS, "revenue", *PRODUCT),
         "category_mix": dashboard.category_mix(leaders),
-        "stores": store_performance(wh),
+        "stores": store_performance(shared),
         "reorder": reorder_alerts(wh, REORDER_ALERTS),
         "forecast": _forecast_panel(spark, forecast_path),
     }

@@ -85,6 +85,9 @@ def forecast_series(
         "holdout": holdout.withColumnRenamed(f"{model}_prediction", "predicted_revenue"),
         "left_out": history.left_out,
     }
-    stored = run_each(flat.sparkSession, lambda name: store(outputs[name], output_dir, name), outputs)
-    log.info("Series under %d months are listed in %s/left_out.parquet", min_months, output_dir)
-    return SeriesForecast(keys, *stored)
+    spark = flat.sparkSession
+    stored = run_each(spark, lambda name: store(outputs[name], output_dir, name), outputs)
+    run = SeriesForecast(keys, *stored)
+    if short := run.left_out.count():
+        log.warning("%d series under %d months are left out; see %s", short, min_months, output_dir)
+    return run

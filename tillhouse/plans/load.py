@@ -107,7 +107,7 @@ def load_csv_folder(
     strict: bool = False,
     loaded_at: datetime | None = None,
 ) -> DataFrame:
-    """Load the ``<table>.csv`` files of a folder. Without an inventory file, stock is left as is."""
+    """Load a folder's ``<table>.csv`` files. Without an inventory file, stock is left as it is."""
     lines, layouts = read_load_files(spark, load_dir)
     tables = [table for table in TABLES if table.name in layouts]
     return load_warehouse(lines, warehouse_dir, layouts, strict, loaded_at, tables)

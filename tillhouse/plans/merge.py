@@ -2,7 +2,7 @@
 
 Each job publishes one new version of ``warehouse_dir`` that holds the merged tables, the changes
 and any quarantined rows. A stop therefore leaves the old tables or the new ones, never a mix, and
-a rerun doubles nothing. ``wh`` is usually the warehouse opened from that same folder.
+a rerun doubles nothing. Give ``source_dir`` to merge into a copy of another folder's tables.
 """
 
 from __future__ import annotations
@@ -16,41 +16,48 @@ from tillhouse.operators import merging
 from tillhouse.operators.loading import accepted, rejected
 from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, SALES
 from tillhouse.session import run_together
+from tillhouse.sources.revisions import revising
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import store, write_tables
-from tillhouse.sources.versions import Versions
-from tillhouse.warehouse import Warehouse, sum_lines
+from tillhouse.sources.tables import open_warehouse, store
+from tillhouse.warehouse import sum_lines
 
 CHANGES = "changes"
 QUARANTINE = "rejected_rows"
 
 
-def upsert_customers(wh: Warehouse, flat: DataFrame, warehouse_dir: str) -> DataFrame:
+def upsert_customers(
+    flat: DataFrame, warehouse_dir: str, source_dir: str | None = None
+) -> DataFrame:
     """Merge a cleaned extract's customers; return the stored table with each row's ``action``."""
-    with Versions(flat.sparkSession, warehouse_dir).writing() as version:
-        changes = store(merging.customer_changes(wh.customers, flat), version, CHANGES)
-        merged = merging.apply_changes(wh.customers, changes, CUSTOMERS, CUSTOMERS.key)
-        stored = write_tables(wh.replace(customers=merged), version, [CUSTOMERS])
+    spark = flat.sparkSession
+    with revising(spark, warehouse_dir, source_dir) as revision:
+        changes = merging.customer_changes(revision.before.customers, flat)
+        changes = store(changes, revision.path, CHANGES)
+        revision.replace_rows(CUSTOMERS, changes.select(CUSTOMERS.key), changes)
+    stored = open_warehouse(spark, warehouse_dir)
     return merging.with_actions(stored.customers, changes, CUSTOMERS.key)
 
 
-def upsert_inventory(wh: Warehouse, updates: DataFrame, warehouse_dir: str) -> DataFrame:
+def upsert_inventory(
+    updates: DataFrame, warehouse_dir: str, source_dir: str | None = None
+) -> DataFrame:
     """Merge shelf counts into the snapshot; return the stored table with each row's ``action``."""
     spark = updates.sparkSession
-    with Versions(spark, warehouse_dir).writing() as version:
-        changed, _ = run_together(
+    with revising(spark, warehouse_dir, source_dir) as revision:
+        wh = revision.before
+        news, _ = run_together(
             spark,
             lambda: materialize(merging.shelf_changes(wh, merging.latest_counts(updates)), "news"),
-            lambda: store(merging.invalid_stock_updates(wh, updates), version, QUARANTINE),
+            lambda: store(merging.invalid_stock_updates(wh, updates), revision.path, QUARANTINE),
         )
-        changes = store(merging.number_new_shelves(wh.inventory, changed), version, CHANGES)
-        merged = merging.apply_changes(wh.inventory, changes, INVENTORY, INVENTORY.key)
-        stored = write_tables(wh.replace(inventory=merged), version, [INVENTORY])
+        changes = store(merging.number_new_shelves(wh.inventory, news), revision.path, CHANGES)
+        revision.replace_rows(INVENTORY, changes.select(INVENTORY.key), changes)
+    stored = open_warehouse(spark, warehouse_dir)
     return merging.with_actions(stored.inventory, changes, INVENTORY.key)
 
 
-def merge_sales(wh: Warehouse, flat: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Add a cleaned extract's new orders and replace corrected ones whole.
+def merge_sales(flat: DataFrame, warehouse_dir: str, source_dir: str | None = None) -> DataFrame:
+    """Add a cleaned extract's new orders and replace corrected ones, with all their lines.
 
     Returns, per month of the stored result, its orders, how many of them this extract inserted and
     replaced, and their lines and revenue.
@@ -58,14 +65,18 @@ def merge_sales(wh: Warehouse, flat: DataFrame, warehouse_dir: str) -> DataFrame
     spark = flat.sparkSession
     judged = merging.judge_extract_rows(flat)
     rows = accepted(judged)
-    with Versions(spark, warehouse_dir).writing() as version:
-        headers, _ = run_together(
+    with revising(spark, warehouse_dir, source_dir) as revision:
+        wh = revision.before
+        headers = store(merging.order_changes(wh.orders, rows), revision.path, CHANGES)
+        sent = headers.select(ORDERS.key)
+        run_together(
             spark,
-            lambda: store(merging.order_changes(wh.orders, rows), version, CHANGES),
-            lambda: store(rejected(judged), version, QUARANTINE),
+            lambda: revision.replace_rows(ORDERS, sent, headers),
+            lambda: revision.replace_rows(SALES, sent, merging.new_sales_lines(wh.sales, rows)),
+            lambda: store(rejected(judged), revision.path, QUARANTINE),
         )
-        stored = write_tables(merging.replace_orders(wh, headers, rows), version, [ORDERS, SALES])
 
+    stored = open_warehouse(spark, warehouse_dir)
     orders = merging.with_actions(stored.orders, headers, ORDERS.key)
     baskets = orders.join(sum_lines(stored.sales, "order_id"), "order_id", "left")
     months = baskets.groupBy(month_start("order_date").alias("month")).agg(

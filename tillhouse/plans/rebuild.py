@@ -91,8 +91,8 @@ def _fingerprint(*inputs: DataFrame) -> str | None:
     if not all(paths):
         return None
     listing = inputs[0].sparkSession.read.format("binaryFile").load(sum(paths, []))
-    (digest,) = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
-    return digest
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(digest).first()[0]
 
 
 def rebuild_warehouse(raw: DataFrame, store_master: DataFrame, warehouse_dir: str) -> Warehouse:
@@ -107,8 +107,8 @@ def rebuild_warehouse(raw: DataFrame, store_master: DataFrame, warehouse_dir: st
     input_marker = f"_stages/input-{delivery}"
 
     stopped = versions.unfinished()
-    resumable = delivery and stopped and files.exists(spark, f"{versions.path(stopped)}/{input_marker}")
-    with versions.writing(stopped if resumable else None) as folder:
+    same_input = stopped and files.exists(spark, f"{versions.path(stopped)}/{input_marker}")
+    with versions.writing(stopped if delivery and same_input else None) as folder:
         files.mark(spark, f"{folder}/{input_marker}")
         stages = _Stages(spark, raw, modelling.build_stores(store_master), folder)
         for stage in (stages.clean, stages.model, stages.verify):

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import categories, customers, inventory, products, sales, stores, trends
 from tillhouse.operators.frames import Day, small_table
 from tillhouse.schemas import INT, LONG, TEXT, layout
-from tillhouse.session import run_each, run_together
-from tillhouse.sources.scratch import materialize
+from tillhouse.session import run_each
 from tillhouse.sources.tables import store
-from tillhouse.sources.views import CATEGORY_VIEW, named_warehouse, register_views
+from tillhouse.sources.views import named_warehouse, register_category_view, register_views
 from tillhouse.warehouse import Warehouse
 
 # The period whose order headers the pack lists unless it is given another.
@@ -26,7 +25,7 @@ def standing_questions(
     """The questions in the pack's order. Each answer is stored under its function's name."""
 
     def category_profit_view(wh: Warehouse) -> DataFrame:
-        return wh.sales.sparkSession.table(CATEGORY_VIEW).orderBy(F.desc("profit"), "category")
+        return register_category_view(wh).orderBy(F.desc("profit"), "category")
 
     def orders_in_date_range(wh: Warehouse) -> DataFrame:
         return sales.orders_in_date_range(wh, *order_period)
@@ -75,29 +74,15 @@ def standing_questions(
     ]
 
 
-def _store_shared_grains(wh: Warehouse) -> None:
-    """Compute the grains once, so that most questions never touch the sales table."""
-    spark = wh.sales.sparkSession
-    wh.baskets, wh.by_product = run_together(
-        spark,
-        lambda: materialize(wh.baskets, "baskets"),
-        lambda: materialize(wh.by_product, "by-product"),
-    )
-    wh.by_customer, wh.by_day = run_together(
-        spark,
-        lambda: materialize(wh.by_customer, "by-customer"),
-        lambda: materialize(wh.by_day, "by-day"),
-    )
-
-
 def run_report_pack(
     wh: Warehouse, output_dir: str, order_period: tuple[Day, Day] = ORDER_PERIOD
 ) -> DataFrame:
     """Replace ``<number>_<name>.parquet`` for every question and return the pack's contents."""
     spark = wh.sales.sparkSession
     register_views(wh)
-    named = named_warehouse(spark)
-    _store_shared_grains(named)
+    # With the grains computed once, only three of the questions read the sales table again.
+    named = named_warehouse(spark).with_stored("baskets", "by_product")
+    named = named.with_stored("by_customer", "by_day")
 
     def answer(numbered: tuple[int, Callable[[Warehouse], DataFrame]]) -> tuple[int, str, int]:
         number, question = numbered

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import profit, revenue, units
+from tillhouse.operators.frames import small_table
 from tillhouse.schemas import DATE, LONG, MONEY, TEXT, layout
 from tillhouse.sources import files
+from tillhouse.sources.tables import write_by_month
 from tillhouse.warehouse import Warehouse
 
 SUMMARY = layout(
@@ -43,9 +45,14 @@ _LEDGER = layout(
 )
 
 
-def _write_by_month(rows: DataFrame, path: str, replacing: str) -> None:
-    writer = rows.hint("rebalance", "month").write.partitionBy("month")
-    writer.option("partitionOverwriteMode", replacing).parquet(path, mode="overwrite")
+def _summarised(ledger: DataFrame) -> DataFrame:
+    return ledger.groupBy("month", "store_id", "category").agg(
+        F.sum("line_items").alias("line_items"),
+        F.count_distinct("order_id").alias("orders"),
+        units().alias("units"),
+        revenue().alias("revenue"),
+        profit().alias("profit"),
+    )
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,7 @@ class MonthlySummary:
         """One row per month, store and category with lines."""
         path = f"{self.folder}/summary.parquet"
         if not files.exists(self.spark, path):
-            return self.spark.createDataFrame([], SUMMARY)
+            return small_table(self.spark, SUMMARY)
         return self.spark.read.schema(SUMMARY).parquet(path).select(*SUMMARY.fieldNames())
 
     def current_through(self) -> int | None:
@@ -89,19 +96,12 @@ class MonthlySummary:
         page = f"{ledger}/refresh={len(self._marks())}"
         batch = wh.replace(sales=self._new_sales(wh).where(F.col("sale_id") <= through))
         entries = batch.by_order_category.withColumn("month", month_start("order_date"))
-        _write_by_month(entries.select(*_LEDGER.fieldNames()), page, replacing="static")
+        write_by_month(entries.select(*_LEDGER.names), page, "month")
 
         partitions = (name.partition("=") for name in files.names_in(self.spark, page))
         touched = [date.fromisoformat(value) for name, _, value in partitions if name == "month"]
         if touched:
             filed = self.spark.read.schema(_LEDGER).parquet(ledger)
-            cells = filed.where(F.col("month").isin(touched)).groupBy("month", "store_id", "category")
-            totals = cells.agg(
-                F.sum("line_items").alias("line_items"),
-                F.count_distinct("order_id").alias("orders"),
-                units().alias("units"),
-                revenue().alias("revenue"),
-                profit().alias("profit"),
-            )
-            _write_by_month(totals, f"{self.folder}/summary.parquet", replacing="dynamic")
+            cells = _summarised(filed.where(F.col("month").isin(touched)))
+            write_by_month(cells, f"{self.folder}/summary.parquet", "month", replacing="dynamic")
         files.mark(self.spark, f"{self.folder}/_current_through/{through}")

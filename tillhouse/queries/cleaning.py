@@ -63,7 +63,7 @@ SELECT {", ".join(CLEAN_SALES.fieldNames())} FROM cleaned"""
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning does to the extract: rows in and out, repairs, drops, gaps and capped amounts."""
+    """What cleaning does to the extract: rows in and out, repairs, drops, gaps and caps."""
     return clean.report_quality(raw_sales(spark, data_dir), scratch_folder(spark, "quality"))
 
 

@@ -59,7 +59,8 @@ WITH labelled AS (
                    month_name, if(is_weekend, 'Weekend', 'Weekday')]) AS label,
            coalesce(sales_amount, 0) AS amount
     FROM flat_sales),
-totals AS (SELECT chart, label, sum(amount) AS revenue FROM labelled WHERE label <> '' GROUP BY ALL),
+totals AS (
+    SELECT chart, label, sum(amount) AS revenue FROM labelled WHERE label <> '' GROUP BY ALL),
 seasons AS (SELECT 'season' AS chart, strftime(make_date(2001, range, 1), '%b') AS label
             FROM range(1, 13))
 SELECT * FROM totals WHERE chart NOT IN ('product', 'season')

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
+from tillhouse.schemas import RAW_SALES, TEXT
+
 LINES = """lines AS (
     SELECT sale_id, order_id, order_date, year(order_date)::INT AS year,
            month(order_date)::INT AS month, strftime(order_date, '%b') AS month_name,
@@ -39,17 +43,15 @@ MARGIN = quotient("100 * sum(profit_amount)", "sum(sales_amount)")
 ORDER_VALUE = quotient("sum(sales_amount)", ORDERS)
 PROFIT_PER_LINE = quotient("sum(profit_amount)", "count(*)")
 
-RAW = """raw AS (
-    SELECT nullif(order_id, '') AS order_id, nullif(order_date, '') AS order_date,
-           nullif(customer_id, '') AS customer_id, nullif(customer_name, '') AS customer_name,
-           nullif(city, '') AS city, nullif(state, '') AS state, nullif(region, '') AS region,
-           nullif(store_id, '') AS store_id, nullif(store_name, '') AS store_name,
-           nullif(product_id, '') AS product_id, nullif(product_name, '') AS product_name,
-           nullif(category, '') AS category, nullif(sub_category, '') AS sub_category,
-           nullif(quantity, '') AS quantity, unit_price, discount, sales_amount, cost_amount,
-           profit_amount, nullif(supplier, '') AS supplier,
-           nullif(payment_method, '') AS payment_method
-    FROM raw_sales)"""
+
+def without_empty_text(schema: StructType) -> str:
+    """A select list of all columns, in which empty text is null."""
+    text = [field.name for field in schema if field.dataType == TEXT]
+    replacements = ", ".join(f"nullif({name}, '') AS {name}" for name in text)
+    return f"* REPLACE ({replacements})"
+
+
+RAW = f"raw AS (SELECT {without_empty_text(RAW_SALES)} FROM raw_sales)"
 
 QUANTITY = "nullif(regexp_extract(quantity, '[0-9]+'), '')::DOUBLE"
 

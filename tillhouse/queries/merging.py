@@ -13,8 +13,8 @@ from tillhouse.sources.tables import flat_sales, open_warehouse, stock_updates
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table with the cleaned extract merged in, and what happened to each row."""
-    wh, flat = open_warehouse(spark, data_dir), flat_sales(spark, data_dir)
-    return merge.upsert_customers(wh, flat, scratch_folder(spark, "warehouse"))
+    flat, copy_dir = flat_sales(spark, data_dir), scratch_folder(spark, "warehouse")
+    return merge.upsert_customers(flat, copy_dir, source_dir=data_dir)
 
 
 UPSERT_CUSTOMERS_SQL = """
@@ -22,7 +22,8 @@ WITH sent AS (
     SELECT * FROM flat_sales
     WHERE length(customer_id) <= 10 AND length(customer_name) <= 100 AND length(city) <= 50
       AND length(coalesce(state, '')) <= 50 AND length(region) <= 20
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date DESC, line_no DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY customer_id ORDER BY order_date DESC, line_no DESC) = 1),
 merged AS (
     SELECT customer_id,
            if(s.customer_name = 'Unknown Customer' AND c.customer_name IS NOT NULL,
@@ -37,8 +38,8 @@ FROM merged"""
 
 def merge_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the cleaned extract into orders and sales, and total the result by month."""
-    wh, flat = open_warehouse(spark, data_dir), flat_sales(spark, data_dir)
-    return merge.merge_sales(wh, flat, scratch_folder(spark, "warehouse"))
+    flat, copy_dir = flat_sales(spark, data_dir), scratch_folder(spark, "warehouse")
+    return merge.merge_sales(flat, copy_dir, source_dir=data_dir)
 
 
 MERGE_SALES_EXTRACT_SQL = f"""
@@ -64,9 +65,8 @@ ORDER BY month"""
 
 def upsert_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock snapshot with the shelf counts merged in, and what happened to each shelf."""
-    wh, updates = open_warehouse(spark, data_dir), stock_updates(spark, data_dir)
-    merged = merge.upsert_inventory(wh, updates, scratch_folder(spark, "warehouse"))
-    return merged.drop("inventory_id")
+    updates, copy_dir = stock_updates(spark, data_dir), scratch_folder(spark, "warehouse")
+    return merge.upsert_inventory(updates, copy_dir, source_dir=data_dir).drop("inventory_id")
 
 
 UPSERT_INVENTORY_SQL = f"""WITH {MERGED_SHELVES}

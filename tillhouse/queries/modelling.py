@@ -8,7 +8,8 @@ from tillhouse.operators import modelling
 from tillhouse.plans.normalize import normalize_extract
 from tillhouse.plans.rebuild import monthly_control_totals, rebuild_warehouse
 from tillhouse.queries.cleaning import CLEANED
-from tillhouse.queries.fragments import ORDERS, PROFIT, REVENUE, UNITS
+from tillhouse.queries.fragments import ORDERS, PROFIT, REVENUE, UNITS, without_empty_text
+from tillhouse.schemas import FLAT_SALES
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import flat_sales, open_warehouse, raw_sales
@@ -85,21 +86,17 @@ _LOAD_FILES = {
                        profit_amount FROM flat_sales""",
 }
 
-_TEXT_COLUMNS = "order_id|customer_.*|city|state|region|store_.*|product_.*|.*category|supplier|pay.*"
-
-NORMALIZE_SALES_EXTRACT_SQL = f"""
-WITH delivered AS (
-    SELECT nullif(COLUMNS('^({_TEXT_COLUMNS})$'), '') AS '\\1', line_no, order_date, quantity,
-           unit_price, discount, sales_amount, cost_amount, profit_amount
-    FROM flat_sales)
-""" + "\nUNION ALL\n".join(
+_FILE_COUNTS = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS file_name, count(*) AS row_count,
        coalesce(sum(len(cells) - list_count(cells)), 0)::BIGINT AS null_cells
-FROM (SELECT [*COLUMNS(*)] AS cells
-      FROM (SELECT COLUMNS(*)::VARCHAR FROM ({rows.replace("flat_sales", "delivered")})))"""
+FROM (SELECT [*COLUMNS(*)] AS cells FROM (SELECT COLUMNS(*)::VARCHAR FROM ({rows})))"""
     for name, rows in _LOAD_FILES.items()
 )
 
+NORMALIZE_SALES_EXTRACT_SQL = f"""
+WITH flat_sales AS (SELECT {without_empty_text(FLAT_SALES)} FROM main.flat_sales)
+{_FILE_COUNTS}"""
+
 
 def rebuild_warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a warehouse from the raw extract and read monthly control totals from it."""

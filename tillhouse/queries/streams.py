@@ -16,8 +16,8 @@ from tillhouse.streaming.replay import replay
 
 def stream_ingest_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract taken in file by file: repaired, without bad dates and without repeats."""
-    output_dir = scratch_folder(spark, "ingest")
-    ingest.ingest_raw_sales(spark, replay(raw_sales(spark, data_dir)), output_dir).awaitTermination()
+    inbox, output_dir = replay(raw_sales(spark, data_dir)), scratch_folder(spark, "ingest")
+    ingest.ingest_raw_sales(spark, inbox, output_dir).awaitTermination()
     return ingest.ingested_sales(spark, output_dir)
 
 

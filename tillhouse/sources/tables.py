@@ -1,11 +1,13 @@
 """Parquet tables: the warehouse, delivered extracts and job results.
 
 A data folder holds each table as ``<name>.parquet``. Jobs that change the warehouse add a version
-to the folder, and a table is read from the newest version that has it.
+to the folder, and a table is read from the newest version that has it, together with any files
+that this version carries over from older ones.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.frames import small_table
 from tillhouse.schemas import ORDERS, TABLES, Table
 from tillhouse.session import run_each
 from tillhouse.sources import files
@@ -69,6 +72,19 @@ def stored_tables(spark: SparkSession, folder: str) -> list[Table]:
     raise FileNotFoundError(f"{folder} holds no warehouse tables")
 
 
+def carried_files_path(version: str, table: Table) -> str:
+    """Where a version lists the older files that are still part of a table."""
+    return f"{version}/{table.stored_name}.carried"
+
+
+def read_files(spark: SparkSession, folder: str, table: Table, paths: Sequence[str]) -> DataFrame:
+    """Scan parts of a table from any versions, given by their paths within ``folder``."""
+    if not paths:
+        return small_table(spark, table.schema)
+    reader = spark.read.options(basePath=folder, ignoreInvalidPartitionPaths="true")
+    return reader.schema(table.schema).parquet(*(f"{folder}/{path}" for path in paths))
+
+
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse in ``folder`` as it is now; versions published later are not seen.
 
@@ -77,30 +93,40 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     folders = _newest_first(spark, folder)
 
     def open_table(table: Table) -> DataFrame:
-        if holder := _holder(spark, folders, table):
+        holder = _holder(spark, folders, table)
+        if holder is None:
+            raise FileNotFoundError(f"{folder} holds no {table.name} table")
+        listing = carried_files_path(holder, table)
+        if not files.exists(spark, listing):
             return read_table(spark, holder, table.stored_name, table.schema)
-        raise FileNotFoundError(f"{folder} holds no {table.name} table")
+        written = f"{posixpath.basename(holder)}/{table.stored_name}.parquet"
+        carried = [row.value for row in spark.read.text(listing).collect()]
+        return read_files(spark, folder, table, [written, *carried])
 
     return Warehouse(open_table)
 
 
-def write_tables(wh: Warehouse, folder: str, tables: Sequence[Table] = TABLES) -> Warehouse:
-    """Write tables straight into ``folder``, orders by month, and return them as stored."""
-    spark = wh.table(tables[0]).sparkSession
+def write_by_month(rows: DataFrame, path: str, month: str, replacing: str = "static") -> None:
+    """Write a folder per month, replacing the whole table or, if ``dynamic``, only those months."""
+    # Rebalancing gives each month few files, yet splits a month too big for one task.
+    writer = rows.hint("rebalance", month).write.partitionBy(month)
+    writer.option("partitionOverwriteMode", replacing).parquet(path, mode="overwrite")
 
-    def write(table: Table) -> None:
-        rows = wh.table(table).select(*table.columns)
-        if table is ORDERS:
-            # Rebalancing gives each month few files, yet splits a month too big for one task.
-            dated = rows.withColumn("order_month", month_start("order_date"))
-            writer = dated.hint("rebalance", "order_month").write.partitionBy("order_month")
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{folder}/{table.stored_name}.parquet", mode="overwrite")
-
-    run_each(spark, write, tables)
-    return open_warehouse(spark, folder)
+
+def write_table(rows: DataFrame, folder: str, table: Table) -> None:
+    """Write a warehouse table straight into ``folder``; orders are stored by month."""
+    rows = rows.select(*table.columns)
+    if table is ORDERS:
+        dated = rows.withColumn("order_month", month_start("order_date"))
+        write_by_month(dated, f"{folder}/{table.stored_name}.parquet", "order_month")
+    else:
+        store(rows, folder, table.stored_name)
+
+
+def write_tables(wh: Warehouse, folder: str, tables: Sequence[Table] = TABLES) -> None:
+    """Write several tables straight into ``folder``, side by side."""
+    spark = wh.table(tables[0]).sparkSession
+    run_each(spark, lambda table: write_table(wh.table(table), folder, table), tables)
 
 
 def write_warehouse(wh: Warehouse, folder: str, tables: Sequence[Table] = TABLES) -> Warehouse:

@@ -14,11 +14,19 @@ SALES_VIEW = "vw_sales_full"
 CATEGORY_VIEW = "vw_category_profit"
 
 
+def _register(rows: DataFrame, name: str) -> DataFrame:
+    rows.createOrReplaceTempView(name)
+    return rows.sparkSession.table(name)
+
+
 def register_sales_view(wh: Warehouse) -> DataFrame:
-    """Define the wide view of the lines, replacing an earlier one, and return it."""
-    wide = sales_full(wh)
-    wide.createOrReplaceTempView(SALES_VIEW)
-    return wide.sparkSession.table(SALES_VIEW)
+    """Define the wide view of the lines, replacing an earlier one, and read it by name."""
+    return _register(sales_full(wh), SALES_VIEW)
+
+
+def register_category_view(wh: Warehouse) -> DataFrame:
+    """Define the view of category profit, replacing an earlier one, and read it by name."""
+    return _register(category_profit_view(wh), CATEGORY_VIEW)
 
 
 def register_views(wh: Warehouse, tables: Sequence[Table] = TABLES) -> None:
@@ -27,7 +35,7 @@ def register_views(wh: Warehouse, tables: Sequence[Table] = TABLES) -> None:
         for name in (table.name, table.stored_name):
             wh.table(table).createOrReplaceTempView(name)
     register_sales_view(wh)
-    category_profit_view(wh).createOrReplaceTempView(CATEGORY_VIEW)
+    register_category_view(wh)
 
 
 def named_warehouse(spark: SparkSession) -> Warehouse:
@@ -38,5 +46,5 @@ def named_warehouse(spark: SparkSession) -> Warehouse:
 def run_sql(
     spark: SparkSession, text: str, parameters: Mapping[str, object] | None = None
 ) -> DataFrame:
-    """Run SQL over the registered names. ``:name`` markers are bound, never pasted into the text."""
+    """Run SQL over the registered names. ``:name`` markers are bound, never pasted in."""
     return spark.sql(text, args=dict(parameters or {}))

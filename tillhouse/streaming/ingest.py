@@ -75,7 +75,9 @@ def ingest_raw_sales(
     def take_in(raw: DataFrame, batch_id: int) -> None:
         undated = raw.where(loose_date(F.col("order_date")).isNull())
         run_together(
-            spark, lambda: keep_new_rows(raw, batch_id), lambda: quarantine.append(undated, batch_id)
+            spark,
+            lambda: keep_new_rows(raw, batch_id),
+            lambda: quarantine.append(undated, batch_id),
         )
 
     return start(inbox.stream(spark, RAW_SALES), take_in, output_dir, every)

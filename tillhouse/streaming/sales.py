@@ -82,7 +82,7 @@ def keep_monthly_sales(
 def keep_store_performance(
     wh: Warehouse, sales: Inbox, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each store's totals. An order is counted when its first line arrives, and never again."""
+    """Keep each store's totals. An order is counted once, when its first line arrives."""
     spark = wh.orders.sparkSession
     table = store_performance_table(spark, output_dir)
     counted = BatchLog(spark, f"{output_dir}/_counted_orders", layout(order_id=TEXT, store_id=TEXT))

@@ -1,7 +1,7 @@
 """The six warehouse tables, and the grains at which reports read their sales.
 
 A sales row counts as a *line* only if its product and order exist, and that order's customer and
-store. Every grain holds exactly those lines, summed under the lines' own column names, so the
+store. The grains hold exactly those lines, summed under the lines' own column names, so the
 same measure gives the same total at each of them.
 
 The grains sum before they join. The best seller and the walk-in account are then a single row by
@@ -16,12 +16,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import period_columns
 from tillhouse.functions.money import profit, revenue, units
 from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES, STORES, Table
+from tillhouse.session import run_each
+from tillhouse.sources.scratch import materialize
 
 SALES_FULL_COLUMNS = (
     "sale_id",
@@ -69,8 +71,11 @@ def sum_lines(sales: DataFrame, *keys: str) -> DataFrame:
 class Warehouse:
     """Six tables, each opened on first use so that a report touches only those it needs."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(self, open_table: Callable[[Table], DataFrame], **stored_grains: DataFrame):
         self.table = cache(open_table)
+        self._stored_grains = stored_grains
+        for grain, rows in stored_grains.items():
+            setattr(self, grain, rows)
 
     @staticmethod
     def of(**tables: DataFrame) -> Warehouse:
@@ -133,9 +138,14 @@ class Warehouse:
 
     @cached_property
     def by_order_category(self) -> DataFrame:
-        """One row per order and product category, with the columns of :attr:`headers`."""
-        categorised = self.sales.join(self.products, "product_id")
-        return sum_lines(categorised, "order_id", "category").join(self.headers, "order_id")
+        """One row per order and product category, with the columns of :attr:`headers`.
+
+        ``leads_order`` is true in exactly one row of each order, for counting orders once.
+        """
+        parts = sum_lines(self.sales.join(self.products, "product_id"), "order_id", "category")
+        place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+        marked = parts.withColumn("leads_order", place == 1)
+        return marked.join(self._store_headers, "order_id").join(self.customers, "customer_id")
 
     @cached_property
     def by_day(self) -> DataFrame:
@@ -168,6 +178,24 @@ class Warehouse:
         )
         return sold.join(self.products, "product_id")
 
+    @cached_property
+    def takings(self) -> DataFrame:
+        """What the tills took, per store and date, with the number of ``orders``.
+
+        Unlike the other grains, this one has every sales row, line or not. Store and date are null
+        where the order is missing.
+        """
+        rung_up = sum_lines(self.sales, "order_id").join(self.orders, "order_id", "left")
+        return rung_up.groupBy("store_id", "order_date").agg(
+            *summed_amounts(), F.count("*").alias("orders")
+        )
+
+    def with_stored(self, *grains: str) -> Warehouse:
+        """A warehouse in which the named grains are computed now, for many reports to share."""
+        spark = self.sales.sparkSession
+        stored = run_each(spark, lambda grain: materialize(getattr(self, grain), grain), grains)
+        return Warehouse(self.table, **self._stored_grains, **dict(zip(grains, stored)))
+
     @cached_property
     def _store_headers(self) -> DataFrame:
         stores = self.stores.withColumnRenamed("region", "store_region")
