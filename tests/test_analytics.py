@@ -30,7 +30,8 @@ def test_a_line_needs_all_four_parents_at_every_grain(spark):
     rows = [{}, {"order_id": "O1"}, {"order_id": "LOST"}, *unlisted]
     wh = warehouse(spark, *rows, customers=[{}], stores=[{}], products=[{}])
     wh = wh.replace(orders=wh.orders.where("order_id <> 'LOST'"))
-    for grain in (wh.by_order, wh.by_order_category, wh.by_day, wh.by_customer, wh.by_product):
+    split_orders = wh.by_order_and("category")
+    for grain in (wh.by_order, split_orders, wh.by_day, wh.by_customer, wh.by_product):
         assert rows_of(grain, "sales_amount", "quantity") == [(200, 2)]
     assert rows_of(sales.overall_kpis(wh)) == [(200, 64, 1, 200)]
     assert rows_of(stores.store_performance(wh), "revenue") == [(400,)]

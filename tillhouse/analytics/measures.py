@@ -40,15 +40,16 @@ def _core_measures(orders: Column) -> dict[str, Column]:
 def evaluate_measures(
     wh: Warehouse, by: Sequence[str] = (), measures: Sequence[str] = ()
 ) -> DataFrame:
-    """Any of the core measures, or all, per group of any columns of the lines.
+    """Any of the core measures, or all, per group of any attributes of the lines.
 
     The measures are ``total_revenue``, ``total_profit``, ``total_orders``, ``total_units``,
     ``avg_order_value`` and ``profit_margin``. The last two are unrounded, the margin a fraction.
     """
-    known = _core_measures(F.count_distinct("order_id"))
+    known = _core_measures(F.count("*"))
     if unknown := [name for name in measures if name not in known]:
         raise ValueError(f"unknown measures {unknown}; choose from {list(known)}")
-    return wh.lines.groupBy(*by).agg(*(known[name].alias(name) for name in measures or known))
+    chosen = [known[name].alias(name) for name in measures or known]
+    return wh.by_order_and(*by).groupBy(*by).agg(*chosen)
 
 
 def revenue_tier(
@@ -67,7 +68,8 @@ def measure_cube(wh: Warehouse) -> DataFrame:
     instead of every line with its order id.
     """
     dimensions = ("region", "store_name", "category")
-    cells = wh.by_order_category.groupBy(*dimensions).agg(
+    parts = wh.by_order_and(*dimensions)
+    cells = parts.groupBy(*dimensions).agg(
         *summed_amounts(),
         F.count("*").alias("orders_with_category"),
         F.count_if("leads_order").alias("orders_counted_once"),
@@ -86,8 +88,10 @@ def approx_distinct_orders(wh: Warehouse) -> DataFrame:
     Only the finest cells are sketched. Subtotals merge their sketches, so an order or customer
     in several cells still counts once.
     """
-    cells = wh.lines.groupBy(month_start("order_date").alias("month"), "category").agg(
-        F.count("*").alias("line_items"),
+    month = month_start("order_date").alias("month")
+    parts = wh.by_order_and("category")
+    cells = parts.groupBy(month, "category").agg(
+        F.sum("line_items").alias("line_items"),
         F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"),
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
     )

@@ -29,12 +29,9 @@ _THREE_MONTHS = range(89, 93)
 
 
 def _daily(wh: Warehouse, by: Sequence[str], since: Day | None = None) -> DataFrame:
-    if set(by) <= set(wh.headers.columns):
-        rows, orders = wh.by_order, F.count("*")
-    else:
-        rows, orders = wh.lines, F.count_distinct("order_id")
-    days = rows.groupBy(*by, F.col("order_date").alias("day")).agg(
-        revenue().alias("revenue"), profit().alias("profit"), orders.alias("orders")
+    parts = wh.by_order_and(*by)
+    days = parts.groupBy(*by, F.col("order_date").alias("day")).agg(
+        revenue().alias("revenue"), profit().alias("profit"), F.count("*").alias("orders")
     )
     if not since:
         return days

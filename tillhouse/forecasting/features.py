@@ -27,17 +27,26 @@ def season_features(month: Column) -> dict[str, Column]:
     return {"month_of_year": F.month(month), "quarter": F.quarter(month)}
 
 
-def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add trend, season and the previous revenues, and drop the first months, which lack them."""
+def add_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add trend, season and the previous revenues, which a series' first months lack."""
     in_time = Window.partitionBy(*keys).orderBy("month")
-    featured = series.withColumns(
+    return series.withColumns(
         {
             "month_index": F.row_number().over(in_time) - 1,
             **season_features(F.col("month")),
             **{name: F.lag("revenue", n).over(in_time) for n, name in enumerate(LAGS, start=1)},
         }
     )
-    return featured.where(F.col("month_index") >= len(LAGS))
+
+
+def has_all_lags() -> Column:
+    """True from the first month whose features are complete."""
+    return F.col("month_index") >= len(LAGS)
+
+
+def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The months that a model can use, with their features."""
+    return add_features(series, keys).where(has_all_lags())
 
 
 def chronological_split(

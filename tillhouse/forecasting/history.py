@@ -11,15 +11,15 @@ from tillhouse.forecasting import models
 from tillhouse.forecasting.evaluation import evaluate_forecasts, holdout_predictions
 from tillhouse.forecasting.features import (
     SHORTEST_SERIES,
+    add_features,
     chronological_split,
-    lag_features,
+    has_all_lags,
     monthly_series,
 )
 from tillhouse.forecasting.recursion import HORIZON, forecast_recursive
 from tillhouse.operators.frames import small_table
 from tillhouse.sources.scratch import materialize
 
-MODEL_NAMES = ("linear", "linear_per_series", "forest")
 BASELINE_AND_FOREST = ("linear", "forest")
 
 
@@ -43,12 +43,14 @@ class History:
         if min_months < SHORTEST_SERIES:
             raise ValueError(f"a series needs at least {SHORTEST_SERIES} months, not {min_months}")
         length = F.count("*").over(Window.partitionBy(*keys))
-        series = materialize(monthly_series(flat, keys).withColumn("months", length), "series")
+        featured = chronological_split(add_features(monthly_series(flat, keys), keys), keys)
+        series = materialize(featured.withColumn("months", length), "series")
         long_enough = F.col("months") >= min_months
 
         self.keys = tuple(keys)
-        self.left_out = series.where(~long_enough).select(*keys, "months").distinct()
-        self.features = chronological_split(lag_features(series, keys), keys)
+        first_months = series.where(F.col("month_index") == 0)
+        self.left_out = first_months.where(~long_enough).select(*keys, "months")
+        self.features = series.where(has_all_lags())
         self.usable = self.features.where(long_enough)
         self.train = self.usable.where(F.col("split") == "train")
         self.test = self.usable.where(F.col("split") == "test")
@@ -63,7 +65,7 @@ class History:
             "forest": models.fit_forest,
         }
         if name not in fitters:
-            raise ValueError(f"model must be one of {', '.join(MODEL_NAMES)}, not {name!r}")
+            raise ValueError(f"model must be one of {', '.join(fitters)}, not {name!r}")
         if name not in self._fitted:
             self._fitted[name] = fitters[name](self.train) if self._trainable else _Untrained()
         return self._fitted[name]

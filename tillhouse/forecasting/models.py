@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,19 +21,18 @@ IMPORTANCES = layout(feature=TEXT, importance=DOUBLE)
 
 # Enough split candidates to tell apart every month of five years.
 SPLIT_CANDIDATES = 64
-TRAINING_ROWS_PER_TASK = 50_000
 
 
-class Model:
+class Model(ABC):
     """A fitted model of monthly revenue."""
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add to each row whatever :meth:`predict` needs besides the features."""
         return rows
 
+    @abstractmethod
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to attached rows, without moving any."""
-        raise NotImplementedError
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """The feature rows with their ``prediction``."""
@@ -116,7 +116,8 @@ def fit_forest(train: DataFrame, trees: int = 300, depth: int = 6, seed: int = 4
         *(F.round(name, 6).alias(name) for name in FEATURES),
         F.round(revenue - mean, 6).alias("label"),
     )
-    tasks = math.ceil(n / TRAINING_ROWS_PER_TASK)
+    # Every task sends split statistics for all trees, so tasks should grow more slowly than rows.
+    tasks = math.ceil((n / 1000) ** (2 / 3))
     placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     learner = RandomForestRegressor(
         numTrees=trees,

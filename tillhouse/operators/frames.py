@@ -51,6 +51,16 @@ def flag_listed(df: DataFrame, master: DataFrame, key: str, flag: str) -> DataFr
     return df.join(listed, key, "left").select(*df.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def spanned_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of ``history`` from the batch's least to its greatest key.
+
+    Ids and dates rise with time, so Parquet's statistics skip all but the recent files. Where they
+    do not, the result is the same and only the scan is longer.
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(least, greatest))
+
+
 def where_given(df: DataFrame, **wanted: str | None) -> DataFrame:
     """Keep rows equal to each given value. A missing or empty value filters nothing."""
     for column, value in wanted.items():

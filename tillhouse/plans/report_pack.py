@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import categories, customers, inventory, products, sales, stores, trends
@@ -86,10 +86,8 @@ def run_report_pack(
 
     def answer(numbered: tuple[int, Callable[[Warehouse], DataFrame]]) -> tuple[int, str, int]:
         number, question = numbered
-        written = Observation()
-        rows = question(named).observe(written, F.count("*").alias("rows"))
-        store(rows, output_dir, f"{number:02d}_{question.__name__}")
-        return number, question.__name__, written.get["rows"]
+        stored = store(question(named), output_dir, f"{number:02d}_{question.__name__}")
+        return number, question.__name__, stored.count()
 
     contents = run_each(spark, answer, enumerate(standing_questions(order_period), start=1))
     index = small_table(spark, layout(question=INT, name=TEXT, row_count=LONG), contents)

@@ -94,8 +94,8 @@ class MonthlySummary:
     def _apply(self, wh: Warehouse, through: int) -> None:
         ledger = f"{self.folder}/ledger.parquet"
         page = f"{ledger}/refresh={len(self._marks())}"
-        batch = wh.replace(sales=self._new_sales(wh).where(F.col("sale_id") <= through))
-        entries = batch.by_order_category.withColumn("month", month_start("order_date"))
+        batch = wh.with_sales(self._new_sales(wh).where(F.col("sale_id") <= through))
+        entries = batch.by_order_and("category").withColumn("month", month_start("order_date"))
         write_by_month(entries.select(*_LEDGER.names), page, "month")
 
         partitions = (name.partition("=") for name in files.names_in(self.spark, page))

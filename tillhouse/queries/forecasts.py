@@ -69,6 +69,13 @@ def forecast_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.forecast
 
 
+def forecast_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six months for every product category, each from a linear model of its own."""
+    flat, output_dir = flat_sales(spark, data_dir), scratch_folder(spark, "forecast")
+    run = forecast_series(flat, ["category"], output_dir, "linear_per_series", MONTHS_FOR_OWN_MODEL)
+    return run.forecast
+
+
 def forecast_by_store_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six held-out and six coming months for every store and category, from one shared forest."""
     flat, output_dir = flat_sales(spark, data_dir), scratch_folder(spark, "forecast")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import small_table
+from tillhouse.operators.frames import small_table, spanned_by
 from tillhouse.sources.versions import Versions
 
 
@@ -57,5 +57,5 @@ def not_seen_before(batch: DataFrame, history: DataFrame, key: str) -> DataFrame
     An anti join can broadcast only its right side. Narrowing the history to the batch's keys first
     lets Spark stream through a long history without shuffling it whenever the batch is small.
     """
-    repeats = history.select(key).join(batch, key, "left_semi")
+    repeats = spanned_by(history, batch, key).select(key).join(batch, key, "left_semi")
     return batch.join(repeats, key, "left_anti")

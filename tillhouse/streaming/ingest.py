@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
-from tillhouse.operators.frames import null_empty_text, null_nans
+from tillhouse.operators.frames import null_empty_text, null_nans, spanned_by
 from tillhouse.schemas import DATE, DOUBLE, RAW_SALES, extended
 from tillhouse.session import run_together
 from tillhouse.streaming.batch_log import BatchLog
@@ -65,8 +65,7 @@ def ingest_raw_sales(
             .transform(cleaning.repair_sign)
             .transform(cleaning.drop_invalid_dates)
         )
-        first, last = repaired.agg(F.min("order_date"), F.max("order_date")).first()
-        same_days = kept.before(batch_id).where(F.col("order_date").between(first, last))
+        same_days = spanned_by(kept.before(batch_id), repaired, "order_date")
         distinct = repaired.withColumn("digest", _digest()).dropDuplicates(["digest"])
         new = cleaning.fill_constants(distinct.join(same_days, "digest", "left_anti"))
         # Sorted files have narrow date ranges, which lets later batches skip them.

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.analytics.dashboard import gap_free_months
 from tillhouse.functions.bands import spend_tier
 from tillhouse.functions.money import or_zero, profit, revenue, total
+from tillhouse.operators.frames import spanned_by
 from tillhouse.schemas import DATE, LONG, MONEY, ORDERS, SALES, TEXT, layout
 from tillhouse.streaming.batch_log import BatchLog, not_seen_before
 from tillhouse.streaming.live_table import LiveTable
@@ -69,7 +70,9 @@ def keep_monthly_sales(
             F.col("revenue").alias("sales_amount"),
             F.col("profit").alias("profit_amount"),
         )
-        with cached(baskets), cached(baskets.join(dates.read(), "order_id")) as dated:
+        # Waiting lines have been through all earlier headers, so only new lines widen the search.
+        headers = spanned_by(dates.before(batch_id), lines, "order_id").union(dates.of(batch_id))
+        with cached(baskets), cached(baskets.join(headers, "order_id")) as dated:
             waiting.append(baskets.join(dated, "order_id", "left_anti"), batch_id)
             table.replace(gap_free_months(dated.drop("order_id").unionByName(stored)), batch_id)
 
@@ -89,7 +92,8 @@ def keep_store_performance(
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
         sums = arrived.groupBy("order_id").agg(revenue().alias("revenue"), profit().alias("profit"))
-        with cached(sums.join(wh.orders.select("order_id", "store_id"), "order_id")) as baskets:
+        headers = spanned_by(wh.orders, arrived, "order_id").select("order_id", "store_id")
+        with cached(sums.join(headers, "order_id")) as baskets:
             counted.append(not_seen_before(baskets, counted.before(batch_id), "order_id"), batch_id)
             new_orders = counted.of(batch_id).withColumn("total_orders", F.lit(1))
             totals = (
@@ -115,7 +119,7 @@ def keep_customer_tiers(
     table = customer_tiers_table(spark, output_dir)
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
-        buyers = wh.replace(sales=arrived).by_customer.join(table.read(), "customer_id", "left")
+        buyers = wh.with_sales(arrived).by_customer.join(table.read(), "customer_id", "left")
         spend = (F.col("sales_amount") + or_zero("total_spend")).cast(MONEY)
         changed = buyers.select(
             "customer_id",

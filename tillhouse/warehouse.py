@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import period_columns
 from tillhouse.functions.money import profit, revenue, units
+from tillhouse.operators.frames import spanned_by
 from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES, STORES, Table
 from tillhouse.session import run_each
 from tillhouse.sources.scratch import materialize
@@ -88,6 +89,16 @@ class Warehouse:
             lambda table: tables[table.name] if table.name in tables else self.table(table)
         )
 
+    def with_sales(self, batch: DataFrame) -> Warehouse:
+        """This warehouse with only a batch of sales, and only the orders that it can name."""
+        return self.replace(sales=batch, orders=spanned_by(self.orders, batch, "order_id"))
+
+    def with_stored(self, *grains: str) -> Warehouse:
+        """A warehouse in which the named grains are computed now, for many reports to share."""
+        spark = self.sales.sparkSession
+        stored = run_each(spark, lambda grain: materialize(getattr(self, grain), grain), grains)
+        return Warehouse(self.table, **self._stored_grains, **dict(zip(grains, stored)))
+
     @property
     def customers(self) -> DataFrame:
         return self.table(CUSTOMERS)
@@ -136,14 +147,17 @@ class Warehouse:
         """One row per order with lines, with the columns of :attr:`headers`."""
         return self.baskets.join(self.customers, "customer_id")
 
-    @cached_property
-    def by_order_category(self) -> DataFrame:
-        """One row per order and product category, with the columns of :attr:`headers`.
+    def by_order_and(self, *columns: str) -> DataFrame:
+        """Like :attr:`by_order`, with each order split by any columns that vary among its lines.
 
-        ``leads_order`` is true in exactly one row of each order, for counting orders once.
+        Grouped by those columns, the rows count distinct orders. Where orders are split,
+        ``leads_order`` is true in exactly one row of each.
         """
-        parts = sum_lines(self.sales.join(self.products, "product_id"), "order_id", "category")
-        place = F.row_number().over(Window.partitionBy("order_id").orderBy("category"))
+        varying = [name for name in columns if name not in self.headers.columns]
+        if not varying:
+            return self.by_order
+        parts = sum_lines(self.sales.join(self.products, "product_id"), "order_id", *varying)
+        place = F.row_number().over(Window.partitionBy("order_id").orderBy(*varying))
         marked = parts.withColumn("leads_order", place == 1)
         return marked.join(self._store_headers, "order_id").join(self.customers, "customer_id")
 
@@ -190,12 +204,6 @@ class Warehouse:
             *summed_amounts(), F.count("*").alias("orders")
         )
 
-    def with_stored(self, *grains: str) -> Warehouse:
-        """A warehouse in which the named grains are computed now, for many reports to share."""
-        spark = self.sales.sparkSession
-        stored = run_each(spark, lambda grain: materialize(getattr(self, grain), grain), grains)
-        return Warehouse(self.table, **self._stored_grains, **dict(zip(grains, stored)))
-
     @cached_property
     def _store_headers(self) -> DataFrame:
         stores = self.stores.withColumnRenamed("region", "store_region")
