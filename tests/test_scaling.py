@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import settings
 from tests.comparing import assert_rows, rows_of
-from tillhouse.analytics import products, reports, sales
+from tillhouse.analytics import measures, products, reports, sales
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.operators.profiling import approx_outlier_bounds
 from tillhouse.schemas import ORDERS
@@ -56,7 +56,9 @@ def lopsided(wh, tmp_path_factory):
 @pytest.mark.parametrize(
     ("question", "split_keys"),
     [
-        (sales.region_revenue, {"product_id", "customer_id"}),
+        (sales.payment_method_revenue, {"product_id", "customer_id"}),
+        (measures.measure_cube, {"product_id", "customer_id"}),
+        (sales.region_revenue, {"product_id"}),
         (sales.discount_band_impact, {"product_id", "customer_id"}),
         (sales.top_cities, {"product_id"}),
         (products.top_products, {"customer_id"}),
@@ -66,7 +68,7 @@ def test_a_hot_key_is_summed_first_or_its_join_is_split(spark, lopsided, questio
     expected = rows_of(question(lopsided))
     with settings(spark, AS_IF_HUGE):
         answer = question(lopsided)
-        split = set(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", executed_plan(answer)))
+        split = set(re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(answer)))
         assert split - {"store_id"} == split_keys
         assert_rows(answer, expected)
 

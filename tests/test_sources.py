@@ -23,6 +23,8 @@ from tillhouse.sources.views import register_views, run_sql
 PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "'", "😀", "null")
 AWKWARD = ["".join(parts) for size in (1, 2, 3) for parts in product(PIECES, repeat=size)]
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
+
 
 @pytest.fixture
 def odd_warehouse(spark):
@@ -34,12 +36,16 @@ def odd_warehouse(spark):
     )
 
 
-def test_any_text_survives_csv(spark, tmp_path):
-    rows = [(text, None, text) for text in AWKWARD] + [(None, None, None), ("a", "b", "c")]
-    df = small_table(spark, layout(a=TEXT, b=TEXT, c=TEXT), rows)
-    stored = csv_files.store_csv(df, str(tmp_path), "texts")
-    assert_rows(stored, rows)
-    assert_rows(stored.select("c"), [row[2:] for row in rows])
+@pytest.mark.parametrize(("absent", "split"), [("", False), ("\n\r", False), ("\n\r\ufeff", True)])
+def test_any_text_survives_csv_which_is_split_where_that_is_safe(spark, tmp_path, absent, split):
+    texts = [text for text in AWKWARD if not set(absent) & set(text)]
+    rows = [(text, None, text) for text in texts] + [(None, None, None), ("a", "b", "c")]
+    df = small_table(spark, layout(a=TEXT, b=TEXT, c=TEXT), rows).coalesce(1)
+    with settings(spark, SMALL_SPLITS):
+        stored = csv_files.store_csv(df, str(tmp_path), "texts")
+        assert (stored.rdd.getNumPartitions() > 1) == split
+        assert_rows(stored, rows)
+        assert_rows(stored.select("c"), [row[2:] for row in rows])
 
 
 def test_a_raw_extract_is_read_by_position_and_forgives_bad_numbers(spark, tmp_path):
@@ -54,9 +60,9 @@ def test_a_raw_extract_is_read_by_position_and_forgives_bad_numbers(spark, tmp_p
 def test_line_numbers_follow_file_names_and_hold_across_splits(spark, tmp_path):
     for name, numbers in {"a": range(1, 40), "b": range(40, 3000), "c": range(3000, 3100)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
-    small_splits = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
-    with settings(spark, small_splits):
-        scan = csv_files.read_csv(spark, str(tmp_path), layout(n=INT), multiline=False)
+    with settings(spark, SMALL_SPLITS):
+        scan = csv_files.read_csv(spark, str(tmp_path), layout(n=INT))
+        assert scan.rdd.getNumPartitions() > 10
         numbered = csv_files.with_line_numbers(scan)
     assert_rows(numbered, [(n, n in (1, 40, 3000), n) for n in range(1, 3100)])
 

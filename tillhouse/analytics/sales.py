@@ -6,36 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.bands import DISCOUNT_BANDS, discount_band_label, discount_band_number
-from tillhouse.functions.money import amount_per, percent, profit, revenue
+from tillhouse.functions.money import amount_per, or_zero, percent, profit, revenue
 from tillhouse.operators.frames import Day, ordered_between
 from tillhouse.operators.ordering import highest
 from tillhouse.schemas import ORDERS
 from tillhouse.warehouse import Warehouse
 
 
-def _revenue_and_orders(wh: Warehouse, key: str) -> DataFrame:
-    totals = wh.by_order.groupBy(key).agg(revenue().alias("revenue"), F.count("*").alias("orders"))
+def _revenue_and_orders(grain: DataFrame, key: str) -> DataFrame:
+    totals = grain.groupBy(key).agg(revenue().alias("revenue"), F.sum("orders").alias("orders"))
     return totals.orderBy(F.desc("revenue"), F.asc_nulls_last(key))
 
 
 def overall_kpis(wh: Warehouse) -> DataFrame:
     """Revenue, profit, orders and average order value of the whole business, in one row."""
-    return wh.by_order.agg(
+    orders = or_zero(F.sum("orders"))
+    return wh.by_customer.agg(
         revenue().alias("total_revenue"),
         profit().alias("total_profit"),
-        F.count("*").alias("total_orders"),
-        amount_per(revenue(), F.count("*")).alias("avg_order_value"),
+        orders.alias("total_orders"),
+        amount_per(revenue(), orders).alias("avg_order_value"),
     )
 
 
 def region_revenue(wh: Warehouse) -> DataFrame:
     """Revenue and orders by the customer's region, highest first."""
-    return _revenue_and_orders(wh, "region")
+    return _revenue_and_orders(wh.by_customer, "region")
 
 
 def state_revenue(wh: Warehouse) -> DataFrame:
     """Revenue by the customer's state, highest first. An unknown state is a row of its own."""
-    return _revenue_and_orders(wh, "state").drop("orders")
+    return _revenue_and_orders(wh.by_customer, "state").drop("orders")
 
 
 def top_cities(wh: Warehouse, n: int = 15) -> DataFrame:
@@ -46,7 +47,7 @@ def top_cities(wh: Warehouse, n: int = 15) -> DataFrame:
 
 def payment_method_revenue(wh: Warehouse) -> DataFrame:
     """Revenue and orders by payment method, highest first."""
-    return _revenue_and_orders(wh, "payment_method")
+    return _revenue_and_orders(wh.by_order.withColumn("orders", F.lit(1)), "payment_method")
 
 
 def discount_band_impact(wh: Warehouse) -> DataFrame:

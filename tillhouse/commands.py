@@ -7,6 +7,7 @@ rows of the returned DataFrame are printed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,14 +60,10 @@ def _typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def clean(
-    spark: SparkSession,
-    extract: str,
-    output_dir: str,
-    multiline: bool = True,
-    approximate: bool = False,
+    spark: SparkSession, extract: str, output_dir: str, approximate: bool = False
 ) -> DataFrame:
     """Clean a raw CSV extract and write the cleaned table with its quality report."""
-    return clean_extract(spark, extract, output_dir, multiline, approximate)
+    return clean_extract(spark, extract, output_dir, approximate)
 
 
 def clean_basic(spark: SparkSession, extract: str, output_dir: str) -> DataFrame:
@@ -79,16 +76,21 @@ def quality_report(spark: SparkSession, extract: str, output_dir: str) -> DataFr
     return report_quality(_raw(spark, extract), output_dir)
 
 
-def normalize(
-    spark: SparkSession, extract: str, store_master: str, output_dir: str, multiline: bool = True
-) -> DataFrame:
+def normalize(spark: SparkSession, extract: str, store_master: str, output_dir: str) -> DataFrame:
     """Split a cleaned CSV extract into load files."""
-    return normalize_extract(spark, extract, store_master, output_dir, multiline)
+    return normalize_extract(spark, extract, store_master, output_dir)
 
 
-def load(spark: SparkSession, load_dir: str, warehouse_dir: str, strict: bool = False) -> DataFrame:
+def load(
+    spark: SparkSession,
+    load_dir: str,
+    warehouse_dir: str,
+    strict: bool = False,
+    loaded_at: str = "",
+) -> DataFrame:
     """Check a folder of CSV load files and replace the warehouse with the lines that pass."""
-    return load_csv_folder(spark, load_dir, warehouse_dir, strict)
+    load_time = datetime.fromisoformat(loaded_at) if loaded_at else None
+    return load_csv_folder(spark, load_dir, warehouse_dir, strict, load_time)
 
 
 def rebuild(spark: SparkSession, extract: str, store_master: str, warehouse_dir: str) -> DataFrame:
@@ -157,25 +159,17 @@ def sql(spark: SparkSession, warehouse_dir: str, text: str, bind: Sequence[str]
 
 
 def explore(
-    spark: SparkSession,
-    extract: str,
-    output_dir: str,
-    statistics: bool = True,
-    multiline: bool = True,
+    spark: SparkSession, extract: str, output_dir: str, statistics: bool = True
 ) -> DataFrame:
     """Store the tables behind the exploratory charts of a cleaned CSV extract."""
-    return explore_extract(spark, extract, output_dir, statistics, multiline)
+    return explore_extract(spark, extract, output_dir, statistics)
 
 
 def forecast(
-    spark: SparkSession,
-    extract: str,
-    output_dir: str,
-    horizon: int = HORIZON,
-    multiline: bool = True,
+    spark: SparkSession, extract: str, output_dir: str, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast total monthly revenue from a cleaned CSV extract."""
-    return forecast_total_revenue(spark, extract, output_dir, horizon, multiline)
+    return forecast_total_revenue(spark, extract, output_dir, horizon)
 
 
 def forecast_by(

@@ -21,7 +21,7 @@ from tillhouse.operators.quantiles import approx_quantiles, exact_quantiles, iqr
 from tillhouse.schemas import CLEAN_SALES, RAW_SALES
 from tillhouse.sources.scratch import materialize
 
-RAW_COLUMNS = RAW_SALES.fieldNames()
+RAW_COLUMNS = RAW_SALES.names
 
 # Stand-ins for values that the till did not record.
 UNKNOWN = "Unknown"
@@ -208,7 +208,7 @@ class Cleaning:
             .transform(derive_cost_profit, self.cost_ratio)
             .transform(add_calendar_features)
             .transform(add_margin)
-            .select(*CLEAN_SALES.fieldNames())
+            .select(*CLEAN_SALES.names)
         )
 
     def report(self) -> DataFrame:

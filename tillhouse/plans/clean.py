@@ -14,14 +14,10 @@ QUALITY_REPORT = "quality_report"
 
 
 def clean_extract(
-    spark: SparkSession,
-    extract_path: str,
-    output_dir: str,
-    multiline: bool = True,
-    approximate: bool = False,
+    spark: SparkSession, extract_path: str, output_dir: str, approximate: bool = False
 ) -> DataFrame:
     """Clean a CSV extract, replace the cleaned table and its report, and return the table."""
-    cleaning = Cleaning.of(read_raw_sales(spark, extract_path, multiline), approximate=approximate)
+    cleaning = Cleaning.of(read_raw_sales(spark, extract_path), approximate=approximate)
     cleaned, _ = run_together(
         spark,
         lambda: store_csv(cleaning.table(), output_dir, CLEANED),

@@ -23,21 +23,17 @@ FORECAST_FILE = "forecast.csv"
 
 
 def forecast_total_revenue(
-    spark: SparkSession,
-    extract_path: str,
-    output_dir: str,
-    horizon: int = HORIZON,
-    multiline: bool = True,
+    spark: SparkSession, extract_path: str, output_dir: str, horizon: int = HORIZON
 ) -> DataFrame:
     """Forecast a cleaned CSV extract's monthly revenue; return the actuals and the stored forecast.
 
     The forest makes the forecast. Its holdout predictions and scores against the linear baseline,
     and its feature importances, are stored beside it.
     """
-    history = History(read_clean_sales(spark, extract_path, multiline))
+    history = History(read_clean_sales(spark, extract_path))
     ahead = history.forecast("forest", horizon).select("month", "forecast_revenue")
     outputs = {
-        FORECAST_FILE: ahead.toDF(*FORECAST.fieldNames()),
+        FORECAST_FILE: ahead.toDF(*FORECAST.names),
         "holdout.csv": history.holdout(),
         "model_scores.csv": history.scores(),
         "feature_importance.csv": history.feature_importance(),

@@ -26,14 +26,10 @@ def _spelled_for_loading(field: Field) -> Column:
 
 
 def normalize_extract(
-    spark: SparkSession,
-    extract_path: str,
-    stores_path: str,
-    output_dir: str,
-    multiline: bool = True,
+    spark: SparkSession, extract_path: str, stores_path: str, output_dir: str
 ) -> DataFrame:
     """Replace the five load files, and count the rows and null fields of each as written."""
-    flat = csv_files.with_line_numbers(csv_files.read_clean_sales(spark, extract_path, multiline))
+    flat = csv_files.with_line_numbers(csv_files.read_clean_sales(spark, extract_path))
     contents = {
         CUSTOMERS: modelling.build_customers(flat),
         STORES: modelling.build_stores(csv_files.read_store_master(spark, stores_path)),

@@ -46,12 +46,13 @@ class _Stages:
 
     def clean(self) -> None:
         cleaning = Cleaning.of(self.raw)
-        numbered = cleaning.table().select(F.monotonically_increasing_id().alias("line_no"), "*")
         # Rows are stored with their verdict, which every table would otherwise work out again.
-        judged = judge_cleaned_rows(numbered, self.stores)
+        judged = judge_cleaned_rows(cleaning.table(), self.stores)
+        # Numbering in the task that writes keeps positions unique even if tasks are run again.
+        numbered = judged.select(F.monotonically_increasing_id().alias("line_no"), "*")
         run_together(
             self.spark,
-            lambda: tables.store(judged, self.folder, CLEANED),
+            lambda: tables.store(numbered, self.folder, CLEANED),
             lambda: store_report(cleaning.report(), self.folder),
         )
 

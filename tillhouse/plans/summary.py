@@ -67,7 +67,7 @@ class MonthlySummary:
         path = f"{self.folder}/summary.parquet"
         if not files.exists(self.spark, path):
             return small_table(self.spark, SUMMARY)
-        return self.spark.read.schema(SUMMARY).parquet(path).select(*SUMMARY.fieldNames())
+        return self.spark.read.schema(SUMMARY).parquet(path).select(*SUMMARY.names)
 
     def current_through(self) -> int | None:
         """The highest ``sale_id`` that the summary covers; none before the first refresh."""

@@ -59,7 +59,7 @@ def clean_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_SALES_EXTRACT_SQL = f"""WITH {CLEANED}
-SELECT {", ".join(CLEAN_SALES.fieldNames())} FROM cleaned"""
+SELECT {", ".join(CLEAN_SALES.names)} FROM cleaned"""
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

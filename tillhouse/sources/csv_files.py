@@ -27,7 +27,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose fields may hold line breaks is read by one task, so written files are kept modest.
+# A file with line breaks inside fields cannot be split, so written files are kept modest.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -35,16 +35,32 @@ class ForecastNotFound(FileNotFoundError):
     """No forecast has been stored where one was expected."""
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, strict: bool = True
-) -> DataFrame:
-    """Scan CSV with a header. An empty field is null.
+def reading_options(strict: bool = True) -> dict[str, str]:
+    """Reader options for CSV with a header, in which an empty field is null.
 
-    A field that does not fit its type fails the job if ``strict`` and is null otherwise. Turn
-    ``multiline`` off for huge files without line breaks inside fields, so that they can be split.
+    A field that does not fit its type fails the job if ``strict`` and is null otherwise.
     """
-    reader = spark.read.schema(schema).options(**DIALECT)
-    return reader.csv(path, multiLine=multiline, mode="FAILFAST" if strict else "PERMISSIVE")
+    return {**DIALECT, "multiLine": "true", "mode": "FAILFAST" if strict else "PERMISSIVE"}
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether cutting the files at line ends is both worth a check and safe.
+
+    It is safe unless a quoted field holds a line break, which leaves a line with an odd number of
+    quotes, or a line begins with a byte order mark, which the parser drops at the start of a cut.
+    """
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    unsafe = (quotes.bitwiseAND(1) == 1) | F.col("value").startswith("\ufeff")
+    return not lines.agg(F.bool_or(unsafe)).first()[0]
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
+    """Scan CSV with a declared schema, spreading even a single huge file over many tasks."""
+    reader = spark.read.schema(schema).options(**reading_options(strict))
+    return reader.csv(path, multiLine=not _should_split(spark, path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -67,14 +83,14 @@ def export_csv(df: DataFrame) -> str:
     return path
 
 
-def read_raw_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
     """The dirty 21-column extract. Malformed dates and quantities survive as text."""
-    return null_nans(read_csv(spark, path, schemas.RAW_SALES, multiline, strict=False))
+    return null_nans(read_csv(spark, path, schemas.RAW_SALES, strict=False))
 
 
-def read_clean_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
     """The 28-column cleaned extract, with its date typed."""
-    return read_csv(spark, path, schemas.CLEAN_SALES, multiline)
+    return read_csv(spark, path, schemas.CLEAN_SALES)
 
 
 def read_store_master(spark: SparkSession, path: str) -> DataFrame:

@@ -79,4 +79,4 @@ def ingest_raw_sales(
             lambda: quarantine.append(undated, batch_id),
         )
 
-    return start(inbox.stream(spark, RAW_SALES), take_in, output_dir, every)
+    return start(inbox.stream(spark, RAW_SALES, strict=False), take_in, output_dir, every)

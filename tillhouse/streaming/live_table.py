@@ -44,7 +44,7 @@ class LiveTable:
         """Make ``rows`` the whole table."""
         if not self._has(batch_id):
             with self._versions.writing(batch_id + 1) as version:
-                store(rows.select(*self.schema.fieldNames()), version, _SNAPSHOT)
+                store(rows.select(*self.schema.names), version, _SNAPSHOT)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or overwrite rows by key. Where a column ``removed`` is true, delete the key."""
@@ -54,7 +54,7 @@ class LiveTable:
             changes = changes.withColumn("removed", F.lit(False))
         number = batch_id + 1
         with self._versions.writing(number) as version:
-            store(changes.select(*self.schema.fieldNames(), "removed"), version, _CHANGES)
+            store(changes.select(*self.schema.names, "removed"), version, _CHANGES)
             if number % self.fold_every == 0:
                 snapshot, change_sets = self._since_last_snapshot()
                 folded = self._folded(snapshot, [self._changes(number), *change_sets])
@@ -85,7 +85,7 @@ class LiveTable:
     def _folded(self, snapshot: DataFrame, change_sets: Sequence[DataFrame]) -> DataFrame:
         if not change_sets:
             return snapshot
-        columns, key = self.schema.fieldNames(), list(self.key)
+        columns, key = self.schema.names, list(self.key)
         changes = stack(change_sets)
         newest = F.max_by(F.struct(*columns, "removed"), "version").alias("newest")
         latest = changes.groupBy(*key).agg(newest).select("newest.*")

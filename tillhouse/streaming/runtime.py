@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_files import DIALECT
+from tillhouse.sources.csv_files import reading_options
 
 # Streaming state is kept on disk instead of the heap, and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -29,11 +29,14 @@ class Inbox:
     file_format: str = "parquet"
     files_per_batch: int = 256
 
-    def stream(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The arriving rows, read with a declared schema."""
+    def stream(self, spark: SparkSession, schema: StructType, strict: bool = True) -> DataFrame:
+        """The arriving rows, read with a declared schema.
+
+        A CSV field that does not fit its type stops the stream if ``strict`` and is null otherwise.
+        """
         reader = spark.readStream.format(self.file_format).schema(schema)
         if self.file_format == "csv":
-            reader = reader.options(**DIALECT, multiLine="true")
+            reader = reader.options(**reading_options(strict=strict))
         return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
 
 
