@@ -7,15 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import narrowed
 from tillhouse.schemas import Field
 
 
-def broken_rule(field: Field, given: Column, typed: Column) -> Column:
+def broken_rule(field: Field, given: Column, typed: Column | None = None) -> Column:
     """The first rule a value breaks: ``required``, ``type``, ``length``, ``range``, or null.
 
     ``given`` is the value as delivered and ``typed`` its conversion to the field's type, which is
-    null where the conversion failed.
+    null where the conversion failed. By default a number is converted by rounding.
     """
+    if typed is None:
+        typed = narrowed(given, field.dtype)
     rule = F.when(given.isNull(), F.lit("required" if field.required else None))
     rule = rule.when(typed.isNull(), "type")
     if field.max_length is not None:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.parsing import narrowed, strict_value
+from tillhouse.functions.parsing import strict_value
 from tillhouse.functions.rules import broken_rule, first_fault
 from tillhouse.operators.frames import flag_listed
 from tillhouse.operators.integrity import Layouts, split_records
@@ -77,13 +77,16 @@ def judge_cleaned_rows(cleaned: DataFrame, stores: DataFrame) -> DataFrame:
         for field in table.load_fields
         if field.name in cleaned.columns
     }
-    rules = {
-        name: broken_rule(field, F.col(name), narrowed(F.col(name), field.dtype))
+    faults = [
+        F.concat(F.lit(f"{name}: "), broken_rule(field, F.col(name)))
         for name, field in fields.items()
-    }
-    reason = F.coalesce(first_fault(rules), F.when(~F.col("listed"), "store_id: unlisted"))
+    ]
+    faults.append(F.when(~F.col("listed"), "store_id: unlisted"))
+    # A lambda keeps these rules out of the stage's one generated method, which would otherwise grow
+    # too long for the JIT compiler and run several times slower.
+    found = F.filter(F.array(*faults), lambda fault: fault.isNotNull())
     flagged = flag_listed(cleaned, stores, "store_id", "listed")
-    return flagged.select(*cleaned.columns, reason.alias("reason"))
+    return flagged.select(*cleaned.columns, F.get(found, 0).alias("reason"))
 
 
 def accepted(judged: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def customer_changes(customers: DataFrame, flat: DataFrame) -> DataFrame:
     missing name never replaces a stored name.
     """
     attributes = CUSTOMERS.columns[1:]
-    rules = {f.name: broken_rule(f, F.col(f.name), F.col(f.name)) for f in CUSTOMERS.fields}
+    rules = {field.name: broken_rule(field, F.col(field.name)) for field in CUSTOMERS.fields}
     latest = F.max_by(F.struct(*attributes), F.struct("order_date", "line_no"))
     sent = flat.where(first_fault(rules).isNull()).groupBy("customer_id").agg(latest.alias("sent"))
     stored = customers.select("customer_id", F.struct(*attributes).alias("stored"))
