@@ -108,8 +108,7 @@ def test_approximate_cleaning_uses_observed_values(raw):
 
 def test_a_rerun_of_the_job_replaces_table_and_report(spark, raw, tmp_path):
     for extract, rows_out in ((raw, 5), (raw.limit(1), 1)):
-        write_csv(extract, f"{tmp_path}/raw.csv")
-        clean_extract(spark, f"{tmp_path}/raw.csv", f"{tmp_path}/out")
+        clean_extract(spark, write_csv(extract, str(tmp_path), "raw"), f"{tmp_path}/out")
         assert read_clean_sales(spark, f"{tmp_path}/out/cleaned_sales.csv").count() == rows_out
         (report,) = (tmp_path / "out/quality_report.csv").glob("part-*")
         assert f"rows_out,*,{rows_out}" in report.read_text().splitlines()

@@ -18,7 +18,7 @@ def run(spark, tmp_path):
     """Runs a command whose paths start with ``~/`` in a scratch folder and returns its rows."""
 
     def command(*arguments: str) -> list[tuple]:
-        main([text.replace("~", str(tmp_path)) for text in (*arguments, "--save", "~/result.csv")])
+        main([text.replace("~", str(tmp_path)) for text in (*arguments, "--save", "~")])
         return rows_of(spark.read.csv(f"{tmp_path}/result.csv", header=True))
 
     return command
@@ -26,7 +26,7 @@ def run(spark, tmp_path):
 
 def test_from_a_raw_file_to_an_answer_by_both_routes(spark, tmp_path, run):
     second = {"order_id": "O2", "quantity": "3 units", "customer_name": 'Lee, "Ann"'}
-    write_csv(raw_sales(spark, {}, {}, second, {"order_date": "never"}), f"{tmp_path}/raw.csv")
+    write_csv(raw_sales(spark, {}, {}, second, {"order_date": "never"}), str(tmp_path), "raw")
     (tmp_path / "stores.csv").write_text("Store_ID,Store_Name,Region\nS1,Corner,North\n")
     kpis = [("400.00", "128.00", "2", "200.00")]
 

@@ -62,7 +62,9 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
         assert len(rows_of(result)) == fixed_rows.get(name, 0)
 
 
-def test_the_report_pack_stores_the_same_answers_as_the_single_queries(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
+def test_the_report_pack_stores_what_the_single_queries_give(spark, request, tables, tmp_path):
+    data_dir = request.getfixturevalue(tables)
     contents = rows_of(run_report_pack(open_warehouse(spark, data_dir), str(tmp_path)))
     assert [number for number, _, _ in contents] == list(range(1, 41))
     for number, name, row_count in contents:

@@ -144,3 +144,26 @@ def test_a_replay_arrives_in_several_batches(spark, output):
     query.awaitTermination()
     assert query.lastProgress["batchId"] == 3
     assert rows_of(sales.store_performance_table(spark, output).read(), "total_orders") == [(200,)]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
+    wh = warehouse(spark, {}, {})
+    inbox = deliver(wh.sales.where("sale_id = 1"), tmp_path / "in", "csv")
+    query = sales.keep_customer_tiers(wh, inbox, output, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver(wh.sales.where("sale_id = 2"), tmp_path / "in", "csv")
+        # The first call may return on a look for files that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(sales.customer_tiers_table(spark, output).read(), "total_spend") == [(200,)]
+
+
+def test_an_unreadable_amount_stops_a_sales_stream(spark, tmp_path, output):
+    wh = warehouse(spark, {})
+    inbox = deliver(wh.sales.withColumn("sales_amount", wh.sales.order_id), tmp_path / "in", "csv")
+    with pytest.raises(StreamingQueryException):
+        sales.keep_store_performance(wh, inbox, output).awaitTermination()
+    assert sales.store_performance_table(spark, output).read().isEmpty()

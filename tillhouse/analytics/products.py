@@ -15,8 +15,8 @@ from tillhouse.functions.money import percent, profit, revenue, units
 from tillhouse.operators.ordering import highest, lowest, rank_descending
 from tillhouse.warehouse import Warehouse
 
-# Thresholds are decimals and are compared by multiplying out, so a product exactly on one never
-# lands on the wrong side.
+# The margin and the mean discount that mark a pricing problem. They are decimals and are compared
+# by multiplying out, so a product exactly on a threshold never lands on the wrong side.
 LOW_MARGIN = Decimal("0.10")
 DEEP_DISCOUNT = Decimal("0.15")
 

@@ -33,7 +33,7 @@ def _add_command(subcommands, function: Callable[..., DataFrame]) -> None:
         else:
             parser.add_argument(option, type=type(default), **shown)
     parser.add_argument("--show", type=int, default=40, help="rows to print; default: 40")
-    parser.add_argument("--save", help="write the whole result to this CSV path instead")
+    parser.add_argument("--save", metavar="DIR", help="write all rows to DIR/result.csv instead")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,6 +62,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (ValueError, FileNotFoundError) as error:
         parser.exit(1, f"tillhouse: {error}\n")
     if save:
-        write_csv(result, save)
+        write_csv(result, save, "result")
     else:
         result.show(show, truncate=40)

@@ -19,7 +19,8 @@ from tillhouse.sources.tables import store
 
 log = logging.getLogger(__name__)
 
-FORECAST_FILE = "forecast.csv"
+FORECAST_NAME = "forecast"
+FORECAST_FILE = f"{FORECAST_NAME}.csv"
 
 
 def forecast_total_revenue(
@@ -33,12 +34,12 @@ def forecast_total_revenue(
     history = History(read_clean_sales(spark, extract_path))
     ahead = history.forecast("forest", horizon).select("month", "forecast_revenue")
     outputs = {
-        FORECAST_FILE: ahead.toDF(*FORECAST.names),
-        "holdout.csv": history.holdout(),
-        "model_scores.csv": history.scores(),
-        "feature_importance.csv": history.feature_importance(),
+        FORECAST_NAME: ahead.toDF(*FORECAST.names),
+        "holdout": history.holdout(),
+        "model_scores": history.scores(),
+        "feature_importance": history.feature_importance(),
     }
-    run_each(spark, lambda name: write_csv(outputs[name], f"{output_dir}/{name}"), outputs)
+    run_each(spark, lambda name: write_csv(outputs[name], output_dir, name), outputs)
 
     try:
         ahead = read_forecast(spark, f"{output_dir}/{FORECAST_FILE}").toDF(*ahead.columns)

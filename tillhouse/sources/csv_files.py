@@ -63,24 +63,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool =
     return reader.csv(path, multiLine=not _should_split(spark, path))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with part files that each have a header."""
+def write_csv(df: DataFrame, folder: str, name: str) -> str:
+    """Replace ``<folder>/<name>.csv`` with part files that each have a header; return its path."""
+    path = f"{folder}/{name}.csv"
     writer = df.write.options(**DIALECT).option("maxRecordsPerFile", ROWS_PER_FILE)
     writer.csv(path, mode="overwrite")
+    return path
 
 
 def store_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace ``<folder>/<name>.csv`` and return a scan of what was written."""
-    path = f"{folder}/{name}.csv"
-    write_csv(df, path)
-    return read_csv(df.sparkSession, path, df.schema)
+    """Like :func:`write_csv`, but return a scan of what was written."""
+    return read_csv(df.sparkSession, write_csv(df, folder, name), df.schema)
 
 
 def export_csv(df: DataFrame) -> str:
     """Hand a table to a job that reads CSV: write it to scratch space and return the path."""
-    path = f"{scratch_folder(df.sparkSession, 'export')}/rows.csv"
-    write_csv(df, path)
-    return path
+    return write_csv(df, scratch_folder(df.sparkSession, "export"), "rows")
 
 
 def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
