@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import Stop, day, flat_sales, stopping_at, table, warehouse
 from tests.comparing import assert_rows, rows_of
+from tillhouse.operators.integrity import IntegrityError
 from tillhouse.plans import merge
 from tillhouse.plans.summary import MonthlySummary
 from tillhouse.schemas import STOCK_UPDATES
@@ -158,3 +159,11 @@ def test_an_interrupted_refresh_counts_no_line_twice(spark, folder, growing, mon
         summary.refresh(growing(30), batches=3)
     summary.refresh(growing(30))
     assert rows_of(summary.read().orderBy("month")) == SUMMARY
+
+
+def test_a_summary_refuses_sales_that_were_replaced_behind_it(spark, folder, growing):
+    summary = MonthlySummary(spark, folder)
+    summary.refresh(growing(20))
+    corrected = growing(30).replace(sales=growing(30).sales.where("sale_id <> 10"))
+    with pytest.raises(IntegrityError, match="were replaced"):
+        summary.refresh(corrected)

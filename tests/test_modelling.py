@@ -89,7 +89,7 @@ def delivery(spark, tmp_path):
     unfit = [{"store_id": "S9"}, {"region": None}, {"customer_name": "x" * 101}]
     raw = raw_sales(spark, {"order_date": "2024-02-01"}, {"order_date": "2024-01-31"}, *unfit)
     master = table(spark, STORES.schema, [{}])
-    return store(raw, str(tmp_path), "raw"), store(master, str(tmp_path), "stores")
+    return store(raw, str(tmp_path), "raw"), store(master, str(tmp_path), "store master")
 
 
 def test_rebuild_dates_orders_by_their_earliest_line_and_quarantines(spark, delivery, tmp_path):

@@ -11,6 +11,7 @@ from tests.awkward import write_awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tillhouse.plans.report_pack import run_report_pack
 from tillhouse.queries import catalogue, definition
+from tillhouse.session import run_each
 from tillhouse.sources.tables import open_warehouse
 
 QUERIES = catalogue()
@@ -47,19 +48,38 @@ def test_query_matches_its_definition(spark, data_dir, name):
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_copes_with_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(QUERIES[name]), awkward_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in DEFINED:
-        assert_matches_sql(result, definition(QUERIES[name]), empty_dir)
-    else:
-        fixed_rows = {"approx_raw_profile": 21, "audit_warehouse": 6, "business_report_pack": 40}
-        assert len(rows_of(result)) == fixed_rows.get(name, 0)
+def check_side_by_side(spark, check, names) -> None:
+    """Tiny tables leave the cores idle, so these checks run at once, each in its own session."""
+
+    def failure(name: str) -> str | None:
+        try:
+            check(spark.newSession(), name)
+        except Exception as error:
+            return f"{name}: {error}"
+        return None
+
+    assert list(filter(None, run_each(spark, failure, names))) == []
+
+
+def test_queries_cope_with_awkward_tables(spark, awkward_dir):
+    def check(session, name: str) -> None:
+        query = QUERIES[name]
+        assert_matches_sql(query(session, awkward_dir), definition(query), awkward_dir)
+
+    check_side_by_side(spark, check, DEFINED)
+
+
+def test_queries_cope_with_empty_tables(spark, empty_dir):
+    fixed_rows = {"approx_raw_profile": 21, "audit_warehouse": 6, "business_report_pack": 40}
+
+    def check(session, name: str) -> None:
+        result = QUERIES[name](session, empty_dir)
+        if name in DEFINED:
+            assert_matches_sql(result, definition(QUERIES[name]), empty_dir)
+        else:
+            assert len(rows_of(result)) == fixed_rows.get(name, 0)
+
+    check_side_by_side(spark, check, QUERIES)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

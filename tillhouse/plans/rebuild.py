@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +89,11 @@ class _Stages:
 
 def _fingerprint(*inputs: DataFrame) -> str | None:
     """Tells one delivery from another by its files' names, sizes and times; none without files."""
-    paths = [df.inputFiles() for df in inputs]
-    if not all(paths):
+    urls = [df.inputFiles() for df in inputs]
+    if not all(urls):
         return None
-    listing = inputs[0].sparkSession.read.format("binaryFile").load(sum(paths, []))
+    paths = [unquote(url) for group in urls for url in group]
+    listing = inputs[0].sparkSession.read.format("binaryFile").load(paths)
     digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
     return listing.agg(digest).first()[0]
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import profit, revenue, units
 from tillhouse.operators.frames import small_table
+from tillhouse.operators.integrity import IntegrityError
 from tillhouse.schemas import DATE, LONG, MONEY, TEXT, layout
 from tillhouse.sources import files
 from tillhouse.sources.tables import write_by_month
@@ -77,19 +78,29 @@ class MonthlySummary:
         """Take in all new sales. A long backlog can go in several batches, each kept once done."""
         if batches < 1:
             raise ValueError(f"batches must be 1 or more, not {batches}")
-        first, last = self._new_sales(wh).agg(F.min("sale_id"), F.max("sale_id")).first()
-        if first is None:
+        sale_id, new = F.col("sale_id"), self._new_sales(wh)
+        first, last, arrived = new.agg(F.min(sale_id), F.max(sale_id), F.count("*")).first()
+        covered = max(self._marks().values(), default=0)
+        if covered and wh.sales.count() - arrived != covered:
+            raise IntegrityError(
+                f"sales that {self.folder} covers were replaced; build the summary in a new folder"
+            )
+        if not arrived:
             return
-        cuts = {first + (last - first) * done // batches for done in range(1, batches + 1)}
-        for cut in sorted(cuts):
+        cuts = sorted({first + (last - first) * done // batches for done in range(1, batches + 1)})
+        sizes = new.agg(*(F.count_if(sale_id <= cut) for cut in cuts)).first()
+        for cut, size in zip(cuts, sizes):
             self._apply(wh, cut)
+            files.mark(self.spark, f"{self.folder}/_current_through/{cut}_rows_{covered + size}")
 
-    def _marks(self) -> list[int]:
-        return [int(name) for name in files.names_in(self.spark, f"{self.folder}/_current_through")]
+    def _marks(self) -> dict[int, int]:
+        """For each finished refresh, the highest id and the number of sales rows up to it."""
+        names = files.names_in(self.spark, f"{self.folder}/_current_through")
+        return {int(cut): int(rows) for cut, rows in (name.split("_rows_") for name in names)}
 
     def _new_sales(self, wh: Warehouse) -> DataFrame:
-        covered = self.current_through()
-        return wh.sales if covered is None else wh.sales.where(F.col("sale_id") > covered)
+        through = self.current_through()
+        return wh.sales if through is None else wh.sales.where(F.col("sale_id") > through)
 
     def _apply(self, wh: Warehouse, through: int) -> None:
         ledger = f"{self.folder}/ledger.parquet"
@@ -104,4 +115,3 @@ class MonthlySummary:
             filed = self.spark.read.schema(_LEDGER).parquet(ledger)
             cells = _summarised(filed.where(F.col("month").isin(touched)))
             write_by_month(cells, f"{self.folder}/summary.parquet", "month", replacing="dynamic")
-        files.mark(self.spark, f"{self.folder}/_current_through/{through}")
