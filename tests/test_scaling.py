@@ -58,6 +58,7 @@ def lopsided(wh, tmp_path_factory):
     [
         (sales.payment_method_revenue, {"product_id", "customer_id"}),
         (measures.measure_cube, {"product_id", "customer_id"}),
+        (lambda wh: measures.revenue_tier(wh, ["customer_id"]), {"product_id", "customer_id"}),
         (sales.region_revenue, {"product_id"}),
         (sales.discount_band_impact, {"product_id", "customer_id"}),
         (sales.top_cities, {"product_id"}),

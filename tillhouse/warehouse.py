@@ -154,12 +154,14 @@ class Warehouse:
         ``leads_order`` is true in exactly one row of each.
         """
         varying = [name for name in columns if name not in self.headers.columns]
-        if not varying:
-            return self.by_order
         parts = sum_lines(self.sales.join(self.products, "product_id"), "order_id", *varying)
-        place = F.row_number().over(Window.partitionBy("order_id").orderBy(*varying))
-        marked = parts.withColumn("leads_order", place == 1)
-        return marked.join(self._store_headers, "order_id").join(self.customers, "customer_id")
+        if varying:
+            place = F.row_number().over(Window.partitionBy("order_id").orderBy(*varying))
+            parts = parts.withColumn("leads_order", place == 1)
+        if "customer_id" in columns:
+            # Grouping by the key of the last join would keep a hot customer from being split.
+            return parts.join(self.headers, "order_id")
+        return parts.join(self._store_headers, "order_id").join(self.customers, "customer_id")
 
     @cached_property
     def by_day(self) -> DataFrame:
