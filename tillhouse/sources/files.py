@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,13 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and remove it when the application ends."""
     file_system, location = _resolve(spark, path)
