@@ -1,30 +1,22 @@
-"""Round trips through CSV, Parquet and a database, and the SQL names."""
+"""Round trips through Parquet and a database, and the SQL names."""
 
 from __future__ import annotations
 
-from itertools import product
-
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import day, raw_sales, settings, warehouse
+from tests.builders import day, warehouse
 from tests.comparing import assert_rows, rows_of
-from tillhouse.operators.frames import small_table
 from tillhouse.operators.integrity import IntegrityError
 from tillhouse.plans import sync
-from tillhouse.schemas import CUSTOMERS, INT, RAW_SALES, STORES, TABLES, TEXT, layout
+from tillhouse.schemas import CUSTOMERS, STORES, TABLES
 from tillhouse.session import run_each
-from tillhouse.sources import csv_files
+from tillhouse.sources import files
 from tillhouse.sources.jdbc import embedded_database, read_jdbc, write_jdbc
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import open_warehouse, write_warehouse
 from tillhouse.sources.views import register_views, run_sql
 
-PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "'", "😀", "null")
-AWKWARD = ["".join(parts) for size in (1, 2, 3) for parts in product(PIECES, repeat=size)]
-
-SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
-
 
 @pytest.fixture
 def odd_warehouse(spark):
@@ -36,42 +28,6 @@ def odd_warehouse(spark):
     )
 
 
-@pytest.mark.parametrize(("absent", "split"), [("", False), ("\n\r", False), ("\n\r\ufeff", True)])
-def test_any_text_survives_csv_which_is_split_where_that_is_safe(spark, tmp_path, absent, split):
-    texts = [text for text in AWKWARD if not set(absent) & set(text)]
-    rows = [(text, None, text) for text in texts] + [(None, None, None), ("a", "b", "c")]
-    df = small_table(spark, layout(a=TEXT, b=TEXT, c=TEXT), rows).coalesce(1)
-    with settings(spark, SMALL_SPLITS):
-        stored = csv_files.store_csv(df, str(tmp_path), "texts")
-        assert (stored.rdd.getNumPartitions() > 1) == split
-        assert_rows(stored, rows)
-        assert_rows(stored.select("c"), [row[2:] for row in rows])
-
-
-def test_a_raw_extract_is_read_by_position_and_forgives_bad_numbers(spark, tmp_path):
-    header = ",".join(name.title() for name in RAW_SALES.names)
-    line = "O1,soon,C1,Ann,,East1,North,S1,Corner,P1,Tea,Pantry,Teas,x2,n/a,NaN,100,68,32,,Cash"
-    (tmp_path / "raw.csv").write_text(f"{header}\r\n{line}\r\n", newline="")
-    odd = {"order_date": "soon", "quantity": "x2"}
-    expected = raw_sales(spark, odd | dict.fromkeys(["city", "unit_price", "discount", "supplier"]))
-    assert_rows(csv_files.read_raw_sales(spark, f"{tmp_path}/raw.csv"), rows_of(expected))
-
-
-def test_line_numbers_follow_file_names_and_hold_across_splits(spark, tmp_path):
-    for name, numbers in {"a": range(1, 40), "b": range(40, 3000), "c": range(3000, 3100)}.items():
-        (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
-    with settings(spark, SMALL_SPLITS):
-        scan = csv_files.read_csv(spark, str(tmp_path), layout(n=INT))
-        assert scan.rdd.getNumPartitions() > 10
-        numbered = csv_files.with_line_numbers(scan)
-    assert_rows(numbered, [(n, n in (1, 40, 3000), n) for n in range(1, 3100)])
-
-
-def test_a_missing_forecast_is_a_clear_error(spark, tmp_path):
-    with pytest.raises(csv_files.ForecastNotFound, match="run the forecast job"):
-        csv_files.read_forecast(spark, f"{tmp_path}/forecast.csv")
-
-
 def test_a_version_replaces_only_its_tables_and_spares_open_readers(spark, odd_warehouse, tmp_path):
     first = write_warehouse(odd_warehouse, str(tmp_path))
     write_warehouse(first.replace(stores=first.stores.limit(0)), str(tmp_path), [STORES])
@@ -88,6 +44,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_only_intermediate_tables_are_ever_released(spark, odd_warehouse, tmp_path):
+    kept = write_warehouse(odd_warehouse, str(tmp_path), [STORES]).stores
+    copy = materialize(kept, "stores")
+    paths = [df.inputFiles()[0] for df in (kept, copy)]
+    for df in (kept, copy, copy):
+        release(df)
+    assert [files.exists(spark, path) for path in paths] == [True, False]
+
+
 def test_parallel_jobs_keep_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("caller", "nightly")

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import is_weekend, weekday_name
 from tillhouse.functions.money import or_zero, round_cents
 from tillhouse.functions.parsing import first_integer, loose_date
-from tillhouse.operators.frames import null_empty_text
+from tillhouse.operators.frames import null_empty_text, with_broken_record
 from tillhouse.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
-from tillhouse.schemas import CLEAN_SALES, RAW_SALES
+from tillhouse.schemas import BROKEN_RECORD, CLEAN_SALES, RAW_SALES
+from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 RAW_COLUMNS = RAW_SALES.names
@@ -54,7 +55,8 @@ def drop_exact_duplicates(df: DataFrame, **tallies: Column) -> DataFrame:
     a row that was delivered a billion times travels once per task.
     """
     counts = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
-    return df.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"), *counts)
+    equal_rows = with_broken_record(df).groupBy(*RAW_COLUMNS, BROKEN_RECORD)
+    return equal_rows.agg(F.count("*").alias("copies"), *counts)
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, object] = CONSTANT_FILLS) -> DataFrame:
@@ -62,17 +64,26 @@ def fill_constants(df: DataFrame, values: Mapping[str, object] = CONSTANT_FILLS)
     return df.fillna(dict(values))
 
 
-def fill_group_mode(
-    df: DataFrame, column: str = "city", by: str = "state", default: str = UNKNOWN
-) -> DataFrame:
-    """Fill nulls with the group's commonest value, the smallest on a tie, else with ``default``."""
+def _group_modes(df: DataFrame, column: str, by: str) -> DataFrame:
     counts = df.dropna(subset=[by, column]).groupBy(by, column).agg(F.count("*").alias("n"))
     commonest = F.min_by(column, F.struct(-F.col("n"), column))
-    modes = materialize(counts.groupBy(by).agg(commonest.alias("commonest")), "modes")
+    return materialize(counts.groupBy(by).agg(commonest.alias("commonest")), "modes")
+
+
+def _fill_from_modes(
+    df: DataFrame, modes: DataFrame, column: str, by: str, default: str
+) -> DataFrame:
     filled = F.coalesce(column, "commonest", F.lit(default))
     return df.join(modes, by, "left").withColumn(column, filled).select(*df.columns)
 
 
+def fill_group_mode(
+    df: DataFrame, column: str = "city", by: str = "state", default: str = UNKNOWN
+) -> DataFrame:
+    """Fill nulls with the group's commonest value, the smallest on a tie, else with ``default``."""
+    return _fill_from_modes(df, _group_modes(df, column, by), column, by, default)
+
+
 def fill_median(df: DataFrame, column: str = "quantity", approximate: bool = False) -> DataFrame:
     """Fill nulls with the median of the whole column, which may end in .5."""
     quantiles = approx_quantiles if approximate else exact_quantiles
@@ -97,13 +108,15 @@ def cap_outliers_iqr(
     """Clip values to their group's outlier fences and flag those rows as ``capped``.
 
     Fences are per group because an ordinary price for a laptop is an outlier among groceries. A
-    row without a group has no fences, and its value becomes null.
+    row without a group has no fences, and its value becomes null. Where the floor lies above the
+    upper fence, the two change places.
     """
     quantiles = approx_quantiles if approximate else exact_quantiles
     quartiles = quantiles(df, column, {"q1": 0.25, "q3": 0.75}, [by])
     lower, upper = iqr_fences(F.col("q1"), F.col("q3"), k, floor)
     # Rounding removes the noise of interpolation, which could tip a later rounding to cents.
-    fences = quartiles.withColumns({"lower": F.round(lower, 6), "upper": F.round(upper, 6)})
+    ends = F.round(lower, 6), F.round(upper, 6)
+    fences = quartiles.withColumns({"lower": F.least(*ends), "upper": F.greatest(*ends)})
 
     value = F.col(column)
     fenced = value.isNotNull() & F.col("upper").isNotNull()
@@ -151,10 +164,11 @@ def add_margin(df: DataFrame) -> DataFrame:
 def _distinct_repaired_rows(raw: DataFrame) -> DataFrame:
     """The only pass over the extract, and its only shuffle.
 
-    Rows with a bad date stay, with a null date, so that the report can count them.
+    Rows with a bad date stay, with a null date, so that the report can count them. A broken record
+    has no date either.
     """
     repaired = (
-        null_empty_text(raw.select(*RAW_COLUMNS))
+        null_empty_text(with_broken_record(raw).select(*RAW_COLUMNS, BROKEN_RECORD))
         .transform(extract_quantity)
         .withColumn("was_negative", F.col("quantity") < 0)
         .transform(repair_sign)
@@ -182,6 +196,7 @@ class Cleaning:
 
     distinct: DataFrame
     capped: DataFrame
+    usual_cities: DataFrame
     cost_ratio: float
 
     @classmethod
@@ -193,24 +208,31 @@ class Cleaning:
         ``approximate`` estimates the median and the quartiles instead of ranking the values.
         """
         distinct = _distinct_repaired_rows(raw)
-        filled = (
-            distinct.where(F.col("order_date").isNotNull())
-            .transform(fill_constants)
-            .transform(fill_median, approximate=approximate)
+        dated = distinct.where(F.col("order_date").isNotNull())
+
+        def fill_and_cap() -> DataFrame:
+            filled = fill_median(fill_constants(dated), approximate=approximate)
+            return cap_outliers_iqr(recompute_sales(filled), approximate=approximate)
+
+        capped, usual_cities = run_together(
+            raw.sparkSession, fill_and_cap, lambda: _group_modes(dated, "city", "state")
         )
-        capped = cap_outliers_iqr(recompute_sales(filled), approximate=approximate)
-        return cls(distinct, capped, cost_ratio)
+        return cls(distinct, capped, usual_cities, cost_ratio)
 
     def table(self) -> DataFrame:
         """The 28-column cleaned table."""
         return (
-            self.capped.transform(fill_group_mode)
+            _fill_from_modes(self.capped, self.usual_cities, "city", "state", UNKNOWN)
             .transform(derive_cost_profit, self.cost_ratio)
             .transform(add_calendar_features)
             .transform(add_margin)
             .select(*CLEAN_SALES.names)
         )
 
+    def broken_records(self) -> DataFrame:
+        """The CSV records that could not be cut into columns, and the ``copies`` of each."""
+        return self.distinct.select(BROKEN_RECORD, "copies").dropna()
+
     def report(self) -> DataFrame:
         """What the cleaning did, as ``step, column_name, value``; ``*`` stands for all columns."""
         kept = F.col("order_date").isNotNull()

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillhouse.functions.dates import month_start
 from tillhouse.functions.parsing import empty_to_null
+from tillhouse.schemas import BROKEN_RECORD
 
 Day = date | str
 
@@ -45,6 +45,13 @@ def null_nans(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.nanvl(name, F.lit(None)) for name in doubles})
 
 
+def with_broken_record(df: DataFrame) -> DataFrame:
+    """Give rows that did not come from CSV the column ``broken_record`` too, as null."""
+    if BROKEN_RECORD in df.columns:
+        return df
+    return df.withColumn(BROKEN_RECORD, F.lit(None).cast("string"))
+
+
 def flag_listed(df: DataFrame, master: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a boolean column that tells whether ``master``, where ``key`` is unique, has the key."""
     listed = master.select(key, F.lit(True).alias(flag))
@@ -76,20 +83,19 @@ def as_date(day: Day | None) -> date | None:
     return date.fromisoformat(day) if isinstance(day, str) else day
 
 
-def ordered_between(orders: DataFrame, start: Day | None, end: Day | None) -> DataFrame:
-    """Orders from ``start`` to ``end``, both included and both optional.
+def within_months(df: DataFrame, month: str, start: Day | None, end: Day | None) -> DataFrame:
+    """If the table is stored by ``month``, leave the months outside the dates unlisted."""
+    if start and month in df.columns:
+        df = df.where(F.col(month) >= as_date(start).replace(day=1))
+    if end and month in df.columns:
+        df = df.where(F.col(month) <= as_date(end))
+    return df
 
-    Where orders are stored by month, the months outside the range are not even listed.
-    """
-    partitioned = "order_month" in orders.columns
+
+def ordered_between(orders: DataFrame, start: Day | None, end: Day | None) -> DataFrame:
+    """Orders from ``start`` to ``end``, both included and both optional."""
     if start:
-        first = F.lit(as_date(start))
-        orders = orders.where(F.col("order_date") >= first)
-        if partitioned:
-            orders = orders.where(F.col("order_month") >= month_start(first))
+        orders = orders.where(F.col("order_date") >= as_date(start))
     if end:
-        last = F.lit(as_date(end))
-        orders = orders.where(F.col("order_date") <= last)
-        if partitioned:
-            orders = orders.where(F.col("order_month") <= last)
-    return orders
+        orders = orders.where(F.col("order_date") <= as_date(end))
+    return within_months(orders, "order_month", start, end)

@@ -7,22 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.cleaning import Cleaning, clean_sales_basic, quality_report
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_raw_sales, store_csv
+from tillhouse.sources.scratch import release
+from tillhouse.sources.tables import store
 
 CLEANED = "cleaned_sales"
 CLEANED_BASIC = "cleaned_sales_basic"
 QUALITY_REPORT = "quality_report"
+BROKEN_RECORDS = "broken_records"
 
 
 def clean_extract(
-    spark: SparkSession, extract_path: str, output_dir: str, approximate: bool = False
+    spark: SparkSession,
+    extract_path: str,
+    output_dir: str,
+    approximate: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Clean a CSV extract, replace the cleaned table and its report, and return the table."""
-    cleaning = Cleaning.of(read_raw_sales(spark, extract_path), approximate=approximate)
-    cleaned, _ = run_together(
+    """Clean a CSV extract, replace the cleaned table and its report, and return the table.
+
+    Records with the wrong number of fields are set aside as they came. They have no usable date,
+    and the report counts them so.
+    """
+    cleaning = Cleaning.of(read_raw_sales(spark, extract_path, multiline), approximate=approximate)
+    cleaned, *_ = run_together(
         spark,
         lambda: store_csv(cleaning.table(), output_dir, CLEANED),
         lambda: store_report(cleaning.report(), output_dir),
+        lambda: store(cleaning.broken_records(), output_dir, BROKEN_RECORDS),
     )
+    release(cleaning.distinct)
     return cleaned
 
 

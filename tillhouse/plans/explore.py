@@ -28,7 +28,11 @@ STATISTICS: Charts = {
 
 
 def explore_extract(
-    spark: SparkSession, extract_path: str, output_dir: str, statistics: bool = False
+    spark: SparkSession,
+    extract_path: str,
+    output_dir: str,
+    statistics: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Replace one table per revenue chart and return them all as ``chart, label, revenue``.
 
@@ -36,7 +40,7 @@ def explore_extract(
     once, into a table from which each chart reads its two or three columns.
     """
     charts = {**exploration.REVENUE_CHARTS, **(STATISTICS if statistics else {})}
-    flat = read_clean_sales(spark, extract_path)
+    flat = read_clean_sales(spark, extract_path, multiline)
     flat = materialize(flat if statistics else flat.select(*exploration.CHART_COLUMNS), "extract")
 
     def draw(name: str) -> DataFrame:

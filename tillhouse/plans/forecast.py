@@ -24,14 +24,18 @@ FORECAST_FILE = f"{FORECAST_NAME}.csv"
 
 
 def forecast_total_revenue(
-    spark: SparkSession, extract_path: str, output_dir: str, horizon: int = HORIZON
+    spark: SparkSession,
+    extract_path: str,
+    output_dir: str,
+    horizon: int = HORIZON,
+    multiline: bool = True,
 ) -> DataFrame:
     """Forecast a cleaned CSV extract's monthly revenue; return the actuals and the stored forecast.
 
     The forest makes the forecast. Its holdout predictions and scores against the linear baseline,
     and its feature importances, are stored beside it.
     """
-    history = History(read_clean_sales(spark, extract_path))
+    history = History(read_clean_sales(spark, extract_path, multiline))
     ahead = history.forecast("forest", horizon).select("month", "forecast_revenue")
     outputs = {
         FORECAST_NAME: ahead.toDF(*FORECAST.names),

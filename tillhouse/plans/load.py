@@ -106,8 +106,9 @@ def load_csv_folder(
     warehouse_dir: str,
     strict: bool = False,
     loaded_at: datetime | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Load a folder's ``<table>.csv`` files. Without an inventory file, stock is left as it is."""
-    lines, layouts = read_load_files(spark, load_dir)
+    lines, layouts = read_load_files(spark, load_dir, multiline)
     tables = [table for table in TABLES if table.name in layouts]
     return load_warehouse(lines, warehouse_dir, layouts, strict, loaded_at, tables)

@@ -26,10 +26,14 @@ def _spelled_for_loading(field: Field) -> Column:
 
 
 def normalize_extract(
-    spark: SparkSession, extract_path: str, stores_path: str, output_dir: str
+    spark: SparkSession,
+    extract_path: str,
+    stores_path: str,
+    output_dir: str,
+    multiline: bool = True,
 ) -> DataFrame:
     """Replace the five load files, and count the rows and null fields of each as written."""
-    flat = csv_files.with_line_numbers(csv_files.read_clean_sales(spark, extract_path))
+    flat = csv_files.read_flat_sales(spark, extract_path, multiline)
     contents = {
         CUSTOMERS: modelling.build_customers(flat),
         STORES: modelling.build_stores(csv_files.read_store_master(spark, stores_path)),

@@ -19,10 +19,11 @@ from tillhouse.functions.money import profit, revenue, units
 from tillhouse.operators import integrity, modelling
 from tillhouse.operators.cleaning import Cleaning
 from tillhouse.operators.loading import accepted, judge_cleaned_rows, rejected
-from tillhouse.plans.clean import store_report
+from tillhouse.plans.clean import BROKEN_RECORDS, store_report
 from tillhouse.schemas import CUSTOMERS, FLAT_SALES, ORDERS, PRODUCTS, SALES, STORES, TEXT, extended
 from tillhouse.session import run_each, run_together
 from tillhouse.sources import files, tables
+from tillhouse.sources.scratch import release
 from tillhouse.sources.versions import Versions
 from tillhouse.sources.views import register_sales_view
 from tillhouse.warehouse import Warehouse, sum_lines
@@ -55,7 +56,9 @@ class _Stages:
             self.spark,
             lambda: tables.store(numbered, self.folder, CLEANED),
             lambda: store_report(cleaning.report(), self.folder),
+            lambda: tables.store(cleaning.broken_records(), self.folder, BROKEN_RECORDS),
         )
+        release(cleaning.distinct)
 
     def model(self) -> None:
         judged = tables.read_table(self.spark, self.folder, CLEANED, _JUDGED_SALES)

@@ -21,8 +21,9 @@ _DERIVED = """recomputed AS (
 fences AS (
     SELECT category, quantile_cont(sales_recalc, 0.25) AS q1,
            quantile_cont(sales_recalc, 0.75) AS q3,
-           round(greatest(0, q1 - 1.5 * (q3 - q1)), 6) AS low,
-           round(q3 + 1.5 * (q3 - q1), 6) AS high
+           round(greatest(0, q1 - 1.5 * (q3 - q1)), 6) AS below,
+           round(q3 + 1.5 * (q3 - q1), 6) AS above,
+           least(below, above) AS low, greatest(below, above) AS high
     FROM recomputed GROUP BY category),
 capped AS (
     SELECT * REPLACE (
@@ -55,7 +56,7 @@ cleaned AS (SELECT *, if(sales_amount > 0, {_MARGIN}, 0) AS margin_pct FROM deri
 def clean_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw extract and return the 28-column table that it wrote."""
     extract = export_csv(raw_sales(spark, data_dir))
-    return clean.clean_extract(spark, extract, scratch_folder(spark, "cleaned"))
+    return clean.clean_extract(spark, extract, scratch_folder(spark, "cleaned"), multiline=True)
 
 
 CLEAN_SALES_EXTRACT_SQL = f"""WITH {CLEANED}

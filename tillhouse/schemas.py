@@ -31,6 +31,9 @@ MONEY = DecimalType(22, 2)
 
 DEFAULT_REORDER_LEVEL = 50
 
+# The column in which a forgiving reader keeps a CSV record that has the wrong number of fields.
+BROKEN_RECORD = "broken_record"
+
 
 def layout(**columns: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
@@ -248,3 +251,6 @@ INVENTORY = Table(
 
 # Parents come before their children.
 TABLES = (CUSTOMERS, STORES, PRODUCTS, ORDERS, SALES, INVENTORY)
+
+# The tables that are stored in a folder per month of the order, and the column that names it.
+MONTH_COLUMNS = {ORDERS: "order_month", SALES: "sale_month"}

@@ -1,19 +1,30 @@
 """CSV extracts, load files and forecasts.
 
-A path may be one file or a folder of part files. Columns are taken by position, so the spelling
-of a header does not matter, except in load files.
+A path may be one file or a folder of part files. Columns are found by their header, in any order
+and case, and all files under one path must have the same header.
+
+``multiline`` says what a record is, and nothing else does, least of all a file's size:
+
+- False: every line is a record, however it ends. Files are split across tasks, and a stray quote
+  spoils only its own line. This is the default for what tills and stores deliver.
+- True: a quoted field may hold line breaks, so one task reads each file. This is the default for
+  the files that the library writes itself.
 """
 
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse import schemas
+from tillhouse.functions.parsing import csv_fields, empty_to_null
 from tillhouse.operators.frames import null_nans, stack
+from tillhouse.schemas import BROKEN_RECORD, TEXT, layout
 from tillhouse.session import run_each
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize, scratch_folder
@@ -30,50 +41,118 @@ DIALECT = {
 # A file with line breaks inside fields cannot be split, so written files are kept modest.
 ROWS_PER_FILE = 1_000_000
 
+# Marks a folder whose records end in a bare line feed, so that every carriage return is text.
+LINE_FEEDS_ONLY = "_LINE_FEEDS_ONLY"
+
+# No warehouse row has room for more line breaks than this.
+MAX_RECORD_LINES = 512
+
+# The shorter names that the tills' exports give some columns.
+HEADER_ALIASES = {
+    "order_date": "date",
+    "order_year": "year",
+    "order_month": "month",
+    "order_quarter": "quarter",
+    "weekday_name": "weekday",
+    "sales_amount": "sales",
+    "cost_amount": "cost",
+    "profit_amount": "profit",
+}
+
 
 class ForecastNotFound(FileNotFoundError):
     """No forecast has been stored where one was expected."""
 
 
-def reading_options(strict: bool = True) -> dict[str, str]:
-    """Reader options for CSV with a header, in which an empty field is null.
-
-    A field that does not fit its type fails the job if ``strict`` and is null otherwise.
+def _header(spark: SparkSession, path: str, line_end: str | None) -> list[str]:
+    """The column names of one of the files, as Spark's parser will see them; none without one."""
+    lines = spark.read.text(path, lineSep=line_end).where(F.col("value").rlike(r"\S")).take(1)
+    if not lines:
+        return []
+    (names,) = csv.reader([lines[0].value])
+    if lines[0].value.endswith(f"{names[-1]}\r"):
+        names[-1] += "\r"
+    return names
+
+
+def _places(header: Sequence[str], schema: StructType, path: str) -> dict[str, int]:
+    """Where the header has each of the schema's columns."""
+    given = {name.strip().lower(): place for place, name in enumerate(header)}
+    if len(given) < len(header):
+        raise ValueError(f"the header of {path} names a column twice")
+    found = {name: given.get(name, given.get(HEADER_ALIASES.get(name))) for name in schema.names}
+    if missing := [name for name, place in found.items() if place is None]:
+        raise ValueError(f"the header of {path} lacks the columns {missing}")
+    return found
+
+
+def _without_return(line: Column | str) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    strict: bool = True,
+    multiline: bool = False,
+    reader: DataFrameReader | DataStreamReader | None = None,
+) -> DataFrame:
+    """Scan CSV with a declared schema, as a stream if ``reader`` is a stream's.
+
+    Empty fields are null, empty lines are no records, and further columns are ignored. If
+    ``strict``, a record with the wrong number of fields or a value of the wrong type fails the job.
+    Otherwise such a value is null, and such a record is a row of nulls that has its text in the
+    extra column ``broken_record``. In ``multiline`` files a broken record always fails the job,
+    as it may have swallowed the lines after it.
     """
-    return {**DIALECT, "multiLine": "true", "mode": "FAILFAST" if strict else "PERMISSIVE"}
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether cutting the files at line ends is both worth a check and safe.
-
-    It is safe unless a quoted field holds a line break, which leaves a line with an odd number of
-    quotes, or a line begins with a byte order mark, which the parser drops at the start of a cut.
-    """
-    lines = spark.read.text(path)
-    if lines.rdd.getNumPartitions() <= 2 * len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    unsafe = (quotes.bitwiseAND(1) == 1) | F.col("value").startswith("\ufeff")
-    return not lines.agg(F.bool_or(unsafe)).first()[0]
+    line_end = "\n" if multiline else None
+    header = _header(spark, path, line_end) or schema.names
+    places, last = _places(header, schema, path), len(header) - 1
+    types = {places[field.name]: field.dataType for field in schema if strict}
+    # The parser knows one record ending at a time, so other files' CRLF leaves a CR to take off.
+    has_returns = multiline and not files.exists(spark, f"{path}/{LINE_FEEDS_ONLY}")
+    if has_returns:
+        types.pop(last, None)
+    in_file = layout(**{name: types.get(place, TEXT) for place, name in enumerate(header)})
+    rows = (reader or spark.read).options(**DIALECT, columnPruning="false").csv(
+        path,
+        in_file.add(BROKEN_RECORD, TEXT),
+        enforceSchema=False,
+        multiLine=multiline,
+        lineSep=line_end,
+        mode="FAILFAST" if strict or multiline else "PERMISSIVE",
+        columnNameOfCorruptRecord=BROKEN_RECORD,
+    )
+    if has_returns and last:
+        # A quote left open in the last field swallows records without changing the field count.
+        is_closed = ~F.coalesce(rows[last].rlike(rf"\n([^,\n]*,){{{last}}}"), F.lit(False))
+        rows = rows.where(F.assert_true(is_closed, f"{path} has an unclosed quote").isNull())
 
+    def value(field: StructField) -> Column:
+        given = rows[places[field.name]]
+        if has_returns and places[field.name] == last:
+            given = empty_to_null(_without_return(given))
+        if strict:
+            return given.cast(field.dataType)
+        return F.when(rows[BROKEN_RECORD].isNull(), given.try_cast(field.dataType))
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, strict: bool = True) -> DataFrame:
-    """Scan CSV with a declared schema, spreading even a single huge file over many tasks."""
-    reader = spark.read.schema(schema).options(**reading_options(strict))
-    return reader.csv(path, multiLine=not _should_split(spark, path))
+    values = [value(field).alias(field.name) for field in schema]
+    return rows.select(values if strict else [*values, BROKEN_RECORD])
 
 
 def write_csv(df: DataFrame, folder: str, name: str) -> str:
     """Replace ``<folder>/<name>.csv`` with part files that each have a header; return its path."""
     path = f"{folder}/{name}.csv"
     writer = df.write.options(**DIALECT).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite")
+    writer.csv(path, mode="overwrite", lineSep="\n")
+    files.mark(df.sparkSession, f"{path}/{LINE_FEEDS_ONLY}")
     return path
 
 
 def store_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Like :func:`write_csv`, but return a scan of what was written."""
-    return read_csv(df.sparkSession, write_csv(df, folder, name), df.schema)
+    return read_csv(df.sparkSession, write_csv(df, folder, name), df.schema, multiline=True)
 
 
 def export_csv(df: DataFrame) -> str:
@@ -81,19 +160,24 @@ def export_csv(df: DataFrame) -> str:
     return write_csv(df, scratch_folder(df.sparkSession, "export"), "rows")
 
 
-def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The dirty 21-column extract. Malformed dates and quantities survive as text."""
-    return null_nans(read_csv(spark, path, schemas.RAW_SALES, strict=False))
+def read_raw_sales(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """The dirty 21-column extract and ``broken_record``. Bad dates and quantities stay as text."""
+    return null_nans(read_csv(spark, path, schemas.RAW_SALES, strict=False, multiline=multiline))
 
 
-def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_clean_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The 28-column cleaned extract, with its date typed."""
-    return read_csv(spark, path, schemas.CLEAN_SALES)
+    return read_csv(spark, path, schemas.CLEAN_SALES, multiline=multiline)
+
+
+def read_flat_sales(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The cleaned extract with each row's position in ``line_no``."""
+    return with_line_numbers(read_clean_sales(spark, path, multiline)).drop("starts_file")
 
 
 def read_store_master(spark: SparkSession, path: str) -> DataFrame:
-    """The list of stores with their own regions."""
-    return read_csv(spark, path, schemas.STORES.schema)
+    """The short list of stores with their own regions."""
+    return read_csv(spark, path, schemas.STORES.schema, multiline=True)
 
 
 def read_forecast(spark: SparkSession, path: str) -> DataFrame:
@@ -133,26 +217,59 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     )
 
 
-def read_load_files(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, list[str]]]:
-    """The unchecked lines of ``<folder>/<table>.csv``, and each file's columns from its header.
+def _whole_records(lines: DataFrame, fields: int) -> DataFrame:
+    """Join numbered lines that quoted line breaks have parted, under the first one's number.
+
+    Such a record reaches from a line with an odd number of quotes to the next. Lines are joined
+    only if they then make a sound record, so a stray quote takes no other line with it.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    block = F.floor(F.col("line_no") / MAX_RECORD_LINES)
+    # Each block also sees the next one's lines, so that no window has to hold a whole file.
+    odd = lines.where(quotes % 2 == 1).select(
+        F.col("line_no").alias("first"), F.explode(F.array(block, block - 1)).alias("block")
+    )
+    spans = odd.withColumn("last", F.lead("first").over(Window.partitionBy("block").orderBy("first")))
+    spans = spans.where(f"first DIV {MAX_RECORD_LINES} = block AND last - first < {MAX_RECORD_LINES}")
+    covered = F.explode(F.sequence("first", "last")).alias("line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    joined = (
+        spans.select("first", "last", covered)
+        .join(lines, "line_no")
+        .groupBy("first", "last")
+        .agg(F.array_join(in_order, "\n").alias("value"), F.count("*").alias("lines"))
+        .where("lines = last - first + 1")
+        .where(csv_fields(_without_return("value"), fields).isNotNull())
+    )
+    joined = materialize(joined, "joined-records")
+    records = joined.join(joined.select(F.col("last").alias("first")), "first", "left_anti")
+    single = lines.join(records.select(covered), "line_no", "left_anti")
+    return single.union(records.select("first", "value"))
+
+
+def read_load_files(
+    spark: SparkSession, folder: str, multiline: bool = True
+) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The unchecked records of ``<folder>/<table>.csv``, and each file's columns from its header.
 
-    Lines are read as text, one record each, so that a broken one can be quarantined as it came.
-    Stock does not come from sales, so the inventory file may be absent.
+    Records are read as text, so that a broken one can be quarantined as it came, and the files are
+    split even if ``multiline``. Stock does not come from sales, so its file may be absent.
     """
     names = [table.name for table in schemas.TABLES]
     if not files.exists(spark, f"{folder}/{schemas.INVENTORY.name}.csv"):
         names.remove(schemas.INVENTORY.name)
 
     def read(name: str) -> tuple[DataFrame, list[str]]:
-        text = with_line_numbers(spark.read.text(f"{folder}/{name}.csv"))
-        headers = text.where("starts_file").select("value").distinct().take(2)
-        if len(headers) != 1:
-            raise ValueError(f"every part of {name}.csv must begin with the same header")
-        (columns,) = csv.reader([headers[0].value.lower()])
-        lines = text.where(~F.col("starts_file")).select(
-            "line_no", F.lit(name).alias("file_name"), F.col("value").alias("csv_line")
-        )
-        return lines, columns
+        scan = spark.read.text(f"{folder}/{name}.csv", lineSep="\n" if multiline else None)
+        text, line = with_line_numbers(scan), _without_return("value").alias("csv_line")
+        headers = text.where("starts_file").select(line).distinct().take(2)
+        if len(headers) != 1 or "\r" in headers[0].csv_line:
+            raise ValueError(f"every part of {name}.csv must begin with the same header line")
+        (columns,) = csv.reader([headers[0].csv_line.lower()])
+        records = text.where(~F.col("starts_file")).drop("starts_file")
+        if multiline:
+            records = _whole_records(records, len(columns))
+        return records.select("line_no", F.lit(name).alias("file_name"), line), columns
 
     lines, columns = zip(*run_each(spark, read, names))
     return stack(lines), dict(zip(names, columns))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -26,12 +27,25 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds since 1970."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it is never seen half written."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, True).close()
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that must not exist yet."""
     file_system, location = _resolve(spark, path)
@@ -39,10 +53,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and remove it when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet, and remove it when the application ends.
+
+    Returns the only means of removing it sooner.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return lambda: file_system.delete(location, True)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ from tillhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_removers: WeakKeyDictionary[DataFrame, Callable[[], None]] = WeakKeyDictionary()
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -32,9 +36,13 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_folder(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts as long as the application."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/tillhouse-{label}-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark, label)
     files.make_temporary_folder(spark, folder)
     return folder
 
@@ -42,6 +50,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now and return a scan of the result, for rows that are read several times."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _unused_folder(spark, label)
+    remove = files.make_temporary_folder(spark, folder)
+    df.write.parquet(folder, mode="append")
+    scan = spark.read.schema(df.schema).parquet(folder)
+    _removers[scan] = remove
+    return scan
+
+
+def release(df: DataFrame) -> None:
+    """Free the space of a result of :func:`materialize`. Any other DataFrame is left alone."""
+    if remove := _removers.pop(df, None):
+        remove()

@@ -9,13 +9,14 @@ from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
-from tillhouse.operators.frames import null_empty_text, null_nans, spanned_by
-from tillhouse.schemas import DATE, DOUBLE, RAW_SALES, extended
+from tillhouse.operators.frames import null_empty_text, null_nans, spanned_by, with_broken_record
+from tillhouse.schemas import BROKEN_RECORD, DATE, DOUBLE, RAW_SALES, TEXT, extended
 from tillhouse.session import run_together
 from tillhouse.streaming.batch_log import BatchLog
 from tillhouse.streaming.runtime import Inbox, start
 
 _KEPT = extended(RAW_SALES, order_date=DATE, quantity=DOUBLE, digest=BinaryType())
+_QUARANTINED = extended(RAW_SALES, **{BROKEN_RECORD: TEXT})
 
 
 def _kept_log(spark: SparkSession, output_dir: str) -> BatchLog:
@@ -23,7 +24,7 @@ def _kept_log(spark: SparkSession, output_dir: str) -> BatchLog:
 
 
 def _quarantine_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/bad_dates", RAW_SALES)
+    return BatchLog(spark, f"{output_dir}/bad_dates", _QUARANTINED)
 
 
 def ingested_sales(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ def ingested_sales(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def quarantined_sales(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The rows set aside so far for their date, as they were delivered."""
+    """The rows set aside so far as they were delivered: bad dates and broken CSV records."""
     return _quarantine_log(spark, output_dir).read()
 
 
@@ -72,7 +73,7 @@ def ingest_raw_sales(
         kept.append(new.sortWithinPartitions("order_date"), batch_id)
 
     def take_in(raw: DataFrame, batch_id: int) -> None:
-        undated = raw.where(loose_date(F.col("order_date")).isNull())
+        undated = with_broken_record(raw).where(loose_date(F.col("order_date")).isNull())
         run_together(
             spark,
             lambda: keep_new_rows(raw, batch_id),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.csv_files import reading_options
+from tillhouse.sources.csv_files import read_csv
 
 # Streaming state is kept on disk instead of the heap, and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -23,21 +23,26 @@ STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder in which CSV or Parquet files arrive, and how many of them make a batch at most."""
+    """A folder in which CSV or Parquet files arrive, and how many of them make a batch at most.
+
+    ``multiline`` allows line breaks in quoted CSV fields, at the price of one task per file.
+    """
 
     path: str
     file_format: str = "parquet"
     files_per_batch: int = 256
+    multiline: bool = False
 
     def stream(self, spark: SparkSession, schema: StructType, strict: bool = True) -> DataFrame:
-        """The arriving rows, read with a declared schema.
+        """The arriving rows, read with a declared schema. CSV is read just as in a batch job.
 
-        A CSV field that does not fit its type stops the stream if ``strict`` and is null otherwise.
+        Every file must have the header of those that are there at the start, or without any, the
+        schema's names. Another header stops the stream.
         """
-        reader = spark.readStream.format(self.file_format).schema(schema)
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
-            reader = reader.options(**reading_options(strict=strict))
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).load(self.path)
+            return read_csv(spark, self.path, schema, strict, self.multiline, reader)
+        return reader.format(self.file_format).schema(schema).load(self.path)
 
 
 @contextmanager
