@@ -80,8 +80,12 @@ def test_the_overview_shows_empty_months_and_looks_outside_the_dates(leap_years)
         (day("2025-02-01"), None, None, None, None, 110, -1.0),
         (day("2025-03-01"), 1000, 32, 1, 1000.0, None, None),
     ]
-    with pytest.raises(ValueError, match="start and an end"):
-        time_measures.executive_overview(leap_years, Slicers())
+
+
+def test_without_dates_the_overview_spans_all_orders(spark):
+    wh = selling(spark, {"2024-11-30": 1, "2025-01-01": 2})
+    assert rows_of(time_measures.executive_overview(wh), "revenue") == [(1,), (None,), (2,)]
+    assert time_measures.executive_overview(warehouse(spark)).isEmpty()
 
 
 def test_sales_before_the_calendar_keep_their_series_but_count_nowhere(spark):

@@ -1,4 +1,4 @@
-"""Merges into a stored warehouse, and the summary that is refreshed from new sales."""
+"""Merges into a stored warehouse."""
 
 from __future__ import annotations
 
@@ -8,9 +8,7 @@ import pytest
 
 from tests.builders import Stop, day, flat_sales, stopping_at, table, warehouse
 from tests.comparing import assert_rows, rows_of
-from tillhouse.operators.integrity import IntegrityError
 from tillhouse.plans import merge
-from tillhouse.plans.summary import MonthlySummary
 from tillhouse.schemas import STOCK_UPDATES
 from tillhouse.sources.tables import open_warehouse, write_warehouse
 
@@ -125,45 +123,9 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
             assert f"/v0000000{order_id[1]}/" in path
 
 
-@pytest.fixture
-def growing(spark):
-    """Order O1 gets its second line after an order of a later month."""
-    late_line = {"order_id": "O1", "sale_id": 30}
-    wh = warehouse(spark, {"sale_id": 10}, {"sale_id": 20, "order_date": "2024-02-01"}, late_line)
-    return lambda through: wh.replace(sales=wh.sales.where(f"sale_id <= {through}"))
-
-
-SUMMARY = [
-    (day("2024-01-01"), "S1", "Pantry", 2, 1, 2, 200, 64),
-    (day("2024-02-01"), "S1", "Pantry", 1, 1, 1, 100, 32),
-]
-
-
-def test_a_refresh_rewrites_only_months_with_new_lines(spark, folder, growing):
-    summary = MonthlySummary(spark, folder)
-    assert summary.read().isEmpty() and summary.current_through() is None
-    summary.refresh(growing(20))
-    before = set(summary.read().inputFiles())
-
-    for _ in range(2):
-        summary.refresh(growing(30))
-    assert rows_of(summary.read().orderBy("month")) == SUMMARY
-    assert summary.current_through() == 30
-    (untouched,) = before & set(summary.read().inputFiles())
-    assert "month=2024-02-01" in untouched
-
-
-def test_an_interrupted_refresh_counts_no_line_twice(spark, folder, growing, monkeypatch):
-    summary = MonthlySummary(spark, folder)
-    with stopping_at(monkeypatch, "_current_through/23"), pytest.raises(Stop):
-        summary.refresh(growing(30), batches=3)
-    summary.refresh(growing(30))
-    assert rows_of(summary.read().orderBy("month")) == SUMMARY
-
-
-def test_a_summary_refuses_sales_that_were_replaced_behind_it(spark, folder, growing):
-    summary = MonthlySummary(spark, folder)
-    summary.refresh(growing(20))
-    corrected = growing(30).replace(sales=growing(30).sales.where("sale_id <> 10"))
-    with pytest.raises(IntegrityError, match="were replaced"):
-        summary.refresh(corrected)
+def test_a_row_with_an_oversized_number_is_skipped(spark, folder):
+    write_warehouse(warehouse(spark, {}), folder)
+    flat = flat_sales(spark, {"discount": 100}, {"order_id": "O2", "cost_amount": None})
+    assert rows_of(merge.merge_sales(flat, folder)) == [(day("2024-01-01"), 2, 1, 0, 2, 200)]
+    quarantine = spark.read.parquet(f"{folder}/v00000002/rejected_rows.parquet")
+    assert rows_of(quarantine, "order_id", "reason") == [("O1", "discount: type")]

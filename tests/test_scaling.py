@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.builders import settings
 from tests.comparing import assert_rows, rows_of
 from tillhouse.analytics import measures, products, reports, sales
+from tillhouse.analytics.inventory import fast_movers_vs_stock
+from tillhouse.analytics.slicers import Slicers
+from tillhouse.analytics.time_measures import executive_overview
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.operators.profiling import approx_outlier_bounds
-from tillhouse.schemas import ORDERS
 from tillhouse.sources.tables import open_warehouse, store, write_warehouse
 
 # Small tables are planned like huge ones: nothing fits a broadcast, and partitions fill early.
@@ -93,9 +95,38 @@ def test_filters_and_columns_reach_the_scans(wh):
     assert read in executed_plan(sales.state_revenue(wh))
 
 
-def test_a_date_range_opens_only_its_months(wh, tmp_path):
-    stored = write_warehouse(wh, str(tmp_path), [ORDERS])
-    headers = sales.orders_in_date_range(stored, "2025-01-15", "2025-02-03")
+@pytest.fixture(scope="module")
+def monthly(wh, tmp_path_factory):
+    return write_warehouse(wh, str(tmp_path_factory.mktemp("monthly")))
+
+
+def test_a_date_range_opens_only_its_months(wh, monthly):
+    headers = sales.orders_in_date_range(monthly, "2025-01-15", "2025-02-03")
     (pruning,) = re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(headers))
     assert ">= 2025-01-01" in pruning and "<= 2025-02-03" in pruning
     assert_rows(headers, rows_of(sales.orders_in_date_range(wh, "2025-01-15", "2025-02-03")))
+
+
+@pytest.mark.parametrize(
+    ("report", "first_month"),
+    [
+        (lambda wh: reports.search_sales(wh, start_date="2025-03-15"), "2025-03-01"),
+        (lambda wh: executive_overview(wh, Slicers("2025-03-15", "2025-04-30")), "2024-03-01"),
+        (fast_movers_vs_stock, "2025-09-01"),
+    ],
+)
+def test_dated_reports_prune_both_orders_and_sales(wh, monthly, report, first_month):
+    answer = report(monthly)
+    pruning = " ".join(re.findall(r"PartitionFilters: \[(.*?)\]", executed_plan(answer)))
+    bounded = set(re.findall(rf"(\w+)#\d+ >= {first_month}", pruning))
+    assert bounded == {"order_month", "sale_month"}
+    assert_rows(answer, rows_of(report(wh)), ordered=True)
+
+
+@pytest.mark.parametrize("page", [150, 2_000_000])
+def test_a_deep_page_gathers_only_its_own_rows(wh, monthly, monkeypatch, page):
+    deep = reports.search_sales(monthly, page=page, page_size=500)
+    assert set(re.findall(r"limit=(\d+)", executed_plan(deep))) <= {"500"}
+    monkeypatch.setattr(reports, "MAX_SKIPPED_IN_ONE_TASK", 1_000_000)
+    by_offset = reports.search_sales(wh, page=min(page, 1000), page_size=500)
+    assert_rows(deep, rows_of(by_offset), ordered=True)

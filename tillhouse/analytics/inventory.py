@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import months_earlier
 from tillhouse.functions.money import or_zero
-from tillhouse.operators.frames import overall, where_given
+from tillhouse.operators.frames import where_given
 from tillhouse.operators.ordering import highest
 from tillhouse.warehouse import Warehouse
 
@@ -45,8 +46,8 @@ def fast_movers_vs_stock(wh: Warehouse, months: int = 3, n: int = 10) -> DataFra
 
     Products equal in both name and units share a row, in which their stock adds up.
     """
-    cutoff = overall(wh.by_order, F.add_months(F.max("order_date"), -months))
-    recent = wh.replace(orders=wh.orders.where(F.col("order_date") >= cutoff)).by_product
+    latest = wh.latest_line_date()
+    recent = wh.between(latest and months_earlier(latest, months)).by_product
     stock = wh.inventory.groupBy("product_id").agg(F.sum("stock_quantity").alias("stock"))
     movers = (
         recent.join(stock, "product_id", "left")

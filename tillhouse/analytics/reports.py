@@ -11,19 +11,42 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import PRODUCT, product_totals
 from tillhouse.functions.money import revenue
-from tillhouse.operators.frames import Day, ordered_between, where_given
-from tillhouse.operators.ordering import highest
+from tillhouse.operators.frames import Day, where_given
+from tillhouse.operators.ordering import assign_surrogate_key, highest
 from tillhouse.warehouse import Warehouse, sum_lines
 
 MAX_PAGE_SIZE = 500
 MAX_LEADERBOARD = 100
 
+# An offset gathers all earlier rows in one place. Deeper pages get the same rows by counting.
+MAX_SKIPPED_IN_ONE_TASK = 10_000
+
 
 def _require_between(name: str, value: int, least: int, most: int) -> None:
     if not least <= value <= most:
         raise ValueError(f"{name} must be from {least} to {most}, not {value}")
 
 
+def _matches(wh: Warehouse) -> DataFrame:
+    orders = wh.orders.join(wh.customers, "customer_id")
+    return wh.sales.join(wh.products, "product_id").join(orders, "order_id")
+
+
+def _rows_of_page(wh: Warehouse, skipped: int, size: int) -> DataFrame:
+    """Count the matches of each day, then number only those of the days that hold the page."""
+    newer, passed = {}, 0
+    for day, count in sorted(_matches(wh).groupBy("order_date").count().collect(), reverse=True):
+        if passed < skipped + size and skipped < passed + count:
+            newer[day] = passed
+        passed += count
+    if not newer:
+        return _matches(wh).limit(0)
+    on_those_days = _matches(wh.between(min(newer), max(newer)))
+    before_day = F.map_from_arrays(F.lit([*newer]), F.lit([*newer.values()]))[F.col("order_date")]
+    numbered = assign_surrogate_key(on_those_days, "place", "sale_id", before_day, ["order_date"])
+    return numbered.where(F.col("place").between(skipped + 1, skipped + size))
+
+
 def search_sales(
     wh: Warehouse,
     region: str | None = None,
@@ -41,10 +64,13 @@ def search_sales(
         raise ValueError(f"page must be 1 or more, not {page}")
     _require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
 
-    customers = where_given(wh.customers, region=region)
-    orders = ordered_between(wh.orders, start_date, end_date).join(customers, "customer_id")
-    products = where_given(wh.products, category=category)
-    matches = wh.sales.join(products, "product_id").join(orders, "order_id")
+    sought = wh.between(start_date, end_date).replace(
+        customers=where_given(wh.customers, region=region),
+        products=where_given(wh.products, category=category),
+    )
+    matches, skipped = _matches(sought), (page - 1) * page_size
+    if skipped > MAX_SKIPPED_IN_ONE_TASK:
+        matches, skipped = _rows_of_page(sought, skipped, page_size), 0
     newest_first = matches.orderBy(F.desc("order_date"), "sale_id").select(
         "order_id",
         "order_date",
@@ -56,7 +82,7 @@ def search_sales(
         "sales_amount",
         "profit_amount",
     )
-    return newest_first.offset((page - 1) * page_size).limit(page_size)
+    return newest_first.offset(skipped).limit(page_size)
 
 
 def list_products(wh: Warehouse, category: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import Day, ordered_between
+from tillhouse.operators.frames import Day
 from tillhouse.warehouse import Warehouse
 
 
@@ -35,15 +35,22 @@ def _among(df: DataFrame, column: str, wanted: Collection[str]) -> DataFrame:
 def slice_sales(wh: Warehouse, slicers: Slicers) -> Warehouse:
     """The warehouse narrowed to a selection, ready for any question or measure.
 
-    Only the lines' parent tables are filtered, at their scans; the joins then drop the lines.
+    The lines' parent tables are filtered at their scans, and the joins then drop the lines.
     """
     customers = _among(wh.customers, "region", slicers.regions)
     if slicers.customer_search:
         sought = F.lower(F.lit(slicers.customer_search))
         customers = customers.where(F.lower("customer_name").contains(sought))
-    return wh.replace(
+    return wh.between(slicers.start, slicers.end).replace(
         customers=customers,
         stores=_among(wh.stores, "store_name", slicers.stores),
         products=_among(wh.products, "category", slicers.categories),
-        orders=ordered_between(wh.orders, slicers.start, slicers.end),
     )
+
+
+def slice_stock(wh: Warehouse, slicers: Slicers) -> Warehouse:
+    """The warehouse narrowed to the shelves of the selected stores and categories."""
+    sliced = slice_sales(wh, Slicers(stores=slicers.stores, categories=slicers.categories))
+    if not slicers.stores:
+        return sliced
+    return sliced.replace(inventory=wh.inventory.join(sliced.stores, "store_id", "left_semi"))

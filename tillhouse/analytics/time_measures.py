@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.slicers import Slicers, slice_sales
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import month_start, months_earlier
 from tillhouse.functions.money import or_zero, profit, ratio, revenue, total
 from tillhouse.operators.frames import Day, as_date
 from tillhouse.operators.timeseries import date_table, fill_gaps, period_start
@@ -111,15 +111,24 @@ def revenue_last_year(
     return year_over_year(wh, start, end, grain, by).select(*by, grain, "revenue_last_year")
 
 
-def executive_overview(wh: Warehouse, slicers: Slicers, grain: str = "month") -> DataFrame:
+def executive_overview(
+    wh: Warehouse, slicers: Slicers = Slicers(), grain: str = "month"
+) -> DataFrame:
     """The executive page: headline figures per period under the slicers, with growth on last year.
 
-    The date slicer chooses the periods, so it must be set; last year's figures look outside it.
+    The date slicer chooses the periods, by default from the first order to the last. Last year's
+    figures look outside it, but no further than they must.
     """
-    if not (slicers.start and slicers.end):
-        raise ValueError("the executive overview needs both a start and an end date")
-    all_dates = slice_sales(wh, replace(slicers, start=None, end=None))
-    periods = year_over_year(all_dates, slicers.start, slicers.end, grain)
+    start, end = as_date(slicers.start), as_date(slicers.end)
+    if not (start and end):
+        dates = wh.between(start, end).orders.agg(F.min("order_date"), F.max("order_date")).first()
+        start, end = start or dates[0] or end, end or dates[1] or start
+    if start is None:
+        any_day = date.today()
+        return executive_overview(wh, Slicers(any_day, any_day), grain).limit(0)
+    year_before = months_earlier(start, 12).replace(day=1)
+    needed = slice_sales(wh, replace(slicers, start=year_before, end=end))
+    periods = year_over_year(needed, start, end, grain)
     return periods.select(
         grain,
         "revenue",

@@ -22,10 +22,12 @@ from tillhouse.plans.explore import explore_extract
 from tillhouse.plans.forecast import forecast_series, forecast_total_revenue
 from tillhouse.plans.load import load_csv_folder
 from tillhouse.plans.normalize import normalize_extract
+from tillhouse.plans.partition import partition_sales
 from tillhouse.plans.rebuild import monthly_control_totals, rebuild_warehouse
 from tillhouse.plans.report_pack import ORDER_PERIOD, run_report_pack
 from tillhouse.plans.summary import MonthlySummary
 from tillhouse.plans.sync import sync_database
+from tillhouse.plans.update import update_warehouse
 from tillhouse.sources import csv_files
 from tillhouse.sources.jdbc import Database
 from tillhouse.sources.tables import open_warehouse, stored_tables
@@ -41,44 +43,54 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _raw(spark: SparkSession, path: str) -> DataFrame:
+def _raw(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     if _is_parquet(path):
         return spark.read.schema(schemas.RAW_SALES).parquet(path)
-    return csv_files.read_raw_sales(spark, path)
+    return csv_files.read_raw_sales(spark, path, multiline)
 
 
-def _flat(spark: SparkSession, path: str) -> DataFrame:
+def _flat(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     if _is_parquet(path):
         return spark.read.schema(schemas.FLAT_SALES).parquet(path)
-    return csv_files.with_line_numbers(csv_files.read_clean_sales(spark, path)).drop("starts_file")
+    return csv_files.read_flat_sales(spark, path, multiline)
 
 
-def _typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _typed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
     if _is_parquet(path):
         return spark.read.schema(schema).parquet(path)
-    return csv_files.read_csv(spark, path, schema)
+    return csv_files.read_csv(spark, path, schema, multiline=multiline)
 
 
 def clean(
-    spark: SparkSession, extract: str, output_dir: str, approximate: bool = False
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    approximate: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Clean a raw CSV extract and write the cleaned table with its quality report."""
-    return clean_extract(spark, extract, output_dir, approximate)
+    return clean_extract(spark, extract, output_dir, approximate, multiline)
 
 
-def clean_basic(spark: SparkSession, extract: str, output_dir: str) -> DataFrame:
+def clean_basic(
+    spark: SparkSession, extract: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Clean a raw extract lightly, for exploration."""
-    return clean_for_exploration(_raw(spark, extract), output_dir)
+    return clean_for_exploration(_raw(spark, extract, multiline), output_dir)
 
 
-def quality_report(spark: SparkSession, extract: str, output_dir: str) -> DataFrame:
+def quality_report(
+    spark: SparkSession, extract: str, output_dir: str, multiline: bool = False
+) -> DataFrame:
     """Report what cleaning would do to a raw extract."""
-    return report_quality(_raw(spark, extract), output_dir)
+    return report_quality(_raw(spark, extract, multiline), output_dir)
 
 
-def normalize(spark: SparkSession, extract: str, store_master: str, output_dir: str) -> DataFrame:
+def normalize(
+    spark: SparkSession, extract: str, store_master: str, output_dir: str, multiline: bool = True
+) -> DataFrame:
     """Split a cleaned CSV extract into load files."""
-    return normalize_extract(spark, extract, store_master, output_dir)
+    return normalize_extract(spark, extract, store_master, output_dir, multiline)
 
 
 def load(
@@ -87,26 +99,39 @@ def load(
     warehouse_dir: str,
     strict: bool = False,
     loaded_at: str = "",
+    multiline: bool = True,
 ) -> DataFrame:
     """Check a folder of CSV load files and replace the warehouse with the lines that pass."""
     load_time = datetime.fromisoformat(loaded_at) if loaded_at else None
-    return load_csv_folder(spark, load_dir, warehouse_dir, strict, load_time)
+    return load_csv_folder(spark, load_dir, warehouse_dir, strict, load_time, multiline)
 
 
-def rebuild(spark: SparkSession, extract: str, store_master: str, warehouse_dir: str) -> DataFrame:
+def rebuild(
+    spark: SparkSession,
+    extract: str,
+    store_master: str,
+    warehouse_dir: str,
+    multiline: bool = False,
+) -> DataFrame:
     """Run every stage from a raw extract to a published warehouse, resuming a stopped run."""
-    stores = _typed(spark, store_master, schemas.STORES.schema)
-    return monthly_control_totals(rebuild_warehouse(_raw(spark, extract), stores, warehouse_dir))
+    raw = _raw(spark, extract, multiline)
+    stores = _typed(spark, store_master, schemas.STORES.schema, multiline=True)
+    return monthly_control_totals(rebuild_warehouse(raw, stores, warehouse_dir))
 
 
-def upsert_customers(spark: SparkSession, extract: str, warehouse_dir: str) -> DataFrame:
+def upsert_customers(
+    spark: SparkSession, extract: str, warehouse_dir: str, multiline: bool = True
+) -> DataFrame:
     """Merge the customers of a cleaned extract into the warehouse."""
-    return merge.upsert_customers(_flat(spark, extract), warehouse_dir).groupBy("action").count()
+    merged = merge.upsert_customers(_flat(spark, extract, multiline), warehouse_dir)
+    return merged.groupBy("action").count()
 
 
-def merge_sales(spark: SparkSession, extract: str, warehouse_dir: str) -> DataFrame:
+def merge_sales(
+    spark: SparkSession, extract: str, warehouse_dir: str, multiline: bool = True
+) -> DataFrame:
     """Merge the orders and lines of a cleaned extract into the warehouse."""
-    return merge.merge_sales(_flat(spark, extract), warehouse_dir)
+    return merge.merge_sales(_flat(spark, extract, multiline), warehouse_dir)
 
 
 def upsert_inventory(spark: SparkSession, shelf_counts: str, warehouse_dir: str) -> DataFrame:
@@ -115,10 +140,22 @@ def upsert_inventory(spark: SparkSession, shelf_counts: str, warehouse_dir: str)
     return merge.upsert_inventory(updates, warehouse_dir).groupBy("action").count()
 
 
+def update(
+    spark: SparkSession, extract: str, warehouse_dir: str, multiline: bool = True
+) -> DataFrame:
+    """Apply a cleaned CSV extract to customers, products, sales and the monthly summary."""
+    return update_warehouse(spark, extract, warehouse_dir, multiline)
+
+
+def partition(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Store a folder's orders and sales by month, so that reports read only their months."""
+    return partition_sales(open_warehouse(spark, warehouse_dir), warehouse_dir)
+
+
 def refresh_summary(
     spark: SparkSession, warehouse_dir: str, output_dir: str, batches: int = 1
 ) -> DataFrame:
-    """Bring the month, store and category summary up to date with new sales."""
+    """Bring the month, store and category summary up to date with the warehouse."""
     summary = MonthlySummary(spark, output_dir)
     summary.refresh(open_warehouse(spark, warehouse_dir), batches)
     return summary.read()
@@ -159,17 +196,25 @@ def sql(spark: SparkSession, warehouse_dir: str, text: str, bind: Sequence[str]
 
 
 def explore(
-    spark: SparkSession, extract: str, output_dir: str, statistics: bool = True
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    statistics: bool = True,
+    multiline: bool = True,
 ) -> DataFrame:
     """Store the tables behind the exploratory charts of a cleaned CSV extract."""
-    return explore_extract(spark, extract, output_dir, statistics)
+    return explore_extract(spark, extract, output_dir, statistics, multiline)
 
 
 def forecast(
-    spark: SparkSession, extract: str, output_dir: str, horizon: int = HORIZON
+    spark: SparkSession,
+    extract: str,
+    output_dir: str,
+    horizon: int = HORIZON,
+    multiline: bool = True,
 ) -> DataFrame:
     """Forecast total monthly revenue from a cleaned CSV extract."""
-    return forecast_total_revenue(spark, extract, output_dir, horizon)
+    return forecast_total_revenue(spark, extract, output_dir, horizon, multiline)
 
 
 def forecast_by(
@@ -180,17 +225,24 @@ def forecast_by(
     model: str = "forest",
     min_months: int = SHORTEST_SERIES,
     horizon: int = HORIZON,
+    multiline: bool = True,
 ) -> DataFrame:
     """Forecast every series of a cleaned extract by linear, linear_per_series or forest."""
-    flat = _flat(spark, extract)
+    flat = _flat(spark, extract, multiline)
     return forecast_series(flat, keys, output_dir, model, min_months, horizon).forecast
 
 
 def stream_ingest(
-    spark: SparkSession, inbox: str, output_dir: str, file_format: str = "csv", every: str = ""
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    file_format: str = "csv",
+    every: str = "",
+    multiline: bool = False,
 ) -> DataFrame:
     """Take in raw sales files as they arrive."""
-    ingest.ingest_raw_sales(spark, Inbox(inbox, file_format), output_dir, every).awaitTermination()
+    arriving = Inbox(inbox, file_format, multiline=multiline)
+    ingest.ingest_raw_sales(spark, arriving, output_dir, every).awaitTermination()
     return ingest.ingested_sales(spark, output_dir)
 
 
@@ -260,6 +312,8 @@ JOBS = (
     upsert_customers,
     merge_sales,
     upsert_inventory,
+    update,
+    partition,
     refresh_summary,
     sync,
     report_pack,

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +56,9 @@ def period_columns(day: Column | str) -> dict[str, Column]:
         "month_name": F.monthname(day),
         "quarter": F.quarter(day),
     }
+
+
+def months_earlier(day: date, months: int) -> date:
+    """The same day of an earlier month, or that month's last day if it is shorter."""
+    year, month = divmod(12 * day.year + day.month - 1 - months, 12)
+    return date(year, month + 1, min(day.day, monthrange(year, month + 1)[1]))

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
+from tillhouse.functions.parsing import narrowed
 from tillhouse.functions.rules import broken_rule, first_fault
 from tillhouse.operators.cleaning import UNKNOWN_CUSTOMER
 from tillhouse.operators.frames import flag_listed, overall
 from tillhouse.operators.loading import rejected
-from tillhouse.operators.modelling import build_sales
+from tillhouse.operators.modelling import build_products, build_sales
 from tillhouse.operators.ordering import assign_surrogate_key
-from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS
+from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS, PRODUCTS, SALES, TEXT
 from tillhouse.warehouse import Warehouse
 
 SHELF = ["product_id", "store_id"]
@@ -58,19 +59,35 @@ def customer_changes(customers: DataFrame, flat: DataFrame) -> DataFrame:
     )
 
 
+def judge_new_products(products: DataFrame, flat: DataFrame) -> DataFrame:
+    """The products that only the extract knows, with the ``reason`` why any may not be added."""
+    unknown = build_products(flat.join(products, "product_id", "left_anti"))
+    rules = {field.name: broken_rule(field, F.col(field.name)) for field in PRODUCTS.fields}
+    return unknown.withColumn("reason", first_fault(rules))
+
+
 def judge_extract_rows(flat: DataFrame) -> DataFrame:
-    """Add the ``reason`` why an extract row is too incomplete to merge as a sale; else null."""
+    """Add the ``reason`` why an extract row is too incomplete or too large to be a sale; else null."""
     missing = {name: F.when(F.col(name).isNull(), "required") for name in _NEEDED_FOR_A_SALE}
-    return flat.withColumn("reason", first_fault(missing))
+    too_large = {
+        field.name: F.when(value.isNotNull() & narrowed(value, field.dtype).isNull(), "type")
+        for field in SALES.load_fields
+        if field.dtype != TEXT
+        for value in [F.col(field.name)]
+    }
+    return flat.withColumn("reason", F.coalesce(first_fault(missing), first_fault(too_large)))
 
 
 def order_changes(orders: DataFrame, rows: DataFrame) -> DataFrame:
-    """The header of each order in ``rows``, from its first row, as ``inserted`` or ``replaced``."""
+    """The header of each order in ``rows``, from its first row, as ``inserted`` or ``replaced``.
+
+    ``previous_date`` is the date that a replaced order had.
+    """
     first_row = F.min_by(F.struct(*ORDERS.columns[1:]), "line_no").alias("first")
     headers = rows.groupBy("order_id").agg(first_row).select("order_id", "first.*")
-    action = F.when(F.col("stored"), "replaced").otherwise("inserted")
-    flagged = flag_listed(headers, orders, "order_id", "stored")
-    return flagged.select(*ORDERS.columns, action.alias("action"))
+    stored = orders.select("order_id", F.col("order_date").alias("previous_date"))
+    action = F.when(F.col("previous_date").isNull(), "inserted").otherwise("replaced")
+    return headers.join(stored, "order_id", "left").withColumn("action", action)
 
 
 def new_sales_lines(sales: DataFrame, rows: DataFrame) -> DataFrame:

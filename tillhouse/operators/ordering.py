@@ -72,10 +72,10 @@ def running_weight(
 
 
 def assign_surrogate_key(
-    df: DataFrame, name: str, order_by: str, after: Column | int = 0
+    df: DataFrame, name: str, order_by: str, after: Column | int = 0, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows without gaps, from ``after + 1``, by a unique whole-number position."""
-    counted = running_weight(df, order_by, F.lit(1), [_runs_of(13), _runs_of(20)])
+    """Number each group's rows without gaps, from ``after + 1``, by a unique whole number."""
+    counted = running_weight(df, order_by, F.lit(1), [_runs_of(13), _runs_of(20)], by)
     return counted.select((F.col("weight_before") + after + 1).alias(name), *df.columns)
 
 

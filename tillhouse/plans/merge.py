@@ -14,15 +14,49 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import or_zero, revenue
 from tillhouse.operators import merging
 from tillhouse.operators.loading import accepted, rejected
-from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, SALES
+from tillhouse.operators.modelling import with_table_types
+from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES
 from tillhouse.session import run_together
-from tillhouse.sources.revisions import revising
+from tillhouse.sources.revisions import Revision, revising
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import open_warehouse, store
+from tillhouse.sources.tables import open_warehouse, store, with_sale_month
 from tillhouse.warehouse import sum_lines
 
-CHANGES = "changes"
 QUARANTINE = "rejected_rows"
+REFUSED_PRODUCTS = "rejected_products"
+
+
+def revise_customers(revision: Revision, flat: DataFrame) -> DataFrame:
+    """Merge a cleaned extract's customers into an open revision, and return the changes."""
+    changes = merging.customer_changes(revision.before.customers, flat)
+    changes = revision.record_changes(CUSTOMERS, changes)
+    revision.replace_rows(CUSTOMERS, changes.select(CUSTOMERS.key), changes)
+    return changes
+
+
+def revise_products(revision: Revision, flat: DataFrame) -> None:
+    """Add the extract's unknown products, unless they break a rule. Stored ones never change."""
+    judged = materialize(merging.judge_new_products(revision.before.products, flat), "products")
+    store(rejected(judged), revision.path, REFUSED_PRODUCTS)
+    added = with_table_types(accepted(judged), PRODUCTS).withColumn("action", F.lit("inserted"))
+    added = revision.record_changes(PRODUCTS, added)
+    revision.replace_rows(PRODUCTS, added.select(PRODUCTS.key), added)
+
+
+def revise_sales(revision: Revision, flat: DataFrame) -> DataFrame:
+    """Add or replace the extract's orders with all their lines, and return the changed headers."""
+    wh, judged = revision.before, merging.judge_extract_rows(flat)
+    rows = accepted(judged)
+    headers = revision.record_changes(ORDERS, merging.order_changes(wh.orders, rows))
+    sent = headers.select(ORDERS.key)
+    lines = with_sale_month(merging.new_sales_lines(wh.sales, rows), headers)
+    run_together(
+        flat.sparkSession,
+        lambda: revision.replace_rows(ORDERS, sent, headers),
+        lambda: revision.replace_rows(SALES, sent, lines),
+        lambda: store(rejected(judged), revision.path, QUARANTINE),
+    )
+    return headers
 
 
 def upsert_customers(
@@ -31,9 +65,7 @@ def upsert_customers(
     """Merge a cleaned extract's customers; return the stored table with each row's ``action``."""
     spark = flat.sparkSession
     with revising(spark, warehouse_dir, source_dir) as revision:
-        changes = merging.customer_changes(revision.before.customers, flat)
-        changes = store(changes, revision.path, CHANGES)
-        revision.replace_rows(CUSTOMERS, changes.select(CUSTOMERS.key), changes)
+        changes = revise_customers(revision, flat)
     stored = open_warehouse(spark, warehouse_dir)
     return merging.with_actions(stored.customers, changes, CUSTOMERS.key)
 
@@ -50,7 +82,7 @@ def upsert_inventory(
             lambda: materialize(merging.shelf_changes(wh, merging.latest_counts(updates)), "news"),
             lambda: store(merging.invalid_stock_updates(wh, updates), revision.path, QUARANTINE),
         )
-        changes = store(merging.number_new_shelves(wh.inventory, news), revision.path, CHANGES)
+        changes = revision.record_changes(INVENTORY, merging.number_new_shelves(wh.inventory, news))
         revision.replace_rows(INVENTORY, changes.select(INVENTORY.key), changes)
     stored = open_warehouse(spark, warehouse_dir)
     return merging.with_actions(stored.inventory, changes, INVENTORY.key)
@@ -63,18 +95,8 @@ def merge_sales(flat: DataFrame, warehouse_dir: str, source_dir: str | None = No
     replaced, and their lines and revenue.
     """
     spark = flat.sparkSession
-    judged = merging.judge_extract_rows(flat)
-    rows = accepted(judged)
     with revising(spark, warehouse_dir, source_dir) as revision:
-        wh = revision.before
-        headers = store(merging.order_changes(wh.orders, rows), revision.path, CHANGES)
-        sent = headers.select(ORDERS.key)
-        run_together(
-            spark,
-            lambda: revision.replace_rows(ORDERS, sent, headers),
-            lambda: revision.replace_rows(SALES, sent, merging.new_sales_lines(wh.sales, rows)),
-            lambda: store(rejected(judged), revision.path, QUARANTINE),
-        )
+        headers = revise_sales(revision, flat)
 
     stored = open_warehouse(spark, warehouse_dir)
     orders = merging.with_actions(stored.orders, headers, ORDERS.key)

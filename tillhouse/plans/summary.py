@@ -1,28 +1,44 @@
-"""A month, store and category summary that is kept current from new sales alone.
+"""A month, store and category summary that follows the warehouse without being built anew.
 
-Distinct orders do not add up across refreshes, because an order's lines can be loaded days apart.
-So each refresh files its lines in a ledger, summed per order and category and stored by month, and
-then recomputes only the months that it touched. Both writes replace what an interrupted attempt
-left, and the high-water mark moves last, so no line is ever counted twice.
+Distinct orders do not add up across refreshes, so a refresh recomputes whole months: those with new
+sales, and those that merges have touched since the warehouse version that the summary reflects.
+After a load or a rebuild that is all of them. Each refresh is published as one version, which also
+says where the other months lie, so a stopped refresh changes nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
-from tillhouse.functions.money import profit, revenue, units
-from tillhouse.operators.frames import small_table
-from tillhouse.operators.integrity import IntegrityError
-from tillhouse.schemas import DATE, LONG, MONEY, TEXT, layout
+from tillhouse.functions.money import or_zero, profit, revenue, units
+from tillhouse.operators.frames import small_table, stack
+from tillhouse.schemas import (
+    CUSTOMERS,
+    DATE,
+    LONG,
+    MONEY,
+    ORDERS,
+    PRODUCTS,
+    SALES,
+    STORES,
+    TEXT,
+    layout,
+)
 from tillhouse.sources import files
-from tillhouse.sources.tables import write_by_month
+from tillhouse.sources.revisions import recorded_changes
+from tillhouse.sources.tables import with_sale_month, write_by_month
+from tillhouse.sources.versions import Versions
 from tillhouse.warehouse import Warehouse
 
+SUMMARISED = (CUSTOMERS, STORES, PRODUCTS, ORDERS, SALES)
+CELL = ["month", "store_id", "category"]
 SUMMARY = layout(
     month=DATE,
     store_id=TEXT,
@@ -34,84 +50,149 @@ SUMMARY = layout(
     profit=MONEY,
 )
 
-_LEDGER = layout(
-    month=DATE,
-    store_id=TEXT,
-    category=TEXT,
-    order_id=TEXT,
-    line_items=LONG,
-    quantity=LONG,
-    sales_amount=MONEY,
-    profit_amount=MONEY,
-)
 
+@dataclass(frozen=True)
+class _State:
+    """The highest ``sale_id`` covered, what those sales were, and the version that has each month.
+
+    The sales are known by the warehouse's ``stamp``, or by a ``checksum`` if it has no versions.
+    """
+
+    through: int | None = None
+    stamp: str | None = None
+    checksum: int | None = None
+    months: dict[str, int] = field(default_factory=dict)
 
-def _summarised(ledger: DataFrame) -> DataFrame:
-    return ledger.groupBy("month", "store_id", "category").agg(
+
+def summarise(wh: Warehouse) -> DataFrame:
+    """One row per month, store and category with lines, computed from the lines."""
+    parts = wh.by_order_and("category").withColumn("month", month_start("order_date"))
+    return parts.groupBy(*CELL).agg(
         F.sum("line_items").alias("line_items"),
-        F.count_distinct("order_id").alias("orders"),
+        F.count("*").alias("orders"),
         units().alias("units"),
         revenue().alias("revenue"),
-        profit().alias("profit"),
+        or_zero(profit()).alias("profit"),
     )
 
 
+def _with_ids(sales: DataFrame, after: int | None, through: int | None) -> DataFrame:
+    if after is not None:
+        sales = sales.where(F.col("sale_id") > after)
+    return sales if through is None else sales.where(F.col("sale_id") <= through)
+
+
+def _checksum(wh: Warehouse, through: int | None) -> int | None:
+    return _with_ids(wh.sales, None, through).agg(F.bit_xor(F.xxhash64(*SALES.columns))).first()[0]
+
+
+def _sale_months(wh: Warehouse, sales: DataFrame) -> DataFrame:
+    dated = sales if "sale_month" in sales.columns else with_sale_month(sales, wh.orders)
+    return dated.select("sale_month")
+
+
+def _months(dates: Iterable[DataFrame]) -> set[date]:
+    months = [df.select(month_start(df[0].cast(DATE)).alias("month")) for df in dates]
+    return {row.month for row in stack(months).dropna().distinct().collect()} if months else set()
+
+
+def _revised_months(wh: Warehouse, versions: list[str]) -> set[date] | None:
+    """The months whose lines these versions changed; none if one replaced a whole table."""
+    spark, dates = wh.sales.sparkSession, []
+    for version in versions:
+        for table in (CUSTOMERS, STORES, PRODUCTS, ORDERS):
+            if not files.exists(spark, f"{version}/{table.stored_name}.parquet"):
+                continue
+            if (changes := recorded_changes(spark, version, table)) is None:
+                return None
+            # Stored sales become lines once their missing customer or product arrives.
+            arrivals = changes.where(F.col("action") == "inserted")
+            if table is CUSTOMERS:
+                dates.append(wh.orders.join(arrivals, table.key, "left_semi").select("order_date"))
+            elif table is PRODUCTS:
+                dates.append(_sale_months(wh, wh.sales.join(arrivals, table.key, "left_semi")))
+            else:
+                dates += [changes.select("order_date"), changes.select("previous_date")]
+    return _months(dates)
+
+
+def _stale_months(wh: Warehouse, stamp: str | None, state: _State) -> set[date] | None:
+    """The months in which covered sales have changed; none if nothing can be kept."""
+    if state.stamp and stamp:
+        versions = wh.snapshot.since(state.stamp)
+        return None if versions is None else _revised_months(wh, versions)
+    unchanged = not stamp and state.checksum and state.checksum == _checksum(wh, state.through)
+    return set() if unchanged else None
+
+
 @dataclass(frozen=True)
 class MonthlySummary:
-    """The summary stored in ``folder``, for a sales table that only ever gains higher ids."""
+    """The summary stored in ``folder``.
+
+    Tables that other tools keep, without versions, may gain sales or have them replaced, but the
+    orders, customers, stores and products of sales already covered must then stand still.
+    """
 
     spark: SparkSession
     folder: str
 
     def read(self) -> DataFrame:
-        """One row per month, store and category with lines."""
-        path = f"{self.folder}/summary.parquet"
-        if not files.exists(self.spark, path):
+        """One row per month, store and category with lines, as of the last finished refresh."""
+        months = self._state().months
+        paths = [f"{self._cells(number)}/month={month}" for month, number in months.items()]
+        if not paths:
             return small_table(self.spark, SUMMARY)
-        return self.spark.read.schema(SUMMARY).parquet(path).select(*SUMMARY.names)
+        reader = self.spark.read.options(basePath=self.folder, ignoreInvalidPartitionPaths="true")
+        return reader.schema(SUMMARY).parquet(*paths).select(*SUMMARY.names)
 
     def current_through(self) -> int | None:
         """The highest ``sale_id`` that the summary covers; none before the first refresh."""
-        return max(self._marks(), default=None)
+        return self._state().through
 
     def refresh(self, wh: Warehouse, batches: int = 1) -> None:
-        """Take in all new sales. A long backlog can go in several batches, each kept once done."""
+        """Catch up with the warehouse. A backlog can go in several batches, each kept once done."""
         if batches < 1:
             raise ValueError(f"batches must be 1 or more, not {batches}")
-        sale_id, new = F.col("sale_id"), self._new_sales(wh)
-        first, last, arrived = new.agg(F.min(sale_id), F.max(sale_id), F.count("*")).first()
-        covered = max(self._marks().values(), default=0)
-        if covered and wh.sales.count() - arrived != covered:
-            raise IntegrityError(
-                f"sales that {self.folder} covers were replaced; build the summary in a new folder"
-            )
-        if not arrived:
-            return
-        cuts = sorted({first + (last - first) * done // batches for done in range(1, batches + 1)})
-        sizes = new.agg(*(F.count_if(sale_id <= cut) for cut in cuts)).first()
-        for cut, size in zip(cuts, sizes):
-            self._apply(wh, cut)
-            files.mark(self.spark, f"{self.folder}/_current_through/{cut}_rows_{covered + size}")
-
-    def _marks(self) -> dict[int, int]:
-        """For each finished refresh, the highest id and the number of sales rows up to it."""
-        names = files.names_in(self.spark, f"{self.folder}/_current_through")
-        return {int(cut): int(rows) for cut, rows in (name.split("_rows_") for name in names)}
-
-    def _new_sales(self, wh: Warehouse) -> DataFrame:
-        through = self.current_through()
-        return wh.sales if through is None else wh.sales.where(F.col("sale_id") > through)
-
-    def _apply(self, wh: Warehouse, through: int) -> None:
-        ledger = f"{self.folder}/ledger.parquet"
-        page = f"{ledger}/refresh={len(self._marks())}"
-        batch = wh.with_sales(self._new_sales(wh).where(F.col("sale_id") <= through))
-        entries = batch.by_order_and("category").withColumn("month", month_start("order_date"))
-        write_by_month(entries.select(*_LEDGER.names), page, "month")
-
-        partitions = (name.partition("=") for name in files.names_in(self.spark, page))
-        touched = [date.fromisoformat(value) for name, _, value in partitions if name == "month"]
-        if touched:
-            filed = self.spark.read.schema(_LEDGER).parquet(ledger)
-            cells = _summarised(filed.where(F.col("month").isin(touched)))
-            write_by_month(cells, f"{self.folder}/summary.parquet", "month", replacing="dynamic")
+        state, stamp = self._state(), wh.snapshot and wh.snapshot.stamp()
+        stale = _stale_months(wh, stamp, state)
+        is_current = stale == set() and stamp == state.stamp
+        if stale is None:
+            state, stale = _State(), set()
+
+        new = _with_ids(wh.sales, state.through, None)
+        first, last = new.agg(F.min("sale_id"), F.max("sale_id")).first()
+        if last is None:
+            cuts = [] if is_current else [state.through]
+        else:
+            cuts = sorted({first + (last - first) * n // batches for n in range(1, batches + 1)})
+        for cut in cuts:
+            grown = _months([_sale_months(wh, _with_ids(wh.sales, state.through, cut))])
+            state, stale = self._publish(wh, stamp, state, cut, stale | grown), set()
+
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.folder)
+
+    def _cells(self, number: int) -> str:
+        return f"{self._versions.path(number)}/summary.parquet"
+
+    def _state(self) -> _State:
+        if not (paths := self._versions.snapshot().paths()):
+            return _State()
+        return _State(**json.loads(files.read_bytes(self.spark, f"{paths[0]}/_state.json")))
+
+    def _publish(
+        self, wh: Warehouse, stamp: str | None, old: _State, through: int | None, stale: set[date]
+    ) -> _State:
+        number = self._versions.unused_number()
+        months = {name: at for name, at in old.months.items() if date.fromisoformat(name) not in stale}
+        with self._versions.writing(number) as version:
+            if stale:
+                covered = wh.replace(sales=_with_ids(wh.sales, None, through)).in_months(stale)
+                write_by_month(summarise(covered), self._cells(number), "month")
+            for name in files.names_in(self.spark, self._cells(number)):
+                if name.startswith("month="):
+                    months[name.removeprefix("month=")] = number
+            state = _State(through, stamp, None if stamp else _checksum(wh, through), months)
+            files.write_bytes(self.spark, f"{version}/_state.json", json.dumps(asdict(state)).encode())
+        return state

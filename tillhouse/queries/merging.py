@@ -5,10 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import merge
-from tillhouse.plans.summary import MonthlySummary
-from tillhouse.queries.fragments import LINES, MERGED_SHELVES, ORDERS, PROFIT, REVENUE, UNITS
+from tillhouse.plans.partition import partition_sales
+from tillhouse.plans.summary import SUMMARISED, MonthlySummary
+from tillhouse.plans.update import update_warehouse
+from tillhouse.queries.fragments import (
+    LINES,
+    MERGED_SHELVES,
+    ORDERS,
+    PROFIT,
+    REVENUE,
+    UNITS,
+    without_empty_text,
+)
+from tillhouse.queries.modelling import BUILD_PRODUCTS_SQL, TYPED_NUMBERS
+from tillhouse.schemas import FLAT_SALES
+from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import flat_sales, open_warehouse, stock_updates
+from tillhouse.sources.tables import flat_sales, open_warehouse, stock_updates, write_warehouse
+
+_NUMBERS = "list_count([quantity, discount, sales_amount, cost_amount, profit_amount])"
+
+_SENT = f"""sent AS (
+    SELECT * FROM (SELECT * REPLACE ({TYPED_NUMBERS}), {_NUMBERS} AS numbers FROM flat_sales)
+    WHERE COLUMNS(['order_id', 'customer_id', 'store_id', 'product_id', 'sales_amount'])
+          IS NOT NULL AND {_NUMBERS} = numbers)"""
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +63,14 @@ def merge_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_SALES_EXTRACT_SQL = f"""
-WITH sent AS (
-    SELECT * FROM flat_sales
-    WHERE COLUMNS(['order_id', 'customer_id', 'store_id', 'product_id', 'sales_amount'])
-          IS NOT NULL),
+WITH {_SENT},
 headers AS (
     SELECT order_id, arg_min(order_date, line_no) AS order_date,
            if(order_id IN (SELECT order_id FROM wh_orders), 'replaced', 'inserted') AS action
     FROM sent GROUP BY order_id
     UNION ALL SELECT order_id, order_date, NULL FROM wh_orders ANTI JOIN sent USING (order_id)),
 merged AS (
-    SELECT order_id, sales_amount::VARCHAR::DECIMAL(22, 2) AS sales_amount FROM sent
+    SELECT order_id, sales_amount FROM sent
     UNION ALL SELECT order_id, sales_amount FROM wh_sales ANTI JOIN sent USING (order_id))
 SELECT date_trunc('month', order_date)::DATE AS month, {ORDERS} AS orders,
        {ORDERS} FILTER (action = 'inserted') AS inserted_orders,
@@ -84,3 +101,54 @@ REFRESH_MONTHLY_SUMMARY_SQL = f"""WITH {LINES}
 SELECT make_date(year, lines.month, 1) AS month, store_id, category, count(*) AS line_items,
        {ORDERS} AS orders, {UNITS} AS units, {REVENUE} AS revenue, {PROFIT} AS profit
 FROM lines GROUP BY ALL"""
+
+
+def update_warehouse_from_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the cleaned extract to a copy of the warehouse, and show what it did to the summary."""
+    copy_dir = scratch_folder(spark, "warehouse")
+    write_warehouse(open_warehouse(spark, data_dir), copy_dir, SUMMARISED)
+    extract = export_csv(flat_sales(spark, data_dir).orderBy("line_no").drop("line_no"))
+    return update_warehouse(spark, extract, copy_dir)
+
+
+UPDATE_WAREHOUSE_FROM_EXTRACT_SQL = f"""
+WITH flat_sales AS (SELECT {without_empty_text(FLAT_SALES)} FROM main.flat_sales), {_SENT},
+buyers AS (
+    SELECT customer_id FROM flat_sales
+    WHERE length(customer_id) <= 10 AND length(coalesce(customer_name, '')) <= 100
+      AND length(coalesce(city, '')) <= 50 AND length(coalesce(state, '')) <= 50
+      AND length(region) <= 20
+    UNION SELECT customer_id FROM wh_customers),
+goods AS (
+    SELECT product_id, category FROM ({BUILD_PRODUCTS_SQL}) ANTI JOIN wh_products USING (product_id)
+    WHERE length(product_id) <= 10 AND length(product_name) <= 150 AND length(category) <= 50
+      AND length(sub_category) <= 50 AND length(coalesce(supplier, '')) <= 100
+      AND try_cast(COLUMNS(['unit_price', 'unit_cost'])::VARCHAR AS DECIMAL(10, 2)) >= 0
+    UNION ALL SELECT product_id, category FROM wh_products),
+headers AS (
+    (SELECT order_id, order_date, customer_id, store_id FROM sent
+     QUALIFY line_no = min(line_no) OVER (PARTITION BY order_id))
+    UNION ALL BY NAME SELECT * FROM wh_orders ANTI JOIN sent USING (order_id)),
+merged AS (
+    SELECT order_id, product_id, quantity, sales_amount, profit_amount FROM sent
+    UNION ALL BY NAME SELECT * FROM wh_sales ANTI JOIN sent USING (order_id)),
+cells AS (
+    SELECT date_trunc('month', order_date)::DATE AS month, store_id, category,
+           count(*) AS line_items, {ORDERS} AS orders, {UNITS} AS units, {REVENUE} AS revenue,
+           coalesce({PROFIT}, 0) AS profit
+    FROM merged JOIN headers USING (order_id) JOIN goods USING (product_id)
+         JOIN buyers USING (customer_id) JOIN wh_stores USING (store_id)
+    GROUP BY ALL)
+SELECT cells.*, earlier.revenue AS revenue_before
+FROM cells LEFT JOIN ({REFRESH_MONTHLY_SUMMARY_SQL}) earlier USING (month, store_id, category)"""
+
+
+def partition_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all sales under their orders' months, and show what each month holds."""
+    return partition_sales(open_warehouse(spark, data_dir), scratch_folder(spark, "warehouse"))
+
+
+PARTITION_SALES_BY_MONTH_SQL = f"""
+SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS line_items, {ORDERS} AS orders,
+       {REVENUE} AS revenue, min(sale_id) AS first_sale_id, max(sale_id) AS last_sale_id
+FROM wh_sales LEFT JOIN wh_orders USING (order_id) GROUP BY ALL"""

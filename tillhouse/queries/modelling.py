@@ -15,7 +15,7 @@ from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import flat_sales, open_warehouse, raw_sales
 
 # Going through text rounds a double's shortest decimal spelling, not its binary value.
-_TYPED = """try_cast(round(quantity) AS INT) AS quantity,
+TYPED_NUMBERS = """try_cast(round(quantity) AS INT) AS quantity,
        try_cast(discount::VARCHAR AS DECIMAL(4, 2)) AS discount,
        try_cast(sales_amount::VARCHAR AS DECIMAL(12, 2)) AS sales_amount,
        try_cast(cost_amount::VARCHAR AS DECIMAL(12, 2)) AS cost_amount,
@@ -66,7 +66,7 @@ def build_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BUILD_SALES_LINES_SQL = f"""
-SELECT row_number() OVER (ORDER BY line_no) AS sale_id, order_id, product_id, {_TYPED}
+SELECT row_number() OVER (ORDER BY line_no) AS sale_id, order_id, product_id, {TYPED_NUMBERS}
 FROM flat_sales"""
 
 
@@ -107,7 +107,7 @@ def rebuild_warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REBUILD_WAREHOUSE_FROM_RAW_SQL = f"""WITH {CLEANED},
 typed AS (
-    SELECT * REPLACE ({_TYPED}, try_cast(unit_price::VARCHAR AS DECIMAL(10, 2)) AS unit_price)
+    SELECT * REPLACE ({TYPED_NUMBERS}, try_cast(unit_price::VARCHAR AS DECIMAL(10, 2)) AS unit_price)
     FROM cleaned),
 loaded AS (
     SELECT *, min(order_date) OVER (PARTITION BY order_id) AS dated FROM typed

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import small_table
-from tillhouse.schemas import TEXT, Table, layout
+from tillhouse.schemas import SALES, TEXT, Table, layout
 from tillhouse.sources import tables
 from tillhouse.sources.versions import Versions
 from tillhouse.warehouse import Warehouse
@@ -31,18 +31,27 @@ class Revision:
     path: str
     in_place: bool
 
+    def record_changes(self, table: Table, changes: DataFrame) -> DataFrame:
+        """Store what this version does to a table, for those who follow it, and return a scan."""
+        return tables.store(changes, self.path, _changes_name(table))
+
     def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Store the table without the rows that match ``keys``, and with ``rows`` added."""
+        """Store the table without the rows that match ``keys``, and with ``rows`` added.
+
+        New sales must have their ``sale_month``. Sales not yet stored by month are all rewritten.
+        """
         stored = self.before.table(table)
-        if own_files := self._own_files(stored):
+        if table is SALES and "sale_month" not in stored.columns:
+            stored = tables.with_sale_month(stored, self.before.orders)
+        elif own_files := self._own_files(stored):
             touched = _files_holding(stored, keys)
             spark, carried = stored.sparkSession, sorted(own_files - touched)
             listing = small_table(spark, layout(file=TEXT), [(file,) for file in carried])
             listing.coalesce(1).write.text(tables.carried_files_path(self.path, table))
             stored = tables.read_files(spark, self.warehouse_dir, table, sorted(touched))
 
-        kept = stored.join(keys, keys.columns, "left_anti").select(*table.columns)
-        tables.write_table(kept.union(rows.select(*table.columns)), self.path, table)
+        kept = stored.join(keys, keys.columns, "left_anti")
+        tables.write_table(kept.unionByName(rows, allowMissingColumns=True), self.path, table)
 
     def _own_files(self, stored: DataFrame) -> set[str]:
         """The table's files within this warehouse's versions; none if it lies elsewhere."""
@@ -50,6 +59,16 @@ class Revision:
         return {match[1] for match in matches if match}
 
 
+def _changes_name(table: Table) -> str:
+    return f"{table.name}_changes"
+
+
+def recorded_changes(spark: SparkSession, version: str, table: Table) -> DataFrame | None:
+    """What the version at a path did to a table; none unless it revised that table."""
+    path = f"{version}/{_changes_name(table)}.parquet"
+    return spark.read.parquet(path) if files.exists(spark, path) else None
+
+
 def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
     located = stored.select(*keys.columns, "_metadata.file_path")
     paths = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()

@@ -11,12 +11,13 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.frames import small_table
-from tillhouse.schemas import ORDERS, TABLES, Table
+from tillhouse.schemas import DATE, MONTH_COLUMNS, ORDERS, SALES, TABLES, Table
 from tillhouse.session import run_each
 from tillhouse.sources import files
 from tillhouse.sources.versions import Versions
@@ -54,11 +55,6 @@ def store(df: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, folder, name, df.schema)
 
 
-def _newest_first(spark: SparkSession, folder: str) -> list[str]:
-    versions = Versions(spark, folder)
-    return [*map(versions.path, versions.committed()), folder]
-
-
 def _holder(spark: SparkSession, folders: Sequence[str], table: Table) -> str | None:
     name = f"{table.stored_name}.parquet"
     return next((folder for folder in folders if files.exists(spark, f"{folder}/{name}")), None)
@@ -66,7 +62,7 @@ def _holder(spark: SparkSession, folders: Sequence[str], table: Table) -> str |
 
 def stored_tables(spark: SparkSession, folder: str) -> list[Table]:
     """The warehouse tables that ``folder`` has. One built from sales alone has no inventory."""
-    folders = _newest_first(spark, folder)
+    folders = [*Versions(spark, folder).snapshot().paths(), folder]
     if found := [table for table in TABLES if _holder(spark, folders, table)]:
         return found
     raise FileNotFoundError(f"{folder} holds no warehouse tables")
@@ -88,9 +84,11 @@ def read_files(spark: SparkSession, folder: str, table: Table, paths: Sequence[s
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse in ``folder`` as it is now; versions published later are not seen.
 
-    Orders that are stored by month come with the extra column ``order_month``.
+    Orders that are stored by month come with the extra column ``order_month``, and such sales with
+    ``sale_month``, which is their order's month.
     """
-    folders = _newest_first(spark, folder)
+    snapshot = Versions(spark, folder).snapshot()
+    folders = [*snapshot.paths(), folder]
 
     def open_table(table: Table) -> DataFrame:
         holder = _holder(spark, folders, table)
@@ -103,34 +101,46 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
         carried = [row.value for row in spark.read.text(listing).collect()]
         return read_files(spark, folder, table, [written, *carried])
 
-    return Warehouse(open_table)
+    return Warehouse(open_table, snapshot)
 
 
-def write_by_month(rows: DataFrame, path: str, month: str, replacing: str = "static") -> None:
-    """Write a folder per month, replacing the whole table or, if ``dynamic``, only those months."""
+def write_by_month(rows: DataFrame, path: str, month: str) -> None:
+    """Replace a table with a folder per month."""
     # Rebalancing gives each month few files, yet splits a month too big for one task.
-    writer = rows.hint("rebalance", month).write.partitionBy(month)
-    writer.option("partitionOverwriteMode", replacing).parquet(path, mode="overwrite")
+    rows.hint("rebalance", month).write.partitionBy(month).parquet(path, mode="overwrite")
+
+
+def with_sale_month(sales: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales rows with the month of their order as ``sale_month``; null if the order is missing."""
+    months = orders.select("order_id", month_start("order_date").alias("sale_month"))
+    return sales.select(*SALES.columns).join(months, "order_id", "left")
 
 
 def write_table(rows: DataFrame, folder: str, table: Table) -> None:
-    """Write a warehouse table straight into ``folder``; orders are stored by month."""
-    rows = rows.select(*table.columns)
-    if table is ORDERS:
-        dated = rows.withColumn("order_month", month_start("order_date"))
-        write_by_month(dated, f"{folder}/{table.stored_name}.parquet", "order_month")
-    else:
-        store(rows, folder, table.stored_name)
+    """Write a warehouse table straight into ``folder``.
+
+    Orders and sales are stored by month, for which sales must come with their ``sale_month``.
+    """
+    if table not in MONTH_COLUMNS:
+        store(rows.select(*table.columns), folder, table.stored_name)
+        return
+    month = month_start("order_date") if table is ORDERS else F.col("sale_month").cast(DATE)
+    dated = rows.select(*table.columns, month.alias(MONTH_COLUMNS[table]))
+    write_by_month(dated, f"{folder}/{table.stored_name}.parquet", MONTH_COLUMNS[table])
 
 
 def write_tables(wh: Warehouse, folder: str, tables: Sequence[Table] = TABLES) -> None:
     """Write several tables straight into ``folder``, side by side."""
+    if SALES in tables:
+        wh = wh.replace(sales=with_sale_month(wh.sales, wh.orders))
     spark = wh.table(tables[0]).sparkSession
     run_each(spark, lambda table: write_table(wh.table(table), folder, table), tables)
 
 
 def write_warehouse(wh: Warehouse, folder: str, tables: Sequence[Table] = TABLES) -> Warehouse:
     """Replace the given tables in ``folder``, all or none, and return the stored warehouse."""
+    if (ORDERS in tables) != (SALES in tables):
+        raise ValueError("sales are stored under their orders' months, so write both or neither")
     spark = wh.table(tables[0]).sparkSession
     with Versions(spark, folder).writing() as version:
         write_tables(wh, version, tables)

@@ -35,22 +35,61 @@ class Versions:
         """The complete versions, newest first."""
         return sorted(self._numbers_in(f"{self.folder}/_committed"), reverse=True)
 
+    def is_committed(self, number: int) -> bool:
+        """Whether one version is complete, found out without listing the others."""
+        return files.exists(self.spark, self._marker(number))
+
+    def stamp(self, number: int) -> str:
+        """Tells a complete version even from one of the same number in a folder made anew."""
+        return f"{number}@{files.modified(self.spark, self._marker(number))}"
+
+    def snapshot(self) -> Snapshot:
+        """The versions that are complete now."""
+        return Snapshot(self, tuple(self.committed()))
+
     def unfinished(self) -> int | None:
         """The newest version, if the run that began it stopped before committing."""
         newest = max(self._numbers_in(self.folder), default=None)
         return None if newest in self.committed() else newest
 
+    def unused_number(self) -> int:
+        """A number that not even a stopped run has used."""
+        return max(self._numbers_in(self.folder), default=0) + 1
+
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[str]:
-        """Yield a version's folder and commit it if the block succeeds.
-
-        Without a number, the version gets one that not even a stopped run has used.
-        """
+        """Yield a version's folder, by default an unused one, and commit it if the block succeeds."""
         if number is None:
-            number = max(self._numbers_in(self.folder), default=0) + 1
+            number = self.unused_number()
         yield self.path(number)
-        files.mark(self.spark, f"{self.folder}/_committed/v{number:08d}")
+        files.mark(self.spark, self._marker(number))
+
+    def _marker(self, number: int) -> str:
+        return f"{self.folder}/_committed/v{number:08d}"
 
     def _numbers_in(self, folder: str) -> list[int]:
         matches = map(_VERSION_NAME.fullmatch, files.names_in(self.spark, folder))
         return [int(match[1]) for match in matches if match]
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The complete versions of a folder at one moment, newest first."""
+
+    versions: Versions
+    numbers: tuple[int, ...]
+
+    def paths(self) -> list[str]:
+        """Where the versions lie."""
+        return [self.versions.path(number) for number in self.numbers]
+
+    def stamp(self) -> str | None:
+        """What to remember in order to ask later what has been added; none without a version."""
+        return self.versions.stamp(self.numbers[0]) if self.numbers else None
+
+    def since(self, stamp: str) -> list[str] | None:
+        """The paths of the versions after a stamp; none if the stamp is not from this history."""
+        number = int(stamp.partition("@")[0])
+        if number not in self.numbers or self.versions.stamp(number) != stamp:
+            return None
+        return self.paths()[: self.numbers.index(number)]

@@ -13,18 +13,20 @@ measured size allows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import period_columns
+from tillhouse.functions.dates import month_start, period_columns
 from tillhouse.functions.money import profit, revenue, units
-from tillhouse.operators.frames import spanned_by
+from tillhouse.operators.frames import Day, ordered_between, spanned_by, within_months
 from tillhouse.schemas import CUSTOMERS, INVENTORY, ORDERS, PRODUCTS, SALES, STORES, Table
 from tillhouse.session import run_each
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.versions import Snapshot
 
 SALES_FULL_COLUMNS = (
     "sale_id",
@@ -70,10 +72,19 @@ def sum_lines(sales: DataFrame, *keys: str) -> DataFrame:
 
 
 class Warehouse:
-    """Six tables, each opened on first use so that a report touches only those it needs."""
+    """Six tables, each opened on first use so that a report touches only those it needs.
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], **stored_grains: DataFrame):
+    ``snapshot`` names the stored versions that the tables are, unless they have been altered.
+    """
+
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        snapshot: Snapshot | None = None,
+        **stored_grains: DataFrame,
+    ):
         self.table = cache(open_table)
+        self.snapshot = snapshot
         self._stored_grains = stored_grains
         for grain, rows in stored_grains.items():
             setattr(self, grain, rows)
@@ -97,7 +108,37 @@ class Warehouse:
         """A warehouse in which the named grains are computed now, for many reports to share."""
         spark = self.sales.sparkSession
         stored = run_each(spark, lambda grain: materialize(getattr(self, grain), grain), grains)
-        return Warehouse(self.table, **self._stored_grains, **dict(zip(grains, stored)))
+        all_stored = self._stored_grains | dict(zip(grains, stored))
+        return Warehouse(self.table, self.snapshot, **all_stored)
+
+    def between(self, start: Day | None, end: Day | None = None) -> Warehouse:
+        """Only the orders of a date range, and no month of stored sales outside it."""
+        if not (start or end):
+            return self
+        return self.replace(
+            orders=ordered_between(self.orders, start, end),
+            sales=within_months(self.sales, "sale_month", start, end),
+        )
+
+    def in_months(self, months: Collection[date]) -> Warehouse:
+        """Like :meth:`between`, for the months with the given first days."""
+
+        def pruned(rows: DataFrame, month: str) -> DataFrame:
+            return rows.where(F.col(month).isin(*months)) if month in rows.columns else rows
+
+        orders = pruned(self.orders, "order_month").where(month_start("order_date").isin(*months))
+        return self.replace(orders=orders, sales=pruned(self.sales, "sale_month"))
+
+    def latest_line_date(self) -> date | None:
+        """The date of the newest line. Stored months are searched backwards, twice as far each time."""
+        starts = []
+        if "order_month" in self.orders.columns and "by_order" not in self._stored_grains:
+            months = sorted(self.orders.select("order_month").distinct().collect(), reverse=True)
+            starts = [months[2**step - 1].order_month for step in range(len(months).bit_length())]
+        for start in [*starts, None]:
+            if latest := self.between(start).by_order.agg(F.max("order_date")).first()[0]:
+                return latest
+        return None
 
     @property
     def customers(self) -> DataFrame:
