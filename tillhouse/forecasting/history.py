@@ -18,6 +18,7 @@ from tillhouse.forecasting.features import (
 )
 from tillhouse.forecasting.recursion import HORIZON, forecast_recursive
 from tillhouse.operators.frames import small_table
+from tillhouse.session import run_each
 from tillhouse.sources.scratch import materialize
 
 BASELINE_AND_FOREST = ("linear", "forest")
@@ -72,12 +73,18 @@ class History:
 
     def holdout(self, names: Sequence[str] = BASELINE_AND_FOREST) -> DataFrame:
         """What each model predicts for the held-out months from their true features."""
-        return holdout_predictions({name: self.model(name) for name in names}, self.test, self.keys)
+        fitted = run_each(self.test.sparkSession, self.model, names)
+        return holdout_predictions(dict(zip(names, fitted)), self.test, self.keys)
 
-    def scores(self, names: Sequence[str] = BASELINE_AND_FOREST) -> DataFrame:
-        """The models' errors over all held-out months, and the months they were trained on."""
+    def scores(
+        self, names: Sequence[str] = BASELINE_AND_FOREST, holdout: DataFrame | None = None
+    ) -> DataFrame:
+        """The models' errors over all held-out months, and the months they were trained on.
+
+        Pass a stored ``holdout`` to spare predicting it again.
+        """
         trained_on = self.train.agg(F.count("*")).scalar().alias("train_months")
-        return evaluate_forecasts(self.holdout(names), names).select(trained_on, "*")
+        return evaluate_forecasts(holdout or self.holdout(names), names).select(trained_on, "*")
 
     def forecast(self, name: str, horizon: int = HORIZON) -> DataFrame:
         """The coming months by the named model, which is not refitted on the held-out ones."""

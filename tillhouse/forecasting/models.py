@@ -81,11 +81,14 @@ class Forest(Model):
     greatest: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        # An average of training revenues can leave their range only by a rounding error.
         revenue = F.col("prediction") + self.mean
         in_range = F.least(F.greatest(revenue, F.lit(self.least)), F.lit(self.greatest))
+        # An average of training revenues can leave their range by a rounding error. Only that is
+        # taken back, so that a faulty forest still shows.
+        slack = 1e-6 + 1e-12 * max(abs(self.least), abs(self.greatest))
+        tidied = F.when(F.abs(revenue - in_range) <= slack, in_range).otherwise(revenue)
         predicted = self.trees.transform(_with_vector(rows))
-        return predicted.withColumn("prediction", in_range).drop("features")
+        return predicted.withColumn("prediction", tidied).drop("features")
 
 
 def fit_linear(train: DataFrame) -> SharedLinear:

@@ -1,77 +1,91 @@
-"""Ordinary least squares for one model or for millions, from moments that Spark aggregates.
+"""Ordinary least squares for one model or for millions.
 
 MLlib's linear regression fits a single model, and picks an arbitrary solution when features are
-collinear, as they are for a store that sold the same every month. Here one aggregation reduces
-each group to its means and covariances, and only that small system is solved with NumPy.
+collinear, as they are for a store that sold the same every month. Here rows are reduced to the
+small triangle of their QR factorisation, which is solved by SVD. Unlike covariances, that does not
+square the condition number, so a nearly straight series keeps its one exact solution.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The solver travels with its tasks, so executors need NumPy but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Spread below this share of a feature's size, or of the strongest direction, is rounding noise.
-NOISE = 1e-12
+# Spread below this share of the features' size is the rounding noise of doubles.
+NOISE = 1e-13
 
+# However many partitions there are, at most this many triangles are collected.
+MERGED_TRIANGLES = 1024
 
-def _moments(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    pairs = combinations_with_replacement(columns, 2)
-    return df.groupBy(*keys).agg(
-        F.array(*(F.avg(name) for name in columns)).alias("means"),
-        F.array(*(F.covar_pop(a, b) for a, b in pairs)).alias("covariances"),
-    )
 
+def _row(features: Sequence[str], label: str) -> Column:
+    return F.array(F.lit(1.0), *(F.col(name).cast("double") for name in (*features, label)))
 
-def _solve(means: np.ndarray, triangles: np.ndarray) -> np.ndarray:
-    """Intercept and slopes for each row of moments, whose last variable is the label."""
-    rows, columns = np.triu_indices(means.shape[1])
-    covariance = np.empty((*means.shape, means.shape[1]))
-    covariance[:, rows, columns] = covariance[:, columns, rows] = triangles
-    among, with_label = covariance[:, :-1, :-1], covariance[:, :-1, -1:]
 
-    # Month numbers and revenues differ by many orders of magnitude, so solve on correlations.
-    spread = np.sqrt(np.diagonal(among, axis1=1, axis2=2))[:, :, None]
-    varies = spread > NOISE * np.abs(means[:, :-1, None])
-    unit = 1 / np.where(varies, spread, 1)
-    scale = unit * varies
-    strength, directions = np.linalg.eigh(scale * among * scale.swapaxes(1, 2))
-    determined = (strength > NOISE * strength[:, -1:])[:, None, :]
-    weighted = directions * determined / np.where(determined, strength[:, None, :], 1)
-    slopes = scale * (weighted @ directions.swapaxes(1, 2) @ (scale * with_label))
+def _triangle(numbers: pa.Array, width: int) -> np.ndarray:
+    """A square matrix that poses the same problem as the rows that lie end to end in ``numbers``."""
+    rows = np.vstack([numbers.to_numpy().reshape(-1, width), np.zeros((width, width))])
+    return np.linalg.qr(rows, mode="r")
+
+
+def _solve(triangle: np.ndarray) -> np.ndarray:
+    """The intercept and the slopes. Without its first row, the triangle is that of centred data."""
+    size = np.linalg.norm(triangle[:, 1:-1], axis=0)
+    size[size == 0] = 1
+    # Month numbers and revenues differ by many orders of magnitude, so each is judged by its own.
+    left, strength, right = np.linalg.svd(triangle[1:-1, 1:-1] / size)
+    directions, known = right.T / size[:, None], strength > NOISE
+    slopes = directions[:, known] @ (triangle[1:-1, -1] @ left[:, known] / strength[known])
 
     # Moving along an undetermined direction changes no fit; drop that part for the smallest norm.
-    free = unit * directions * ~determined
-    slopes = (slopes - free @ np.linalg.pinv(free) @ slopes)[:, :, 0]
-    intercept = means[:, -1] - np.sum(slopes * means[:, :-1], axis=1)
-    return np.column_stack([intercept, slopes])
+    free = np.linalg.qr(directions[:, ~known])[0]
+    slopes -= free @ (free.T @ slopes)
+    return np.append((triangle[0, -1] - triangle[0, 1:-1] @ slopes) / triangle[0, 0], slopes)
 
 
 def least_squares(df: DataFrame, features: Sequence[str], label: str) -> list[float]:
-    """The intercept, then the slopes, of one model over all rows."""
-    means, triangle = _moments(df, [*features, label], ()).first()
-    if None in means:
+    """The intercept, then the slopes, of one model over any number of rows.
+
+    A triangle is just a few more rows, so those of the partitions are merged by factorising again.
+    """
+    width = len(features) + 2
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pa.array([], pa.float64())
+        for batch in batches:
+            numbers = pa.concat_arrays([numbers, batch[0].flatten()])
+            numbers = pa.array(_triangle(numbers, width).ravel())
+        if len(numbers):
+            yield pa.record_batch([[numbers.to_pylist()]], ["numbers"])
+
+    triangles = df.select(_row(features, label)).mapInArrow(reduce, "numbers array<double>")
+    groups = triangles.groupBy(F.pmod(F.hash("numbers"), F.lit(MERGED_TRIANGLES)))
+    stacked = groups.agg(F.flatten(F.collect_list("numbers")).alias("numbers")).select("numbers")
+    merged = stacked.mapInArrow(reduce, triangles.schema).toArrow()
+    if not merged.num_rows:
         raise ValueError("there are no rows to fit a model on")
-    return _solve(np.array([means]), np.array([triangle]))[0].tolist()
+    return _solve(_triangle(merged[0].combine_chunks().flatten(), width)).tolist()
 
 
 def least_squares_by(
     df: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]
 ) -> DataFrame:
-    """One model per group, as an array ``coefficients`` of the intercept and then the slopes."""
+    """One model per short series, as an array ``coefficients`` of the intercept and the slopes."""
+    width = len(features) + 2
 
-    @F.pandas_udf("array<double>")
-    def solve(means: pd.Series, triangles: pd.Series) -> pd.Series:
-        return pd.Series(list(_solve(np.stack(means), np.stack(triangles))))
+    @F.arrow_udf("array<double>")
+    def solve(groups: pa.Array) -> pa.Array:
+        return pa.array([_solve(_triangle(numbers.values, width)) for numbers in groups])
 
-    moments = _moments(df, [*features, label], keys)
-    return moments.select(*keys, solve("means", "covariances").alias("coefficients"))
+    rows = F.flatten(F.sort_array(F.collect_list(_row(features, label))))
+    series = df.groupBy(*keys).agg(rows.alias("numbers"))
+    return series.select(*keys, solve("numbers").alias("coefficients"))

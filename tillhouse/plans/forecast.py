@@ -13,8 +13,14 @@ from tillhouse.forecasting.features import SHORTEST_SERIES
 from tillhouse.forecasting.history import History
 from tillhouse.forecasting.recursion import HORIZON, actuals_with_forecast
 from tillhouse.schemas import FORECAST
-from tillhouse.session import run_each
-from tillhouse.sources.csv_files import ForecastNotFound, read_clean_sales, read_forecast, write_csv
+from tillhouse.session import run_each, run_together
+from tillhouse.sources.csv_files import (
+    ForecastNotFound,
+    read_clean_sales,
+    read_forecast,
+    store_csv,
+    write_csv,
+)
 from tillhouse.sources.tables import store
 
 log = logging.getLogger(__name__)
@@ -36,15 +42,23 @@ def forecast_total_revenue(
     and its feature importances, are stored beside it.
     """
     history = History(read_clean_sales(spark, extract_path, multiline))
-    ahead = history.forecast("forest", horizon).select("month", "forecast_revenue")
-    outputs = {
-        FORECAST_NAME: ahead.toDF(*FORECAST.names),
-        "holdout": history.holdout(),
-        "model_scores": history.scores(),
-        "feature_importance": history.feature_importance(),
-    }
-    run_each(spark, lambda name: write_csv(outputs[name], output_dir, name), outputs)
-
+    holdout = history.holdout()
+
+    def judge() -> None:
+        stored = store_csv(holdout, output_dir, "holdout")
+        write_csv(history.scores(holdout=stored), output_dir, "model_scores")
+
+    def look_ahead() -> DataFrame:
+        months = history.forecast("forest", horizon).select("month", "forecast_revenue")
+        write_csv(months.toDF(*FORECAST.names), output_dir, FORECAST_NAME)
+        return months
+
+    ahead, *_ = run_together(
+        spark,
+        look_ahead,
+        judge,
+        lambda: write_csv(history.feature_importance(), output_dir, "feature_importance"),
+    )
     try:
         ahead = read_forecast(spark, f"{output_dir}/{FORECAST_FILE}").toDF(*ahead.columns)
     except ForecastNotFound:
