@@ -55,6 +55,30 @@ def test_the_dashboard_passes_on_a_forecast_or_says_it_has_none(spark, tmp_path,
     assert spark.read.parquet(f"{tmp_path}/panels/forecast.parquet").isEmpty()
 
 
+def test_reports_are_unfiltered_unless_options_say_otherwise(spark, tmp_path, run):
+    lines = [
+        {"customer_id": f"C{n}", "product_id": f"P{n}", "product_name": f"Tea {n}"} for n in range(60)
+    ]
+    lines[0] |= {"region": "South", "category": "Toys", "customer_name": "Bob"}
+    write_warehouse(warehouse(spark, *lines, inventory=[{}]), f"{tmp_path}/wh")
+    sizes = {
+        "search-sales": 50,
+        "list-products": 60,
+        "list-customers": 60,
+        "inventory-status": 1,
+        "product-leaderboard": 10,
+        "sliced-revenue-breakdown": 15,
+    }
+    answers = {name: run("query", name, "~/wh") for name in sizes}
+    assert {name: len(rows) for name, rows in answers.items()} == sizes
+    assert answers["search-sales"][0][0] == "O1"
+    assert run("query", "executive-overview", "~/wh")[0][:2] == ("2024-01-01", "6000.00")
+
+    options = "--start 2024-01-01 --regions South --stores Corner --categories Toys".split()
+    scorecard = run("query", "customer-scorecard", "~/wh", *options, "--customer-search", "bo")
+    assert scorecard == [("Bob", "100.00", "1", "Bronze")]
+
+
 def test_a_bad_argument_ends_with_a_message_not_a_trace(run, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("query", "product-leaderboard", "~", "--limit", "0")

@@ -6,15 +6,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from tillhouse.analytics.slicers import Slicers
 from tillhouse.commands import JOBS
 from tillhouse.queries import catalogue
 from tillhouse.session import get_session
 from tillhouse.sources.csv_files import write_csv
 
 
+def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    option, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)r"}
+    if default is inspect.Parameter.empty:
+        parser.add_argument(name)
+    elif isinstance(default, Slicers):
+        parser.set_defaults(slicers=default)
+        for slicer, selection in asdict(default).items():
+            _add_option(parser, slicer, "" if selection is None else selection)
+    elif isinstance(default, bool):
+        parser.add_argument(option, action=argparse.BooleanOptionalAction, **shown)
+    elif isinstance(default, tuple):
+        parser.add_argument(option, nargs="*", **shown)
+    else:
+        parser.add_argument(option, type=type(default), **shown)
+
+
 def _add_command(subcommands, function: Callable[..., DataFrame]) -> None:
     summary = inspect.getdoc(function).splitlines()[0]
     parser = subcommands.add_parser(
@@ -22,16 +40,7 @@ def _add_command(subcommands, function: Callable[..., DataFrame]) -> None:
     )
     parser.set_defaults(function=function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
-        default, option = parameter.default, f"--{name.replace('_', '-')}"
-        shown = {"default": default, "help": "default: %(default)r"}
-        if default is inspect.Parameter.empty:
-            parser.add_argument(name)
-        elif isinstance(default, bool):
-            parser.add_argument(option, action=argparse.BooleanOptionalAction, **shown)
-        elif isinstance(default, tuple):
-            parser.add_argument(option, nargs="*", **shown)
-        else:
-            parser.add_argument(option, type=type(default), **shown)
+        _add_option(parser, name, parameter.default)
     parser.add_argument("--show", type=int, default=40, help="rows to print; default: 40")
     parser.add_argument("--save", metavar="DIR", help="write all rows to DIR/result.csv instead")
 
@@ -54,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     function, show, save = (arguments.pop(name) for name in ("function", "show", "save"))
+    if "slicers" in arguments:
+        arguments["slicers"] = Slicers(**{name: arguments.pop(name) for name in asdict(Slicers())})
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.analytics.slicers import Slicers
 from tillhouse.forecasting.features import SHORTEST_SERIES
 from tillhouse.forecasting.recursion import HORIZON
 from tillhouse.plans import merge
+from tillhouse.plans.bi_report import refresh_bi_report
 from tillhouse.plans.clean import clean_extract, clean_for_exploration, report_quality
 from tillhouse.plans.dashboard import refresh_dashboard
 from tillhouse.plans.explore import explore_extract
@@ -189,6 +191,17 @@ def dashboard(spark: SparkSession, warehouse_dir: str, forecast: str, output_dir
     return refresh_dashboard(open_warehouse(spark, warehouse_dir), forecast, output_dir)
 
 
+def bi_report(
+    spark: SparkSession,
+    warehouse_dir: str,
+    forecast: str,
+    output_dir: str,
+    slicers: Slicers = Slicers(),
+) -> DataFrame:
+    """Refresh the tables behind all pages of the BI report, under any of the five slicers."""
+    return refresh_bi_report(open_warehouse(spark, warehouse_dir), forecast, output_dir, slicers)
+
+
 def sql(spark: SparkSession, warehouse_dir: str, text: str, bind: Sequence[str] = ()) -> DataFrame:
     """Run SQL over the warehouse and its views, binding each name=value to the marker :name."""
     register_views(open_warehouse(spark, warehouse_dir), stored_tables(spark, warehouse_dir))
@@ -318,6 +331,7 @@ JOBS = (
     sync,
     report_pack,
     dashboard,
+    bi_report,
     sql,
     explore,
     forecast,

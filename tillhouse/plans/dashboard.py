@@ -26,7 +26,8 @@ TOP_PRODUCTS = 10
 REORDER_ALERTS = 15
 
 
-def _forecast_panel(spark: SparkSession, path: str) -> DataFrame:
+def forecast_panel(spark: SparkSession, path: str) -> DataFrame:
+    """The stored forecast; if there is none, a warning and no rows."""
     try:
         return read_forecast(spark, path)
     except ForecastNotFound as missing:
@@ -53,7 +54,7 @@ def refresh_dashboard(wh: Warehouse, forecast_path: str, output_dir: str) -> Dat
         "category_mix": dashboard.category_mix(leaders),
         "stores": store_performance(shared),
         "reorder": reorder_alerts(wh, REORDER_ALERTS),
-        "forecast": _forecast_panel(spark, forecast_path),
+        "forecast": forecast_panel(spark, forecast_path),
     }
     stored = run_each(spark, lambda name: store(panels[name], output_dir, name), panels)
     return dashboard.dashboard_feed(dict(zip(panels, stored)))

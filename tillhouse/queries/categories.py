@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import categories
+from tillhouse.analytics.slicers import Slicers, slice_sales
 from tillhouse.queries.fragments import LINES, MARGIN, PROFIT, PROFIT_PER_LINE, REVENUE, quotient
 from tillhouse.sources.tables import open_warehouse
 from tillhouse.sources.views import CATEGORY_VIEW, register_views, run_sql
@@ -68,9 +69,12 @@ SELECT category, sub_category, {REVENUE} AS revenue FROM lines GROUP BY ALL
 ORDER BY category, revenue DESC, sub_category"""
 
 
-def category_hierarchy_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_hierarchy_revenue(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """Revenue of categories and sub-categories together, for a treemap."""
-    return categories.category_hierarchy_revenue(open_warehouse(spark, data_dir))
+    sliced = slice_sales(open_warehouse(spark, data_dir), slicers)
+    return categories.category_hierarchy_revenue(sliced)
 
 
 CATEGORY_HIERARCHY_REVENUE_SQL = f"""WITH {LINES}

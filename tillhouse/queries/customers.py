@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers
+from tillhouse.analytics.slicers import Slicers, slice_sales
 from tillhouse.queries.fragments import LINES, ORDER_VALUE, ORDERS, REVENUE, TIER
 from tillhouse.sources.tables import open_warehouse
 
@@ -48,9 +49,11 @@ FROM buyers
 ORDER BY total_spend DESC, customer_id"""
 
 
-def customer_scorecard(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def customer_scorecard(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers(), n: int = 20
+) -> DataFrame:
     """Revenue, orders and tier of the top customer names."""
-    return customers.customer_scorecard(open_warehouse(spark, data_dir), n)
+    return customers.customer_scorecard(slice_sales(open_warehouse(spark, data_dir), slicers), n)
 
 
 CUSTOMER_SCORECARD_SQL = f"""WITH {LINES}

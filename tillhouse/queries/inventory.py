@@ -14,14 +14,14 @@ _STOCK = """stock AS (
     FROM wh_inventory GROUP BY product_id)"""
 
 
-def inventory_status(spark: SparkSession, data_dir: str, store_id: str = "ST103") -> DataFrame:
-    """Current stock of one store with product details; of all stores for an empty id."""
+def inventory_status(spark: SparkSession, data_dir: str, store_id: str = "") -> DataFrame:
+    """Current stock with product details, of all stores or of one."""
     return inventory.inventory_status(open_warehouse(spark, data_dir), store_id)
 
 
 INVENTORY_STATUS_SQL = """
 SELECT inventory_id, product_name, category, store_id, stock_quantity, reorder_level
-FROM wh_inventory JOIN wh_products USING (product_id) WHERE store_id = 'ST103'"""
+FROM wh_inventory JOIN wh_products USING (product_id)"""
 
 
 def reorder_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import measures, time_measures
 from tillhouse.analytics.slicers import Slicers, slice_sales
+from tillhouse.plans.bi_report import refresh_bi_report
+from tillhouse.plans.forecast import FORECAST_FILE
 from tillhouse.queries.fragments import LINES, ORDERS, PROFIT, REVENUE, TIER, UNITS
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import open_warehouse
 
 # The reporting calendar. Sales before its first day play no part in the daily reports.
@@ -18,6 +21,8 @@ _MEASURES = f"""{REVENUE} AS total_revenue, {PROFIT} AS total_profit, {ORDERS} A
 
 _GROWTH = "(coalesce(revenue, 0) - revenue_last_year) / nullif(revenue_last_year, 0)"
 
+_ALL_DATES = "(SELECT min(order_date) FROM wh_orders)", "(SELECT max(order_date) FROM wh_orders)"
+
 
 def _every_day(series: str) -> str:
     return f"""{LINES},
@@ -69,37 +74,36 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def executive_overview(
-    spark: SparkSession,
-    data_dir: str,
-    start: str = "2024-01-10",
-    end: str = "2025-12-15",
-    regions: tuple[str, ...] = ("Norvessa", "Ostrelle"),
-    grain: str = "month",
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers(), grain: str = "month"
 ) -> DataFrame:
-    """Headline figures per period under date and region slicers, with growth on last year."""
-    slicers = Slicers(start, end, regions)
+    """Headline figures per period under any of the slicers, with growth on last year."""
     return time_measures.executive_overview(open_warehouse(spark, data_dir), slicers, grain)
 
 
-EXECUTIVE_OVERVIEW_SQL = f"""WITH {LINES},
-kept AS (SELECT * EXCLUDE (month) FROM lines WHERE region IN ('Norvessa', 'Ostrelle')),
+def overview_sql(first: str, last: str, condition: str) -> str:
+    """The definition of the overview between two date expressions, of the lines that qualify."""
+    return f"""WITH {LINES},
+kept AS (SELECT * EXCLUDE (month) FROM lines WHERE {condition}),
 months AS (
-    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH))::DATE
+    SELECT unnest(generate_series(date_trunc('month', {first}), {last}, INTERVAL 1 MONTH))::DATE
         AS month),
 selected AS (
     SELECT date_trunc('month', order_date)::DATE AS month, {REVENUE} AS revenue,
            {PROFIT} AS profit, {ORDERS} AS orders
-    FROM kept WHERE order_date BETWEEN '2024-01-10' AND '2025-12-15' GROUP BY ALL),
+    FROM kept WHERE order_date BETWEEN {first} AND {last} GROUP BY ALL),
 year_before AS (
     SELECT (date_trunc('month', order_date) + INTERVAL 1 YEAR)::DATE AS month,
            {REVENUE} AS revenue_last_year
-    FROM kept WHERE order_date BETWEEN '2023-01-10' AND '2024-12-15' GROUP BY ALL)
+    FROM kept WHERE order_date + INTERVAL 1 YEAR BETWEEN {first} AND {last} GROUP BY ALL)
 SELECT month, revenue, profit, orders, revenue / orders AS avg_order_value, revenue_last_year,
        {_GROWTH} AS revenue_growth
 FROM months LEFT JOIN selected USING (month) LEFT JOIN year_before USING (month)
 ORDER BY month"""
 
 
+EXECUTIVE_OVERVIEW_SQL = overview_sql(*_ALL_DATES, "true")
+
+
 def daily_revenue_vs_last_year(
     spark: SparkSession, data_dir: str, start: str = FIRST_DAY, end: str = LAST_DAY
 ) -> DataFrame:
@@ -149,38 +153,71 @@ GROUP BY ALL"""
 
 
 def sliced_revenue_breakdown(
-    spark: SparkSession,
-    data_dir: str,
-    start: str = "2023-04-15",
-    end: str = "2025-11-30",
-    regions: tuple[str, ...] = ("Norvessa", "Sudmarra", "Ostrelle"),
-    stores: tuple[str, ...] = (
-        "Alvorwick Arcade",
-        "Brennawick Depot",
-        "Culdawick Corner",
-        "Jorvawick Arcade",
-    ),
-    categories: tuple[str, ...] = ("Pantry", "Apparel", "Homeware", "Gadgets"),
-    customer_search: str = "AR",
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
 ) -> DataFrame:
-    """The revenue left by all five slicers, broken down for the map, pie and bar visuals."""
-    slicers = Slicers(start, end, regions, stores, categories, customer_search)
+    """The revenue left by the slicers, broken down for the map, pie and bar visuals."""
     return measures.revenue_breakdown(slice_sales(open_warehouse(spark, data_dir), slicers))
 
 
-SLICED_REVENUE_BREAKDOWN_SQL = f"""WITH {LINES},
-kept AS (
-    SELECT * FROM lines
-    WHERE order_date BETWEEN '2023-04-15' AND '2025-11-30'
-      AND region IN ('Norvessa', 'Sudmarra', 'Ostrelle')
-      AND store_name IN ('Alvorwick Arcade', 'Brennawick Depot', 'Culdawick Corner',
-                         'Jorvawick Arcade')
-      AND category IN ('Pantry', 'Apparel', 'Homeware', 'Gadgets') AND customer_name ILIKE '%AR%'),
-parts(dimension, label, revenue) AS (
+_PARTS = f"""parts(dimension, label, revenue) AS (
     SELECT 'store_region', store_region, {REVENUE} FROM kept GROUP BY ALL
     UNION ALL SELECT 'region', region, {REVENUE} FROM kept GROUP BY ALL
     UNION ALL SELECT 'state', state, {REVENUE} FROM kept GROUP BY ALL
     UNION ALL SELECT 'store_name', store_name, {REVENUE} FROM kept GROUP BY ALL
     UNION ALL (SELECT 'product_name', product_name, {REVENUE} AS revenue FROM kept GROUP BY ALL
-               ORDER BY revenue DESC, product_name LIMIT 10))
+               ORDER BY revenue DESC, product_name LIMIT 10))"""
+
+
+def breakdown_sql(condition: str) -> str:
+    """The definition of the breakdown of the lines that meet a condition."""
+    return f"""WITH {LINES}, kept AS (SELECT * FROM lines WHERE {condition}), {_PARTS}
 SELECT *, revenue / (SELECT nullif(sum(sales_amount), 0) FROM kept) AS share FROM parts"""
+
+
+SLICED_REVENUE_BREAKDOWN_SQL = breakdown_sql("true")
+
+
+def bi_report_refresh(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
+    """Store the visuals of all report pages under one setting of the slicers; return their feed."""
+    wh, forecast_path = open_warehouse(spark, data_dir), f"{data_dir}/{FORECAST_FILE}"
+    return refresh_bi_report(wh, forecast_path, scratch_folder(spark, "bi-report"), slicers)
+
+
+def bi_report_sql(first: str, last: str, condition: str, shelf_condition: str) -> str:
+    """The definition of the report between two dates, of the lines and shelves that qualify."""
+    return f"""WITH {LINES},
+kept AS (SELECT * FROM lines WHERE order_date BETWEEN {first} AND {last} AND {condition}), {_PARTS},
+kpi AS (
+    SELECT {REVENUE} AS revenue, {PROFIT} AS profit, {ORDERS} AS orders,
+           (SELECT {REVENUE} FROM lines
+            WHERE order_date + INTERVAL 1 YEAR BETWEEN {first} AND {last} AND {condition})
+               AS revenue_last_year
+    FROM kept),
+names AS (
+    SELECT customer_name, {TIER} AS tier, {REVENUE} AS revenue, {ORDERS} AS orders
+    FROM kept GROUP BY customer_name ORDER BY revenue DESC, customer_name LIMIT 20),
+feed(visual, label, detail, amount) AS (
+    SELECT 'kpi', unnest(['revenue', 'profit', 'orders', 'avg_order_value', 'revenue_last_year',
+                          'revenue_growth']), NULL,
+           unnest([revenue, profit, orders, revenue / orders, revenue_last_year, {_GROWTH}])
+    FROM (SELECT * REPLACE (nullif(orders, 0) AS orders) FROM kpi)
+    UNION ALL SELECT 'monthly', strftime(order_date, '%Y-%m'), 'revenue', {REVENUE}
+              FROM kept GROUP BY ALL
+    UNION ALL SELECT 'monthly', strftime(order_date, '%Y-%m'), 'profit', {PROFIT}
+              FROM kept GROUP BY ALL
+    UNION ALL SELECT 'treemap', category, sub_category, {REVENUE} FROM kept GROUP BY ALL
+    UNION ALL SELECT dimension, label, NULL, revenue FROM parts
+    UNION ALL SELECT 'customer_revenue', customer_name, tier, revenue FROM names
+    UNION ALL SELECT 'customer_orders', customer_name, tier, orders FROM names
+    UNION ALL SELECT 'matrix', store_name, strftime(order_date, '%m'), {REVENUE}
+              FROM kept GROUP BY ALL
+    UNION ALL SELECT 'reorder', product_id, product_name, sum(stock_quantity)
+              FROM wh_inventory JOIN wh_products USING (product_id)
+                   LEFT JOIN wh_stores USING (store_id)
+              WHERE {shelf_condition} GROUP BY ALL HAVING sum(stock_quantity) < sum(reorder_level))
+SELECT visual, label, detail, amount::DOUBLE AS amount FROM feed"""
+
+
+BI_REPORT_REFRESH_SQL = bi_report_sql(*_ALL_DATES, "true", "true")

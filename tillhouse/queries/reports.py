@@ -18,53 +18,55 @@ from tillhouse.sources.tables import open_warehouse
 def search_sales(
     spark: SparkSession,
     data_dir: str,
-    region: str = "Norvessa",
-    category: str = "Pantry",
-    start_date: str = "2023-07-01",
-    end_date: str = "2025-11-30",
-    page: int = 2,
-    page_size: int = 20,
+    region: str = "",
+    category: str = "",
+    start_date: str = "",
+    end_date: str = "",
+    page: int = 1,
+    page_size: int = 50,
 ) -> DataFrame:
-    """One page of a saved sales search, newest first. An empty value switches a filter off."""
+    """One page of sales, newest first, under any of four filters."""
     wh = open_warehouse(spark, data_dir)
     return reports.search_sales(wh, region, category, start_date, end_date, page, page_size)
 
 
-SEARCH_SALES_SQL = """
+SEARCHED_LINES = """
 SELECT order_id, order_date, customer_name, region, product_name, category, quantity,
        sales_amount, profit_amount
 FROM wh_sales JOIN wh_products USING (product_id) JOIN wh_orders USING (order_id)
-     JOIN wh_customers USING (customer_id)
-WHERE region = 'Norvessa' AND category = 'Pantry'
-  AND order_date BETWEEN '2023-07-01' AND '2025-11-30'
-ORDER BY order_date DESC, sale_id LIMIT 20 OFFSET 20"""
+     JOIN wh_customers USING (customer_id)"""
 
+SEARCH_SALES_SQL = f"""{SEARCHED_LINES}
+ORDER BY order_date DESC, sale_id LIMIT 50"""
 
-def list_products(spark: SparkSession, data_dir: str, category: str = "Paper & Ink") -> DataFrame:
-    """The products of one category; the whole catalogue for an empty one."""
+
+def list_products(spark: SparkSession, data_dir: str, category: str = "") -> DataFrame:
+    """The product catalogue, or one category of it."""
     return reports.list_products(open_warehouse(spark, data_dir), category)
 
 
-LIST_PRODUCTS_SQL = "SELECT * FROM wh_products WHERE category = 'Paper & Ink'"
+LIST_PRODUCTS_SQL = "SELECT * FROM wh_products"
 
 
-def list_customers(spark: SparkSession, data_dir: str, region: str = "Ostrelle") -> DataFrame:
-    """The customers of one region; all customers for an empty one."""
+def list_customers(spark: SparkSession, data_dir: str, region: str = "") -> DataFrame:
+    """All customers, or those of one region."""
     return reports.list_customers(open_warehouse(spark, data_dir), region)
 
 
-LIST_CUSTOMERS_SQL = "SELECT * FROM wh_customers WHERE region = 'Ostrelle'"
+LIST_CUSTOMERS_SQL = "SELECT * FROM wh_customers"
 
 
-def product_leaderboard(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+def product_leaderboard(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The top products by revenue, with their units."""
     return reports.product_leaderboard(open_warehouse(spark, data_dir), limit)
 
 
-PRODUCT_LEADERBOARD_SQL = f"""
+PRODUCTS_BY_REVENUE = f"""
 SELECT product_name, category, {REVENUE} AS revenue, {UNITS} AS units_sold
 FROM wh_sales JOIN wh_products USING (product_id) GROUP BY ALL
-ORDER BY revenue DESC, product_name, category LIMIT 50"""
+ORDER BY revenue DESC, product_name, category"""
+
+PRODUCT_LEADERBOARD_SQL = f"{PRODUCTS_BY_REVENUE} LIMIT 10"
 
 
 def customer_leaderboard(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -126,7 +128,7 @@ def top_product_category_mix(spark: SparkSession, data_dir: str, n: int = 50) ->
 
 
 TOP_PRODUCT_CATEGORY_MIX_SQL = f"""
-SELECT category, sum(revenue)::DECIMAL(22, 2) AS revenue FROM ({PRODUCT_LEADERBOARD_SQL})
+SELECT category, sum(revenue)::DECIMAL(22, 2) AS revenue FROM ({PRODUCTS_BY_REVENUE} LIMIT 50)
 GROUP BY category"""
 
 
@@ -137,7 +139,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DASHBOARD_REFRESH_SQL = f"""WITH {TAKINGS},
-leaders AS ({PRODUCT_LEADERBOARD_SQL}),
+leaders AS ({PRODUCTS_BY_REVENUE} LIMIT 50),
 feed(panel, label, detail, amount) AS (
     SELECT 'kpi', unnest(['revenue', 'profit', 'orders', 'units', 'order_value', 'margin_pct']),
            NULL, unnest([total_revenue, total_profit, total_orders, total_units_sold,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import stores
+from tillhouse.analytics.slicers import Slicers, slice_sales
 from tillhouse.queries.fragments import LINES, MARGIN, ORDERS, PROFIT, REVENUE, quotient
 from tillhouse.sources.tables import open_warehouse
 
@@ -66,9 +67,11 @@ SELECT store_name, category, {REVENUE} AS revenue FROM lines GROUP BY ALL
 ORDER BY store_name, revenue DESC, category"""
 
 
-def store_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_month_matrix(
+    spark: SparkSession, data_dir: str, slicers: Slicers = Slicers()
+) -> DataFrame:
     """A heat map of revenue with stores as rows and calendar months as columns."""
-    return stores.store_month_matrix(open_warehouse(spark, data_dir))
+    return stores.store_month_matrix(slice_sales(open_warehouse(spark, data_dir), slicers))
 
 
 STORE_MONTH_MATRIX_SQL = f"WITH {LINES} SELECT store_name, {_MONTH_CELLS} FROM lines GROUP BY ALL"
