@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.builders import settings
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -58,3 +61,26 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert df.dtypes == list(zip(result.columns, types)), f"{df.dtypes} differ from {types}"
         ordered = sql.splitlines()[-1].startswith("ORDER BY")
         assert_rows(df, result.fetchall(), ordered)
+
+
+def executed_plan(df: DataFrame) -> str:
+    """The physical plan as it finally ran."""
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        df.collect()
+        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block ends, holds the plan of everything that ran inside it."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first, plans = newest_id() + 1, []
+    yield plans
+    executions = map(history.execution, range(first, newest_id() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]

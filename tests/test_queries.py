@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, recording_plans, rows_of
 from tillhouse.plans.report_pack import run_report_pack
 from tillhouse.queries import catalogue, definition
 from tillhouse.session import run_each
@@ -42,10 +42,10 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, definition(QUERIES[name]), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+    with recording_plans(spark) as plans:
+        assert_matches_sql(QUERIES[name](spark, data_dir), definition(QUERIES[name]), data_dir)
+    assert plans
+    assert not [step for step in UNSCALABLE_OPERATORS for plan in plans if step in plan]
 
 
 def check_side_by_side(spark, check, names) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import settings
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, executed_plan, rows_of
 from tillhouse.analytics import measures, products, reports, sales
 from tillhouse.analytics.inventory import fast_movers_vs_stock
 from tillhouse.analytics.slicers import Slicers
@@ -28,12 +28,6 @@ AS_IF_HUGE = {
 }
 
 
-def executed_plan(df) -> str:
-    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
-        df.collect()
-        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(scope="module")
 def wh(spark, data_root):
     return open_warehouse(spark, f"{data_root}/sf0.1")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import Stop, day, raw_sales, stopping_at, table, warehouse
-from tests.comparing import assert_rows, rows_of
-from tillhouse.operators.frames import small_table
-from tillhouse.schemas import INT, ORDERS, SALES, STOCK_UPDATES, TEXT, layout
+from tests.builders import Stop, day, raw_sales, settings, stopping_at, table, warehouse
+from tests.comparing import assert_rows, executed_plan, rows_of
+from tillhouse.operators.frames import small_table, spanned_by
+from tillhouse.schemas import INT, LONG, ORDERS, SALES, STOCK_UPDATES, TEXT, layout
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import DIALECT
-from tillhouse.streaming import ingest, sales, stock
+from tillhouse.streaming import batch_log, ingest, sales, stock
+from tillhouse.streaming.batch_log import BatchLog, not_seen_before
 from tillhouse.streaming.live_table import LiveTable
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.runtime import Inbox
+from tillhouse.streaming.runtime import Inbox, cached
 
 
 def deliver(rows, folder: Path, file_format: str = "parquet") -> Inbox:
@@ -138,6 +141,43 @@ def test_changes_are_folded_into_a_snapshot(spark, output):
     assert not any("v00000002" in path for path in live.read().inputFiles())
 
 
+def test_a_long_log_is_read_from_few_folders_even_after_a_stop(spark, output, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 3)
+    log = BatchLog(spark, output, layout(id=LONG), "id")
+    for batch_id in range(13):
+        rows = spark.range(batch_id, 130, 13, numPartitions=1)
+        if batch_id == 8:
+            with stopping_at(monkeypatch, "_committed"), pytest.raises(Stop):
+                log.append(rows, batch_id)
+        log.append(rows, batch_id)
+    assert_rows(log.read(), [(n,) for n in range(130)])
+    assert log.before(8).count() == 80 and log.of(8).count() == 10
+    folders = {Path(path).parent.name for path in log.read().inputFiles()}
+    assert folders == {"last_9", "last_3", "last_1"}
+
+
+def test_a_small_batch_shuffles_no_history(spark, output):
+    everyone = spark.range(200_000).selectExpr("id", "id AS n")
+    log = BatchLog(spark, f"{output}/log", everyone.schema, "id")
+    live = LiveTable(spark, f"{output}/live", everyone.schema, ["id"])
+    log.append(everyone, 0)
+    live.replace(everyone, 0)
+    live.upsert(everyone, 1)
+    few = spark.range(0, 400_000, 1000).distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), cached(few):
+        for answer in (not_seen_before(few, log.before(1), "id"), live.rows_for(few, 2)):
+            assert len(answer.collect()) == 200
+            steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", executed_plan(answer))
+            assert {above for above, step in pairwise(steps) if step == "FileScan"} == {
+                "BroadcastHashJoin"
+            }
+
+
+def test_a_few_late_rows_do_not_widen_the_search(spark):
+    batch = spark.range(90_000, 90_700).union(spark.range(0, 100_000, 7000))
+    assert spanned_by(spark.range(100_000), batch, "id").count() == 715
+
+
 def test_a_replay_arrives_in_several_batches(spark, output):
     wh = warehouse(spark, *[{}] * 200)
     query = sales.keep_store_performance(wh, replay(wh.sales, batches=4), output)

@@ -16,6 +16,8 @@ from tillhouse.schemas import BROKEN_RECORD
 
 Day = date | str
 
+LISTED_KEYS = 32
+
 
 def small_table(spark: SparkSession, schema: StructType, rows: Sequence[tuple] = ()) -> DataFrame:
     """A few figures, or none, as a DataFrame that is read without starting Python workers."""
@@ -59,13 +61,19 @@ def flag_listed(df: DataFrame, master: DataFrame, key: str, flag: str) -> DataFr
 
 
 def spanned_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history`` from the batch's least to its greatest key.
+    """The rows of ``history`` that may have one of the batch's keys, as a filter on the scan.
 
     Ids and dates rise with time, so Parquet's statistics skip all but the recent files. Where they
-    do not, the result is the same and only the scan is longer.
+    do not, the result is the same and only the scan is longer. The outermost keys are listed one by
+    one, so that a few late or orphaned rows do not widen the range of the rest.
     """
-    least, greatest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(least, greatest))
+    value, keys = F.col(key), batch.select(key).dropna().distinct()
+    ends = stack(keys.orderBy(order).limit(LISTED_KEYS) for order in (value.asc(), value.desc()))
+    outermost = sorted({row[key] for row in ends.collect()})
+    wanted = value.isin(outermost)
+    if len(outermost) == 2 * LISTED_KEYS:
+        wanted |= value.between(*outermost[LISTED_KEYS - 1 : LISTED_KEYS + 1])
+    return history.where(wanted)
 
 
 def where_given(df: DataFrame, **wanted: str | None) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.frames import small_table, spanned_by
 from tillhouse.sources.versions import Versions
 
+FAN_IN = 8
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -17,45 +19,80 @@ class BatchLog:
 
     A stream can use a log as its memory. What a batch reads there does not depend on how far an
     earlier attempt at it got, so a batch that is run again comes to the same result.
+
+    Every 8th batch also stores the last 8 as one run in ranges of ``key``, every 64th the last 64,
+    and so on. Half a million batches are then read from at most 43 folders, which follow from the
+    batch number without any listing. Batches must be appended in order, none left out.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    key: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """File the rows of a batch, unless an earlier attempt already has."""
-        if batch_id not in self._versions.committed():
-            with self._versions.writing(batch_id) as path:
-                rows.select(*self.schema.names).write.parquet(path, mode="overwrite")
+        if self._versions.is_committed(batch_id):
+            return
+        with self._versions.writing(batch_id):
+            # Sorted files have narrow ranges, which lets later batches skip them.
+            in_order = rows.select(*self.schema.names).sortWithinPartitions(self.key)
+            in_order.write.parquet(self._path(batch_id, 1), mode="overwrite")
+            if (length := _run_length(batch_id)) > 1:
+                earlier = self._runs(batch_id + 1 - length, batch_id)
+                run = self._scan([self._path(batch_id, 1), *earlier]).sort(self.key)
+                run.write.parquet(self._path(batch_id, length), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._scan(self._versions.committed())
+        return self.before(max(self._versions.committed(), default=-1) + 1)
 
     def before(self, batch_id: int) -> DataFrame:
         """The rows of the batches before the given one."""
-        return self._scan([number for number in self._versions.committed() if number < batch_id])
+        return self._scan(self._runs(0, batch_id))
 
     def of(self, batch_id: int) -> DataFrame:
-        """The rows of one batch; none if it has not been filed."""
-        return self._scan([number for number in self._versions.committed() if number == batch_id])
+        """The rows of one filed batch."""
+        return self._scan([self._path(batch_id, 1)])
 
     @property
     def _versions(self) -> Versions:
         return Versions(self.spark, self.folder)
 
-    def _scan(self, batch_ids: list[int]) -> DataFrame:
-        if not batch_ids:
+    def _path(self, last_batch: int, length: int) -> str:
+        return f"{self._versions.path(last_batch)}/last_{length}"
+
+    def _runs(self, first: int, stop: int) -> list[str]:
+        paths = []
+        while stop > first:
+            length = _run_length(stop - 1)
+            paths.append(self._path(stop - 1, length))
+            stop -= length
+        return paths
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return small_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._versions.path, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
-def not_seen_before(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The batch's rows whose key is not in the history.
+def _run_length(batch_id: int) -> int:
+    """How many batches the longest run that ends with this one holds."""
+    length = 1
+    while (batch_id + 1) % (length * FAN_IN) == 0:
+        length *= FAN_IN
+    return length
 
-    An anti join can broadcast only its right side. Narrowing the history to the batch's keys first
-    lets Spark stream through a long history without shuffling it whenever the batch is small.
+
+def named_by(history: DataFrame, batch: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """The rows of a history, which lies in ranges of ``key``, whose keys the batch has too.
+
+    Outer and anti joins cannot broadcast the batch. This semi join can, so a long history is
+    streamed through, not shuffled, whenever the batch is small.
     """
-    repeats = spanned_by(history, batch, key).select(key).join(batch, key, "left_semi")
-    return batch.join(repeats, key, "left_anti")
+    return spanned_by(history, batch, key).join(batch, [key, *more_keys], "left_semi")
+
+
+def not_seen_before(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+    """The batch's rows whose keys are not in the history."""
+    return batch.join(named_by(history.select(*keys), batch, *keys), list(keys), "left_anti")

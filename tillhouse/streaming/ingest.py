@@ -9,22 +9,22 @@ from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
-from tillhouse.operators.frames import null_empty_text, null_nans, spanned_by, with_broken_record
+from tillhouse.operators.frames import null_empty_text, null_nans, with_broken_record
 from tillhouse.schemas import BROKEN_RECORD, DATE, DOUBLE, RAW_SALES, TEXT, extended
 from tillhouse.session import run_together
-from tillhouse.streaming.batch_log import BatchLog
-from tillhouse.streaming.runtime import Inbox, start
+from tillhouse.streaming.batch_log import BatchLog, not_seen_before
+from tillhouse.streaming.runtime import Inbox, cached, start
 
 _KEPT = extended(RAW_SALES, order_date=DATE, quantity=DOUBLE, digest=BinaryType())
 _QUARANTINED = extended(RAW_SALES, **{BROKEN_RECORD: TEXT})
 
 
 def _kept_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/sales", _KEPT)
+    return BatchLog(spark, f"{output_dir}/sales", _KEPT, "order_date")
 
 
 def _quarantine_log(spark: SparkSession, output_dir: str) -> BatchLog:
-    return BatchLog(spark, f"{output_dir}/bad_dates", _QUARANTINED)
+    return BatchLog(spark, f"{output_dir}/bad_dates", _QUARANTINED, "order_id")
 
 
 def ingested_sales(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -66,11 +66,9 @@ def ingest_raw_sales(
             .transform(cleaning.repair_sign)
             .transform(cleaning.drop_invalid_dates)
         )
-        same_days = spanned_by(kept.before(batch_id), repaired, "order_date")
-        distinct = repaired.withColumn("digest", _digest()).dropDuplicates(["digest"])
-        new = cleaning.fill_constants(distinct.join(same_days, "digest", "left_anti"))
-        # Sorted files have narrow date ranges, which lets later batches skip them.
-        kept.append(new.sortWithinPartitions("order_date"), batch_id)
+        with cached(repaired.withColumn("digest", _digest()).distinct()) as distinct:
+            new = not_seen_before(distinct, kept.before(batch_id), "order_date", "digest")
+            kept.append(cleaning.fill_constants(new), batch_id)
 
     def take_in(raw: DataFrame, batch_id: int) -> None:
         undated = with_broken_record(raw).where(loose_date(F.col("order_date")).isNull())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,18 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        snapshot, change_sets = self._since_last_snapshot()
+        return self.before(max(self._versions.committed(), default=0))
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as a batch finds it, opened without a look at any older folder."""
+        return self._folded(*self._since_last_snapshot(batch_id))
+
+    def rows_for(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Like :meth:`before`, but only the batch's keys, which are picked before any shuffle."""
+        snapshot, change_sets = self._since_last_snapshot(batch_id)
+        snapshot, *change_sets = (
+            rows.join(batch, list(self.key), "left_semi") for rows in (snapshot, *change_sets)
+        )
         return self._folded(snapshot, change_sets)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
@@ -56,7 +68,7 @@ class LiveTable:
         with self._versions.writing(number) as version:
             store(changes.select(*self.schema.names, "removed"), version, _CHANGES)
             if number % self.fold_every == 0:
-                snapshot, change_sets = self._since_last_snapshot()
+                snapshot, change_sets = self._since_last_snapshot(batch_id)
                 folded = self._folded(snapshot, [self._changes(number), *change_sets])
                 store(folded, version, _SNAPSHOT)
 
@@ -66,16 +78,16 @@ class LiveTable:
 
     def _has(self, batch_id: int) -> bool:
         """A stop between this table's commit and Spark's replays a batch that is already stored."""
-        return batch_id + 1 in self._versions.committed()
+        return self._versions.is_committed(batch_id + 1)
 
     def _changes(self, number: int) -> DataFrame:
         schema = extended(self.schema, removed=BooleanType())
         rows = read_table(self.spark, self._versions.path(number), _CHANGES, schema)
         return rows.withColumn("version", F.lit(number))
 
-    def _since_last_snapshot(self) -> tuple[DataFrame, list[DataFrame]]:
+    def _since_last_snapshot(self, newest: int) -> tuple[DataFrame, list[DataFrame]]:
         change_sets = []
-        for number in self._versions.committed():
+        for number in takewhile(self._versions.is_committed, range(newest, -1, -1)):
             version = self._versions.path(number)
             if files.exists(self.spark, f"{version}/{_SNAPSHOT}.parquet"):
                 return read_table(self.spark, version, _SNAPSHOT, self.schema), change_sets

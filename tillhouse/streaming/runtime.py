@@ -47,9 +47,13 @@ class Inbox:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows of a batch while the block reads them several times."""
+    """Keep rows of a batch while the block reads them several times.
+
+    They are computed at once, so that Spark knows their size before it plans a join with them.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -50,31 +50,32 @@ def keep_monthly_sales(
 ) -> StreamingQuery:
     """Keep monthly totals while headers and lines arrive separately, either one first.
 
-    All order dates are remembered. Lines wait, summed per order, only until their header comes.
+    All order dates are remembered, and so are the lines, summed per order, that came before their
+    header. Each header must arrive once. It then picks up its lines, so none is ever rewritten.
     """
     table = monthly_sales_table(spark, output_dir)
-    dates = BatchLog(spark, f"{output_dir}/_order_dates", layout(order_id=TEXT, order_date=DATE))
+    dated_ids = layout(order_id=TEXT, order_date=DATE)
     amounts = layout(order_id=TEXT, sales_amount=MONEY, profit_amount=MONEY)
-    waiting = BatchLog(spark, f"{output_dir}/_waiting_lines", amounts)
+    dates = BatchLog(spark, f"{output_dir}/_order_dates", dated_ids, "order_id")
+    early = BatchLog(spark, f"{output_dir}/_early_lines", amounts, "order_id")
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
         dates.append(arrived.where(F.col("order_date").isNotNull()), batch_id)
-        lines = arrived.where(F.col("sale_id").isNotNull()).select(*amounts.names)
-        baskets = (
-            lines.union(waiting.of(batch_id - 1))
-            .groupBy("order_id")
-            .agg(revenue().alias("sales_amount"), profit().alias("profit_amount"))
-        )
-        stored = table.read().select(
+        new_headers = dates.of(batch_id)
+        waiting = spanned_by(early.before(batch_id), new_headers, "order_id")
+        stored = table.before(batch_id).select(
             F.to_date("month", "yyyy-MM").alias("order_date"),
             F.col("revenue").alias("sales_amount"),
             F.col("profit").alias("profit_amount"),
         )
-        # Waiting lines have been through all earlier headers, so only new lines widen the search.
-        headers = spanned_by(dates.before(batch_id), lines, "order_id").union(dates.of(batch_id))
-        with cached(baskets), cached(baskets.join(headers, "order_id")) as dated:
-            waiting.append(baskets.join(dated, "order_id", "left_anti"), batch_id)
-            table.replace(gap_free_months(dated.drop("order_id").unionByName(stored)), batch_id)
+        lines = arrived.where(F.col("sale_id").isNotNull()).groupBy("order_id")
+        baskets = lines.agg(revenue().alias("sales_amount"), profit().alias("profit_amount"))
+        with cached(baskets):
+            headers = spanned_by(dates.before(batch_id + 1), baskets, "order_id")
+            with cached(baskets.join(headers, "order_id")) as dated:
+                early.append(baskets.join(dated, "order_id", "left_anti"), batch_id)
+                sold = dated.union(waiting.join(new_headers, "order_id")).drop("order_id")
+                table.replace(gap_free_months(sold.unionByName(stored)), batch_id)
 
     both = orders.stream(spark, ORDERS.schema).unionByName(
         sales.stream(spark, SALES.schema), allowMissingColumns=True
@@ -88,7 +89,8 @@ def keep_store_performance(
     """Keep each store's totals. An order is counted once, when its first line arrives."""
     spark = wh.orders.sparkSession
     table = store_performance_table(spark, output_dir)
-    counted = BatchLog(spark, f"{output_dir}/_counted_orders", layout(order_id=TEXT, store_id=TEXT))
+    placed_ids = layout(order_id=TEXT, store_id=TEXT)
+    counted = BatchLog(spark, f"{output_dir}/_counted_orders", placed_ids, "order_id")
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
         sums = arrived.groupBy("order_id").agg(revenue().alias("revenue"), profit().alias("profit"))
@@ -98,7 +100,7 @@ def keep_store_performance(
             new_orders = counted.of(batch_id).withColumn("total_orders", F.lit(1))
             totals = (
                 baskets.unionByName(new_orders, allowMissingColumns=True)
-                .unionByName(table.read(), allowMissingColumns=True)
+                .unionByName(table.before(batch_id), allowMissingColumns=True)
                 .groupBy("store_id")
                 .agg(
                     total("revenue").alias("revenue"),
@@ -119,14 +121,15 @@ def keep_customer_tiers(
     table = customer_tiers_table(spark, output_dir)
 
     def publish(arrived: DataFrame, batch_id: int) -> None:
-        buyers = wh.with_sales(arrived).by_customer.join(table.read(), "customer_id", "left")
         spend = (F.col("sales_amount") + or_zero("total_spend")).cast(MONEY)
-        changed = buyers.select(
-            "customer_id",
-            spend.alias("total_spend"),
-            F.greatest("last_order", "last_order_date").alias("last_order_date"),
-            spend_tier(spend).alias("customer_tier"),
-        )
-        table.upsert(changed, batch_id)
+        buyers = wh.with_sales(arrived).by_customer
+        with cached(buyers.select("customer_id", "sales_amount", "last_order")) as buyers:
+            changed = buyers.join(table.rows_for(buyers, batch_id), "customer_id", "left").select(
+                "customer_id",
+                spend.alias("total_spend"),
+                F.greatest("last_order", "last_order_date").alias("last_order_date"),
+                spend_tier(spend).alias("customer_tier"),
+            )
+            table.upsert(changed, batch_id)
 
     return start(sales.stream(spark, SALES.schema), publish, output_dir, every)
