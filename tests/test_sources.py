@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.builders import day, warehouse
@@ -11,8 +12,8 @@ from tillhouse.operators.integrity import IntegrityError
 from tillhouse.plans import sync
 from tillhouse.schemas import CUSTOMERS, STORES, TABLES
 from tillhouse.session import run_each
-from tillhouse.sources import files
-from tillhouse.sources.jdbc import embedded_database, read_jdbc, write_jdbc
+from tillhouse.sources import files, jdbc
+from tillhouse.sources.jdbc import embedded_database, read_jdbc, stage_jdbc, write_jdbc
 from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import open_warehouse, write_warehouse
 from tillhouse.sources.views import register_views, run_sql
@@ -89,7 +90,10 @@ def test_key_ranges_read_every_row_once_in_any_order(spark, database):
     ids = [{"customer_id": name} for name in ("a", "B", "c", "O'Neil", "z")]
     customers = warehouse(spark, customers=ids).customers
     write_jdbc(customers, database, CUSTOMERS)
-    copy = read_jdbc(spark, database, CUSTOMERS, split_at=["c", "O'Neil", "d"])
+    split_at = ["c", "O'Neil", "absent"]
+    ranges = jdbc.key_ranges(spark, database, "wh_customers", "customer_id", split_at)
+    assert ranges[1] == """"customer_id" >= 'O''Neil' AND "customer_id" < 'c'"""
+    copy = read_jdbc(spark, database, CUSTOMERS, split_at)
     assert copy.rdd.getNumPartitions() == 4
     assert_rows(copy, rows_of(customers))
 
@@ -97,9 +101,20 @@ def test_key_ranges_read_every_row_once_in_any_order(spark, database):
 def test_a_copy_that_differs_is_made_again_and_then_refused(spark, database, monkeypatch):
     wh = warehouse(spark, {})
     faults = [lambda rows: rows, lambda rows: rows.union(rows)]
-    monkeypatch.setattr(sync, "write_jdbc", lambda rows, *to: write_jdbc(faults.pop()(rows), *to))
+    monkeypatch.setattr(sync, "stage_jdbc", lambda rows, *to: stage_jdbc(faults.pop()(rows), *to))
     assert rows_of(sync.sync_database(wh, database, [STORES]), "row_count") == [(1,)]
 
     faults += [lambda rows: rows.withColumn("region", F.upper("region"))] * sync.ATTEMPTS
     with pytest.raises(IntegrityError, match="wh_stores"):
         sync.sync_database(wh, database, [STORES])
+    assert_rows(read_jdbc(spark, database, STORES), rows_of(wh.stores))
+
+
+def test_a_swap_that_fails_half_way_leaves_all_old_tables(spark, database):
+    old, new = warehouse(spark, {}), warehouse(spark, {"store_name": "Depot"})
+    sync.sync_database(old, database, [STORES, CUSTOMERS])
+    stage_jdbc(new.stores, database, STORES)
+    with pytest.raises(Py4JJavaError, match="WH_CUSTOMERS_STAGED"):
+        jdbc.publish_jdbc(spark, database, [STORES, CUSTOMERS])
+    for spec in (STORES, CUSTOMERS):
+        assert_rows(read_jdbc(spark, database, spec), rows_of(old.table(spec)))
