@@ -17,11 +17,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tillhouse.llm.corpus import doc_order, unused_name
 from tillhouse.llm.tasks import row_function
 from tillhouse.operators.frames import small_table
+from tillhouse.schemas import INT, LONG, layout
 from tillhouse.sources.scratch import materialize
 
 RANGES_PER_SHARD = 64
@@ -34,7 +34,9 @@ GROUP_ALLOWANCE = 0.04
 Splitter = tuple[bytes, float]
 
 
-def with_range(df: DataFrame, name: str, splitters: Sequence[Splitter], *place: Column) -> DataFrame:
+def _with_range(
+    df: DataFrame, name: str, splitters: Sequence[Splitter], *place: Column
+) -> DataFrame:
     """Add the number of the range, counted from 0, that the key and tie-breaker fall in."""
     if not splitters:
         return df.withColumn(name, F.lit(0))
@@ -42,12 +44,6 @@ def with_range(df: DataFrame, name: str, splitters: Sequence[Splitter], *place:
     return df.withColumn(name, locate(*place))
 
 
-def _by_range(df: DataFrame, schema: str, rows: list[tuple]) -> DataFrame:
-    """Join figures that have a row per range, a number that the parameters alone bound."""
-    figures = small_table(df.sparkSession, DataType.fromDDL(schema), rows)
-    return df.join(F.broadcast(figures), figures.columns[0])
-
-
 def _measure(ranged: DataFrame) -> list[Row]:
     place = F.struct("key", "tie")
     measured = ranged.groupBy("range").agg(
@@ -68,7 +64,7 @@ def _sampled_splitters(ranged: DataFrame, overfull: list[Row], limit: float) ->
     """
     spacing = limit / 2 / SAMPLES_PER_RANGE
     draw = F.shiftrightunsigned(F.xxhash64("key", "tie", "range"), 11) / 2.0**53
-    drawn = _by_range(ranged, "range int", [(part.range,) for part in overfull])
+    drawn = ranged.where(f"range IN ({', '.join(str(part.range) for part in overfull)})")
     drawn = drawn.where(draw * spacing < F.col("size")).groupBy("range", "key", "tie")
     samples = defaultdict(list)
     for row in drawn.agg(F.sum(F.greatest("size", F.lit(math.ceil(spacing))))).collect():
@@ -95,7 +91,7 @@ def _plan_ranges(
     """Splitters that leave no divisible range overfull, and the measures of their ranges."""
     splitters = []
     while True:
-        ranged = with_range(keys, "range", splitters, F.col("key"), F.col("tie"))
+        ranged = _with_range(keys, "range", splitters, F.col("key"), F.col("tie"))
         ranges = _measure(ranged)
         shard_size = sum(part.size for part in ranges) / shards
         limit = shard_size / ranges_per_shard
@@ -143,8 +139,10 @@ def assign_shards(
     splitters, ranges = _plan_ranges(keys, shards, ranges_per_shard)
 
     part, shard, offset = (unused_name(records, name) for name in ("part", "dealt", "first_slot"))
-    ranged = with_range(records, part, splitters, key, doc_order())
-    dealt = _by_range(ranged, f"{part} int, {shard} int, {offset} long", [*_deal(ranges, shards)])
+    schema = layout(**{part: INT, shard: INT, offset: LONG})
+    plan = small_table(records.sparkSession, schema, [*_deal(ranges, shards)])
+    # The plan has a row per range, a number that the parameters bound and the data does not.
+    dealt = _with_range(records, part, splitters, key, doc_order()).join(F.broadcast(plan), part)
     place = F.row_number().over(Window.partitionBy(part).orderBy(key, doc_order(), size))
     placed = dealt.withColumns({"shard": F.col(shard), "slot": F.col(offset) + place - 1})
     return placed.drop(part, shard, offset)
