@@ -7,6 +7,7 @@ and ``benchmark`` as Parquet tables.
 from __future__ import annotations
 
 import hashlib
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,3 +112,27 @@ def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def _crc32_sql(digits: str) -> str:
+    """DuckDB has no CRC-32, so this shifts the bits of an ASCII text through the polynomial."""
+    bits = f"flatten([[ascii(c) >> b & 1 FOR b IN range(8)] FOR c IN string_split({digits}, '')])"
+    step = "lambda crc, bit: xor(crc >> 1, xor(crc & 1, bit) * 3988292384)"
+    return f"xor(list_reduce(list_prepend(4294967295, {bits}), {step}), 4294967295)"
+
+
+# The columns of perplexity_scores that do not depend on the clustering, in DuckDB's dialect.
+UNIGRAM_SCORES_SQL = rf"""
+WITH folded AS (
+    SELECT doc_id, {_crc32_sql("doc_id::VARCHAR")} % 10 = 0 AS held_out,
+           translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents),
+tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(text, '[^ \t-\r]+') || ['']) AS word
+    FROM folded),
+counts AS (SELECT word, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY word)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known,
+       (SELECT coalesce(sum(n), 0) FROM counts)::BIGINT AS train_tokens,
+       sum(log10((coalesce(n, 0) + 0.1) / (SELECT coalesce(sum(n + 0.1), 0) + 0.1 FROM counts)))
+           AS base_score
+FROM tokens LEFT JOIN counts USING (word) GROUP BY doc_id, held_out"""
