@@ -67,7 +67,8 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan as it finally ran."""
     with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
         df.collect()
-        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        plans = df._jdf.queryExecution().executedPlan().toString()
+    return plans.split("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

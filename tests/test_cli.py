@@ -57,7 +57,8 @@ def test_the_dashboard_passes_on_a_forecast_or_says_it_has_none(spark, tmp_path,
 
 def test_reports_are_unfiltered_unless_options_say_otherwise(spark, tmp_path, run):
     lines = [
-        {"customer_id": f"C{n}", "product_id": f"P{n}", "product_name": f"Tea {n}"} for n in range(60)
+        {"customer_id": f"C{n}", "product_id": f"P{n}", "product_name": f"Tea {n}"}
+        for n in range(60)
     ]
     lines[0] |= {"region": "South", "category": "Toys", "customer_name": "Bob"}
     write_warehouse(warehouse(spark, *lines, inventory=[{}]), f"{tmp_path}/wh")

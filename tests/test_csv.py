@@ -20,7 +20,7 @@ from tillhouse.sources.tables import open_warehouse
 from tillhouse.streaming import ingest
 from tillhouse.streaming.runtime import Inbox
 
-PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "﻿", "#", "'", "😀", "null")
+PIECES = (" ", ",", '"', "\\", "\n", "\r", "\t", "\0", "\ufeff", "#", "'", "😀", "null")
 AWKWARD = ["".join(parts) for size in (1, 2, 3) for parts in product(PIECES, repeat=size)]
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1}
@@ -58,7 +58,8 @@ def test_cleaning_keeps_or_quarantines_every_record(spark, tmp_path, messy_inbox
         tasks = csv_files.read_raw_sales(spark, messy_inbox).rdd.getNumPartitions()
         assert_all_sound_records(clean_extract(spark, messy_inbox, str(tmp_path)))
     assert (tasks > 4) == bool(splits)
-    assert_rows(spark.read.parquet(f"{tmp_path}/broken_records.parquet"), [(UNCLOSED, 1), (SHORT, 1)])
+    broken = spark.read.parquet(f"{tmp_path}/broken_records.parquet")
+    assert_rows(broken, [(UNCLOSED, 1), (SHORT, 1)])
     report = dict(rows_of(spark.read.csv(f"{tmp_path}/quality_report.csv"), "_c0", "_c2"))
     assert [report[step] for step in ("rows_in", "bad_dates", "rows_out")] == ["62", "2", "60"]
 
@@ -105,7 +106,7 @@ def test_a_raw_extract_is_matched_by_header_and_forgives_bad_numbers(spark, tmp_
     names = [csv_files.HEADER_ALIASES.get(name, name).title() for name in RAW_SALES.names]
     sale = "O1,soon,C1,Ann,,East1,North,S1,Corner,P1,Tea,Pantry,Teas,x2,n/a,NaN,100,68,32,,Cash"
     lines = [",".join(fields[::-1]) for fields in ([*names, "Till"], [*sale.split(","), "7"])]
-    (tmp_path / "raw.csv").write_text("﻿" + "\r\n".join(lines), newline="")
+    (tmp_path / "raw.csv").write_text("\ufeff" + "\r\n".join(lines), newline="")
     odd = {"order_date": "soon", "quantity": "x2"}
     expected = raw_sales(spark, odd | dict.fromkeys(["city", "unit_price", "discount", "supplier"]))
     raw = csv_files.read_raw_sales(spark, f"{tmp_path}/raw.csv")

@@ -18,7 +18,10 @@ from tillhouse.sources.tables import open_warehouse, write_warehouse
 
 JANUARY, FEBRUARY, MARCH, APRIL = (day(f"2024-0{month}-01") for month in range(1, 5))
 
-SUMMARY = [(JANUARY, "S1", "Pantry", 2, 1, 2, 200, 64), (FEBRUARY, "S1", "Pantry", 1, 1, 1, 100, 32)]
+SUMMARY = [
+    (JANUARY, "S1", "Pantry", 2, 1, 2, 200, 64),
+    (FEBRUARY, "S1", "Pantry", 1, 1, 1, 100, 32),
+]
 
 
 @pytest.fixture
@@ -101,7 +104,8 @@ def test_an_update_adopts_stored_orphans_and_survives_a_stop(spark, folder, monk
     write_warehouse(warehouse(spark, {}, *orphans, customers=[{}], products=[{}]), folder)
     sale = {"order_id": "O9", "order_date": "2024-04-04", "customer_id": "C2"}
     sale |= {"customer_name": "Ann\nLee", "category": "Toys"}
-    flat = flat_sales(spark, sale | {"product_id": "P2"}, sale | {"product_id": "P3", "unit_price": -1})
+    mispriced = {"product_id": "P3", "unit_price": -1}
+    flat = flat_sales(spark, sale | {"product_id": "P2"}, sale | mispriced)
     extract = export_csv(flat.select(flat.columns[:0:-1]))
 
     with stopping_at(monkeypatch, "wh/_committed"), pytest.raises(Stop):

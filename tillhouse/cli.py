@@ -18,7 +18,8 @@ from tillhouse.sources.csv_files import write_csv
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
-    option, shown = f"--{name.replace('_', '-')}", {"default": default, "help": "default: %(default)r"}
+    option = f"--{name.replace('_', '-')}"
+    shown = {"default": default, "help": "default: %(default)r"}
     if default is inspect.Parameter.empty:
         parser.add_argument(name)
     elif isinstance(default, Slicers):

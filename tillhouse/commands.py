@@ -57,7 +57,9 @@ def _flat(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return csv_files.read_flat_sales(spark, path, multiline)
 
 
-def _typed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+def _typed(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+) -> DataFrame:
     if _is_parquet(path):
         return spark.read.schema(schema).parquet(path)
     return csv_files.read_csv(spark, path, schema, multiline=multiline)

@@ -67,7 +67,7 @@ def judge_new_products(products: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def judge_extract_rows(flat: DataFrame) -> DataFrame:
-    """Add the ``reason`` why an extract row is too incomplete or too large to be a sale; else null."""
+    """Add the ``reason`` why a row is too incomplete or too large to be a sale; else null."""
     missing = {name: F.when(F.col(name).isNull(), "required") for name in _NEEDED_FOR_A_SALE}
     too_large = {
         field.name: F.when(value.isNotNull() & narrowed(value, field.dtype).isNull(), "type")

@@ -28,11 +28,12 @@ MERGED_TRIANGLES = 1024
 
 
 def _row(features: Sequence[str], label: str) -> Column:
-    return F.array(F.lit(1.0), *(F.col(name).cast("double") for name in (*features, label)))
+    values = (F.col(name).cast("double") for name in (*features, label))
+    return F.array(F.lit(1.0), *values).alias("numbers")
 
 
 def _triangle(numbers: pa.Array, width: int) -> np.ndarray:
-    """A square matrix that poses the same problem as the rows that lie end to end in ``numbers``."""
+    """A square matrix that poses the same problem as the rows laid out in ``numbers``."""
     rows = np.vstack([numbers.to_numpy().reshape(-1, width), np.zeros((width, width))])
     return np.linalg.qr(rows, mode="r")
 

@@ -48,7 +48,7 @@ def _feed(tables: Mapping[str, DataFrame]) -> DataFrame:
         return shown.withColumn("amount", F.col("amount").cast("double"))
 
     no_detail, names = F.lit(None).cast("string"), ("customer_name", "customer_tier")
-    months = _cells(tables["monthly"].where("orders > 0").select("month", "revenue", "profit"), "month")
+    months = _cells(tables["monthly"].select("month", "revenue", "profit"), "month").dropna()
     matrix = _cells(tables["matrix"], "store_name").dropna()
     return stack(
         [

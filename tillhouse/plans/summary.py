@@ -184,8 +184,8 @@ class MonthlySummary:
     def _publish(
         self, wh: Warehouse, stamp: str | None, old: _State, through: int | None, stale: set[date]
     ) -> _State:
-        number = self._versions.unused_number()
-        months = {name: at for name, at in old.months.items() if date.fromisoformat(name) not in stale}
+        number, renewed = self._versions.unused_number(), set(map(str, stale))
+        months = {month: holder for month, holder in old.months.items() if month not in renewed}
         with self._versions.writing(number) as version:
             if stale:
                 covered = wh.replace(sales=_with_ids(wh.sales, None, through)).in_months(stale)
@@ -194,5 +194,6 @@ class MonthlySummary:
                 if name.startswith("month="):
                     months[name.removeprefix("month=")] = number
             state = _State(through, stamp, None if stamp else _checksum(wh, through), months)
-            files.write_bytes(self.spark, f"{version}/_state.json", json.dumps(asdict(state)).encode())
+            content = json.dumps(asdict(state)).encode()
+            files.write_bytes(self.spark, f"{version}/_state.json", content)
         return state

@@ -107,7 +107,8 @@ def rebuild_warehouse_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REBUILD_WAREHOUSE_FROM_RAW_SQL = f"""WITH {CLEANED},
 typed AS (
-    SELECT * REPLACE ({TYPED_NUMBERS}, try_cast(unit_price::VARCHAR AS DECIMAL(10, 2)) AS unit_price)
+    SELECT * REPLACE ({TYPED_NUMBERS},
+       try_cast(unit_price::VARCHAR AS DECIMAL(10, 2)) AS unit_price)
     FROM cleaned),
 loaded AS (
     SELECT *, min(order_date) OVER (PARTITION BY order_id) AS dated FROM typed

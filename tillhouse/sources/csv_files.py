@@ -229,8 +229,10 @@ def _whole_records(lines: DataFrame, fields: int) -> DataFrame:
     odd = lines.where(quotes % 2 == 1).select(
         F.col("line_no").alias("first"), F.explode(F.array(block, block - 1)).alias("block")
     )
-    spans = odd.withColumn("last", F.lead("first").over(Window.partitionBy("block").orderBy("first")))
-    spans = spans.where(f"first DIV {MAX_RECORD_LINES} = block AND last - first < {MAX_RECORD_LINES}")
+    next_odd = F.lead("first").over(Window.partitionBy("block").orderBy("first"))
+    spans = odd.withColumn("last", next_odd).where(
+        f"first DIV {MAX_RECORD_LINES} = block AND last - first < {MAX_RECORD_LINES}"
+    )
     covered = F.explode(F.sequence("first", "last")).alias("line_no")
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = (

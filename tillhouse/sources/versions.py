@@ -58,7 +58,7 @@ class Versions:
 
     @contextmanager
     def writing(self, number: int | None = None) -> Iterator[str]:
-        """Yield a version's folder, by default an unused one, and commit it if the block succeeds."""
+        """Yield a version's folder, by default a new one, and commit it if the block succeeds."""
         if number is None:
             number = self.unused_number()
         yield self.path(number)

@@ -130,7 +130,7 @@ class Warehouse:
         return self.replace(orders=orders, sales=pruned(self.sales, "sale_month"))
 
     def latest_line_date(self) -> date | None:
-        """The date of the newest line. Stored months are searched backwards, twice as far each time."""
+        """The date of the newest line. Stored months are searched back in doubling steps."""
         starts = []
         if "order_month" in self.orders.columns and "by_order" not in self._stored_grains:
             months = sorted(self.orders.select("order_month").distinct().collect(), reverse=True)
