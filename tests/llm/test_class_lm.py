@@ -70,8 +70,9 @@ def test_scores_equal_those_counted_by_hand(spark, common_words):
     model = class_lm.fit_class_model(documents(spark, training), 6, 8, 10, common_words)
 
     stream = [token for _, text in training for token in tokens_of(text)]
-    kind = classes_of(model, [*{*stream, *(token for _, text in scored for token in tokens_of(text))}])
-    count, size, types = Counter(stream), Counter(map(kind.get, stream)), Counter(map(kind.get, {*stream}))
+    count, unseen = Counter(stream), {token for _, text in scored for token in tokens_of(text)}
+    kind = classes_of(model, [*count, *unseen])
+    size, types = Counter(map(kind.get, stream)), Counter(map(kind.get, count))
     follows = Counter(pairwise(map(kind.get, [class_lm.END, *stream])))
 
     def chance(previous: str, word: str) -> float:

@@ -77,7 +77,7 @@ def test_a_small_vocabulary_gives_what_brute_force_gives():
 @pytest.mark.parametrize("search", [Search(), Search(block_bytes=600)], ids=["whole", "in blocks"])
 def test_matches_are_located_and_only_their_rows_dropped(spark, search):
     first, second = words("first", 20), ["straße", *words("second", 9)]
-    items = [(1, " ".join(first)), (1, " ".join(first)), (None, " ".join(second)), (3, None), (4, "?")]
+    items = [(1, " ".join(first))] * 2 + [(None, " ".join(second)), (3, None), (4, "?")]
     shouted, changed = "!! ".join(second).upper(), " ".join([*first[:8], "other", *first[10:]])
     too_far = (20, " ".join(first[:15]))
     docs = documents(spark, [*ODD_ROWS, too_far, (6, f"ß 😀 {shouted}\n{changed}")])

@@ -22,7 +22,8 @@ def speak(**counts: int) -> str:
 @pytest.fixture(scope="module")
 def training(spark):
     unusable = [(None, speak(aa=9000)), ("bb", None), ("digits", "12 34")]
-    return frame(spark, LABELLED, [*((lang, speak(**{lang: 3000})) for lang in ALPHABETS), *unusable])
+    samples = [(lang, speak(**{lang: 3000})) for lang in ALPHABETS]
+    return frame(spark, LABELLED, samples + unusable)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +56,7 @@ def test_shares_are_estimated_and_a_stray_word_adds_no_language(spark, model, co
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = [*ODD_ROWS, (7, "12 ½ !? ́")]
+    rows = [*ODD_ROWS, (7, "12 ½ !? \u0301")]
     answers = rows_of(language.identify_languages(documents(spark, rows), model))
     assert model.languages == [*ALPHABETS] and len(answers) == len(rows)
     undetermined = [(key, score, shares) for key, lang, score, shares in answers if lang == "und"]

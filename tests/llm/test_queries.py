@@ -38,7 +38,7 @@ def test_near_duplicate_groups(spark, data_dir, texts):
     prints = {key: by_definition(text) for key, text in texts.items()}
     groups = close_groups(prints.values(), 2)
     expected = [
-        (key, f"{mark % 2**64:016x}", min(other for other in prints if prints[other] in groups[mark]))
+        (key, f"{mark % 2**64:016x}", min(n for n in prints if prints[n] in groups[mark]))
         for key, mark in prints.items()
     ]
     assert_rows(queries.near_duplicate_groups(spark, data_dir).drop("component_size"), expected)
@@ -84,4 +84,5 @@ def test_document_shards(spark, data_dir, texts):
     expected = [(key, len(raw) + 1, zlib.crc32(raw), "bytes", None) for key, raw in encoded.items()]
     assert_rows(manifest.drop("shard", "slot"), expected)
     sizes = manifest.toPandas().groupby("shard")["size"].sum()
-    assert len(sizes) == 16 and (sizes - sizes.mean()).abs().max() <= max(map(len, encoded.values()))
+    assert len(sizes) == 16
+    assert (sizes - sizes.mean()).abs().max() <= max(map(len, encoded.values()))

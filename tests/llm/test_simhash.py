@@ -38,7 +38,8 @@ def groups_of(nodes, pairs) -> dict[int, set]:
 
 def close_groups(prints, distance: int) -> dict[int, set]:
     pairs = combinations(set(prints), 2)
-    return groups_of(prints, ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups_of(prints, close)
 
 
 @settings(deadline=None)
@@ -90,8 +91,8 @@ def test_components_span_batches_and_partitions(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     copies = [(9, prose("twice", 60).upper()), (None, prose("namesake", 30))]
-    kept = [ODD_ROWS[at] for at in (0, 3, 4, 5, 7, 8, 10)]
-    assert_rows(simhash.drop_near_duplicates(documents(spark, ODD_ROWS + copies)), with_extras(kept))
+    kept = with_extras(ODD_ROWS[at] for at in (0, 3, 4, 5, 7, 8, 10))
+    assert_rows(simhash.drop_near_duplicates(documents(spark, ODD_ROWS + copies)), kept)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -50,7 +50,8 @@ def test_a_cut_leaves_one_separator(text, expected):
 
 
 def test_the_result_equals_a_scan_in_id_order(spark):
-    random, stock = Random(5), [prose(n, size, size) for n, size in enumerate([1, 2, 3, 3, 4, 5, 9])]
+    random = Random(5)
+    stock = [prose(n, size, size) for n, size in enumerate([1, 2, 3, 3, 4, 5, 9])]
     corpus = [random.choices(stock, k=random.randint(0, 14)) for _ in range(80)]
     rows = [(key, " ".join(sentences)) for key, sentences in enumerate(corpus)]
     result = substrings.find_repeated_passages(documents(spark, random.sample(rows, 80)), 12)

@@ -30,7 +30,8 @@ def by_definition(text: str, gram: int, window: int) -> list[tuple[int, int]]:
 def test_the_rightmost_minimum_of_every_window_is_kept(text, gram, window, block):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(winnowing, "WINDOWS_AT_ONCE", block)
-        assert [*zip(*Winnower(gram, window).fingerprint(text))] == by_definition(text, gram, window)
+        marks = Winnower(gram, window).fingerprint(text)
+    assert [*zip(*marks)] == by_definition(text, gram, window)
 
 
 @settings(deadline=None)

@@ -15,7 +15,7 @@ _KIND_PATTERNS = {
     WORD: r"[\p{L}\p{M}\p{N}]",
     SPACE: r"\s",
     CAPITAL: r"[\p{Lu}\p{Lt}]",
-    LINE_BREAK: r"[\n-\r\x85  ]",
+    LINE_BREAK: r"[\n-\r\x85\u2028\u2029]",
     STOP: r"[\p{Sentence_Terminal}…]",
     UNSPACED: r"[\p{Han}\p{Hiragana}\p{Katakana}。！？]",
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import Batches, map_batches
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 LINKS = "node long, root long"
 
@@ -40,6 +40,11 @@ def _contract(batches: Batches) -> Batches:
     yield pa.record_batch(list(held), ["node", "root"])
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    gathered = links.repartition("node").sortWithinPartitions("node")
+    return materialize(map_batches(gathered, _contract, LINKS), "components")
+
+
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
     joined = links.join(parents, "root", "left")
@@ -60,9 +65,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links of a batch. Links are only ever gathered by their greater end, so the centre of a huge
     star meets its leaves in a join that Spark can split, and never in one group.
     """
-    while True:
-        gathered = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(map_batches(gathered, _contract, LINKS), "components")
-        if _are_stars(links):
-            return links
-        links = _skip_a_generation(links)
+    stars = _contracted(links)
+    while not _are_stars(stars):
+        earlier, stars = stars, _contracted(_skip_a_generation(stars))
+        release(earlier)
+    return stars

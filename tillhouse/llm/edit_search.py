@@ -198,11 +198,10 @@ class ItemIndex:
         An edit spoils at most ``n`` of a window's runs of ``n`` words. A window with more runs
         than that which occur in no item cannot match, and is spared the embedding.
         """
-        padding = np.zeros(WINDOW_SIZES[-1] + 2, np.uint8)
-        familiar = {
-            length: np.cumsum(np.r_[padding[:1], self._grams[slots] >> length & 1, padding], 0, "i4")
-            for length, slots in _gram_slots(words)
-        }
+        familiar = {}
+        for length, slots in _gram_slots(words):
+            flags = np.pad(self._grams[slots] >> length & 1, (1, WINDOW_SIZES[-1] + length))
+            familiar[length] = flags.cumsum(dtype=np.int32)
         found = defaultdict(set)
         for table in self._tables:
             size, possible = table.hasher.size, np.ones(len(words), bool)

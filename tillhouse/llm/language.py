@@ -46,13 +46,14 @@ def gram_slots(text: str) -> tuple[np.ndarray, np.ndarray]:
     points = code_points(text.lower() + " ")
     is_letter = kinds(points) & LETTER != 0
     letters = np.where(is_letter, points, _BLANK)[is_letter | np.roll(is_letter, 1)]
-    context = np.concatenate([np.full(GRAM_SIZES[-1], _BLANK, np.uint32), letters])
+    longest = max(GRAM_SIZES)
+    context = np.concatenate([np.full(longest, _BLANK, np.uint32), letters])
     hashes, slots = np.zeros_like(letters), []
-    for back in range(GRAM_SIZES[-1]):
-        hashes = ((hashes >> 15 ^ hashes) + context[GRAM_SIZES[-1] - back :][: len(letters)]) * _MIXER
+    for back in range(longest):
+        hashes = ((hashes >> 15 ^ hashes) + context[longest - back : len(context) - back]) * _MIXER
         if back + 1 in GRAM_SIZES:
-            slots.append(hashes >> 32 - SLOT_BITS)
-    starts = np.flatnonzero(context[GRAM_SIZES[-1] - 1 : -1] == _BLANK)
+            slots.append(hashes >> (32 - SLOT_BITS))
+    starts = np.flatnonzero(context[longest - 1 : -1] == _BLANK)
     return np.stack(slots), starts
 
 

@@ -38,7 +38,9 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
     codec = bpe.Codec(spark, tokenizer_path)
-    digest = array_function(spark, lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), "string")
+    digest = array_function(
+        spark, lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), "string"
+    )
     return codec.encode(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -93,9 +95,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
         sharding.text_order().alias("key"),
     )
     records = materialize(records, "manifest")
-    return sharding.assign_shards(records, shards, F.col("key"), F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    placed = sharding.assign_shards(records, shards, F.col("key"), F.col("size"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,8 @@ def _plan_ranges(
         ranges = _measure(ranged)
         shard_size = sum(part.size for part in ranges) / shards
         limit = shard_size / ranges_per_shard
-        group_limit = max((part.largest for part in ranges), default=0) + GROUP_ALLOWANCE * shard_size
+        largest = max((part.largest for part in ranges), default=0)
+        group_limit = largest + GROUP_ALLOWANCE * shard_size
         overfull = [
             part
             for part in ranges
@@ -159,6 +160,6 @@ def text_order() -> Column:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Store shuffled documents as the new folders ``<path>/shard=<n>``, each file sorted by slot."""
+    """Store shuffled documents in new folders ``<path>/shard=<n>``, each file in slot order."""
     placed = assign_shards(docs, shards, text_order(), text_size())
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

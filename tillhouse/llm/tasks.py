@@ -67,7 +67,7 @@ def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: st
 def batch_function(
     spark: SparkSession, function: Callable[..., Iterable], result_type: str
 ) -> Callable[..., Column]:
-    """A column function that gives ``function`` an Arrow array per argument, for a value per row."""
+    """A column function that gives ``function`` an Arrow array per argument."""
     _prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
     return F.arrow_udf(lambda *columns: pa.array(function(*columns), arrow_type), result_type)

@@ -132,7 +132,11 @@ def _training_matrix(sample: DataFrame, ids: np.ndarray, shortlist: np.ndarray)
 
 
 def out_of_fold(
-    inputs: SparseMatrix, truth: np.ndarray, importance: np.ndarray, fold: np.ndarray, penalty: float
+    inputs: SparseMatrix,
+    truth: np.ndarray,
+    importance: np.ndarray,
+    fold: np.ndarray,
+    penalty: float,
 ) -> np.ndarray:
     """Each row's probability under a model that was fitted without the row's fold."""
     chances = np.zeros(len(truth))
@@ -160,7 +164,7 @@ def fit_toxicity(
     """
     sample = _labelled_sample(docs, labels, categories, max_rows)
     rows = sorted(sample.select("doc_id", "text_key", "verdicts").collect())
-    ids, texts = (np.array([row[name] for row in rows], np.int64) for name in ("doc_id", "text_key"))
+    ids, texts = np.array([row[:2] for row in rows], np.int64).reshape(-1, 2).T
     verdicts = np.array([row.verdicts for row in rows], float).reshape(-1, len(categories))
     known, truths = ~np.isnan(verdicts.T), np.nan_to_num(verdicts.T)
     _, text_number, copies = np.unique(texts, return_inverse=True, return_counts=True)

@@ -69,7 +69,7 @@ class Winnower:
             raise ValueError("gram and window must be at least 1")
 
     def fingerprint(self, text: str) -> Fingerprint:
-        """A text shorter than a gram is one gram, too few grams are one window, and empty is empty."""
+        """Too short a text is one gram, too few grams are one window, and no text has no hash."""
         if not text:
             return Fingerprint(np.empty(0, np.int64), np.empty(0, np.int32))
         gram = min(self.gram, len(text))
