@@ -12,6 +12,7 @@ bigrams of the corpus are counted, yet their table has a size that the parameter
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import doc_id, text_key, whole_text
@@ -51,7 +52,7 @@ def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Units:
-    """The words that are units, the end token first, then the endings; the last unit is the rest."""
+    """The words that are units, the end token first, then the endings, then one for the rest."""
 
     words: pa.Array
     endings: pa.Array
@@ -104,7 +105,8 @@ def _count_pairs(texts: DataFrame, units: Broadcast[Units], size: int) -> np.nda
         codes, counts = np.unique(np.concatenate(chunk), return_counts=True)
         leaders, starts = np.unique(codes // size, return_index=True)
         offsets = np.append(starts, len(codes))
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in (codes % size, counts)]
+        columns = codes % size, counts.astype(np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in columns]
         yield from pa.table([leaders, *lists], ["unit", "followers", "counts"]).to_batches(256)
 
     def count(batches: Batches) -> Batches:
@@ -126,30 +128,42 @@ def _count_pairs(texts: DataFrame, units: Broadcast[Units], size: int) -> np.nda
             total = np.zeros(size)
             for _, followers, counts in parts:
                 total[followers.values.to_numpy()] += counts.values.to_numpy()
-            yield pa.record_batch([[unit], [total.tobytes()]], ["unit", "counts"])
+            packed = zlib.compress(total.astype(np.float32), level=1)
+            yield pa.record_batch([[unit], [packed]], ["unit", "counts"])
 
-    partial = map_batches(texts, count, "unit int, followers array<int>, counts array<long>")
+    partial = map_batches(texts, count, "unit int, followers array<int>, counts array<int>")
     gathered = partial.repartition("unit").sortWithinPartitions("unit")
-    pairs = np.zeros((size, size))
+    pairs = np.zeros((size, size), np.float32)
     for row in map_batches(gathered, add_up, "unit long, counts binary").collect():
-        pairs[row.unit] = np.frombuffer(row.counts)
+        pairs[row.unit] = np.frombuffer(zlib.decompress(row.counts), np.float32)
     return pairs
 
 
-def _count_types(vocabulary: DataFrame, units: Broadcast[Units], size: int) -> np.ndarray:
-    """The number of distinct words in each unit."""
+def _unit_sizes(vocabulary: DataFrame, units: Broadcast[Units], size: int) -> np.ndarray:
+    """Two rows: the tokens, and the distinct words, of each unit."""
 
     def look_up(batches: Batches) -> Batches:
-        return (pa.record_batch([units.value.of(batch["word"])], ["unit"]) for batch in batches)
+        for batch in batches:
+            yield pa.record_batch([units.value.of(batch["word"]), batch["n"]], ["unit", "n"])
+
+    sizes = np.zeros((2, size), np.int64)
+    by_unit = map_batches(vocabulary, look_up, "unit int, n long").groupBy("unit")
+    for unit, *figures in by_unit.agg(F.sum("n"), F.count("*")).collect():
+        sizes[:, unit] = figures
+    return sizes
+
 
-    types = np.zeros(size)
-    for unit, count in map_batches(vocabulary, look_up, "unit int").groupBy("unit").count().collect():
-        types[unit] = count
-    return types
+def _most_frequent(counts: DataFrame, size: int) -> list[str]:
+    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
-def _top(counts: DataFrame, size: int) -> pa.Table:
-    return counts.orderBy(F.desc("n"), "word").limit(size).toArrow().combine_chunks()
+def _above_cutoff(vocabulary: DataFrame, size: int) -> pa.Table:
+    """The words above the least count that leaves at most ``size``, found without sorting words."""
+    words = 0
+    for cutoff, tied in sorted(vocabulary.groupBy("n").count().collect(), reverse=True):
+        if (words := words + tied) > size:
+            return vocabulary.where(F.col("n") > cutoff).toArrow()
+    return vocabulary.toArrow()
 
 
 def fit_class_model(
@@ -161,7 +175,7 @@ def fit_class_model(
 ) -> ClassModel:
     """Count all words and bigrams of ``docs``, and cluster the units into ``classes``.
 
-    Clustering takes eight bytes for every pair of units. ``common_words`` only trades a larger
+    Clustering takes four bytes for every pair of units. ``common_words`` only trades a larger
     broadcast for a smaller join, and has no effect on any score. A repeated row counts again.
     """
     if classes < 2:
@@ -173,28 +187,27 @@ def fit_class_model(
     by_ending = words.groupBy(F.right("word", F.lit(ENDING_LENGTH))).count().toDF("word", "n")
     frequent, endings, common = run_together(
         spark,
-        lambda: _top(words, word_units),
-        lambda: _top(by_ending, ending_units),
-        lambda: _top(vocabulary, common_words),
+        lambda: _most_frequent(words, word_units),
+        lambda: _most_frequent(by_ending, ending_units),
+        lambda: _above_cutoff(vocabulary, common_words),
     )
-    units = Units(pa.array([END, *frequent["word"].to_pylist()]), endings["word"].combine_chunks())
+    units = Units(pa.array([END, *frequent]), pa.array(endings, pa.string()))
     shared = spark.sparkContext.broadcast(units)
+    tokens, types = _unit_sizes(vocabulary, shared, len(units))
     pairs = _count_pairs(texts, shared, len(units))
-    types = _count_types(vocabulary, shared, len(units))
 
     class_of_unit = exchange_clustering(pairs, classes)
-    table = class_pairs(pairs, class_of_unit, classes)
-    transitions = (table + SMOOTHING) / (table + SMOOTHING).sum(axis=1, keepdims=True)
+    steps = class_pairs(pairs, class_of_unit, classes) + SMOOTHING
     # Each class reserves the smoothing of one more word for all that it has not seen.
-    masses = table.sum(axis=0) + SMOOTHING * (np.bincount(class_of_unit, types, classes) + 1)
+    masses = np.bincount(class_of_unit, tokens + SMOOTHING * types, classes) + SMOOTHING
     tables = ClassTables(
         units,
         class_of_unit,
-        np.log10(transitions / masses),
+        np.log10(steps / steps.sum(axis=1, keepdims=True) / masses),
         common["word"].combine_chunks(),
         common["n"].to_numpy(),
     )
-    return ClassModel(vocabulary, int(table.sum()), int(types.sum()), tables)
+    return ClassModel(vocabulary, int(tokens.sum()), int(types.sum()), tables)
 
 
 def _score_locally(batch: pa.RecordBatch, tables: ClassTables) -> pa.RecordBatch:
@@ -220,7 +233,7 @@ def _score_locally(batch: pa.RecordBatch, tables: ClassTables) -> pa.RecordBatch
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``, ``perplexity``.
+    """Per document: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that under smoothed
     word frequencies alone. ``n_known`` counts the tokens seen in training. An empty text is just
@@ -233,8 +246,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         "doc_id long, text_key long, n_tokens long, step_logs double, count_logs double, "
         "rare array<string>",
     )
-    local = local.withColumns({"document": F.struct("doc_id", "text_key"), "n_rare": F.size("rare")})
-    local = materialize(local, "scores")
+    extras = {"document": F.struct("doc_id", "text_key"), "n_rare": F.size("rare")}
+    local = materialize(local.withColumns(extras), "scores")
 
     # Means, unlike sums, are the same however often a row is repeated.
     count = F.coalesce("n", F.lit(0))
@@ -248,16 +261,17 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         )
     )
 
-    def over_rare_words(mean: str):
+    def over_rare_words(mean: str) -> Column:
         return F.coalesce(mean, F.lit(0.0)) * F.col("n_rare")
 
     count_logs = F.col("count_logs") + over_rare_words("mean_log")
+    unknown = F.rint(over_rare_words("unknown_share")).cast("long")
     score = count_logs + F.col("step_logs")
     log_mass = F.log10(F.lit(model.tokens + SMOOTHING * (model.types + 1)))
     return local.join(rare, "document", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.rint(over_rare_words("unknown_share"))).cast("long").alias("n_known"),
+        (F.col("n_tokens") - unknown).alias("n_known"),
         (count_logs - F.col("n_tokens") * log_mass).alias("base_score"),
         score.alias("score"),
         F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),

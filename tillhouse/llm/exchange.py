@@ -25,11 +25,12 @@ def class_pairs(pairs: np.ndarray, assignment: np.ndarray, classes: int) -> np.n
 def _gains(table: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
     """What a word, now in no class, would add to the log-likelihood by joining each class.
 
-    ``after`` and ``before`` count its neighbours by class, and ``loops`` how often it follows itself.
+    ``after`` and ``before`` count its neighbours by class, and ``loops`` its pairs with itself.
     """
     current = _n_log_n(table)
     cells = _n_log_n(table + after) - current + _n_log_n(table.T + before) - current.T
-    np.fill_diagonal(cells, _n_log_n(table.diagonal() + after + before + loops) - current.diagonal())
+    within_class = table.diagonal() + after + before + loops
+    np.fill_diagonal(cells, _n_log_n(within_class) - current.diagonal())
     # The margins still count the word where it is the other side of a pair.
     leading, following = table.sum(axis=1) + before, table.sum(axis=0) + after
     margins = _n_log_n(leading + after.sum() + loops) + _n_log_n(following + before.sum() + loops)
@@ -53,7 +54,7 @@ def exchange_clustering(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -
     for _ in range(sweeps):
         moved = 0
         for word in np.flatnonzero(frequency[1:]) + 1:
-            old, loops = assignment[word], pairs[word, word]
+            old, loops = assignment[word], float(pairs[word, word])
             after = np.bincount(assignment, pairs[word], classes)
             before = np.bincount(assignment, pairs[:, word], classes)
             after[old] -= loops
