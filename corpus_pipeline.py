@@ -19,11 +19,11 @@ from tillhouse.llm import bpe, decontamination, simhash, substrings, toxicity
 from tillhouse.llm.corpus import read_documents, read_table
 from tillhouse.llm.queries import labelled_toxicity_model
 from tillhouse.session import get_session
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain, fitted to the labelled among these documents, rejects. Blank texts stay."""
+    """Fit a chain to the labelled documents and drop what it rejects. Blank texts stay."""
     return toxicity.drop_toxic(docs, labelled_toxicity_model(docs, sf_dir))
 
 
@@ -70,7 +70,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        consumed, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(consumed)
     return docs
 
 
