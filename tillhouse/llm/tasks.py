@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -39,7 +40,7 @@ def _prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as sources:
         for source in package.rglob("*.py"):
             sources.write(source, source.relative_to(package.parent))
-    path = f"{scratch_folder(spark, 'source')}/tillhouse-source.zip"
+    path = f"{scratch_folder(spark, 'source')}/tillhouse-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, archive.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied.add(spark.sparkContext)
