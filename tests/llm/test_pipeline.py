@@ -44,7 +44,7 @@ def test_every_decision_takes_effect(spark, tmp_path):
     for key, text in [*distinct_odd, *CLEAN, PLANTED[1], (302, prose(302, 70))]:
         ids = library.encode(text or "").ids
         expected.append((key, len(ids), ids, hashlib.sha256((text or "").encode()).hexdigest()))
-    assert_rows(corpus_pipeline.run(spark, data_dir), expected)
+    assert_rows(corpus_pipeline.run(spark, data_dir).drop("ids_sha256"), expected)
 
 
 def test_a_shortened_text_is_counted_again(spark):

@@ -8,10 +8,11 @@ encoded in one piece.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
-from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -55,31 +56,35 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
 class Vocabulary:
     """A byte-level BPE vocabulary, given as the JSON text of the ``tokenizers`` library.
 
-    The strings of special tokens are encoded as those tokens, and none is added.
+    The strings of special tokens are encoded as those tokens, and none is added. It is small until
+    it is first used, so it is sent to executors before that.
     """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         if not _is_plain_byte_bpe(spec):
             raise ValueError("Only byte-level BPE vocabularies without a normaliser are supported")
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         to_byte = dict(enumerate(UNPRINTABLE_BYTES, start=256))
-        ranks = {
+        self._definition = definition.encode()
+        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        self._ranks = {
             token.translate(to_byte).encode("latin-1"): rank
             for token, rank in spec["model"]["vocab"].items()
-            if token not in special
+            if token not in self._special
         }
-        self._definition = definition
-        self._coder = tiktoken.Encoding(
-            "byte-bpe", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special
+        tokens = self._ranks | {token.encode(): rank for token, rank in self._special.items()}
+        self._sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self._sizes[list(tokens.values())] = list(map(len, tokens))
+
+    @cached_property
+    def _coder(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-bpe", pat_str=PIECES, mergeable_ranks=self._ranks, special_tokens=self._special
         )
-        self._sizes = np.zeros(self._coder.n_vocab, np.int64)
-        for token, rank in [*ranks.items(), *((k.encode(), v) for k, v in special.items())]:
-            self._sizes[rank] = len(token)
 
     @cached_property
     def _patient_coder(self) -> Tokenizer:
-        coder = Tokenizer.from_str(self._definition)
+        coder = Tokenizer.from_buffer(self._definition)
         coder.no_truncation()
         coder.no_padding()
         return coder
@@ -140,11 +145,6 @@ class Vocabulary:
         return mended
 
 
-@lru_cache(maxsize=1)
-def _vocabulary(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
-
-
 def halves(text: str, leaf_bytes: int) -> list[str]:
     """Halve a text, between any two characters, until every part is at most ``leaf_bytes``."""
     if len(text) < 2 or len(text.encode()) <= leaf_bytes:
@@ -153,35 +153,61 @@ def halves(text: str, leaf_bytes: int) -> list[str]:
     return halves(text[:middle], leaf_bytes) + halves(text[middle:], leaf_bytes)
 
 
+def _with_proof(vocabulary: Vocabulary, ids: np.ndarray) -> tuple:
+    return len(ids), ids, hashlib.sha256(ids.astype("<u4")).hexdigest(), vocabulary.decode(ids)
+
+
 class Codec:
     """Encodes and decodes tables with one vocabulary file, which only the application must see."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         with open(tokenizer_path or default_tokenizer(), encoding="utf-8") as file:
-            definition = file.read()
-        _vocabulary(definition)
-        self._spark, self._definition = spark, spark.sparkContext.broadcast(definition)
+            self._vocabulary = spark.sparkContext.broadcast(Vocabulary(file.read()))
+        self._spark = spark
 
     def encode(self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
         """Per document: ``doc_id`` and ``token_ids``, which are empty for an empty text.
 
         Only texts of more than ``leaf_bytes`` are shuffled; the others are their own single leaf.
         """
-        shared, encoded = self._definition, "doc_id long, token_ids array<int>"
-        document = "doc_id long, text_key long"
+        return self._encode(docs, leaf_bytes, lambda _, ids: (ids,), "token_ids array<int>")
+
+    def decode(self, token_ids: Column | str) -> Column:
+        """The text that a column of token ids stands for; null for null."""
+        shared = self._vocabulary
+        decoder = array_function(self._spark, lambda ids: shared.value.decode(ids), "string")
+        return decoder(token_ids)
+
+    def round_trip(self, docs: DataFrame, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+        """Encode and decode again in one task, to show that nothing is lost.
+
+        Returns ``doc_id``, ``n_tokens``, ``token_ids``, their digest ``ids_sha256`` as
+        little-endian 32-bit numbers, and the ``decoded`` text.
+        """
+        columns = "n_tokens long, token_ids array<int>, ids_sha256 string, decoded string"
+        return self._encode(docs, leaf_bytes, _with_proof, columns)
+
+    def _encode(
+        self,
+        docs: DataFrame,
+        leaf_bytes: int,
+        present: Callable[[Vocabulary, np.ndarray], tuple],
+        columns: str,
+    ) -> DataFrame:
+        shared, document = self._vocabulary, "doc_id long, text_key long"
 
         def encode_whole(key, text):
-            yield key, _vocabulary(shared.value).encode(text)
+            yield key, *present(shared.value, shared.value.encode(text))
 
         def cut(key, checksum, text):
             return [(key, checksum, *leaf) for leaf in enumerate(halves(text, leaf_bytes))]
 
         def encode_leaf(key, checksum, place, text, copies):
-            yield key, checksum, copies, place, _vocabulary(shared.value).encode(text).tobytes()
+            yield key, checksum, copies, place, shared.value.encode(text).tobytes()
 
         def join_leaves(key, _, copies, leaves):
             parts = [np.frombuffer(leaf["ids"], np.int32) for leaf in leaves]
-            yield key, _vocabulary(shared.value).concatenate(parts), copies
+            yield [key] * copies, *present(shared.value, shared.value.concatenate(parts))
 
         texts = docs.select(doc_id(), whole_text())
         is_long = F.octet_length("text") > leaf_bytes
@@ -193,15 +219,6 @@ class Codec:
         trees = leaves.groupBy("doc_id", "text_key", "copies").agg(
             F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("leaves")
         )
-        joined = map_rows(trees, join_leaves, f"{encoded}, copies int").select(
-            F.explode(F.array_repeat("doc_id", F.col("copies"))).alias("doc_id"), "token_ids"
-        )
-        return map_rows(texts.where(~is_long), encode_whole, encoded).union(joined)
-
-    def decode(self, token_ids: Column | str) -> Column:
-        """The text that a column of token ids stands for; null for null."""
-        shared = self._definition
-        decoder = array_function(
-            self._spark, lambda ids: _vocabulary(shared.value).decode(ids), "string"
-        )
-        return decoder(token_ids)
+        joined = map_rows(trees, join_leaves, f"doc_id array<long>, {columns}")
+        short = map_rows(texts.where(~is_long), encode_whole, f"doc_id long, {columns}")
+        return short.union(joined.withColumn("doc_id", F.explode("doc_id")))

@@ -6,7 +6,6 @@ and ``benchmark`` as Parquet tables.
 
 from __future__ import annotations
 
-import hashlib
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from tillhouse.llm import (
     toxicity,
 )
 from tillhouse.llm.corpus import doc_id, in_fold, read_documents, read_table
-from tillhouse.llm.tasks import array_function
 from tillhouse.sources.scratch import materialize
 
 
@@ -37,16 +35,9 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
-    codec = bpe.Codec(spark, tokenizer_path)
-    digest = array_function(
-        spark, lambda ids: hashlib.sha256(ids.astype("<u4")).hexdigest(), "string"
-    )
-    return codec.encode(read_documents(spark, data_dir)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    trips = bpe.Codec(spark, tokenizer_path).round_trip(read_documents(spark, data_dir))
+    decoded = F.sha2("decoded", 256).alias("decoded_sha256")
+    return trips.select("doc_id", "n_tokens", "ids_sha256", decoded)
 
 
 def labelled_toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:

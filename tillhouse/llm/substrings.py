@@ -29,7 +29,7 @@ from tillhouse.llm.corpus import doc_id, doc_order, text_key, unused_name, whole
 from tillhouse.llm.tasks import Batches, map_batches, row_function
 
 SPAN_WORDS = 50
-SPANS_AT_ONCE = 1 << 19
+SPANS_AT_ONCE = 1 << 18
 
 # With 96 bits of hash, even a trillion spans are unlikely to hold a single false repeat.
 SPAN = np.dtype(

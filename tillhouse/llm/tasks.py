@@ -24,7 +24,7 @@ from tillhouse.sources.scratch import scratch_folder
 Batches = Iterator[pa.RecordBatch]
 
 # Text grows tenfold as arrays of hashes, so Spark's usual batches are too large for a worker.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -49,7 +49,13 @@ def _prepare_workers(spark: SparkSession) -> None:
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the Arrow batches of each partition through ``function``."""
     _prepare_workers(df.sparkSession)
-    return df.mapInArrow(function, schema)
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and an idle one would keep the memory of its largest.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(apply, schema)
 
 
 def map_rows(df: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
