@@ -47,14 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per document: ``doc_id``, ``n_tokens``, ``token_ids`` and the digest of their decoding."""
-    codec = bpe.Codec(spark)
-    return codec.encode(docs).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    """Per document: ``doc_id``, ``n_tokens``, ``token_ids``, and digests of ids and decoding."""
+    trips = bpe.Codec(spark).round_trip(docs)
+    return trips.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
