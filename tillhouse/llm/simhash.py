@@ -160,4 +160,5 @@ def drop_near_duplicates(
     classified = _classify(docs, shingle_words, max_distance, bucket_size)
     firsts = classified.groupBy("root").agg(F.min(identity(F.col("text_key"))).alias(key))
     unrepeated = docs.withColumn(key, identity(text_key())).dropDuplicates([key])
-    return unrepeated.join(firsts.select(key), key, "left_semi").drop(key)
+    # A semi join would be moved below the deduplication, and the texts shuffled for each of them.
+    return unrepeated.join(firsts.select(key), key).drop(key)
