@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import settings
 
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for every table of a data folder."""
@@ -72,8 +74,8 @@ def executed_plan(df: DataFrame) -> str:
 
 
 @contextmanager
-def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that, once the block ends, holds the plan of everything that ran inside it."""
+def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
+    """No plan that runs in the block, not even inside a job, has a cross join or a row UDF."""
     history = spark._jsparkSession.sharedState().statusStore()
 
     def newest_id() -> int:
@@ -81,7 +83,9 @@ def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
         executions = history.executionsList()
         return -1 if executions.isEmpty() else executions.last().executionId()
 
-    first, plans = newest_id() + 1, []
-    yield plans
+    first = newest_id() + 1
+    yield
     executions = map(history.execution, range(first, newest_id() + 1))
-    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+    plans = [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+    assert plans
+    assert not [step for step in UNSCALABLE_OPERATORS for plan in plans if step in plan]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import write_awkward_tables
-from tests.comparing import assert_matches_sql, recording_plans, rows_of
+from tests.comparing import assert_matches_sql, only_scalable_plans, rows_of
 from tillhouse.plans.report_pack import run_report_pack
 from tillhouse.queries import catalogue, definition
 from tillhouse.session import run_each
@@ -17,8 +17,6 @@ from tillhouse.sources.tables import open_warehouse
 QUERIES = catalogue()
 DEFINED = [name for name, query in QUERIES.items() if definition(query)]
 
-UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 
 @pytest.fixture(scope="module")
 def data_dir(data_root):
@@ -42,10 +40,8 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, data_dir, name):
-    with recording_plans(spark) as plans:
+    with only_scalable_plans(spark):
         assert_matches_sql(QUERIES[name](spark, data_dir), definition(QUERIES[name]), data_dir)
-    assert plans
-    assert not [step for step in UNSCALABLE_OPERATORS for plan in plans if step in plan]
 
 
 def check_side_by_side(spark, check, names) -> None:
