@@ -10,9 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tests.comparing import assert_rows, recording_plans, rows_of
+from tests.comparing import assert_rows, only_scalable_plans, rows_of
 from tests.llm.test_simhash import by_definition, close_groups
-from tests.test_queries import UNSCALABLE_OPERATORS
 from tillhouse.llm import bpe, queries
 
 
@@ -28,10 +27,9 @@ def texts(data_dir):
 
 
 @pytest.fixture(autouse=True)
-def only_scalable_plans(spark):
-    with recording_plans(spark) as plans:
+def checked_plans(spark):
+    with only_scalable_plans(spark):
         yield
-    assert not [step for step in UNSCALABLE_OPERATORS for plan in plans if step in plan]
 
 
 def test_near_duplicate_groups(spark, data_dir, texts):
