@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_rows, only_scalable_plans, rows_of
 from tests.llm.test_simhash import by_definition, close_groups
 from tillhouse.llm import bpe, queries
+from tillhouse.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,16 @@ def test_document_shards(spark, data_dir, texts):
     sizes = manifest.toPandas().groupby("shard")["size"].sum()
     assert len(sizes) == 16
     assert (sizes - sizes.mean()).abs().max() <= max(map(len, encoded.values()))
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "key"),
+    [
+        ("document-fingerprints", "documents", "doc_id"),
+        ("training-conversations", "conversations", "conv_id"),
+    ],
+)
+def test_the_command_line_stores_a_row_for_each_key(data_dir, tmp_path, command, table, key):
+    main([command, data_dir, f"{tmp_path}/out"])
+    keys = pq.read_table(f"{data_dir}/{table}.parquet")[key].unique()
+    assert sorted(pq.read_table(f"{tmp_path}/out")[key].to_pylist()) == sorted(keys.to_pylist())

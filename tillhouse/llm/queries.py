@@ -1,7 +1,7 @@
 """The corpus operators with their standard settings, over a data folder.
 
-Each query takes ``(spark, data_dir)``. The folder holds ``documents`` and, where needed, ``labels``
-and ``benchmark`` as Parquet tables.
+Each query takes ``(spark, data_dir)``. The folder holds ``documents`` and, where needed, ``labels``,
+``benchmark`` and ``conversations`` as Parquet tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import (
     bpe,
+    chat,
     class_lm,
     decontamination,
     language,
@@ -20,11 +21,17 @@ from tillhouse.llm import (
     simhash,
     substrings,
     toxicity,
+    winnowing,
 )
 from tillhouse.llm.corpus import doc_id, in_fold, read_documents, read_table
 from tillhouse.sources.scratch import materialize
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's winnowed hashes and their positions."""
+    return winnowing.fingerprint_documents(read_documents(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id and the size of its group of near copies."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
@@ -59,6 +66,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_contamination(read_documents(spark, data_dir), benchmark)
 
 
+def training_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation in the chat template, with the ranges that a model is to learn."""
+    return chat.format_reply_trees(chat.thread_turns(read_table(spark, data_dir, "conversations")))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, by a model from which a quarter of them is ``held_out``."""
     docs, held_out = read_documents(spark, data_dir), in_fold(2, folds=4)
