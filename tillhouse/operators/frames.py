@@ -67,9 +67,9 @@ def spanned_by(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     do not, the result is the same and only the scan is longer. The outermost keys are listed one by
     one, so that a few late or orphaned rows do not widen the range of the rest.
     """
-    value, keys = F.col(key), batch.select(key).dropna().distinct()
+    value, keys = F.col(key), batch.select(key).dropna()
     ends = stack(keys.orderBy(order).limit(LISTED_KEYS) for order in (value.asc(), value.desc()))
-    outermost = sorted({row[key] for row in ends.collect()})
+    outermost = sorted(row[key] for row in ends.collect())
     wanted = value.isin(outermost)
     if len(outermost) == 2 * LISTED_KEYS:
         wanted |= value.between(*outermost[LISTED_KEYS - 1 : LISTED_KEYS + 1])
