@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from tillhouse.operators.frames import small_table
 
 # Names that the operators use for their own columns, and one that is awkward to quote.
-CLASHING = """identity Identity_ repeats rest text_key fingerprint root part dealt key count matches
+CLASHING = """Order_ repeats rest text_key fingerprint root part dealt key count matches
     score place order range tie a.b""".split()
 
 

@@ -47,6 +47,12 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def with_identity(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Add :func:`doc_order` and :func:`text_key` as join keys, and say what they are called."""
+    keys = [unused_name(docs, name) for name in ("order", "text_key")]
+    return docs.withColumns(dict(zip(keys, (doc_order(), text_key())))), keys
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, written in decimal, leaves this remainder; null never does."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.components import LINKS, connected_components, least_reachable
-from tillhouse.llm.corpus import doc_id, doc_order, text_key, unused_name, whole_text
+from tillhouse.llm.corpus import doc_id, doc_order, text_key, whole_text, with_identity
 from tillhouse.llm.tasks import map_rows, row_function
 from tillhouse.sources.scratch import materialize
 
@@ -152,13 +152,9 @@ def drop_near_duplicates(
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Keep exactly one row of each component: that with the least id, even if it is repeated."""
-    key = unused_name(docs, "identity")
-
-    def identity(checksum: Column) -> Column:
-        return F.struct(doc_order().alias("order"), checksum.alias("text_key"))
-
     classified = _classify(docs, shingle_words, max_distance, bucket_size)
-    firsts = classified.groupBy("root").agg(F.min(identity(F.col("text_key"))).alias(key))
-    unrepeated = docs.withColumn(key, identity(text_key())).dropDuplicates([key])
-    # A semi join would be moved below the deduplication, and the texts shuffled for each of them.
-    return unrepeated.join(firsts.select(key), key).drop(key)
+    firsts = classified.groupBy("root").agg(F.min(F.struct(doc_order(), "text_key")).alias("first"))
+    identified, keys = with_identity(docs)
+    # Repeated rows shrink before the one shuffle of the texts, which the join then reuses.
+    unrepeated = identified.dropDuplicates(keys)
+    return unrepeated.join(firsts.select("first.*").toDF(*keys), keys).drop(*keys)

@@ -25,7 +25,7 @@ from tillhouse.llm.characters import (
     code_points,
     kinds,
 )
-from tillhouse.llm.corpus import doc_id, doc_order, text_key, unused_name, whole_text
+from tillhouse.llm.corpus import doc_id, doc_order, text_key, unused_name, whole_text, with_identity
 from tillhouse.llm.tasks import Batches, map_batches, row_function
 
 SPAN_WORDS = 50
@@ -123,14 +123,13 @@ def _with_repeats(docs: DataFrame, name: str, span_words: int) -> DataFrame:
         raise ValueError("span_words must be at least 1")
     equal_spans = Window.partitionBy("hash", "check", "salt").orderBy("order", "text_key", "start")
     ranked = _spans(docs, span_words).withColumn("rank", F.rank().over(equal_spans))
-    key = unused_name(docs, "identity")
     repeats = (
         ranked.where("rank > 1 OR salt != 0")
-        .groupBy(F.struct("order", "text_key").alias(key))
-        .agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) + end")).alias(name))
+        .groupBy("order", "text_key")
+        .agg(F.collect_set(F.expr("shiftleft(bigint(start), 32) + end")))
     )
-    identity = F.struct(doc_order().alias("order"), text_key().alias("text_key"))
-    return docs.withColumn(key, identity).join(repeats, key, "left").drop(key)
+    identified, keys = with_identity(docs)
+    return identified.join(repeats.toDF(*keys, name), keys, "left").drop(*keys)
 
 
 def cut_out(text: str, spans: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]]:
