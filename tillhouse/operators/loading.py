@@ -16,32 +16,30 @@ from tillhouse.schemas import CUSTOMERS, ORDERS, PRODUCTS, SALES, Table
 REJECTIONS = ("invalid", "duplicate", "orphan")
 
 
-def judge_lines(
-    lines: DataFrame,
-    table: Table,
-    loaded: Mapping[Table, DataFrame],
-    layouts: Layouts | None = None,
-) -> DataFrame:
-    """Type the lines of one load file and give those that cannot load a ``reason`` and ``detail``.
-
-    The first reason that applies counts: ``invalid`` for a broken record or rule, ``duplicate``
-    if an earlier valid line has the key, ``orphan`` if a parent is not among the ``loaded`` rows.
-    Only rejected lines keep their text.
-    """
+def parse_lines(lines: DataFrame, table: Table, layouts: Layouts | None = None) -> DataFrame:
+    """Type the lines of one load file, with the first broken rule of each as ``invalid``."""
     fields = table.load_fields
     records = split_records(lines, table, layouts).withColumns(
         {f"typed_{field.name}": strict_value(F.col(field.name), field.dtype) for field in fields}
     )
     values = {field: F.col(f"typed_{field.name}") for field in fields}
     rules = {field.name: broken_rule(field, F.col(field.name), values[field]) for field in fields}
-    judged = records.select(
+    return records.select(
         "line_no",
         "csv_line",
         F.when(F.col("well_formed"), first_fault(rules)).otherwise("*: shape").alias("invalid"),
         *(value.alias(field.name) for field, value in values.items()),
     )
 
-    details = {"invalid": F.col("invalid")}
+
+def judge_lines(parsed: DataFrame, table: Table, loaded: Mapping[Table, DataFrame]) -> DataFrame:
+    """Give the parsed lines that cannot load a ``reason`` and ``detail``.
+
+    The first reason that applies counts: ``invalid`` for a broken record or rule, ``duplicate``
+    if an earlier valid line has the key, ``orphan`` if a parent is not among the ``loaded`` rows.
+    Only rejected lines keep their text.
+    """
+    judged, details = parsed, {"invalid": F.col("invalid")}
     if table.natural_key:
         # Joining back on the line number, not the key, keeps a much repeated key out of one task.
         valid_line = F.when(F.col("invalid").isNull(), F.col("line_no"))
@@ -58,7 +56,7 @@ def judge_lines(
     reason = F.coalesce(*(F.when(detail.isNotNull(), name) for name, detail in details.items()))
     return judged.select(
         "line_no",
-        *(field.name for field in fields),
+        *(field.name for field in table.load_fields),
         reason.alias("reason"),
         F.coalesce(*details.values()).alias("detail"),
         F.when(reason.isNotNull(), F.col("csv_line")).alias("csv_line"),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
 from tillhouse.operators.integrity import IntegrityError, Layouts
-from tillhouse.operators.loading import REJECTIONS, accepted, judge_lines, rejected
+from tillhouse.operators.loading import REJECTIONS, accepted, judge_lines, parse_lines, rejected
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.schemas import INVENTORY, LOCAL_TIME, TABLES, Table
 from tillhouse.session import run_each
 from tillhouse.sources.csv_files import read_load_files
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.tables import store, write_warehouse
 from tillhouse.warehouse import Warehouse
 
@@ -26,11 +26,20 @@ def _judge_all(
     lines: DataFrame, tables: Sequence[Table], layouts: Layouts | None
 ) -> dict[Table, DataFrame]:
     """Judge each file once its parents are judged, so that rejections cascade."""
+
+    def parse(table: Table) -> DataFrame:
+        rows = parse_lines(lines, table, layouts)
+        # Finding repeated keys takes a second look at the rows, which need not be a second parse.
+        return materialize(rows, f"parsed-{table.name}") if table.natural_key else rows
+
+    parsed = dict(zip(tables, run_each(lines.sparkSession, parse, tables)))
     judged: dict[Table, DataFrame] = {}
 
     def judge(table: Table) -> DataFrame:
         loaded = {parent: accepted(judged[parent]) for parent in table.parents}
-        return materialize(judge_lines(lines, table, loaded, layouts), table.name)
+        verdicts = materialize(judge_lines(parsed[table], table, loaded), table.name)
+        release(parsed[table])
+        return verdicts
 
     while waiting := [table for table in tables if table not in judged]:
         ready = [table for table in waiting if not set(table.parents) & set(waiting)]
