@@ -1,7 +1,7 @@
 """The corpus operators with their standard settings, over a data folder.
 
-Each query takes ``(spark, data_dir)``. The folder holds ``documents`` and, where needed, ``labels``,
-``benchmark`` and ``conversations`` as Parquet tables.
+Each query takes ``(spark, data_dir)``. The folder holds ``documents`` and, where needed,
+``labels``, ``benchmark`` and ``conversations`` as Parquet tables.
 """
 
 from __future__ import annotations

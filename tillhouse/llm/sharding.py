@@ -22,7 +22,7 @@ from tillhouse.llm.corpus import doc_order, unused_name
 from tillhouse.llm.tasks import row_function
 from tillhouse.operators.frames import small_table
 from tillhouse.schemas import INT, LONG, layout
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 RANGES_PER_SHARD = 64
 SAMPLES_PER_RANGE = 24
@@ -138,6 +138,7 @@ def assign_shards(
     size = F.greatest(size.cast("long"), F.lit(1))
     keys = materialize(records.select(key, doc_order(), size).toDF("key", "tie", "size"), "keys")
     splitters, ranges = _plan_ranges(keys, shards, ranges_per_shard)
+    release(keys)
 
     part, shard, offset = (unused_name(records, name) for name in ("part", "dealt", "first_slot"))
     schema = layout(**{part: INT, shard: INT, offset: LONG})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.components import LINKS, connected_components, least_reachable
 from tillhouse.llm.corpus import doc_id, doc_order, text_key, whole_text, with_identity
 from tillhouse.llm.tasks import map_rows, row_function
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -122,7 +122,10 @@ def _classify(
     links = close_links(prints.select("fingerprint").distinct(), max_distance, bucket_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     classified = prints.join(roots, "fingerprint", "left")
-    return materialize(classified.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
+    groups = materialize(classified.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
+    release(prints)
+    release(roots)
+    return groups
 
 
 def near_duplicate_groups(

@@ -21,7 +21,7 @@ from tillhouse.llm.characters import SPACE, WORD, RollingHash, code_points, kind
 from tillhouse.llm.corpus import doc_id, text_key, whole_text
 from tillhouse.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from tillhouse.llm.tasks import map_batches, map_rows, row_function
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, release
 
 THRESHOLD = 0.5
 STEM_LENGTHS = np.arange(3, 8)
@@ -108,6 +108,7 @@ def _shortlist(sample: DataFrame, base_rates: np.ndarray, size: int) -> np.ndarr
         excess = (hits - seen * float(rate)) / F.sqrt(seen + 1)
         best = counts.where(hits >= seen * float(rate) ** 0.5).orderBy(excess.desc(), "feature")
         features += [row.feature for row in best.select("feature").limit(size).collect()]
+    release(counts)
     return np.unique(np.array(features, np.int64))
 
 
@@ -171,6 +172,7 @@ def fit_toxicity(
 
     shortlist = _shortlist(sample, truths.sum(1) / np.maximum(known.sum(1), 1), max_features)
     inputs = _training_matrix(sample, ids, shortlist)
+    release(sample)
     weights = np.zeros((len(categories), len(shortlist) + len(categories)))
     biases = np.full(len(categories), NEVER)
     for link, (truth, importance) in enumerate(zip(truths, known / copies[text_number])):
