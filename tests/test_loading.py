@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import Stop, load_lines, moment, stopping_at, warehouse
+from tests.builders import Stop, day, load_lines, moment, stopping_at, warehouse
 from tests.comparing import assert_rows, rows_of
 from tillhouse.operators import integrity
 from tillhouse.plans.load import load_csv_folder, load_warehouse
@@ -113,7 +113,7 @@ def test_a_strict_or_stopped_load_changes_no_table(spark, tmp_path, monkeypatch)
     wh = open_warehouse(spark, str(tmp_path))
     assert rows_of(wh.customers) == [("C1", 'Lee, "Ann"', None, None, "North")]
     assert rows_of(wh.products, "unit_price") == [(Decimal("1.01"),)]
-    assert rows_of(wh.sales) == [(1, "O1", "P1", 2, None, 3, 1, 2)]
+    assert rows_of(wh.sales) == [(1, "O1", "P1", 2, None, 3, 1, 2, day("2024-02-01"))]
     assert rows_of(wh.inventory) == [(1, "P1", "S1", 0, -5, loaded_at)]
     assert "order_month=2024-02-01" in wh.orders.inputFiles()[0]
 
