@@ -24,6 +24,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join partitions that turn out small enough are hashed, which spares sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The rows that a stream's batch caches may be merged into fewer partitions like any others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so such a stage is faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has hundreds of stages. These two let it, and every batch of a stream, reuse their code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
