@@ -74,6 +74,14 @@ def test_a_small_vocabulary_gives_what_brute_force_gives():
     assert len(truth) > 20 and found <= truth and len(found) >= 0.95 * len(truth)
 
 
+def test_all_items_of_one_template_are_found_however_many_collide(monkeypatch):
+    monkeypatch.setattr(edit_search, "COLLISIONS_AT_ONCE", 100)
+    template = prose("template", 20)
+    index = ItemIndex([f"{template} {number}" for number in range(300)], 0.2, 0.99)
+    (matches,) = index.search([f"{template} 7"])
+    assert [match[:2] for match in matches] == [(n, int(n != 7)) for n in range(300)]
+
+
 @pytest.mark.parametrize("search", [Search(), Search(block_bytes=600)], ids=["whole", "in blocks"])
 def test_matches_are_located_and_only_their_rows_dropped(spark, search):
     first, second = words("first", 20), ["straße", *words("second", 9)]

@@ -27,6 +27,7 @@ KEYS_PER_WALK = 8
 RECALL_TRIALS = 1000
 MAX_WALKS = 512
 STEPS_AT_ONCE = 1 << 21
+COLLISIONS_AT_ONCE = 1 << 17
 GRAM_TABLE_BITS = 24
 
 
@@ -157,15 +158,22 @@ class _WindowTable:
     keys: np.ndarray
     owners: np.ndarray
 
-    def collisions(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-        """Yield, in chunks, the numbers of colliding windows with their items and offsets."""
+    def collisions(
+        self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """The numbers of colliding windows, with their items and offsets, in bounded chunks.
+
+        Items made from one template share keys, so a single window can collide with thousands.
+        """
         for first, keys in self.hasher.keys_in_chunks(words, starts, ends):
             low = np.searchsorted(self.keys, keys)
             window, table = np.nonzero(self.keys.take(low, mode="clip") == keys)
-            low = low[window, table]
-            counts = np.searchsorted(self.keys, keys[window, table], "right") - low
-            entries = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            yield np.repeat(window, counts) + first, *self.owners[entries].T
+            high = np.searchsorted(self.keys, keys[window, table], "right")
+            reached = np.cumsum(high - low[window, table])
+            for done in range(0, reached.max(initial=0), COLLISIONS_AT_ONCE):
+                collision = np.arange(done, min(done + COLLISIONS_AT_ONCE, reached[-1]))
+                key = np.searchsorted(reached, collision, "right")
+                yield window[key] + first, *self.owners[high[key] - reached[key] + collision].T
 
 
 class ItemIndex:
