@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.components import LINKS, connected_components, least_reachable
 from tillhouse.llm.corpus import doc_id, doc_order, text_key, whole_text, with_identity
+from tillhouse.llm.hot_keys import look_up
 from tillhouse.llm.tasks import map_rows, row_function
 from tillhouse.sources.scratch import materialize, release
 
@@ -67,8 +68,11 @@ def _into_buckets(prints: DataFrame, masks: Column) -> DataFrame:
     return dealt.withColumn("shared", F.expr("fingerprint & ~free"))
 
 
-def _bounded_buckets(prints: DataFrame, max_distance: int, limit: int) -> Iterator[DataFrame]:
-    """Level by level, the members of the buckets that hold from two to ``limit`` fingerprints."""
+def _bucket_levels(prints: DataFrame, max_distance: int, limit: int) -> Iterator[DataFrame]:
+    """Level by level, a stored table of the members of buckets with a ``count`` of two or more.
+
+    Those of buckets with more than ``limit`` members come again in the next level.
+    """
     bucket = ["free", "shared"]
     finer = row_function(
         prints.sparkSession, lambda free: free_masks(free, max_distance), "array<long>"
@@ -78,7 +82,7 @@ def _bounded_buckets(prints: DataFrame, max_distance: int, limit: int) -> Iterat
     while True:
         sizes = members.groupBy(*bucket).count().where("count > 1")
         members = materialize(members.join(sizes, bucket), "buckets")
-        yield members.where(F.col("count") <= limit)
+        yield members
         crowded = members.where(F.col("count") > limit)
         if crowded.isEmpty():
             return
@@ -102,30 +106,38 @@ def close_links(
         roots = nodes[least_reachable(len(nodes), *close)]
         return [link for link in zip(nodes.tolist(), roots.tolist()) if link[0] != link[1]]
 
+    levels = list(_bucket_levels(prints, max_distance, bucket_size))
     buckets = [
-        level.groupBy("free", "shared").agg(F.collect_list("fingerprint").alias("members"))
-        for level in _bounded_buckets(prints, max_distance, bucket_size)
+        level.where(F.col("count") <= bucket_size)
+        .groupBy("free", "shared")
+        .agg(F.collect_list("fingerprint").alias("members"))
+        for level in levels
     ]
-    return map_rows(reduce(DataFrame.union, buckets).select("members"), verify, LINKS)
+    members = reduce(DataFrame.union, buckets).select("members")
+    links = materialize(map_rows(members, verify, LINKS), "links")
+    for level in levels:
+        release(level)
+    return links
 
 
-def _classify(
-    docs: DataFrame, shingle_words: int, max_distance: int, bucket_size: int
-) -> DataFrame:
-    """Per document: its identity, its fingerprint and ``root``, its group's least fingerprint."""
-    prints = map_rows(
+def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
+    return map_rows(
         docs.select(doc_id(), text_key().alias("text_key"), whole_text().cast("binary")),
         lambda key, checksum, text: [(key, checksum, simhash(text, shingle_words))],
         "doc_id long, text_key long, fingerprint long",
     )
-    prints = materialize(prints, "simhash")
-    links = close_links(prints.select("fingerprint").distinct(), max_distance, bucket_size)
+
+
+def _classify(
+    prints: DataFrame, max_distance: int, bucket_size: int, *summaries: Column
+) -> DataFrame:
+    """Per distinct fingerprint: the summaries of its rows, and ``root``, the least of its group."""
+    distinct = materialize(prints.groupBy("fingerprint").agg(*summaries), "fingerprints")
+    links = close_links(distinct.select("fingerprint"), max_distance, bucket_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    classified = prints.join(roots, "fingerprint", "left")
-    groups = materialize(classified.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
-    release(prints)
-    release(roots)
-    return groups
+    release(links)
+    classified = distinct.join(roots, "fingerprint", "left")
+    return classified.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def near_duplicate_groups(
@@ -140,12 +152,20 @@ def near_duplicate_groups(
     Its id is its least ``doc_id``, null only if no member has one. Texts without words all have
     the fingerprint 0 and form a component like any other copies.
     """
-    classified = _classify(docs, shingle_words, max_distance, bucket_size)
+    prints = materialize(_fingerprints(docs, shingle_words), "simhash")
+    summaries = F.min("doc_id").alias("least_id"), F.count("*").alias("copies")
+    classified = materialize(_classify(prints, max_distance, bucket_size, *summaries), "groups")
     groups = classified.groupBy("root").agg(
-        F.min("doc_id").alias("component_id"), F.count("*").alias("component_size")
+        F.min("least_id").alias("component_id"),
+        F.sum("copies").alias("component_size"),
+        F.count("*").alias("variants"),
     )
-    named = classified.join(materialize(groups, "components"), "root")
-    return named.select("doc_id", "fingerprint", "component_id", "component_size")
+    groups = materialize(groups, "components")
+    named = materialize(look_up(classified, groups, "root", "variants"), "named-groups")
+    release(classified)
+    release(groups)
+    placed = look_up(prints, named, "fingerprint", "copies")
+    return placed.select("doc_id", "fingerprint", "component_id", "component_size")
 
 
 def drop_near_duplicates(
@@ -155,8 +175,9 @@ def drop_near_duplicates(
     bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Keep exactly one row of each component: that with the least id, even if it is repeated."""
-    classified = _classify(docs, shingle_words, max_distance, bucket_size)
-    firsts = classified.groupBy("root").agg(F.min(F.struct(doc_order(), "text_key")).alias("first"))
+    first = F.min(F.struct(doc_order().alias("order"), "text_key")).alias("first")
+    classified = _classify(_fingerprints(docs, shingle_words), max_distance, bucket_size, first)
+    firsts = classified.groupBy("root").agg(F.min("first").alias("first"))
     identified, keys = with_identity(docs)
     # Repeated rows shrink before the one shuffle of the texts, which the join then reuses.
     unrepeated = identified.dropDuplicates(keys)

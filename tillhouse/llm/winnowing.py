@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.characters import RollingHash, code_points
 from tillhouse.llm.corpus import doc_id, doc_order, whole_text
+from tillhouse.llm.hot_keys import look_up
 from tillhouse.llm.tasks import map_rows
 from tillhouse.sources.scratch import materialize
 
@@ -134,7 +135,7 @@ def trace_matches(docs: DataFrame, winnower: Winnower = Winnower()) -> DataFrame
     place = F.struct(doc_order().alias("order"), "position", "doc_id")
     sources = marks.groupBy("hash").agg(F.min(place).alias("source"), F.count("*").alias("uses"))
     return (
-        marks.join(sources.where("uses > 1"), "hash")
+        look_up(marks, materialize(sources.where("uses > 1"), "sources"), "hash", "uses")
         .where(doc_order() > F.col("source.order"))
         .selectExpr(
             "doc_id", "position", "source.doc_id AS source_id", "source.position AS source_position"
