@@ -2,7 +2,8 @@
 
 Every item-sized window of every text is looked up by its CGK keys, and each candidate is verified
 by exact edit distance; see :mod:`tillhouse.llm.edit_search`. Case and punctuation do not count.
-The benchmark goes to the documents in blocks of bounded size, so no text is ever shuffled.
+The benchmark goes to the documents in blocks of bounded size, so the search moves no text. Each
+block after the first takes one more scan of the corpus, which stores nothing but its matches.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import doc_id, whole_text
+from tillhouse.llm.corpus import doc_id, whole_text, with_identity
 from tillhouse.llm.edit_search import ItemIndex
 from tillhouse.llm.tasks import batch_function
+from tillhouse.operators.frames import stack
 from tillhouse.sources.scratch import materialize
 
 MATCHES = "array<struct<item_id long, edits int, start int, end int>>"
@@ -66,6 +68,14 @@ def _passes(benchmark: DataFrame, search: Search) -> Iterator[Column]:
     return (_block_matches(items.where(block == number), search) for number in range(blocks))
 
 
+def _stored_matches(docs: DataFrame, keys: list[str], passes: Iterator[Column]) -> list[DataFrame]:
+    """Run the passes one at a time, each into a table of a document's keys and a ``match``."""
+    return [
+        materialize(docs.select(*keys, F.explode(matches).alias("match")), "matches")
+        for matches in passes
+    ]
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
@@ -76,13 +86,16 @@ def find_contamination(
     items count once, and an item without words matches nothing.
     """
     passes = _passes(benchmark, search)
-    report = docs.select(doc_id(), "text", next(passes).alias("matches"))
-    for more in passes:
-        report = materialize(report, "matches").withColumn("matches", F.concat("matches", more))
+    identified, keys = with_identity(docs.select(doc_id(), "text"))
+    report = identified.select("doc_id", *keys, next(passes).alias("matches"))
+    if stored := _stored_matches(identified, keys, passes):
+        more = stack(stored).groupBy(*keys).agg(F.collect_set("match").alias("more"))
+        all_matches = F.coalesce(F.concat("matches", "more"), "matches")
+        report = report.join(more, keys, "left").withColumn("matches", all_matches)
     return report.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
-        F.sort_array("matches").alias("matches"),
+        F.sort_array(F.array_distinct("matches")).alias("matches"),
     )
 
 
@@ -91,7 +104,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that match no item of the benchmark."""
     passes = _passes(benchmark, search)
-    clean = docs.where(F.size(next(passes)) == 0)
-    for more in passes:
-        clean = materialize(clean, "uncontaminated").where(F.size(more) == 0)
-    return clean
+    identified, keys = with_identity(docs)
+    clean = identified.where(F.size(next(passes)) == 0)
+    if stored := _stored_matches(identified, keys, passes):
+        clean = clean.join(stack(stored).select(*keys).distinct(), keys, "left_anti")
+    return clean.drop(*keys)
