@@ -7,7 +7,7 @@ import math
 import pytest
 
 from tests.builders import raw_sales, warehouse
-from tests.comparing import assert_rows, connect, rows_of
+from tests.comparing import assert_rows, connect, executed_plan, rows_of
 from tillhouse.analytics.measures import approx_distinct_orders
 from tillhouse.operators import profiling
 from tillhouse.operators.quantiles import QUARTILES
@@ -53,6 +53,20 @@ def test_description_of_one_value_and_of_none(spark, approximate):
     )
 
 
+def test_moments_survive_a_large_offset_and_equal_values_have_no_spread(spark):
+    prices = [1e12 + step for step in (1, 1, 1, 2, 3, 3, 3)]
+    rows = raw_sales(spark, *({"unit_price": price, "discount": 0.1} for price in prices))
+    described = profiling.describe_numeric(rows, ["unit_price", "discount"])
+    assert sorted(rows_of(described, "mean", "stddev")) == [(0.1, 0.0), (1e12 + 2, 1.0)]
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_a_description_scans_its_table_once(spark, data_root, approximate):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/raw_sales.parquet")
+    described = profiling.describe_numeric(rows, ["unit_price", "discount"], approximate)
+    assert executed_plan(described).count("FileScan") == 1
+
+
 def test_outliers_lie_strictly_outside_and_need_a_category(spark):
     amounts = [{"sales_amount": amount} for amount in (5, 5, 5, 5, 5, 5, 500, None)]
     rows = raw_sales(spark, *amounts, {"category": ""}, {"category": None})

@@ -14,8 +14,9 @@ from tillhouse.operators.quantiles import (
     QUARTILES,
     SKETCH_ACCURACY,
     approx_quantiles,
-    exact_quantiles,
+    counted_quantiles,
     iqr_fences,
+    value_counts,
 )
 from tillhouse.sources.scratch import materialize
 
@@ -53,26 +54,52 @@ def count_duplicates(df: DataFrame) -> DataFrame:
     )
 
 
+def _exact_description(values: DataFrame) -> DataFrame:
+    """All figures come from the counts of the distinct values, whose shuffle Spark reuses."""
+    value, n = F.col("value"), F.col("n")
+    counts = value_counts(values, "value", ["column_name"])
+    # Rounding must not push the mean of equal values off them, and so give them a spread.
+    mean = F.least(F.greatest(F.sum(value * n) / F.sum(n), F.min(value)), F.max(value))
+    means = counts.groupBy("column_name").agg(mean.alias("mean"))
+    squares = F.sum(n * (value - F.col("mean")) ** 2)
+    moments = (
+        counts.join(F.broadcast(means), "column_name")
+        .groupBy("column_name", "mean")
+        .agg(
+            F.sum(n).alias("value_count"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("stddev"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+        )
+    )
+    quartiles = counted_quantiles(counts, "value", QUARTILES, ["column_name"])
+    return moments.join(quartiles, "column_name")
+
+
+def _sketched_description(values: DataFrame) -> DataFrame:
+    sketch = F.percentile_approx("value", list(QUARTILES.values()), SKETCH_ACCURACY)
+    return values.groupBy("column_name").agg(
+        F.count("value").alias("value_count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        *(sketch[index].alias(name) for index, name in enumerate(QUARTILES)),
+    )
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and quartiles of each column."""
+    """Count, mean, sample standard deviation, extremes and quartiles of each column.
+
+    The table is scanned once, and nothing larger than a row per column is broadcast.
+    """
     numbers = df.select(*(F.col(name).cast("double") for name in columns))
-    moments = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
-            F.min(name).alias("minimum"),
-            F.max(name).alias("maximum"),
-        )
-        for name in columns
-    ]
-    quantiles = approx_quantiles if approximate else exact_quantiles
     values = numbers.unpivot([], list(columns), "column_name", "value")
-    quartiles = quantiles(values, "value", QUARTILES, ["column_name"])
-    described = _row_per_column(numbers, moments).join(quartiles, "column_name", "left")
-    return described.select(
-        "column_name", "value_count", "mean", "stddev", "minimum", *QUARTILES, "maximum"
+    described = _sketched_description(values) if approximate else _exact_description(values)
+    names = df.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    value_count = or_zero("value_count").alias("value_count")
+    return names.join(described, "column_name", "left").select(
+        "column_name", value_count, "mean", "stddev", "minimum", *QUARTILES, "maximum"
     )
 
 

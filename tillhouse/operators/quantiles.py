@@ -24,8 +24,19 @@ def exact_quantiles(
     Spark's ``percentile`` holds all of a group's values in the memory of one task. Here equal
     values are counted first and then ranked block by block, so a group can have any size.
     """
-    values = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n"))
-    ranked = running_weight(values, column, F.col("n"), [magnitude_block], by)
+    return counted_quantiles(value_counts(df, column, by), column, fractions, by)
+
+
+def value_counts(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's distinct values but null, with the number ``n`` of their rows."""
+    return df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("n"))
+
+
+def counted_quantiles(
+    counts: DataFrame, column: str, fractions: Mapping[str, float], by: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`exact_quantiles`, from the result of :func:`value_counts`."""
+    ranked = running_weight(counts, column, F.col("n"), [magnitude_block], by)
     first_place = F.col("weight_before")
 
     def value_at(place: Column) -> Column:
