@@ -30,6 +30,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """The rows of a scan, dealt out anew if its files would leave cores without a task."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
 def overall(df: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of ``df`` that can stand in any expression, computed once."""
     return df.agg(aggregate).scalar()

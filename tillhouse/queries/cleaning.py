@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import RAW_COLUMNS
+from tillhouse.operators.frames import over_all_cores
 from tillhouse.plans import clean
 from tillhouse.queries.fragments import DISTINCT_ROWS
 from tillhouse.schemas import CLEAN_SALES
@@ -55,7 +56,7 @@ cleaned AS (SELECT *, if(sales_amount > 0, {_MARGIN}, 0) AS margin_pct FROM deri
 
 def clean_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job on the raw extract and return the 28-column table that it wrote."""
-    extract = export_csv(raw_sales(spark, data_dir))
+    extract = export_csv(over_all_cores(raw_sales(spark, data_dir)))
     return clean.clean_extract(spark, extract, scratch_folder(spark, "cleaned"), multiline=True)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import exploration
 from tillhouse.operators import distributions
+from tillhouse.operators.frames import over_all_cores
 from tillhouse.plans.explore import explore_extract
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.scratch import scratch_folder
@@ -47,7 +48,7 @@ FROM flat_sales"""
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the exploration job on the cleaned extract and return the tables of all its charts."""
-    extract = export_csv(flat_sales(spark, data_dir).drop("line_no"))
+    extract = export_csv(over_all_cores(flat_sales(spark, data_dir).drop("line_no")))
     return explore_extract(spark, extract, scratch_folder(spark, "charts"))
 
 

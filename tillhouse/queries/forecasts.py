@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.forecasting import features
 from tillhouse.forecasting.history import History
+from tillhouse.operators.frames import over_all_cores
 from tillhouse.plans.forecast import forecast_series, forecast_total_revenue
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.scratch import scratch_folder
@@ -58,7 +59,7 @@ def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def forecast_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast job on the cleaned extract: its actual months, then six predicted ones."""
-    extract = export_csv(flat_sales(spark, data_dir).drop("line_no"))
+    extract = export_csv(over_all_cores(flat_sales(spark, data_dir).drop("line_no")))
     return forecast_total_revenue(spark, extract, scratch_folder(spark, "forecast"))
 
 
