@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import over_all_cores
+
 LAST_ID = 2**63 - 1
 
 
@@ -15,8 +17,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the documents, dealt out anew if their files would leave cores without a task."""
-    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
+    return over_all_cores(read_table(spark, data_dir, "documents"))
 
 
 def doc_id() -> Column:
