@@ -1,4 +1,4 @@
-"""The join that keeps hot keys out of the shuffle, against a plain join."""
+"""The joins that keep a hot key from gathering in one task, against a plain join."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
-from tillhouse.llm.hot_keys import look_up
+from tillhouse.llm.components import connected_components
+from tillhouse.llm.hot_keys import look_up, salted_join
 
 ROWS = 9_000
 
@@ -21,6 +22,11 @@ def lopsided(spark):
     return numbers.selectExpr("id", "if(id % 3 = 0, -1, id DIV 2) AS key")
 
 
+def largest_task(joined) -> int:
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows"))
+    return max(task.rows for task in tasks.collect())
+
+
 @pytest.mark.parametrize("hot_keys", [0, 7, ROWS])
 def test_every_row_is_joined_once_even_where_hot_keys_tie(lopsided, hot_keys):
     table = lopsided.groupBy("key").count()
@@ -30,9 +36,23 @@ def test_every_row_is_joined_once_even_where_hot_keys_tie(lopsided, hot_keys):
 
 def test_the_hot_key_does_not_gather_in_one_task(lopsided):
     table = lopsided.groupBy("key").count()
-
-    def largest_task(joined) -> int:
-        return max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
-
     assert largest_task(lopsided.join(table, "key")) >= ROWS / 3
     assert largest_task(look_up(lopsided, table, "key", "count", hot_keys=1)) < ROWS / 8
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("listed", ["key % 5 != 0", "key > 0"], ids=["hot key", "no hot key"])
+def test_salting_changes_no_row(lopsided, how, listed):
+    rows = lopsided.withColumn("key", F.expr("if(id % 7 = 0, NULL, key)"))
+    table = lopsided.groupBy("key").count().where(listed)
+    assert_rows(salted_join(rows, table, ["key"], how), rows_of(rows.join(table, "key", how)))
+
+
+def test_salting_spreads_a_hot_key_that_it_was_not_told_of(lopsided):
+    table = lopsided.groupBy("key").count()
+    assert largest_task(salted_join(lopsided, table, ["key"], "left")) < ROWS / 5
+
+
+def test_the_leaves_of_a_huge_star_follow_its_centre_to_the_root(lopsided):
+    links = lopsided.where("id > 0").selectExpr("id AS node", "least(id - 1, 20) AS root")
+    assert_rows(connected_components(links), [(node, 0) for node in range(1, ROWS)])

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.hot_keys import salted_join
 from tillhouse.llm.tasks import Batches, map_batches
 from tillhouse.sources.scratch import materialize, release
 
@@ -47,7 +48,7 @@ def _contracted(links: DataFrame) -> DataFrame:
 
 def _skip_a_generation(links: DataFrame) -> DataFrame:
     parents = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
-    joined = links.join(parents, "root", "left")
+    joined = salted_join(links, parents, ["root"], "left")
     return joined.select("node", F.coalesce("above", "root").alias("root"))
 
 
@@ -63,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the long columns ``node`` and ``root``, with ``root < node``. Roots get no row.
     This alternates the two star steps of Kiveris and others (2014), the small one widened to all
     links of a batch. Links are only ever gathered by their greater end, so the centre of a huge
-    star meets its leaves in a join that Spark can split, and never in one group.
+    star meets its leaves in a salted join, and never in one group.
     """
     stars = _contracted(links)
     while not _are_stars(stars):

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import small_table
+from tillhouse.schemas import LONG, layout
+
 HOT_KEYS = 1024
+SLOTS = 4096
+
+# Fewer rows than this are not worth parting.
+LEAST_ROWS_PER_SALT = 128
 
 
 def look_up(
@@ -19,3 +28,31 @@ def look_up(
     shared = table.where(F.col(uses) > 1)
     hot = F.broadcast(shared.orderBy(F.desc(uses), key).limit(hot_keys))
     return rows.join(hot, key).union(rows.join(hot, key, "left_anti").join(table, key))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """The inner or left join on keys of the same types, where nothing tells which keys are hot.
+
+    Adaptive execution cannot split a join that reuses the shuffle of an aggregation. So keys are
+    hashed into ``SLOTS``, whose rows are counted in one more pass. The rows of a slot with over
+    twice the mean load are dealt to salts by their content, and its part of ``table`` is repeated
+    for each salt. That adds about half the table at worst, and broadcasts at most a row per slot.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(SLOTS))
+    loads = dict(rows.groupBy(slot).count().collect())
+    share = max(2 * sum(loads.values()) / SLOTS, LEAST_ROWS_PER_SALT)
+    crowded = [(number, math.ceil(load / share)) for number, load in loads.items() if load > share]
+    if not crowded:
+        return rows.join(table, keys, how)
+    plan = F.broadcast(small_table(rows.sparkSession, layout(slot=LONG, salts=LONG), crowded))
+    salts = F.coalesce("salts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        planned = df.withColumn("slot", slot).join(plan, "slot", "left")
+        return planned.select(*df.columns, salt.alias("salt"))
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")

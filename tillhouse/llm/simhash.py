@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.components import LINKS, connected_components, least_reachable
 from tillhouse.llm.corpus import doc_id, doc_order, text_key, whole_text, with_identity
-from tillhouse.llm.hot_keys import look_up
+from tillhouse.llm.hot_keys import look_up, salted_join
 from tillhouse.llm.tasks import map_rows, row_function
 from tillhouse.sources.scratch import materialize, release
 
@@ -81,7 +81,7 @@ def _bucket_levels(prints: DataFrame, max_distance: int, limit: int) -> Iterator
     members = _into_buckets(prints, masks)
     while True:
         sizes = members.groupBy(*bucket).count().where("count > 1")
-        members = materialize(members.join(sizes, bucket), "buckets")
+        members = materialize(salted_join(members, sizes, bucket), "buckets")
         yield members
         crowded = members.where(F.col("count") > limit)
         if crowded.isEmpty():
