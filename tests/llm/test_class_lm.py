@@ -14,7 +14,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, documents
-from tillhouse.llm import class_lm, exchange, queries
+from tillhouse.llm import class_lm, exchange, queries, word_classes
 
 # A made-up grammar: a word of each kind, in this order, again and again.
 KINDS = [["the", "a", "some"], ["cat", "dog", "owl", "elk"], ["sees", "likes", "fears"]]
@@ -27,12 +27,16 @@ def grammatical(seed: int, rounds: int = 8) -> str:
 
 def tokens_of(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
-    return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), class_lm.END]
+    return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), word_classes.END]
+
+
+def unit_classes_of(model: class_lm.ClassModel, words) -> dict[str, int]:
+    return dict(zip(words, model.tables.unit_classes.of(pa.array(words)).tolist()))
 
 
 def classes_of(model: class_lm.ClassModel, words) -> dict[str, int]:
-    tables = model.tables
-    return dict(zip(words, tables.class_of_unit[tables.units.of(pa.array(words))].tolist()))
+    own = dict(rows_of(model.vocabulary, "word", "word_class"))
+    return {word: own.get(word, other) for word, other in unit_classes_of(model, words).items()}
 
 
 def likelihood(pairs: np.ndarray, assignment: np.ndarray, classes: int) -> float:
@@ -63,6 +67,42 @@ def test_the_classes_are_the_kinds_of_word_and_disorder_perplexes(spark):
     assert fluent.base_score == pytest.approx(backwards.base_score)
 
 
+def test_rare_words_with_one_ending_each_find_their_own_kind(spark):
+    rare = {"the": "anything", "cat": "duckling", "sees": "watching"}
+    texts = [grammatical(n) for n in range(60)]
+    texts += [grammatical(7, rounds=20).replace(*pair) for pair in rare.items()]
+    model = class_lm.fit_class_model(documents(spark, enumerate(texts)), 4, word_units=10)
+    assert len({*unit_classes_of(model, [*rare.values()]).values()}) == 1
+    kind = classes_of(model, [*rare, *rare.values()])
+    assert [kind[word] for word in rare.values()] == [kind[word] for word in rare]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_moving_all_words_at_once_raises_the_likelihood(seed):
+    random = np.random.default_rng(seed)
+    before = random.poisson(random.gamma(0.5, 200, (60, 6))) + 1
+    current = random.integers(1, 6, len(before))
+
+    def table(assignment: np.ndarray) -> np.ndarray:
+        return before.T @ np.eye(6)[assignment]
+
+    def fit(assignment: np.ndarray) -> float:
+        columns = table(assignment)[:, np.unique(assignment)]
+        return (columns * np.log(columns / columns.sum(axis=0))).sum()
+
+    moved = exchange.exchange_together(table(current), before, current)
+    assert moved.all() and fit(moved) > fit(current)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 2, 5])
+def test_a_word_is_summed_once_wherever_batches_part_its_rows(batch_rows):
+    rows = pa.table({"word": [*"abbbc"], "contexts": [[2], [2, 5], [3], [8], [7]]})
+    batches = (batch.take(np.arange(len(batch))) for batch in rows.to_batches(batch_rows))
+    summed = word_classes.sum_contexts(batches, classes=2)
+    found = [pair for words, sums in summed for pair in zip(words.to_pylist(), sums.tolist())]
+    assert found == [("a", [1, 0]), ("b", [5, 3]), ("c", [0, 3])]
+
+
 @pytest.mark.parametrize("common_words", [5, 100_000])
 def test_scores_equal_those_counted_by_hand(spark, common_words):
     training = [*ODD_ROWS[:7], *((n, grammatical(n)) for n in range(20, 30))]
@@ -72,18 +112,20 @@ def test_scores_equal_those_counted_by_hand(spark, common_words):
     stream = [token for _, text in training for token in tokens_of(text)]
     count, unseen = Counter(stream), {token for _, text in scored for token in tokens_of(text)}
     kind = classes_of(model, [*count, *unseen])
+    lead = unit_classes_of(model, [*count, *unseen])
     size, types = Counter(map(kind.get, stream)), Counter(map(kind.get, count))
-    follows = Counter(pairwise(map(kind.get, [class_lm.END, *stream])))
+    follows = Counter((lead[a], kind[b]) for a, b in pairwise([word_classes.END, *stream]))
+    leads = Counter(map(lead.get, stream))
 
     def chance(previous: str, word: str) -> float:
-        step = (follows[kind[previous], kind[word]] + 0.1) / (size[kind[previous]] + 0.6)
+        step = (follows[lead[previous], kind[word]] + 0.1) / (leads[lead[previous]] + 0.6)
         return step * (count[word] + 0.1) / (size[kind[word]] + 0.1 * (types[kind[word]] + 1))
 
     expected = []
     for key, text in scored:
         tokens = tokens_of(text)
         base = sum(log10((count[t] + 0.1) / (len(stream) + 0.1 * (len(count) + 1))) for t in tokens)
-        score = sum(log10(chance(*pair)) for pair in pairwise([class_lm.END, *tokens]))
+        score = sum(log10(chance(*pair)) for pair in pairwise([word_classes.END, *tokens]))
         known = sum(token in count for token in tokens)
         expected.append((key, len(tokens), known, base, score, 10 ** (-score / len(tokens))))
     assert_rows(class_lm.score_documents(documents(spark, scored), model), expected)

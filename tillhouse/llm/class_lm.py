@@ -2,69 +2,31 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | its class)
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end token per text.
-Every word keeps its exact count, in a table that grows with the corpus and stays on the cluster.
-
-Classes come from exchange clustering of *units*. The most frequent words are units of their own.
-Words too rare for that form one unit per ending, which also gives unseen words a class. All
-bigrams of the corpus are counted, yet their table has a size that the parameters fix.
+Every word has its exact count and its own class, in a table that grows with the corpus and stays
+on the cluster; :mod:`tillhouse.llm.word_classes` finds them. An unseen word has the class of its
+ending. So does a rare word while it is the previous one, which lets each token be scored with at
+most one look-up.
 """
 
 from __future__ import annotations
 
-import zlib
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm import word_classes
 from tillhouse.llm.corpus import doc_id, text_key, whole_text
-from tillhouse.llm.exchange import class_pairs, exchange_clustering
-from tillhouse.llm.tasks import Batches, map_batches
+from tillhouse.llm.hot_keys import salted_join
+from tillhouse.llm.tasks import map_batches
+from tillhouse.operators.frames import small_table
+from tillhouse.schemas import DOUBLE, INT, layout
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
-# No word is empty, so the end token is nobody's namesake.
-END = ""
-ENDING_LENGTH = 3
 SMOOTHING = 0.1
-PAIRS_AT_ONCE = 1 << 22
-
-
-def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts in a row, and for each token the number of its text."""
-    pieces = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts), "", " "))
-    tokens, owners = pieces.flatten(), pieces.value_parent_indices().to_numpy()
-    # The appended blank leaves an empty last piece, which serves as the end token.
-    wanted = pc.binary_length(tokens).to_numpy() > 0
-    wanted[pieces.offsets.to_numpy()[1:] - 1] = True
-    return tokens.filter(wanted), owners[wanted]
-
-
-def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
-    return pc.index_in(values, listed).fill_null(len(listed)).to_numpy()
-
-
-@dataclass(frozen=True)
-class Units:
-    """The words that are units, the end token first, then the endings, then one for the rest."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 1
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        own = _places(words, self.words)
-        ending = _places(pc.utf8_slice_codeunits(words, -ENDING_LENGTH), self.endings)
-        return own + ending * (own == len(self.words))
 
 
 @dataclass(frozen=True)
@@ -72,19 +34,17 @@ class ClassTables:
     """The bounded part of a model, which every task holds.
 
     ``log_steps[a, b]`` is log10 P(b | a), less the log10 of class b's smoothed token count.
-    ``common_words`` spares most tokens the join with the vocabulary.
+    ``common``, the head of the vocabulary, spares most tokens the join with the whole of it.
     """
 
-    units: Units
-    class_of_unit: np.ndarray
+    unit_classes: word_classes.UnitClasses
     log_steps: np.ndarray
-    common_words: pa.Array
-    common_counts: np.ndarray
+    common: pa.Table
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model: every ``word`` with its count ``n``, their totals, and the class tables."""
+    """Every ``word`` with its count ``n`` and ``word_class``, the totals, and the class tables."""
 
     vocabulary: DataFrame
     tokens: int
@@ -92,71 +52,6 @@ class ClassModel:
     tables: ClassTables
 
 
-def _count_words(batches: Batches) -> Batches:
-    for batch in batches:
-        counts = tokenize(batch["text"])[0].value_counts()
-        yield pa.record_batch(counts.flatten(), ["word", "n"])
-
-
-def _count_pairs(texts: DataFrame, units: Broadcast[Units], size: int) -> np.ndarray:
-    """How often each unit follows each other. Tasks exchange whole rows, not single pairs."""
-
-    def rows_of(chunk: list[np.ndarray]) -> Batches:
-        codes, counts = np.unique(np.concatenate(chunk), return_counts=True)
-        leaders, starts = np.unique(codes // size, return_index=True)
-        offsets = np.append(starts, len(codes))
-        columns = codes % size, counts.astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in columns]
-        yield from pa.table([leaders, *lists], ["unit", "followers", "counts"]).to_batches(256)
-
-    def count(batches: Batches) -> Batches:
-        chunk = []
-        for batch in batches:
-            tokens = tokenize(batch["text"])[0].dictionary_encode()
-            sequence = units.value.of(tokens.dictionary)[tokens.indices.to_numpy()]
-            # Each text follows the end token of the one before, and the first that of the last.
-            chunk.append(np.roll(sequence, 1) * size + sequence)
-            if sum(map(len, chunk)) >= PAIRS_AT_ONCE:
-                yield from rows_of(chunk)
-                chunk = []
-        if chunk:
-            yield from rows_of(chunk)
-
-    def add_up(batches: Batches) -> Batches:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1], batch[2]))
-        for unit, parts in groupby(rows, key=lambda row: row[0]):
-            total = np.zeros(size)
-            for _, followers, counts in parts:
-                total[followers.values.to_numpy()] += counts.values.to_numpy()
-            packed = zlib.compress(total.astype(np.float32), level=1)
-            yield pa.record_batch([[unit], [packed]], ["unit", "counts"])
-
-    partial = map_batches(texts, count, "unit int, followers array<int>, counts array<int>")
-    gathered = partial.repartition("unit").sortWithinPartitions("unit")
-    pairs = np.zeros((size, size), np.float32)
-    for row in map_batches(gathered, add_up, "unit long, counts binary").collect():
-        pairs[row.unit] = np.frombuffer(zlib.decompress(row.counts), np.float32)
-    return pairs
-
-
-def _unit_sizes(vocabulary: DataFrame, units: Broadcast[Units], size: int) -> np.ndarray:
-    """Two rows: the tokens, and the distinct words, of each unit."""
-
-    def look_up(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.record_batch([units.value.of(batch["word"]), batch["n"]], ["unit", "n"])
-
-    sizes = np.zeros((2, size), np.int64)
-    by_unit = map_batches(vocabulary, look_up, "unit int, n long").groupBy("unit")
-    for unit, *figures in by_unit.agg(F.sum("n"), F.count("*")).collect():
-        sizes[:, unit] = figures
-    return sizes
-
-
-def _most_frequent(counts: DataFrame, size: int) -> list[str]:
-    return [row.word for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
-
-
 def _above_cutoff(vocabulary: DataFrame, size: int) -> pa.Table:
     """The words above the least count that leaves at most ``size``, found without sorting words."""
     words = 0
@@ -173,65 +68,78 @@ def fit_class_model(
     ending_units: int = 1024,
     common_words: int = 1 << 18,
 ) -> ClassModel:
-    """Count all words and bigrams of ``docs``, and cluster the units into ``classes``.
+    """Count all words and bigrams of ``docs``, and cluster the words into ``classes``.
 
     Clustering takes four bytes for every pair of units. ``common_words`` only trades a larger
     broadcast for a smaller join, and has no effect on any score. A repeated row counts again.
     """
     if classes < 2:
         raise ValueError("The end token needs a class, and the words at least one more")
-    spark, texts = docs.sparkSession, docs.select(whole_text())
-    counts = map_batches(texts, _count_words, "word string, n long")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-    words = vocabulary.where(F.col("word") != END)
-    by_ending = words.groupBy(F.right("word", F.lit(ENDING_LENGTH))).count().toDF("word", "n")
-    frequent, endings, common = run_together(
-        spark,
-        lambda: _most_frequent(words, word_units),
-        lambda: _most_frequent(by_ending, ending_units),
-        lambda: _above_cutoff(vocabulary, common_words),
+    texts = docs.select(whole_text())
+    unit_classes = word_classes.cluster_units(texts, classes, word_units, ending_units)
+    clustered = word_classes.cluster_words(texts, unit_classes)
+    vocabulary = clustered.drop("contexts")
+    pairs, sizes, common = run_together(
+        docs.sparkSession,
+        lambda: word_classes.transitions(clustered, classes),
+        lambda: dict(vocabulary.groupBy("word_class").count().collect()),
+        lambda: _above_cutoff(vocabulary, common_words).combine_chunks(),
     )
-    units = Units(pa.array([END, *frequent]), pa.array(endings, pa.string()))
-    shared = spark.sparkContext.broadcast(units)
-    tokens, types = _unit_sizes(vocabulary, shared, len(units))
-    pairs = _count_pairs(texts, shared, len(units))
+    tokens, types = pairs.sum(axis=0), np.array([sizes.get(own, 0) for own in range(classes)])
 
-    class_of_unit = exchange_clustering(pairs, classes)
-    steps = class_pairs(pairs, class_of_unit, classes) + SMOOTHING
     # Each class reserves the smoothing of one more word for all that it has not seen.
-    masses = np.bincount(class_of_unit, tokens + SMOOTHING * types, classes) + SMOOTHING
-    tables = ClassTables(
-        units,
-        class_of_unit,
-        np.log10(steps / steps.sum(axis=1, keepdims=True) / masses),
-        common["word"].combine_chunks(),
-        common["n"].to_numpy(),
-    )
+    steps, masses = pairs + SMOOTHING, tokens + SMOOTHING * (types + 1)
+    log_steps = np.log10(steps / steps.sum(axis=1, keepdims=True) / masses)
+    tables = ClassTables(unit_classes, log_steps, common)
     return ClassModel(vocabulary, int(tokens.sum()), int(types.sum()), tables)
 
 
 def _score_locally(batch: pa.RecordBatch, tables: ClassTables) -> pa.RecordBatch:
-    """All that a task can add up by itself, and the ``rare`` words whose counts it lacks."""
-    tokens, owners = tokenize(batch["text"])
+    """All that a task can add up by itself, and the ``rare`` tokens, whose entries it lacks."""
+    tokens, owners = word_classes.tokenize(batch["text"])
     encoded = tokens.dictionary_encode()
     words, sequence = encoded.dictionary, encoded.indices.to_numpy()
-    classes = tables.class_of_unit[tables.units.of(words)][sequence]
-    counts = np.append(tables.common_counts, 0)[_places(words, tables.common_words)]
-    is_rare = (counts == 0)[sequence]
+    places = word_classes.places_in(words, tables.common["word"])
+    counts, classes = (np.append(tables.common[name], 0)[places] for name in ("n", "word_class"))
+    unit_classes = tables.unit_classes.of(words)[sequence]
+    previous, is_rare = np.roll(unit_classes, 1), (counts == 0)[sequence]
 
     def per_text(values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, values, batch.num_rows)
 
+    fields = {"word": tokens, "previous": previous, "unit_class": unit_classes}
+    rare = pa.record_batch(fields).filter(is_rare).to_struct_array()
     offsets = np.append(0, per_text(is_rare).cumsum()).astype(np.int32)
     sums = {
         "n_tokens": per_text(),
-        "step_logs": per_text(tables.log_steps[np.roll(classes, 1), classes]),
-        "count_logs": per_text((np.log10(counts + SMOOTHING) * (counts > 0))[sequence]),
-        "rare": pa.ListArray.from_arrays(offsets, tokens.filter(is_rare)),
+        "step_logs": per_text(tables.log_steps[previous, classes[sequence]] * ~is_rare),
+        "count_logs": per_text(np.log10(counts + SMOOTHING)[sequence] * ~is_rare),
+        "rare": pa.ListArray.from_arrays(offsets, rare),
     }
     return pa.record_batch({"doc_id": batch["doc_id"], "text_key": batch["text_key"], **sums})
 
 
+def _score_rare(local: DataFrame, model: ClassModel) -> DataFrame:
+    """Means over each document's rare tokens. Unlike sums, they ignore how often a row repeats."""
+    log_steps = model.tables.log_steps
+    cells = list(enumerate(log_steps.ravel().tolist()))
+    steps = small_table(local.sparkSession, layout(cell=INT, log_step=DOUBLE), cells)
+    tokens = local.select("document", F.inline("rare"))
+    count, own = F.coalesce("n", F.lit(0)), F.coalesce("word_class", "unit_class")
+    return (
+        # A word that was rare in training can be on every line of the texts that are scored.
+        salted_join(tokens, model.vocabulary, ["word"], "left")
+        .withColumn("cell", F.col("previous") * len(log_steps) + own)
+        .join(F.broadcast(steps), "cell")
+        .groupBy("document")
+        .agg(
+            F.avg("log_step").alias("mean_step"),
+            F.avg(F.log10(count + SMOOTHING)).alias("mean_log"),
+            F.avg((count == 0).cast("int")).alias("unknown_share"),
+        )
+    )
+
+
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``n_known``, two scores and ``perplexity``.
 
@@ -244,31 +152,19 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
         docs.select(doc_id(), text_key().alias("text_key"), whole_text()),
         lambda batches: (_score_locally(batch, tables.value) for batch in batches),
         "doc_id long, text_key long, n_tokens long, step_logs double, count_logs double, "
-        "rare array<string>",
+        "rare array<struct<word string, previous int, unit_class int>>",
     )
     extras = {"document": F.struct("doc_id", "text_key"), "n_rare": F.size("rare")}
     local = materialize(local.withColumns(extras), "scores")
 
-    # Means, unlike sums, are the same however often a row is repeated.
-    count = F.coalesce("n", F.lit(0))
-    rare = (
-        local.select("document", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .groupBy("document")
-        .agg(
-            F.avg(F.log10(count + SMOOTHING)).alias("mean_log"),
-            F.avg((count == 0).cast("int")).alias("unknown_share"),
-        )
-    )
-
     def over_rare_words(mean: str) -> Column:
         return F.coalesce(mean, F.lit(0.0)) * F.col("n_rare")
 
     count_logs = F.col("count_logs") + over_rare_words("mean_log")
     unknown = F.rint(over_rare_words("unknown_share")).cast("long")
-    score = count_logs + F.col("step_logs")
+    score = count_logs + F.col("step_logs") + over_rare_words("mean_step")
     log_mass = F.log10(F.lit(model.tokens + SMOOTHING * (model.types + 1)))
-    return local.join(rare, "document", "left").select(
+    return local.join(_score_rare(local, model), "document", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),

@@ -9,6 +9,9 @@ SWEEPS = 12
 # Sweeping stops once no more than this share of all tokens has changed its class.
 SETTLED_SHARE = 0.005
 
+# Stands in for the count of a pair of classes that was never seen.
+UNSEEN_COUNT = 0.1
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -67,3 +70,16 @@ def exchange_clustering(pairs: np.ndarray, classes: int, sweeps: int = SWEEPS) -
         if moved <= SETTLED_SHARE * frequency.sum():
             break
     return assignment
+
+
+def exchange_together(table: np.ndarray, before: np.ndarray, current: np.ndarray) -> np.ndarray:
+    """New classes for many words at once; ``before[w, a]`` counts word ``w`` after class ``a``.
+
+    Each word goes where the classes before it are likeliest under the unchanged class pair
+    ``table``. Like a step of k-means, that raises the likelihood however many words move. A move
+    must pay for naming its class, so a word with little evidence stays. None enters class 0.
+    """
+    seen = np.maximum(table, UNSEEN_COUNT)
+    fits = before @ np.log(seen / seen.sum(axis=0))
+    fits[np.arange(len(current)), current] += np.log(len(table))
+    return fits[:, 1:].argmax(axis=1) + 1
