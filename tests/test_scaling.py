@@ -13,8 +13,10 @@ from tillhouse.analytics import measures, products, reports, sales
 from tillhouse.analytics.inventory import fast_movers_vs_stock
 from tillhouse.analytics.slicers import Slicers
 from tillhouse.analytics.time_measures import executive_overview
+from tillhouse.operators import merging
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.operators.profiling import approx_outlier_bounds
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import open_warehouse, store, write_warehouse
 
 # Small tables are planned like huge ones: nothing fits a broadcast, and partitions fill early.
@@ -76,6 +78,24 @@ def test_a_huge_group_is_split_when_it_meets_its_fences(spark, lopsided):
         assert "skew=true" in executed_plan(bounds)
 
 
+def test_a_best_seller_is_split_in_the_search_for_new_products(spark, wh, data_root, monkeypatch):
+    hot = F.when(F.col("line_no") % 3 == 0, wh.products.first().product_id)
+    flat = spark.read.parquet(f"{data_root}/sf0.1/flat_sales.parquet").repartition(8)
+    flat = materialize(flat.withColumn("product_id", F.coalesce(hot, "product_id")), "extract")
+    plans = []
+
+    def watched(rows, label: str):
+        plans.append(executed_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(merging, "materialize", watched)
+    with settings(spark, AS_IF_HUGE):
+        judged = merging.judge_new_products(wh.products, flat)
+    assert "Join(skew=true) [product_id" in "".join(plans)
+    unlisted = flat.select("product_id").dropna().subtract(wh.products.select("product_id"))
+    assert_rows(judged.select("product_id"), rows_of(unlisted))
+
+
 def test_no_task_numbers_more_than_a_few_blocks(spark):
     with settings(spark, AS_IF_HUGE):
         numbered = assign_surrogate_key(spark.range(1_000_000), "key", "id")

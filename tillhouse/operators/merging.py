@@ -18,6 +18,7 @@ from tillhouse.operators.loading import rejected
 from tillhouse.operators.modelling import build_products, build_sales
 from tillhouse.operators.ordering import assign_surrogate_key
 from tillhouse.schemas import CUSTOMERS, DEFAULT_REORDER_LEVEL, ORDERS, PRODUCTS, SALES, TEXT
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import Warehouse
 
 SHELF = ["product_id", "store_id"]
@@ -61,9 +62,10 @@ def customer_changes(customers: DataFrame, flat: DataFrame) -> DataFrame:
 
 def judge_new_products(products: DataFrame, flat: DataFrame) -> DataFrame:
     """The products that only the extract knows, with the ``reason`` why any may not be added."""
-    unknown = build_products(flat.join(products, "product_id", "left_anti"))
+    # Spark splits no join whose shuffle a grouping reuses. Stored, it is split and runs only once.
+    lines = materialize(flat.join(products, "product_id", "left_anti"), "unlisted-lines")
     rules = {field.name: broken_rule(field, F.col(field.name)) for field in PRODUCTS.fields}
-    return unknown.withColumn("reason", first_fault(rules))
+    return build_products(lines).withColumn("reason", first_fault(rules))
 
 
 def judge_extract_rows(flat: DataFrame) -> DataFrame:
