@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.builders import settings
 
@@ -73,6 +75,25 @@ def executed_plan(df: DataFrame) -> str:
     return plans.split("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffles_of_writes(spark: SparkSession, monkeypatch, folder: str) -> Iterator[list[list[str]]]:
+    """The columns of each shuffle that the block's writes to a folder plan, without broadcasts."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        if folder in path:
+            with redirect_stdout(StringIO()) as plan:
+                writer._df.explain("formatted")
+            for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue()):
+                shuffles.append(re.findall(r"(\w+)#", columns))
+        write(writer, path, **options)
+
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, no_broadcasts), monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", explain_and_write)
+        yield shuffles
+
+
 @contextmanager
 def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
     """No plan that runs in the block, not even inside a job, has a cross join or a row UDF."""

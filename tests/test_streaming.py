@@ -10,16 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import Stop, day, raw_sales, settings, stopping_at, table, warehouse
-from tests.comparing import assert_rows, executed_plan, rows_of
+from tests.comparing import assert_rows, executed_plan, rows_of, shuffles_of_writes
 from tillhouse.operators.frames import small_table, spanned_by
 from tillhouse.schemas import INT, LONG, ORDERS, SALES, STOCK_UPDATES, TEXT, layout
 from tillhouse.sources import files
 from tillhouse.sources.csv_files import DIALECT
+from tillhouse.sources.tables import store
 from tillhouse.streaming import batch_log, ingest, sales, stock
 from tillhouse.streaming.batch_log import BatchLog, not_seen_before
 from tillhouse.streaming.live_table import LiveTable
 from tillhouse.streaming.replay import replay
-from tillhouse.streaming.runtime import Inbox, cached
+from tillhouse.streaming.runtime import Inbox, cached, start
 
 
 def deliver(rows, folder: Path, file_format: str = "parquet") -> Inbox:
@@ -72,6 +73,19 @@ def test_ingest_drops_repeats_across_files_before_filling(spark, tmp_path, outpu
     assert quarantined == [("soon", "-1")] * 2
 
 
+def test_ingest_shuffles_a_batch_of_whole_rows_only_once(spark, tmp_path, output, monkeypatch):
+    def arrive(*order_ids: str | None) -> None:
+        rows = raw_sales(spark, *({"order_id": name} for name in order_ids))
+        ingest.ingest_raw_sales(spark, deliver(rows, tmp_path / "in"), output).awaitTermination()
+
+    arrive("O1", None)
+    with shuffles_of_writes(spark, monkeypatch, f"{output}/sales") as shuffles:
+        arrive("O2", "O1", None, "O2", "", "O3")
+    kept = ingest.ingested_sales(spark, output).select("order_id")
+    assert_rows(kept, [("O1",), ("O2",), ("O3",), (None,)])
+    assert sum(columns != ["order_date", "digest"] for columns in shuffles) == 1
+
+
 def test_a_line_may_come_before_or_after_its_order(spark, tmp_path, output, stop_and_resume):
     def arrive(headers: dict[str, str], lines: list[str]):
         dated = [{"order_id": name, "order_date": text} for name, text in headers.items()]
@@ -186,6 +200,21 @@ def test_a_replay_arrives_in_several_batches(spark, output):
     assert rows_of(sales.store_performance_table(spark, output).read(), "total_orders") == [(200,)]
 
 
+@pytest.mark.parametrize("size", [0, 1, 600])
+def test_a_replay_parts_neighbours_without_a_shuffle(spark, output, monkeypatch, size):
+    stored = store(spark.range(size, numPartitions=2), output, "numbers")
+    with shuffles_of_writes(spark, monkeypatch, "inbox") as shuffles:
+        inbox = replay(stored, batches=3)
+    assert not shuffles
+
+    batches = []
+    stream = inbox.stream(spark, stored.schema)
+    start(stream, lambda rows, _: batches.append(rows_of(rows)), output).awaitTermination()
+    assert len(batches) == 3
+    assert_rows([row for batch in batches for row in batch], [(n,) for n in range(size)])
+    assert all(len({n // 3 for (n,) in batch}) == len(batch) for batch in batches)
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path, output):
     wh = warehouse(spark, {}, {})
     inbox = deliver(wh.sales.where("sale_id = 1"), tmp_path / "in", "csv")

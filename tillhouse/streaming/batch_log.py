@@ -96,3 +96,13 @@ def named_by(history: DataFrame, batch: DataFrame, key: str, *more_keys: str) ->
 def not_seen_before(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
     """The batch's rows whose keys are not in the history."""
     return batch.join(named_by(history.select(*keys), batch, *keys), list(keys), "left_anti")
+
+
+def first_arrivals(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`not_seen_before`, but one row per key. Rows with equal keys must be copies.
+
+    Copies are merged by the keys of the join, not by all columns, so that the two steps share one
+    shuffle of the batch's rows. A row that came many times travels once per task.
+    """
+    seen = named_by(history.select(*keys), batch, *keys)
+    return batch.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")

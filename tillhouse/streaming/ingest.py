@@ -12,8 +12,8 @@ from tillhouse.operators import cleaning
 from tillhouse.operators.frames import null_empty_text, null_nans, with_broken_record
 from tillhouse.schemas import BROKEN_RECORD, DATE, DOUBLE, RAW_SALES, TEXT, extended
 from tillhouse.session import run_together
-from tillhouse.streaming.batch_log import BatchLog, not_seen_before
-from tillhouse.streaming.runtime import Inbox, cached, start
+from tillhouse.streaming.batch_log import BatchLog, first_arrivals
+from tillhouse.streaming.runtime import Inbox, start
 
 _KEPT = extended(RAW_SALES, order_date=DATE, quantity=DOUBLE, digest=BinaryType())
 _QUARANTINED = extended(RAW_SALES, **{BROKEN_RECORD: TEXT})
@@ -65,10 +65,10 @@ def ingest_raw_sales(
             .transform(cleaning.extract_quantity)
             .transform(cleaning.repair_sign)
             .transform(cleaning.drop_invalid_dates)
+            .withColumn("digest", _digest())
         )
-        with cached(repaired.withColumn("digest", _digest()).distinct()) as distinct:
-            new = not_seen_before(distinct, kept.before(batch_id), "order_date", "digest")
-            kept.append(cleaning.fill_constants(new), batch_id)
+        new = first_arrivals(repaired, kept.before(batch_id), "order_date", "digest")
+        kept.append(cleaning.fill_constants(new), batch_id)
 
     def take_in(raw: DataFrame, batch_id: int) -> None:
         undated = with_broken_record(raw).where(loose_date(F.col("order_date")).isNull())

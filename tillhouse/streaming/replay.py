@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.sources import files
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.streaming.runtime import Inbox
 
@@ -11,12 +15,18 @@ BATCHES = 3
 
 
 def replay(rows: DataFrame, batches: int = BATCHES) -> Inbox:
-    """An inbox that delivers all rows, unchanged, in the given number of batches.
+    """An inbox that delivers all rows of a scan, unchanged, in the given number of batches.
 
-    Rows are dealt out in turn, so the lines of an order and the copies of a row arrive apart. Each
-    batch has as many files as the table has input splits.
+    Each input split deals out its rows in turn, so the lines of an order and the copies of a row
+    arrive apart without being shuffled. The table is read once per batch and must come in the same
+    order each time, as files do: store the result of a join or a grouping before replaying it.
     """
-    files_per_batch = max(1, rows.rdd.getNumPartitions())
-    path = f"{scratch_folder(rows.sparkSession, 'replay')}/inbox"
-    rows.repartition(batches * files_per_batch).write.parquet(path)
-    return Inbox(path, "parquet", files_per_batch)
+    if batches < 1:
+        raise ValueError(f"batches must be 1 or more, not {batches}")
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'replay')}/inbox"
+    for batch in range(batches):
+        dealt = rows.where(F.monotonically_increasing_id() % batches == batch)
+        dealt.write.parquet(path, mode="append")
+    delivered = sum(name.startswith("part-") for name in files.names_in(spark, path))
+    return Inbox(path, "parquet", math.ceil(delivered / batches))
