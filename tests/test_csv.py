@@ -132,6 +132,15 @@ def test_line_numbers_follow_file_names_and_hold_across_splits(spark, tmp_path):
     assert_rows(numbered, [(n, n in (1, 40, 3000), n) for n in range(1, 3100)])
 
 
+def test_an_export_is_smaller_than_its_text_and_reads_back_unchanged(spark):
+    rows = [(f"Corner shop on the market square {text}", n) for n, text in enumerate(AWKWARD)]
+    path = csv_files.export_csv(small_table(spark, PAIR, rows).coalesce(1))
+    scan = csv_files.read_csv(spark, path, PAIR, multiline=True)
+    assert_rows(scan, rows)
+    (size,) = scan.select("_metadata.file_size").first()
+    assert size < sum(len(text) for text, _ in rows) / 2
+
+
 def test_a_missing_forecast_is_a_clear_error(spark, tmp_path):
     with pytest.raises(csv_files.ForecastNotFound, match="run the forecast job"):
         csv_files.read_forecast(spark, f"{tmp_path}/forecast.csv")

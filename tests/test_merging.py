@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import Stop, day, flat_sales, stopping_at, table, warehouse
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffles_of_writes
+from tillhouse.operators.merging import judge_new_products
 from tillhouse.plans import merge
 from tillhouse.schemas import STOCK_UPDATES
 from tillhouse.sources.tables import open_warehouse, write_warehouse
@@ -123,6 +124,34 @@ def test_a_merge_rewrites_only_the_files_that_it_changes(spark, tmp_path):
             assert f"/v0000000{order_id[1]}/" in path
 
 
+def test_a_merge_shuffles_the_kept_lines_only_once(spark, folder, monkeypatch):
+    write_warehouse(warehouse(spark, {}, {}, {"order_id": "O2"}), folder)
+    with shuffles_of_writes(spark, monkeypatch, "wh_sales") as shuffles:
+        merge.merge_sales(flat_sales(spark, {"order_id": "O2"}), folder)
+    ids = open_warehouse(spark, folder).sales.select("sale_id", "order_id")
+    assert_rows(ids, [(1, "O1"), (4, "O2")])
+    assert sum({"sale_id", "sale_month"} <= set(columns) for columns in shuffles) == 1
+
+
+def test_an_order_replaces_its_lines_that_were_stored_without_a_header(spark, folder):
+    orphans = [{"order_id": name} for name in ("LATE", "LOST", "LATE")]
+    write_warehouse(warehouse(spark, {}, *orphans, orders=[{}]), folder)
+    merge.merge_sales(flat_sales(spark, {"order_id": "LATE", "order_date": "2024-02-10"}), folder)
+    assert_rows(
+        open_warehouse(spark, folder).sales.select("sale_id", "order_id", "sale_month"),
+        [(1, "O1", day("2024-01-01")), (3, "LOST", None), (5, "LATE", day("2024-02-01"))],
+    )
+
+
+def test_the_search_for_new_products_shuffles_only_product_columns(spark, monkeypatch):
+    flat = flat_sales(spark, {}, {"product_id": "P2", "quantity": 2})
+    with shuffles_of_writes(spark, monkeypatch, "unlisted-lines") as shuffles:
+        judged = judge_new_products(warehouse(spark, {}).products, flat)
+    assert_rows(judged, [("P2", "Tea", "Pantry", "Teas", 100.0, 34.0, "Leaf Ltd", None)])
+    shuffled = set().union(*shuffles)
+    assert "product_name" in shuffled and not shuffled & {"order_id", "customer_name", "city"}
+
+
 def test_a_row_with_an_oversized_number_is_skipped(spark, folder):
     write_warehouse(warehouse(spark, {}), folder)
     flat = flat_sales(spark, {"discount": 100}, {"order_id": "O2", "cost_amount": None})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import Stop, day, flat_sales, load_lines, raw_sales, stopping_at, warehouse
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, shuffles_of_writes
 from tests.test_loading import SOUND
 from tillhouse.plans import merge
 from tillhouse.plans.load import load_warehouse
@@ -55,6 +55,14 @@ def test_a_refresh_rewrites_only_months_with_new_lines(summary, growing):
     assert "month=2024-02-01" in untouched
 
 
+def test_amounts_are_shuffled_only_to_their_product_and_order(spark, summary, growing, monkeypatch):
+    with shuffles_of_writes(spark, monkeypatch, summary.folder) as shuffles:
+        summary.refresh(growing(30))
+    assert rows_of(summary.read().orderBy("month")) == SUMMARY
+    per_order = [set(columns) for columns in shuffles if "order_id" in columns]
+    assert sum(bool(columns & {"sales_amount", "sum"}) for columns in per_order) == 2
+
+
 def test_an_interrupted_refresh_counts_no_line_twice(summary, growing, monkeypatch):
     with stopping_at(monkeypatch, "_committed/v00000002"), pytest.raises(Stop):
         summary.refresh(growing(30), batches=3)

@@ -62,8 +62,10 @@ def customer_changes(customers: DataFrame, flat: DataFrame) -> DataFrame:
 
 def judge_new_products(products: DataFrame, flat: DataFrame) -> DataFrame:
     """The products that only the extract knows, with the ``reason`` why any may not be added."""
+    stated = [name for name in PRODUCTS.columns if name != "unit_cost"]
+    sold = flat.select("line_no", *stated, "cost_amount", "quantity")
     # Spark splits no join whose shuffle a grouping reuses. Stored, it is split and runs only once.
-    lines = materialize(flat.join(products, "product_id", "left_anti"), "unlisted-lines")
+    lines = materialize(sold.join(products, "product_id", "left_anti"), "unlisted-lines")
     rules = {field.name: broken_rule(field, F.col(field.name)) for field in PRODUCTS.fields}
     return build_products(lines).withColumn("reason", first_fault(rules))
 

@@ -35,7 +35,7 @@ from tillhouse.sources import files
 from tillhouse.sources.revisions import recorded_changes
 from tillhouse.sources.tables import with_sale_month, write_by_month
 from tillhouse.sources.versions import Versions
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Warehouse, sum_lines
 
 SUMMARISED = (CUSTOMERS, STORES, PRODUCTS, ORDERS, SALES)
 CELL = ["month", "store_id", "category"]
@@ -65,8 +65,18 @@ class _State:
 
 
 def summarise(wh: Warehouse) -> DataFrame:
-    """One row per month, store and category with lines, computed from the lines."""
-    parts = wh.by_order_and("category").withColumn("month", month_start("order_date"))
+    """One row per month, store and category with lines, computed from the lines.
+
+    Stores and customers are looked up for the orders, which are fewer and narrower than their
+    lines. The lines are then summed per order and category in the shuffle that joins the two.
+    """
+    orders = (
+        wh.orders.join(wh.stores, "store_id")
+        .join(wh.customers, "customer_id")
+        .select("order_id", month_start("order_date").alias("month"), "store_id")
+    )
+    lines = wh.sales.join(wh.products, "product_id").join(orders, "order_id")
+    parts = sum_lines(lines, "order_id", *CELL)
     return parts.groupBy(*CELL).agg(
         F.sum("line_items").alias("line_items"),
         F.count("*").alias("orders"),

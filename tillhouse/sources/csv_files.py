@@ -141,11 +141,11 @@ def read_csv(
     return rows.select(values if strict else [*values, BROKEN_RECORD])
 
 
-def write_csv(df: DataFrame, folder: str, name: str) -> str:
+def write_csv(df: DataFrame, folder: str, name: str, compression: str | None = None) -> str:
     """Replace ``<folder>/<name>.csv`` with part files that each have a header; return its path."""
     path = f"{folder}/{name}.csv"
     writer = df.write.options(**DIALECT).option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    writer.csv(path, mode="overwrite", lineSep="\n", compression=compression)
     files.mark(df.sparkSession, f"{path}/{LINE_FEEDS_ONLY}")
     return path
 
@@ -156,8 +156,11 @@ def store_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame) -> str:
-    """Hand a table to a job that reads CSV: write it to scratch space and return the path."""
-    return write_csv(df, scratch_folder(df.sparkSession, "export"), "rows")
+    """Hand a table to a job that reads CSV: write it to scratch space and return the path.
+
+    Its text may hold line breaks, so one task reads each file anyway and they can be compressed.
+    """
+    return write_csv(df, scratch_folder(df.sparkSession, "export"), "rows", "gzip")
 
 
 def read_raw_sales(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

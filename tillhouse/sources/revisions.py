@@ -11,11 +11,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import small_table
-from tillhouse.schemas import SALES, TEXT, Table, layout
+from tillhouse.schemas import MONTH_COLUMNS, SALES, TEXT, Table, layout
 from tillhouse.sources import files, tables
+from tillhouse.sources.scratch import materialize, release
 from tillhouse.sources.versions import Versions
 from tillhouse.warehouse import Warehouse
 
@@ -44,15 +46,50 @@ class Revision:
         if table is SALES and "sale_month" not in stored.columns:
             stored = tables.with_sale_month(stored, self.before.orders)
         elif own_files := self._own_files(stored):
-            touched = _files_holding(stored, keys)
-            spark, carried = stored.sparkSession, sorted(own_files - touched)
-            listing = small_table(spark, layout(file=TEXT), [(file,) for file in carried])
-            listing.coalesce(1).write.text(tables.carried_files_path(self.path, table))
-            stored = tables.read_files(spark, self.warehouse_dir, table, sorted(touched))
+            if table in MONTH_COLUMNS:
+                self._replace_by_month(table, own_files, keys, rows)
+                return
+            stored = self._carry_over(table, own_files, _located(stored, keys))
 
         kept = stored.join(keys, keys.columns, "left_anti")
         tables.write_table(kept.unionByName(rows, allowMissingColumns=True), self.path, table)
 
+    def _replace_by_month(
+        self, table: Table, own_files: set[str], keys: DataFrame, rows: DataFrame
+    ) -> None:
+        """Drop the replaced rows in the one shuffle that files the others under their months.
+
+        Each replaced key travels as a marker to the month in which it is stored. An anti join would
+        scatter the kept rows by key, only to have them gathered by month again.
+        """
+        month, place = tables.month_of(table), [MONTH_COLUMNS[table], *keys.columns]
+        replaced = materialize(_located(self.before.table(table), keys, month), "replaced")
+        candidates = (
+            self._carry_over(table, own_files, replaced)
+            .unionByName(rows.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+            .select(*table.columns, month, "is_new")
+        )
+        markers = replaced.select(*place, F.lit(True).alias("is_marker"))
+        merged = (
+            candidates.unionByName(markers, allowMissingColumns=True)
+            .repartitionByRange(*place)
+            .withColumn("markers", F.count("is_marker").over(Window.partitionBy(*place)))
+            .where(F.col("is_new") | (F.col("markers") == 0))
+            .select(*table.columns, MONTH_COLUMNS[table])
+        )
+        path = f"{self.path}/{table.stored_name}.parquet"
+        merged.write.partitionBy(MONTH_COLUMNS[table]).parquet(path, mode="overwrite")
+        release(replaced)
+
+    def _carry_over(self, table: Table, own_files: set[str], replaced: DataFrame) -> DataFrame:
+        """List the files without a replaced row as carried over, and return the others' rows."""
+        paths = replaced.select("file_path").distinct().collect()
+        touched = {_IN_A_VERSION.fullmatch(row.file_path)[1] for row in paths}
+        spark, carried = replaced.sparkSession, sorted(own_files - touched)
+        listing = small_table(spark, layout(file=TEXT), [(file,) for file in carried])
+        listing.coalesce(1).write.text(tables.carried_files_path(self.path, table))
+        return tables.read_files(spark, self.warehouse_dir, table, sorted(touched))
+
     def _own_files(self, stored: DataFrame) -> set[str]:
         """The table's files within this warehouse's versions; none if it lies elsewhere."""
         matches = map(_IN_A_VERSION.fullmatch, stored.inputFiles() if self.in_place else ())
@@ -69,10 +106,10 @@ def recorded_changes(spark: SparkSession, version: str, table: Table) -> DataFra
     return spark.read.parquet(path) if files.exists(spark, path) else None
 
 
-def _files_holding(stored: DataFrame, keys: DataFrame) -> set[str]:
-    located = stored.select(*keys.columns, "_metadata.file_path")
-    paths = located.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-    return {_IN_A_VERSION.fullmatch(row.file_path)[1] for row in paths.collect()}
+def _located(stored: DataFrame, keys: DataFrame, *more: Column) -> DataFrame:
+    """The key and the ``file_path`` of each stored row that matches ``keys``."""
+    located = stored.select(*keys.columns, *more, "_metadata.file_path")
+    return located.join(keys, keys.columns, "left_semi")
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,6 +116,12 @@ def with_sale_month(sales: DataFrame, orders: DataFrame) -> DataFrame:
     return sales.select(*SALES.columns).join(months, "order_id", "left")
 
 
+def month_of(table: Table) -> Column:
+    """The month under which an order, or a sale that has its ``sale_month``, is stored."""
+    month = month_start("order_date") if table is ORDERS else F.col("sale_month").cast(DATE)
+    return month.alias(MONTH_COLUMNS[table])
+
+
 def write_table(rows: DataFrame, folder: str, table: Table) -> None:
     """Write a warehouse table straight into ``folder``.
 
@@ -124,8 +130,7 @@ def write_table(rows: DataFrame, folder: str, table: Table) -> None:
     if table not in MONTH_COLUMNS:
         store(rows.select(*table.columns), folder, table.stored_name)
         return
-    month = month_start("order_date") if table is ORDERS else F.col("sale_month").cast(DATE)
-    dated = rows.select(*table.columns, month.alias(MONTH_COLUMNS[table]))
+    dated = rows.select(*table.columns, month_of(table))
     write_by_month(dated, f"{folder}/{table.stored_name}.parquet", MONTH_COLUMNS[table])
 
 
