@@ -94,19 +94,32 @@ def shuffles_of_writes(spark: SparkSession, monkeypatch, folder: str) -> Iterato
         yield shuffles
 
 
+def _newest_execution(spark: SparkSession) -> int:
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    return -1 if executions.isEmpty() else executions.last().executionId()
+
+
 @contextmanager
-def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
-    """No plan that runs in the block, not even inside a job, has a cross join or a row UDF."""
+def scans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block has ended, the description of every scan in the plans that it ran."""
     history = spark._jsparkSession.sharedState().statusStore()
+    scans, first = [], _newest_execution(spark) + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield scans
+    for execution in range(first, _newest_execution(spark) + 1):
+        nodes = history.planGraph(execution).allNodes()
+        steps = map(nodes.apply, range(nodes.size()))
+        scans.extend(step.desc() for step in steps if step.name().startswith("Scan"))
 
-    def newest_id() -> int:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        executions = history.executionsList()
-        return -1 if executions.isEmpty() else executions.last().executionId()
 
-    first = newest_id() + 1
+@contextmanager
+def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
+    """No plan that runs in the block, not even inside a job, has a cross join or a row UDF."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    first = _newest_execution(spark) + 1
     yield
-    executions = map(history.execution, range(first, newest_id() + 1))
+    executions = map(history.execution, range(first, _newest_execution(spark) + 1))
     plans = [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
     assert plans
     assert not [step for step in UNSCALABLE_OPERATORS for plan in plans if step in plan]

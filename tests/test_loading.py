@@ -6,11 +6,12 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import Stop, day, load_lines, moment, stopping_at, warehouse
-from tests.comparing import assert_rows, rows_of
+from tests.builders import Stop, day, load_lines, moment, settings, stopping_at, warehouse
+from tests.comparing import assert_rows, rows_of, scans_run
 from tillhouse.operators import integrity
 from tillhouse.plans.load import load_csv_folder, load_warehouse
-from tillhouse.sources.tables import open_warehouse
+from tillhouse.schemas import SALES, TABLES
+from tillhouse.sources.tables import open_warehouse, write_warehouse
 
 SOUND = {
     "customers": ['C1,"Lee, ""Ann""",,,North'],
@@ -81,6 +82,34 @@ def test_the_audit_finds_planted_faults_in_stored_tables(spark):
     assert rows_of(integrity.check_foreign_keys(wh)) == [("wh_orders", "customer_id", "C9", 1)]
 
 
+def test_references_are_checked_with_one_scan_of_each_table(spark, tmp_path):
+    wh = write_warehouse(warehouse(spark, {}, inventory=[{}]), str(tmp_path))
+    # Adaptive execution would take scans that led to no orphan out of the final plan.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), scans_run(spark) as scans:
+        assert rows_of(integrity.check_foreign_keys(wh)) == []
+    assert len(scans) == len(TABLES)
+
+
+def test_null_ids_repeated_keys_and_empty_parents_hide_no_orphan(spark):
+    wh = warehouse(
+        spark,
+        *({"order_id": name} for name in ("O1", "O1", None, None, "", "C1")),
+        orders=[{}, {}, {"order_id": None, "store_id": None}],
+        customers=[{}, {"customer_id": None}],
+        products=[],
+        inventory=[{}],
+    )
+    of_sales = [
+        ("wh_sales", "order_id", None, 2),
+        ("wh_sales", "order_id", "", 1),
+        ("wh_sales", "order_id", "C1", 1),
+        ("wh_sales", "product_id", "P1", 6),
+    ]
+    of_others = [("wh_orders", "store_id", None, 1), ("wh_inventory", "product_id", "P1", 1)]
+    assert_rows(integrity.check_foreign_keys(wh), of_sales + of_others)
+    assert_rows(integrity.check_foreign_keys(wh, [SALES]), of_sales)
+
+
 def test_rejections_cascade_and_every_line_is_accounted_for(spark, tmp_path):
     assert_rows(
         load_warehouse(load_lines(spark, **DIRTY), str(tmp_path)),

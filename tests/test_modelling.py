@@ -6,8 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.builders import Stop, day, flat_sales, raw_sales, stopping_at, table
-from tests.comparing import assert_rows, rows_of
+from tests.builders import Stop, day, flat_sales, raw_sales, stopping_at, table, warehouse
+from tests.comparing import assert_rows, rows_of, scans_run
 from tillhouse.operators import modelling
 from tillhouse.operators.cleaning import Cleaning
 from tillhouse.operators.integrity import IntegrityError
@@ -15,7 +15,7 @@ from tillhouse.plans.normalize import normalize_extract
 from tillhouse.plans.rebuild import monthly_control_totals, rebuild_warehouse
 from tillhouse.schemas import STORES
 from tillhouse.sources.csv_files import export_csv
-from tillhouse.sources.tables import store, stored_tables
+from tillhouse.sources.tables import store, stored_tables, write_warehouse
 
 
 def test_a_customer_is_their_whole_first_row(spark):
@@ -101,6 +101,28 @@ def test_rebuild_dates_orders_by_their_earliest_line_and_quarantines(spark, deli
     assert_rows(quarantine.select("reason"), reasons)
 
 
+def test_a_rebuild_derives_its_orders_only_once(spark, delivery, tmp_path):
+    with scans_run(spark) as scans:
+        wh = rebuild_warehouse(*delivery, f"{tmp_path}/wh")
+    of_cleaned = [scan for scan in scans if "flat_sales" in scan and "IsNull(reason)" in scan]
+    assert sum("order_id" in scan and "order_date" in scan for scan in of_cleaned) == 1
+    assert rows_of(wh.sales, "sale_month") == [(day("2024-01-01"),)] * 2
+
+
+def test_control_totals_of_stored_sales_need_no_orders(spark, tmp_path):
+    lines = [{"order_id": name} for name in ("O1", "O1", "O2", "MISSING", None)]
+    orders = [{}, {"order_id": "O2", "order_date": "2024-03-31"}, {"order_id": "EMPTY"}]
+    given = warehouse(spark, *lines, orders=orders)
+    stored = write_warehouse(given, str(tmp_path))
+    expected = [*JANUARY_TOTALS, (day("2024-03-01"), 1, 1, 1, 100, 32)]
+    with scans_run(spark) as scans:
+        assert rows_of(monthly_control_totals(stored)) == expected
+    assert len(scans) == 1
+    assert rows_of(monthly_control_totals(given)) == expected
+    sliced = stored.replace(orders=stored.orders.where("order_id = 'O1'"))
+    assert rows_of(monthly_control_totals(sliced)) == JANUARY_TOTALS
+
+
 def test_a_stopped_rebuild_resumes_without_cleaning_again(spark, delivery, tmp_path, monkeypatch):
     with stopping_at(monkeypatch, "_stages/model"), pytest.raises(Stop):
         rebuild_warehouse(*delivery, f"{tmp_path}/wh")

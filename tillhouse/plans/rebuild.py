@@ -72,14 +72,24 @@ class _Stages:
             orders=modelling.build_orders(rows, "seniority"),
             sales=modelling.build_sales(rows),
         )
+
+        def write_orders_and_sales() -> None:
+            # Sales take their months from the stored orders, which are then built only once.
+            tables.write_tables(modelled, self.folder, [ORDERS])
+            orders = tables.read_table(self.spark, self.folder, ORDERS.stored_name, ORDERS.schema)
+            tables.write_tables(modelled.replace(orders=orders), self.folder, [SALES])
+
         run_together(
             self.spark,
-            lambda: tables.write_tables(modelled, self.folder, REBUILT),
+            write_orders_and_sales,
+            lambda: tables.write_tables(modelled, self.folder, [CUSTOMERS, STORES, PRODUCTS]),
             lambda: tables.store(rejected(judged), self.folder, QUARANTINE),
         )
 
     def verify(self) -> None:
         written = tables.open_warehouse(self.spark, self.folder)
+        # Opened before the checks start, or each of them would list the tables' files anew.
+        run_each(self.spark, written.table, REBUILT)
         checks = (
             integrity.check_stored_rows,
             integrity.check_stored_keys,
@@ -132,8 +142,14 @@ def rebuild_warehouse(raw: DataFrame, store_master: DataFrame, warehouse_dir: st
 
 def monthly_control_totals(wh: Warehouse) -> DataFrame:
     """Lines, orders, units, revenue and profit by the month of the order, to tie out a rebuild."""
-    baskets = sum_lines(wh.sales, "order_id").join(wh.orders, "order_id")
-    months = baskets.groupBy(month_start("order_date").alias("month")).agg(
+    if wh.snapshot and "sale_month" in wh.sales.columns:
+        # Stored sales lie under the month of their order, or under none if the order is missing.
+        month = tables.month_of(SALES)
+        baskets = sum_lines(wh.sales.where(month.isNotNull()), "sale_month", "order_id")
+    else:
+        month = month_start("order_date")
+        baskets = sum_lines(wh.sales, "order_id").join(wh.orders, "order_id")
+    months = baskets.groupBy(month.alias("month")).agg(
         F.sum("line_items").alias("line_items"),
         F.count("*").alias("orders"),
         units().alias("units"),
