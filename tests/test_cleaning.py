@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.builders import raw_sales
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, scans_run
 from tillhouse.operators.cleaning import Cleaning, clean_sales, clean_sales_basic, quality_report
 from tillhouse.plans.clean import clean_extract
 from tillhouse.schemas import CLEAN_SALES
@@ -101,6 +101,34 @@ def test_quantities_stay_missing_if_there_is_no_median(spark):
     assert ("nulls_after_fill", "*", 1) in rows_of(cleaning.report())
 
 
+def test_missing_cities_and_states_never_make_a_usual_city(spark):
+    places = [("East1", None)] * 2 + [("East1", "Beta"), ("East2", None), (None, "Alpha"), ("", "")]
+    rows = [dict(order_id=n, state=state, city=city) for n, (state, city) in enumerate(places)]
+    cities = clean_sales(raw_sales(spark, *rows, *rows)).orderBy("order_id").collect()
+    assert [row.city for row in cities] == ["Beta"] * 3 + ["Unknown", "Alpha", "Unknown"]
+
+
+def test_capped_amounts_are_counted_without_a_state_or_city_too(spark):
+    ordinary = [{"order_id": f"O{n}"} for n in range(12)]
+    outliers = [{"quantity": "90", name: None} for name in ("state", "city", "order_id")]
+    report = rows_of(quality_report(raw_sales(spark, *ordinary, *outliers, *outliers)))
+    assert {("outliers_capped", "*", 3), ("rows_out", "*", 15)} <= set(report)
+
+
+@pytest.mark.parametrize("rows_in", [0, 2])
+def test_an_extract_without_dated_rows_still_has_a_report(spark, rows_in):
+    report = quality_report(raw_sales(spark, *[{"order_date": None}] * rows_in))
+    assert [row.value for row in report.collect()] == [rows_in, 21, 0, rows_in, 0, 0, 0, 0, 28]
+
+
+def test_the_job_reads_no_rows_for_its_report_or_its_broken_records(spark, raw, tmp_path):
+    with scans_run(spark) as scans:
+        clean_extract(spark, write_csv(raw, str(tmp_path), "raw"), f"{tmp_path}/out")
+    of_rows = [scan for scan in scans if "distinct-rows" in scan]
+    # The median, the quartiles, the usual cities and the cleaned table.
+    assert sum("IsNotNull(broken_record)" not in scan for scan in of_rows) == 4
+
+
 def test_approximate_cleaning_uses_observed_values(raw):
     table = Cleaning.of(raw, approximate=True).table()
     assert rows_of(table.where("order_id = 'O5'"), "quantity") in ([(1.0,)], [(2.0,)])

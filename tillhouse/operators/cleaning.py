@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import is_weekend, weekday_name
@@ -19,7 +19,6 @@ from tillhouse.functions.parsing import first_integer, loose_date
 from tillhouse.operators.frames import null_empty_text, with_broken_record
 from tillhouse.operators.quantiles import approx_quantiles, exact_quantiles, iqr_fences
 from tillhouse.schemas import BROKEN_RECORD, CLEAN_SALES, RAW_SALES
-from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 
 RAW_COLUMNS = RAW_SALES.names
@@ -64,10 +63,14 @@ def fill_constants(df: DataFrame, values: Mapping[str, object] = CONSTANT_FILLS)
     return df.fillna(dict(values))
 
 
-def _group_modes(df: DataFrame, column: str, by: str) -> DataFrame:
-    counts = df.dropna(subset=[by, column]).groupBy(by, column).agg(F.count("*").alias("n"))
+def _group_modes(df: DataFrame, column: str, by: str, **tallies: Column) -> DataFrame:
+    """Each group's ``commonest`` value, and for each tally its rows that meet the condition."""
+    tallied = [F.count_if(condition).alias(name) for name, condition in tallies.items()]
+    # Null is counted zero times, so it wins only in a group without any value.
+    counts = df.groupBy(by, column).agg(F.count(column).alias("n"), *tallied)
     commonest = F.min_by(column, F.struct(-F.col("n"), column))
-    return materialize(counts.groupBy(by).agg(commonest.alias("commonest")), "modes")
+    totals = [F.sum(name).alias(name) for name in tallies]
+    return materialize(counts.groupBy(by).agg(commonest.alias("commonest"), *totals), "modes")
 
 
 def _fill_from_modes(
@@ -161,8 +164,21 @@ def add_margin(df: DataFrame) -> DataFrame:
     return df.withColumn("margin_pct", F.when(F.col("sales_amount") > 0, _margin()).otherwise(0.0))
 
 
-def _distinct_repaired_rows(raw: DataFrame) -> DataFrame:
-    """The only pass over the extract, and its only shuffle.
+def _extract_counts() -> list[Column]:
+    """What the report counts on the distinct rows; a column's name stands for its nulls."""
+    kept, copies = F.col("order_date").isNotNull(), F.col("copies")
+    return [
+        F.sum(copies).alias("rows_in"),
+        F.sum("negative_copies").alias("negative_quantities"),
+        F.sum(F.when(~kept, copies)).alias("bad_dates"),
+        F.sum(F.when(kept, copies - 1)).alias("duplicates_removed"),
+        F.count_if(kept).alias("rows_out"),
+        *(F.count_if(kept & F.col(name).isNull()).alias(name) for name in RAW_COLUMNS),
+    ]
+
+
+def _distinct_repaired_rows(raw: DataFrame, counts: Observation | None = None) -> DataFrame:
+    """The only pass over the extract, and its only shuffle. It also fills ``counts``, if given.
 
     Rows with a bad date stay, with a null date, so that the report can count them. A broken record
     has no date either.
@@ -175,6 +191,9 @@ def _distinct_repaired_rows(raw: DataFrame) -> DataFrame:
         .withColumn("order_date", loose_date(F.col("order_date")))
     )
     distinct = drop_exact_duplicates(repaired, negative_copies=F.col("was_negative"))
+    if counts is not None:
+        # Counted after the shuffle: in the stage that writes, a task that is run again counts once.
+        distinct = distinct.observe(counts, *_extract_counts())
     return materialize(distinct, "distinct-rows")
 
 
@@ -192,11 +211,16 @@ def _counter_rows(df: DataFrame, counters: list[tuple[str, str, Column]]) -> Dat
 
 @dataclass(frozen=True)
 class Cleaning:
-    """The stages of one cleaning, from which its table and its report are both read."""
+    """The stages of one cleaning, from which its table and its report are both read.
+
+    The report has no pass over the rows of its own. ``counts`` are taken while the distinct rows
+    are written, and ``states`` has the number of capped amounts beside each state's usual city.
+    """
 
     distinct: DataFrame
     capped: DataFrame
-    usual_cities: DataFrame
+    states: DataFrame
+    counts: Mapping[str, int | None]
     cost_ratio: float
 
     @classmethod
@@ -207,22 +231,18 @@ class Cleaning:
 
         ``approximate`` estimates the median and the quartiles instead of ranking the values.
         """
-        distinct = _distinct_repaired_rows(raw)
+        counts = Observation()
+        distinct = _distinct_repaired_rows(raw, counts)
         dated = distinct.where(F.col("order_date").isNotNull())
-
-        def fill_and_cap() -> DataFrame:
-            filled = fill_median(fill_constants(dated), approximate=approximate)
-            return cap_outliers_iqr(recompute_sales(filled), approximate=approximate)
-
-        capped, usual_cities = run_together(
-            raw.sparkSession, fill_and_cap, lambda: _group_modes(dated, "city", "state")
-        )
-        return cls(distinct, capped, usual_cities, cost_ratio)
+        filled = fill_median(fill_constants(dated), approximate=approximate)
+        capped = cap_outliers_iqr(recompute_sales(filled), approximate=approximate)
+        states = _group_modes(capped, "city", "state", outliers_capped=F.col("capped"))
+        return cls(distinct, capped, states, counts.get, cost_ratio)
 
     def table(self) -> DataFrame:
         """The 28-column cleaned table."""
         return (
-            _fill_from_modes(self.capped, self.usual_cities, "city", "state", UNKNOWN)
+            _fill_from_modes(self.capped, self.states, "city", "state", UNKNOWN)
             .transform(derive_cost_profit, self.cost_ratio)
             .transform(add_calendar_features)
             .transform(add_margin)
@@ -231,37 +251,31 @@ class Cleaning:
 
     def broken_records(self) -> DataFrame:
         """The CSV records that could not be cut into columns, and the ``copies`` of each."""
-        return self.distinct.select(BROKEN_RECORD, "copies").dropna()
+        # Unlike dropna, this filter reaches Parquet, which skips row groups without such a record.
+        return self.distinct.where(F.col(BROKEN_RECORD).isNotNull()).select(BROKEN_RECORD, "copies")
 
     def report(self) -> DataFrame:
         """What the cleaning did, as ``step, column_name, value``; ``*`` stands for all columns."""
-        kept = F.col("order_date").isNotNull()
-        copies = F.col("copies")
-        gaps = {name: F.count_if(kept & F.col(name).isNull()) for name in RAW_COLUMNS}
+        counts = self.counts
         never_filled = set(RAW_COLUMNS) - {*CONSTANT_FILLS, "city", "quantity"}
+        unfilled = sum(counts[name] for name in never_filled)
         # Quantities stay missing only if there is none at all to take the median of.
-        no_median = gaps["quantity"] == F.count_if(kept)
-        unfilled = sum(
-            (count for name, count in gaps.items() if name in never_filled),
-            start=F.when(no_median, gaps["quantity"]).otherwise(0),
-        )
-        on_input = [
-            ("rows_in", "*", F.sum(copies)),
+        if counts["quantity"] == counts["rows_out"]:
+            unfilled += counts["quantity"]
+        counters = [
+            ("rows_in", "*", F.lit(counts["rows_in"])),
             ("columns_in", "*", F.lit(len(RAW_SALES))),
-            ("negative_quantities", "*", F.sum("negative_copies")),
-            ("bad_dates", "*", F.sum(F.when(~kept, copies))),
-            ("duplicates_removed", "*", F.sum(F.when(kept, copies - 1))),
-            *(("nulls_before_fill", name, count) for name, count in gaps.items()),
-            ("nulls_after_fill", "*", unfilled),
-        ]
-        on_output = [
-            ("outliers_capped", "*", F.count_if("capped")),
-            ("rows_out", "*", F.count("*")),
+            ("negative_quantities", "*", F.lit(counts["negative_quantities"])),
+            ("bad_dates", "*", F.lit(counts["bad_dates"])),
+            ("duplicates_removed", "*", F.lit(counts["duplicates_removed"])),
+            *(("nulls_before_fill", name, F.lit(counts[name])) for name in RAW_COLUMNS),
+            ("nulls_after_fill", "*", F.lit(unfilled)),
+            ("outliers_capped", "*", F.sum("outliers_capped")),
+            ("rows_out", "*", F.lit(counts["rows_out"])),
             ("columns_out", "*", F.lit(len(CLEAN_SALES))),
         ]
-        counters = _counter_rows(self.distinct, on_input)
-        counters = counters.union(_counter_rows(self.capped, on_output))
-        return counters.where((F.col("column_name") == "*") | (F.col("value") > 0))
+        rows = _counter_rows(self.states, counters)
+        return rows.where((F.col("column_name") == "*") | (F.col("value") > 0))
 
 
 def clean_sales(raw: DataFrame, cost_ratio: float = COST_RATIO) -> DataFrame:
