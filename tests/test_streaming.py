@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import Stop, day, raw_sales, settings, stopping_at, table, warehouse
-from tests.comparing import assert_rows, executed_plan, rows_of, shuffles_of_writes
+from tests.comparing import assert_rows, executed_plan, rows_of, scans_run, shuffles_of_writes
 from tillhouse.operators.frames import small_table, spanned_by
 from tillhouse.schemas import INT, LONG, ORDERS, SALES, STOCK_UPDATES, TEXT, layout
 from tillhouse.sources import files
@@ -86,6 +86,37 @@ def test_ingest_shuffles_a_batch_of_whole_rows_only_once(spark, tmp_path, output
     assert sum(columns != ["order_date", "digest"] for columns in shuffles) == 1
 
 
+@pytest.mark.parametrize(("broadcast_limit", "passes"), [(-1, 2), ("10m", 3)])
+def test_ingest_reads_a_batch_twice_and_once_more_only_to_broadcast_it(
+    spark, tmp_path, output, broadcast_limit, passes
+):
+    def arrive(*rows: dict) -> None:
+        inbox = deliver(raw_sales(spark, *rows), tmp_path / "in")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            ingest.ingest_raw_sales(spark, inbox, output).awaitTermination()
+
+    century = [{"order_date": f"{year}-1-1", "order_id": None} for year in range(1930, 2030)]
+    arrive(*century[10:])
+    with scans_run(spark) as scans:
+        arrive(*century, *century, {"order_date": None})
+    assert sum("ExistingRDD" in scan for scan in scans) == passes
+    kept = ingest.ingested_sales(spark, output).select("order_date")
+    assert_rows(kept, [(day(f"{year}-01-01"),) for year in range(1930, 2030)])
+
+
+def test_ingest_carries_on_after_batches_without_dates(spark, tmp_path, output, stop_and_resume):
+    def arrive(*rows: dict):
+        inbox = deliver(raw_sales(spark, *rows), tmp_path / "in")
+        return lambda: ingest.ingest_raw_sales(spark, inbox, output)
+
+    arrive({})().awaitTermination()
+    arrive()().awaitTermination()
+    stop_and_resume(arrive({"order_date": None}, {"order_date": ""}), f"{output}/bad_dates")
+    arrive({}, {"order_id": "O2"})().awaitTermination()
+    assert_rows(ingest.ingested_sales(spark, output).select("order_id"), [("O1",), ("O2",)])
+    assert_rows(ingest.quarantined_sales(spark, output).select("order_date"), [(None,), ("",)])
+
+
 def test_a_line_may_come_before_or_after_its_order(spark, tmp_path, output, stop_and_resume):
     def arrive(headers: dict[str, str], lines: list[str]):
         dated = [{"order_id": name, "order_date": text} for name, text in headers.items()]

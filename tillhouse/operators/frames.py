Read each batch of stream_ingest_raw_sales twice, not five times

Symptom: stream_ingest_raw_sales read every arriving batch up to five times and hashed its rows twice.
Evidence: On 1.44 million raw rows, two scans of each batch only found its date range, and a third fed a semi join that spares no shuffle unless the batch is broadcast.
Fix: The quarantine pass notes the batch's dates, and the history is matched against the batch beforehand only when its keys are small enough to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1924 -> 1380 s, shuffle 4.21 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 4.17 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 226 -> 218 MB; at 6 GB of input CPU 7793 -> 5797 s, shuffle 25.30 -> 23.10 GB, spill 0.00 -> 0.00 GB, read 39.39 -> 26.32 GB, longest task 74 -> 60 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1447 -> 1483 s, shuffle 4.19 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.12 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 226 -> 218 MB.

@@ -36,6 +36,12 @@ def over_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be small enough to plan a broadcast of them."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def overall(df: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of ``df`` that can stand in any expression, computed once."""
     return df.agg(aggregate).scalar()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import small_table, spanned_by
+from tillhouse.operators.frames import fits_broadcast, small_table, spanned_by
 from tillhouse.sources.versions import Versions
 
 FAN_IN = 8
@@ -30,9 +30,13 @@ class BatchLog:
     schema: StructType
     key: str
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch has been filed."""
+        return self._versions.is_committed(batch_id)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """File the rows of a batch, unless an earlier attempt already has."""
-        if self._versions.is_committed(batch_id):
+        if self.has(batch_id):
             return
         with self._versions.writing(batch_id):
             # Sorted files have narrow ranges, which lets later batches skip them.
@@ -84,13 +88,22 @@ def _run_length(batch_id: int) -> int:
     return length
 
 
-def named_by(history: DataFrame, batch: DataFrame, key: str, *more_keys: str) -> DataFrame:
+def named_by(
+    history: DataFrame, batch: DataFrame, key: str, *more_keys: str, span: DataFrame | None = None
+) -> DataFrame:
     """The rows of a history, which lies in ranges of ``key``, whose keys the batch has too.
 
     Outer and anti joins cannot broadcast the batch. This semi join can, so a long history is
     streamed through, not shuffled, whenever the batch is small.
+
+    For a batch that is not cached, give its values of ``key`` as ``span``. It is then read here
+    only if it can be broadcast. Otherwise the join would spare no shuffle, so all rows in the
+    batch's range are returned.
     """
-    return spanned_by(history, batch, key).join(batch, [key, *more_keys], "left_semi")
+    spanned = spanned_by(history, batch if span is None else span, key)
+    if span is not None and not fits_broadcast(batch.select(key, *more_keys)):
+        return spanned
+    return spanned.join(batch, [key, *more_keys], "left_semi")
 
 
 def not_seen_before(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
@@ -98,11 +111,13 @@ def not_seen_before(batch: DataFrame, history: DataFrame, *keys: str) -> DataFra
     return batch.join(named_by(history.select(*keys), batch, *keys), list(keys), "left_anti")
 
 
-def first_arrivals(batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+def first_arrivals(
+    batch: DataFrame, history: DataFrame, *keys: str, span: DataFrame | None = None
+) -> DataFrame:
     """Like :func:`not_seen_before`, but one row per key. Rows with equal keys must be copies.
 
     Copies are merged by the keys of the join, not by all columns, so that the two steps share one
     shuffle of the batch's rows. A row that came many times travels once per task.
     """
-    seen = named_by(history.select(*keys), batch, *keys)
+    seen = named_by(history.select(*keys), batch, *keys, span=span)
     return batch.dropDuplicates(list(keys)).join(seen, list(keys), "left_anti")

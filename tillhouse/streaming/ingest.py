@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType
 
 from tillhouse.functions.parsing import loose_date
 from tillhouse.operators import cleaning
-from tillhouse.operators.frames import null_empty_text, null_nans, with_broken_record
-from tillhouse.schemas import BROKEN_RECORD, DATE, DOUBLE, RAW_SALES, TEXT, extended
-from tillhouse.session import run_together
+from tillhouse.operators.frames import null_empty_text, null_nans, small_table, with_broken_record
+from tillhouse.schemas import BROKEN_RECORD, DATE, DOUBLE, RAW_SALES, TEXT, extended, layout
 from tillhouse.streaming.batch_log import BatchLog, first_arrivals
 from tillhouse.streaming.runtime import Inbox, start
 
@@ -58,7 +57,25 @@ def ingest_raw_sales(
     """
     kept, quarantine = _kept_log(spark, output_dir), _quarantine_log(spark, output_dir)
 
-    def keep_new_rows(raw: DataFrame, batch_id: int) -> None:
+    def quarantine_bad_dates(raw: DataFrame, batch_id: int) -> DataFrame:
+        """Set the undated rows aside, and return the distinct dates that this pass came across."""
+        seen = Observation()
+        undated = (
+            with_broken_record(raw)
+            .withColumn("day", loose_date(F.col("order_date")))
+            .observe(seen, F.collect_set("day").alias("days"))
+            .where(F.col("day").isNull())
+        )
+        if quarantine.has(batch_id):
+            # A resumed batch has nothing left to write here, but still needs its dates.
+            undated.count()
+        else:
+            quarantine.append(undated, batch_id)
+        days = [(day,) for day in seen.get["days"]]
+        return small_table(spark, layout(order_date=DATE), days).coalesce(1)
+
+    def take_in(raw: DataFrame, batch_id: int) -> None:
+        days = quarantine_bad_dates(raw, batch_id)
         repaired = (
             null_empty_text(raw)
             .transform(null_nans)
@@ -67,15 +84,7 @@ def ingest_raw_sales(
             .transform(cleaning.drop_invalid_dates)
             .withColumn("digest", _digest())
         )
-        new = first_arrivals(repaired, kept.before(batch_id), "order_date", "digest")
+        new = first_arrivals(repaired, kept.before(batch_id), "order_date", "digest", span=days)
         kept.append(cleaning.fill_constants(new), batch_id)
 
-    def take_in(raw: DataFrame, batch_id: int) -> None:
-        undated = with_broken_record(raw).where(loose_date(F.col("order_date")).isNull())
-        run_together(
-            spark,
-            lambda: keep_new_rows(raw, batch_id),
-            lambda: quarantine.append(undated, batch_id),
-        )
-
     return start(inbox.stream(spark, RAW_SALES, strict=False), take_in, output_dir, every)
